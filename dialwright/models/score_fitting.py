@@ -1,0 +1,73 @@
+"""Learning from the three hand-made scores: their best weights, and their natural groups."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dialwright.models.training import cached
+from dialwright.plans.scores import COMPONENTS
+from dialwright.sources.workspace import materialize
+
+COEFFICIENTS = ("intercept", "weight_engagement", "weight_ltv", "weight_fit")
+
+
+def fitted_weights(examples: DataFrame) -> DataFrame:
+    """One row: the logistic regression of a boolean ``label`` on the three unscaled scores.
+
+    It minimises the summed log loss plus half the squared weights. Unless both labels occur, the
+    coefficients are null.
+    """
+    with cached(_weighted_points(examples, F.col("label").cast("double").alias("label"))) as points:
+        converted = F.when(F.col("label") == 1, F.col("weight"))
+        totals = points.agg(F.sum("weight"), F.sum(converted)).first()
+        accounts, converted_accounts = (total or 0 for total in totals)
+        coefficients = [None] * len(COEFFICIENTS)
+        if 0 < converted_accounts < accounts:
+            # Spark minimises the mean loss, so the penalty is divided by the number of examples.
+            model = LogisticRegression(
+                regParam=1 / accounts,
+                standardization=False,
+                weightCol="weight",
+                tol=1e-15,
+                maxIter=500,
+            ).fit(points)
+            coefficients = [model.intercept, *map(float, model.coefficients)]
+    return examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(accounts).cast("bigint").alias("accounts"),
+        F.lit(converted_accounts).cast("bigint").alias("converted_accounts"),
+        *(
+            F.lit(value).cast("double").alias(name)
+            for name, value in zip(COEFFICIENTS, coefficients, strict=True)
+        ),
+    )
+
+
+def segments(scored: DataFrame, count: int = 5, starts: int = 3) -> DataFrame:
+    """Add ``segment``, from 1: the k-means cluster of each row's three unscaled scores.
+
+    k-means can settle on a poor answer, so the best of several ``starts`` is kept.
+    """
+    scored = materialize(scored, "scores")
+    if scored.isEmpty():
+        return scored.withColumn("segment", F.lit(1))
+    with cached(_weighted_points(scored)) as points:
+        fits = (
+            KMeans(k=count, weightCol="weight", initSteps=count, maxIter=60, tol=5e-3, seed=seed)
+            for seed in range(starts)
+        )
+        best = min((each.fit(points) for each in fits), key=lambda fit: fit.summary.trainingCost)
+    placed = best.transform(_with_features(scored))
+    return placed.select(*scored.columns, (F.col("prediction") + 1).alias("segment"))
+
+
+def _weighted_points(scored: DataFrame, *others) -> DataFrame:
+    """Equal rows as one with a ``weight``. Scores have two places, so large tables shrink a lot."""
+    return _with_features(scored.groupBy(*COMPONENTS, *others).agg(F.count("*").alias("weight")))
+
+
+def _with_features(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("features", array_to_vector(F.array(*COMPONENTS)))
