@@ -37,7 +37,6 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
-_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
 
 def without_preamble(text: Column) -> Column:
@@ -47,36 +46,36 @@ def without_preamble(text: Column) -> Column:
 
 
 def first_record(text: Column) -> Column:
-    """The first record of a text without preamble."""
-    return F.regexp_extract(text, _RECORD, 1)
+    """The first record of a text without preamble, as far as it is well-formed."""
+    return F.regexp_extract(text, rf"\A{_FIELD}(?:,{_FIELD})*+", 0)
 
 
-def records(text: Column) -> Column:
-    """The records of a well-formed text without preamble; empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+def records(text: Column, width: Column) -> Column:
+    """The records of a text without preamble, skipping empty lines.
 
+    They end with an empty one, which no well-formed text has, where a quote is left open, text
+    follows a closing quote, or a record has more than ``width`` fields.
+    """
+    pattern = F.concat(
+        F.lit(rf"\G(?!\z)(?:({_FIELD}(?:,{_FIELD}){{0,"),
+        (width - 1).cast("string"),
+        F.lit(rf"}}+){_RECORD_END}|(?s:.++))"),
+    )
+    return F.regexp_extract_all(text, pattern, 1)
 
-def raw_fields(record: Column) -> Column:
-    """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
+def fields(record: Column) -> Column:
+    """The fields of one record without their CSV quoting; nothing else about them changes."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
-def unquote(field: Column) -> Column:
-    """A raw field without its CSV quoting; nothing else about it changes."""
+
+def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_well_formed(text: Column, width: Column) -> Column:
-    """Whether all quotes close at the end of a field and no record has over ``width`` fields."""
-    pattern = F.concat(
-        F.lit(rf"\A(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,"),
-        F.greatest(width - 1, F.lit(0)).cast("string"),
-        F.lit(rf"}}+{_RECORD_END})*+\z"),
-    )
-    return F.regexp_like(text, pattern)
-
-
 def null_if_null_word(value: Column) -> Column:
     """The value, or null if it is one of the ``NULL_WORDS``."""
     return F.when(~value.isin(*NULL_WORDS), value)

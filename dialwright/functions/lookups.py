@@ -1,4 +1,4 @@
-"""A mapping among a job's parameters, as a column expression."""
+"""Looking up columns by their literal name, and values in a job's parameters."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """A column by its literal name, which in an export may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def lookup(key: Column, values: Mapping[Any, Any], default: Any = None) -> Column:
     """The value listed for a key, or the default for any other key and for null."""
     listed = (F.when(key == name, value) for name, value in values.items())

@@ -21,7 +21,7 @@ def finite(value: Column) -> Column:
 
 def parse_number_text(text: Column) -> Column:
     """A finite decimal number with optional sign, exponent and outer spaces; else null."""
-    return finite(F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER_TEXT), finite(text.try_cast("double")))
 
 
 def whole_number(value: Column) -> Column:

@@ -13,7 +13,7 @@ from dialwright.functions.dates import moment, month_of
 from dialwright.periods import ONE_DAY, period_days
 from dialwright.plans import account_changes, master, quality
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, table_path
-from dialwright.sources.incremental import KeyedTable
+from dialwright.sources.incremental import KeyedTable, SnapshotTable
 from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, CONTACTS
 from dialwright.sources.sinks import read_stored_table, stored_partitions, write_csv, write_table
 from dialwright.sources.workspace import new_folder
@@ -127,7 +127,7 @@ def merge_activity_loads(spark: SparkSession, activities_path: str, output_path:
     """
     activities = read_export(spark, activities_path, ACTIVITIES)
     schema = master.activity_summary(activities).schema
-    table = KeyedTable(spark, output_path, schema, ["account_id"])
+    table = SnapshotTable(spark, output_path, schema)
     loaded_at = F.col("loaded_at")
     for first_day, last_day in map(period_days, table.labels):
         other_month = (loaded_at < moment(first_day)) | (loaded_at >= moment(last_day + ONE_DAY))
@@ -138,6 +138,6 @@ def merge_activity_loads(spark: SparkSession, activities_path: str, output_path:
     summaries.write.mode("append").partitionBy("load").parquet(staging)
     for month in stored_partitions(spark, staging, "load"):
         load = read_stored_table(spark, f"{staging}/load={month}", schema)
-        before = table.read().join(load, "account_id", "left_semi")
-        table.upsert(month.removesuffix("-01"), master.combine_summaries(load.unionByName(before)))
+        merged = master.combine_summaries(load.unionByName(table.read()))
+        table.replace(month.removesuffix("-01"), merged)
     return table.read()

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dialwright.jobs.accounts import AccountExports
 from dialwright.plans import call_sheets, master, uploads
@@ -111,5 +112,11 @@ def archive_call_sheets(
     """
     prospects = read_export(spark, prospects_path, PROSPECTS)
     sheets = call_sheets.dated_sheets(prospects, run_dates, time_of_day, settings)
-    sinks.replace_partitions(sheets, archive_path, "run_date")
+    written = Observation()
+    counted = sheets.observe(written, F.count("*").alias("rows"))
+    sinks.replace_partitions(counted, archive_path, "run_date")
+    if not written.get["rows"]:
+        # Spark replaces only the partitions that it has rows for.
+        for run_date in run_dates:
+            sinks.write_table(sheets.drop("run_date").limit(0), f"{archive_path}/run_date={run_date}")
     return sinks.read_stored_table(spark, archive_path, sheets.schema)

@@ -24,11 +24,12 @@ from dialwright.sources.workspace import materialize
 
 TRIAL_DAYS = 28
 STEP_DAYS = 7
-TRIALS = 5
+TRIALS = 4
 
 STEPS = tuple(CHANNELS.values())
 NO_STEP = "None"
 
+_TRIAL_KEY = ["account_id", "cut_off"]
 # The features on which the effect of a step may depend.
 _MODERATORS = ("log_company_size", "past_rate", "recent_activity", "silence")
 
@@ -43,15 +44,15 @@ def best_next_steps(
     start = today - TRIALS * TRIAL_DAYS * ONE_DAY
     cut_offs = [start + trial * TRIAL_DAYS * ONE_DAY for trial in range(TRIALS + 1)]
     horizons = [Horizon(day, day) for day in cut_offs]
-    examples = materialize(account_examples(accounts, activities, sales_log, horizons), "examples")
-
-    trials = (
-        examples.where(F.col("cut_off") < today)
-        .join(_trial_results(activities, sales_log, start, today), ["account_id", "cut_off"], "left")
-        .fillna({"step": NO_STEP, "sold": False})
+    examples = materialize(
+        account_examples(accounts, activities, sales_log, horizons)
+        .join(_trial_results(activities, sales_log, start, today), _TRIAL_KEY, "left")
+        .fillna({"step": NO_STEP, "sold": False}),
+        "trials",
     )
     responses = _step_features()
-    model = fit_model(trials.withColumns(responses), [*ACCOUNT_FEATURES, *responses], F.col("sold"))
+    trials = examples.where(F.col("cut_off") < today).withColumns(responses)
+    model = fit_model(trials, [*ACCOUNT_FEATURES, *responses], F.col("sold"))
 
     options = examples.where(F.col("cut_off") == today).withColumn(
         "step", F.explode(F.lit([NO_STEP, *STEPS]))
@@ -61,9 +62,10 @@ def best_next_steps(
         .groupBy("account_id")
         .agg(*(_chance_after(step) for step in (NO_STEP, *STEPS)))
     )
-    best = F.greatest(
-        *(F.struct(F.col(_chance(step)).alias("chance"), F.lit(step).alias("step")) for step in STEPS)
+    offers = (
+        F.struct(F.col(_chance(step)).alias("chance"), F.lit(step).alias("step")) for step in STEPS
     )
+    best = F.greatest(*offers)
     return chances.select(
         "account_id",
         best["step"].alias("next_action"),
@@ -88,7 +90,9 @@ def _step_features() -> dict[str, Column]:
     return features
 
 
-def _trial_results(activities: DataFrame, sales_log: DataFrame, start: date, end: date) -> DataFrame:
+def _trial_results(
+    activities: DataFrame, sales_log: DataFrame, start: date, end: date
+) -> DataFrame:
     """Per account and trial, the ``step`` taken and whether it ``sold`` afterwards."""
 
     def in_trials(rows: DataFrame, time: str) -> DataFrame:
@@ -97,10 +101,12 @@ def _trial_results(activities: DataFrame, sales_log: DataFrame, start: date, end
         cut_off = F.date_add(F.lit(start), elapsed - day)
         return rows.where(elapsed >= 0).withColumns({"cut_off": cut_off, "day": day})
 
-    keys = ["account_id", "cut_off"]
-    steps = in_trials(touches(activities, end - ONE_DAY), "activity_time")
-    sales = in_trials(dated_calls(sales_log.where(is_converted()), start, end - ONE_DAY), "call_time")
-    first_touch = F.min(F.struct("activity_time", "activity_type"))["activity_type"]
-    taken = steps.where(F.col("day") < STEP_DAYS).groupBy(keys).agg(first_touch.alias("step"))
-    sold = sales.where(F.col("day") >= STEP_DAYS).groupBy(keys).agg(F.lit(True).alias("sold"))
-    return taken.join(sold, keys, "full")
+    last_day = end - ONE_DAY
+    steps = in_trials(touches(activities, last_day), "activity_time")
+    sales = in_trials(dated_calls(sales_log.where(is_converted()), start, last_day), "call_time")
+    time, kind = F.col("activity_time"), F.col("activity_type")
+    firsts = {step: F.min(F.when(kind == step, time)) for step in reversed(STEPS)}
+    step = F.coalesce(*(F.when(first == F.min(time), step) for step, first in firsts.items()))
+    taken = steps.where(F.col("day") < STEP_DAYS).groupBy(_TRIAL_KEY).agg(step.alias("step"))
+    sold = sales.where(F.col("day") >= STEP_DAYS).groupBy(_TRIAL_KEY).agg(F.lit(True).alias("sold"))
+    return taken.join(sold, _TRIAL_KEY, "full")

@@ -48,13 +48,13 @@ def fit_model(
 ) -> PipelineModel:
     """Fit a model of ``label`` on non-null number columns and ``traits``; it adds ``prediction``.
 
-    One blank success and one blank failure act as a prior, as in Laplace smoothing, so that there
-    is a model even without examples or with only one outcome among them.
+    Two blank successes and two blank failures act as a prior, as in Laplace smoothing. So there is
+    a model even if the examples are none, have only one outcome, or never vary in some feature.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in numbers),
-        F.array(F.lit("prior")).alias("traits"),
-        F.col("id").cast("double").alias("label"),
+    prior = examples.sparkSession.range(4, numPartitions=1).select(
+        *((F.col("id") < 2).cast("double").alias(name) for name in numbers),
+        F.when(F.col("id") < 2, F.array(F.lit("prior"))).otherwise(F.array()).alias("traits"),
+        (F.col("id") % 2).cast("double").alias("label"),
     )
     labelled = examples.select(*numbers, "traits", label.cast("double").alias("label"))
     rows = labelled.unionByName(prior)

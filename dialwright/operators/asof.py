@@ -9,7 +9,9 @@ from dialwright.operators.sequences import previous, scan_groups
 from dialwright.operators.skew import HotKeys
 
 
-def timeline(rows: DataFrame, key: str, time: Column, precedence: Column, event: Column) -> DataFrame:
+def timeline(
+    rows: DataFrame, key: str, time: Column, precedence: Column, event: Column
+) -> DataFrame:
     """Shape rows as the events of ``join_as_of``.
 
     Args:
@@ -17,7 +19,7 @@ def timeline(rows: DataFrame, key: str, time: Column, precedence: Column, event:
         key: The column to match on.
         time: When an event happened; null means before everything else.
         precedence: A whole number; of events at the same time, the highest wins.
-        event: The struct that a match receives.
+        event: The non-null value that a match receives.
     """
     return rows.where(F.col(key).isNotNull()).select(
         key,
@@ -28,9 +30,9 @@ def timeline(rows: DataFrame, key: str, time: Column, precedence: Column, event:
 
 
 def join_as_of(
-    rows: DataFrame, events: DataFrame, key: str, time: str, row_id: str, name: str, *, strict: bool
+    rows: DataFrame, events: DataFrame, hot: HotKeys, time: str, row_id: str, *, strict: bool
 ) -> DataFrame:
-    """Add, as ``name``, the key's latest event up to each row's time, or null without one.
+    """Add, as ``event``, the key's latest event up to each row's time, or null without one.
 
     Rows and events are sorted together and the last event is carried forward, so the work is
     linear: rows are never paired with candidates.
@@ -38,21 +40,15 @@ def join_as_of(
     Args:
         rows: Every one of these is returned once.
         events: A ``timeline``, or a union of several.
-        key: The column to match on; null matches nothing.
+        hot: The key to match on, measured on both sides. A null key matches nothing.
         time: The column that holds each row's time.
         row_id: A whole-number column that tells the rows apart.
-        name: The column to add.
         strict: Whether an event must lie before the row, rather than at or before it.
     """
     probes = rows.withColumns(
         {"_time": F.col(time), "_sequence": F.col(row_id), "_side": F.lit(-1 if strict else 1)}
     )
     merged = probes.unionByName(events.withColumn("_side", F.lit(0)), allowMissingColumns=True)
-    scanned = scan_groups(
-        merged,
-        HotKeys.of(merged, [key]),
-        ["_time", "_side", "_sequence"],
-        copies_matter=False,
-        **{name: previous(F.col("_event"))},
-    )
-    return scanned.where(F.col("_side") != 0).select(*rows.columns, name)
+    order = ["_time", "_side", "_sequence"]
+    scanned = scan_groups(merged, hot, order, copies_matter=False, event=previous(F.col("_event")))
+    return scanned.where(F.col("_side") != 0).select(*rows.columns, "event")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.operators.skew import HotKeys, join_lookup
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize, materialize_and_measure
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -20,31 +20,31 @@ def trace_roots(links: DataFrame) -> DataFrame:
     loop or lead into one. Each step points every unfinished node at its ancestor's ancestor, which
     doubles the distance covered.
     """
-    paths = materialize(
-        links.select(
-            "node",
-            F.col("parent").alias("ancestor"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("rooted"),
-        ),
-        "paths",
+    first_steps = links.select(
+        "node",
+        F.col("parent").alias("ancestor"),
+        F.lit(1).cast("bigint").alias("depth"),
+        F.lit(False).alias("rooted"),
     )
-    finished, climbing = paths.limit(0), paths
-    while True:
-        paths = materialize(_jump(climbing, finished.unionByName(climbing)), "paths")
-        finished = finished.unionByName(paths.where("rooted"))
-        climbing = paths.where(~F.col("rooted"))
-        tried, arrived = paths.agg(F.count("*"), F.count_if("rooted")).first()
+    climbing, (climbers,) = materialize_and_measure(first_steps, "paths", F.count("*"))
+    finished, rooted = climbing.limit(0), F.col("rooted")
+    while climbers:
+        hot = HotKeys.of(climbing, ["ancestor"], at_most=climbers)
+        jumped = _jump(climbing, finished.unionByName(climbing), hot)
+        paths, (arrived,) = materialize_and_measure(jumped, "paths", F.count(F.when(rooted, 1)))
         # While any climbing node has a root, the one nearest to it arrives in the next step.
-        if arrived in (0, tried):
-            return finished.select("node", F.col("ancestor").alias("root"), "depth")
+        if not arrived:
+            break
+        finished, climbing = finished.unionByName(paths.where(rooted)), paths.where(~rooted)
+        climbers -= arrived
+    return finished.select("node", F.col("ancestor").alias("root"), "depth")
 
 
-def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
     onward = known.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("onward")
     )
-    return join_lookup(climbing, onward, HotKeys.of(climbing, ["ancestor"])).select(
+    return join_lookup(climbing, onward, hot).select(
         "node",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -59,28 +59,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its lowest neighbour, the resulting trees are contracted to their roots, and the same is done
     to the edges left between trees. Two such contractions at least halve a component.
     """
-    ends = F.col("node"), F.col("neighbour")
-    edges = materialize(
-        edges.where(ends[0] != ends[1])
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-        .distinct(),
-        "edges",
-    )
-    if edges.isEmpty():
+    higher, lower = F.greatest("node", "neighbour"), F.least("node", "neighbour")
+    downward = edges.where(higher > lower).select(higher.alias("node"), lower.alias("neighbour"))
+    edges, (count,) = materialize_and_measure(downward.distinct(), "edges", F.count("*"))
+    if not count:
         return edges.withColumnRenamed("neighbour", "component").limit(0)
-    hooks = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
-    trees = trace_roots(hooks).select("node", F.col("root").alias("component"))
-    merged = connected_components(_relabel(_relabel(edges, "node", trees), "neighbour", trees))
-    if merged.isEmpty():
-        return trees
-    return materialize(_relabel(trees, "component", merged).unionByName(merged), "components")
 
+    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        joined = join_lookup(rows, lookup, HotKeys.of(rows, [column], at_most=count))
+        return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their component, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return (
-        join_lookup(rows, lookup, HotKeys.of(rows, [column]))
-        .withColumn(column, F.coalesce("_label", column))
-        .drop("_label")
-    )
+    hooks = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
+    trees = trace_roots(hooks).select("node", F.col("root").alias("component"))
+    merged = connected_components(relabel(relabel(edges, "node", trees), "neighbour", trees))
+    return materialize(relabel(trees, "component", merged).unionByName(merged), "components")

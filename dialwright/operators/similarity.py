@@ -1,8 +1,9 @@
 """Joining two tables on names that are nearly the same.
 
 Names are compared by the Jaccard similarity of their character trigrams. Candidates come from
-MinHash with banding (Broder 1997; Indyk and Motwani 1998) and are then measured exactly, so every
-pair returned is true. Equal trigram sets always meet, and other pairs nearly always.
+MinHash with banding (Broder 1997; Indyk and Motwani 1998), are thinned by a bitmap bound that never
+rejects a true pair (Sandes, Teodoro and Melo 2020), and are then measured exactly. So every pair
+returned is true, equal trigram sets always meet, and other true pairs nearly always.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.generators import computed_once
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize_and_measure
 
 # The chance of finding a pair that is exactly on the threshold. It rises steeply above it.
 RECALL_AT_THRESHOLD = 0.99
-# The chance that such a pair agrees in one band. Lower means more bands and fewer false candidates.
-_BAND_MATCH_AT_THRESHOLD = 0.1
+# About how similar unrelated names get by sharing a trade and a legal form.
+_BACKGROUND_SIMILARITY = 0.2
+
+_SIDES = ("_left", "_right")
 
 
 def normalize_name(name: Column) -> Column:
@@ -28,88 +31,102 @@ def normalize_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", " "))
 
 
-def trigrams(name: Column) -> Column:
-    """The distinct runs of three code points in a normalized name."""
-    starts = F.sequence(F.lit(1), F.length(name) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(name, start, F.lit(3))))
+def trigram_similarity(left: Column, right: Column) -> Column:
+    """The Jaccard similarity of the sets of three consecutive code points in two names."""
+    grams = [F.regexp_extract_all(name, F.lit("(?=(...))."), 1) for name in (left, right)]
+    jaccard = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))
+    return F.when(left == right, 1.0).otherwise(jaccard)
 
 
 def join_similar(left: DataFrame, right: DataFrame, name: str, threshold: float) -> DataFrame:
     """The other columns of both sides, and ``similarity``, for names at or above the threshold.
 
-    Only distinct names are hashed and compared; rows that share a name are joined back at the end.
+    Only distinct names are hashed and compared. Rows that share a name are joined back at the end,
+    by plain equi-joins that adaptive execution splits if one name is very common.
     """
-    left, right = (_comparable(side, name) for side in (left, right))
-    shared = F.size(F.array_intersect("left_grams", "right_grams"))
-    jaccard = shared / (F.size("left_grams") + F.size("right_grams") - shared)
-    matches = (
-        _candidates(left, right, name, threshold)
-        .withColumn("left_grams", trigrams(F.col("_left")))
-        .withColumn("right_grams", trigrams(F.col("_right")))
-        .select("_left", "_right", computed_once(jaccard).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    left, right = _comparable(left, name, "_left"), _comparable(right, name, "_right")
+    both = left.select("_left", F.lit("_left")).union(right.select("_right", F.lit("_right")))
+    numbered = both.toDF("name", "side").distinct().withColumn("id", F.xxhash64("name"))
+    names, (count,) = materialize_and_measure(numbered, "names", F.count("*"))
+
+    pairs = _candidates(names, threshold, *banding(threshold, count))
+    for side in _SIDES:
+        spelled = names.where(F.col("side") == side).select("id", "name").toDF(f"{side}_id", side)
+        pairs = pairs.join(spelled, f"{side}_id")
+    similarity = computed_once(trigram_similarity(*map(F.col, _SIDES))).alias("similarity")
+    matches = pairs.select(*_SIDES, similarity).where(F.col("similarity") >= threshold)
     return (
-        left.withColumnRenamed(name, "_left")
-        .join(matches, "_left")
-        .join(right.withColumnRenamed(name, "_right"), "_right")
-        .select(*left.drop(name).columns, *right.drop(name).columns, "similarity")
+        matches.join(right, "_right")
+        .join(left, "_left")
+        .select(*left.drop("_left").columns, *right.drop("_right").columns, "similarity")
     )
 
 
-def _comparable(rows: DataFrame, name: str) -> DataFrame:
-    normalized = rows.withColumn(name, computed_once(normalize_name(F.col(name))))
-    return normalized.where(F.length(name) >= 3)
-
-
-def _candidates(left: DataFrame, right: DataFrame, name: str, threshold: float) -> DataFrame:
-    """The distinct pairs of a ``_left`` and a ``_right`` name that agree in a band."""
-    names = materialize(
-        left.select(name, F.lit("_left").alias("side"))
-        .unionByName(right.select(name, F.lit("_right").alias("side")))
-        .distinct()
-        .withColumn("bands", _band_keys(F.col(name), threshold)),
-        "names",
-    )
-    left_bands, right_bands = (
-        names.where(F.col("side") == side).select(
-            F.col(name).alias(side), F.explode("bands").alias("band")
-        )
-        for side in ("_left", "_right")
-    )
-    return left_bands.join(right_bands, "band").select("_left", "_right").distinct()
+def banding(threshold: float, names: int) -> tuple[int, int]:
+    """The number of bands, and of hashes per band, that reach ``RECALL_AT_THRESHOLD``.
 
-
-def banding(threshold: float) -> tuple[int, int]:
-    """The number of bands, and of hashes per band, that reach ``RECALL_AT_THRESHOLD``."""
+    Bands get longer with the logarithm of the number of names, which keeps the unrelated names in a
+    bucket at about one however large the tables are.
+    """
     if not 0 < threshold < 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
-    hashes = max(1, round(math.log(_BAND_MATCH_AT_THRESHOLD, threshold)))
+    hashes = max(1, round(math.log(names + 1, 1 / _BACKGROUND_SIMILARITY)))
     return math.ceil(math.log(1 - RECALL_AT_THRESHOLD, 1 - threshold**hashes)), hashes
 
 
-def _band_keys(name: Column, threshold: float) -> Column:
-    """One 64-bit key per band. Hundreds of hashes per trigram are far cheaper in NumPy."""
-    bands, hashes = banding(threshold)
+def _comparable(rows: DataFrame, name: str, side: str) -> DataFrame:
+    normalized = rows.withColumn(side, computed_once(normalize_name(F.col(name)))).drop(name)
+    return normalized.where(F.length(side) >= 3)
+
+
+def _candidates(names: DataFrame, threshold: float, bands: int, hashes: int) -> DataFrame:
+    """The distinct pairs of name ids that agree in a band and pass the bitmap bound."""
+    sketched = names.select("side", "id", _sketch(F.col("name"), bands, hashes).alias("sketch"))
+    left, right = (
+        sketched.where(F.col("side") == side)
+        .select("id", "sketch.size", "sketch.parity", F.explode("sketch.bands"))
+        .toDF(f"{side}_id", f"{side}_size", f"{side}_parity", "band")
+        for side in _SIDES
+    )
+    # Each trigram flips one bit, so the bitmaps differ in no more places than the sets do.
+    differing = F.bit_count(F.col("_left_parity").bitwiseXOR(F.col("_right_parity")))
+    allowed = (F.col("_left_size") + F.col("_right_size")) * ((1 - threshold) / (1 + threshold))
+    close = left.join(right, "band").where(differing < allowed + 1e-6)
+    return close.select("_left_id", "_right_id").distinct()
+
+
+def _sketch(name: Column, bands: int, hashes: int) -> Column:
+    """A name's number of trigrams, their parity bitmap, and one key per band.
+
+    This is the library's only Python function on executors: hundreds of hashes per trigram are far
+    cheaper on NumPy arrays than as Spark expressions.
+    """
     random = np.random.default_rng(0)
     multipliers = random.integers(2**64, size=(bands, hashes), dtype=np.uint64) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(names: pa.Array) -> pa.Array:
+    @F.arrow_udf("size bigint, parity bigint, bands array<bigint>")
+    def sketch(names: pa.Array) -> pa.Array:
         texts = names.to_pylist()
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        counts = np.array([len(text) - 2 for text in texts])
-        starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-        grams = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
+        owners = np.repeat(np.arange(len(texts)), [len(text) - 2 for text in texts])
+        starts = np.arange(len(owners)) + 2 * owners
+        packed = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
+        vocabulary, numbers = np.unique(packed, return_inverse=True)
         for scramble in multipliers.flat[:2]:
-            grams *= scramble
-            grams ^= grams >> 32
+            vocabulary *= scramble
+            vocabulary ^= vocabulary >> 32
 
-        firsts = np.cumsum(counts) - counts
+        _, distinct = np.unique(owners * len(vocabulary) + numbers, return_index=True)
+        grams, sizes = vocabulary[numbers[distinct]], np.bincount(owners[distinct])
+        firsts = np.cumsum(sizes) - sizes
+        parities = np.bitwise_xor.reduceat(np.uint64(1) << (grams >> 58), firsts)
         keys = np.zeros((bands, len(texts)), np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
             keys[band] += np.minimum.reduceat(grams * multiplier, firsts)
+
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        band_lists = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        fields = [pa.array(sizes), pa.array(parities.view(np.int64)), band_lists]
+        return pa.StructArray.from_arrays(fields, ["size", "parity", "bands"])
 
-    return band_keys(name)
+    return sketch(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,15 @@ class HotKeys:
     values: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Measure a grouping with one pass over its key columns. No keys means one group."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
+        """Measure a grouping with one pass over its key columns. No keys means one group.
+
+        The pass is skipped if the rows are known to number ``at_most`` what one task can take.
+        """
         spark = rows.sparkSession
         threshold = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        if at_most is not None and at_most <= threshold:
+            return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
         largest = (
             rows.select(*keys)
@@ -70,6 +76,11 @@ class HotKeys:
         values = spark.createDataFrame(found, largest.schema) if found.num_rows else None
         return cls(tuple(keys), values)
 
+    @classmethod
+    def across(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> HotKeys:
+        """Measure a grouping over the rows of several tables together."""
+        return cls.of(reduce(DataFrame.union, (table.select(*keys) for table in tables)), keys)
+
     def __bool__(self) -> bool:
         return self.values is not None
 

@@ -106,10 +106,11 @@ def credit_findings(sales_log: DataFrame, accounts: DataFrame, updates: DataFram
         F.col("update_id"),
         F.struct(F.col("owner.rep_name").alias("owner_rep")),
     )
-    owner_rep = F.col("state.owner_rep")
+    hot = HotKeys.across([credited, updates], ["account_id"])
+    owner_rep = F.col("event.owner_rep")
     finding = F.when(owner_rep.isNull(), "no_owner").otherwise("other_owner")
     return (
-        join_as_of(calls, owners, "account_id", "call_time", "src_order", "state", strict=False)
+        join_as_of(calls, owners, hot, "call_time", "src_order", strict=False)
         .where(~owner_rep.eqNullSafe(F.col("rep_name")))
         .select(*call, owner_rep, "revenue", finding.alias("finding"))
     )

@@ -14,7 +14,8 @@ from dialwright.functions.lookups import lookup
 from dialwright.functions.numbers import percent, sum_money
 from dialwright.operators.asof import join_as_of, timeline
 from dialwright.operators.cleaning import having
-from dialwright.operators.skew import broadcast_if_small
+from dialwright.operators.skew import HotKeys, broadcast_if_small
+from dialwright.periods import month_end
 from dialwright.plans.logs import dated_calls, touches
 from dialwright.plans.master import CHANNELS, known_accounts
 from dialwright.sources.workspace import materialize
@@ -114,21 +115,22 @@ def conversion_attribution(
     strength = lookup(kind, {label: rank for rank, label in enumerate(CHANNELS.values())})
     touch = F.struct(time.alias("touch_time"), kind.alias("touch_type"))
     events = timeline(touches(activities), "account_id", time, strength, touch)
-    joined = join_as_of(sales, events, "account_id", "call_time", "src_order", "last", strict=True)
-    recent = F.when(F.col("last.touch_time") >= F.col("call_time") - F.lit(within), F.col("last"))
-    return joined.withColumn("last", recent).select(*sales.columns, "last.*")
+    hot = HotKeys.across([sales_log.where(is_converted()), activities], ["account_id"])
+    joined = join_as_of(sales, events, hot, "call_time", "src_order", strict=True)
+    recent = F.when(F.col("event.touch_time") >= F.col("call_time") - F.lit(within), F.col("event"))
+    return joined.withColumn("event", recent).select(*sales.columns, "event.*")
 
 
-def retention_cohorts(sales_log: DataFrame, last_day: date) -> DataFrame:
+def retention_cohorts(sales_log: DataFrame, last_month: date) -> DataFrame:
     """Retention revenue per cohort and month since; a cohort is the month of the first sale.
 
-    Every cohort has a row for each month through that of ``last_day``, with or without revenue.
+    Every cohort has a row for each whole month through ``last_month``, with or without revenue.
     """
     by_month = F.map_from_entries(F.collect_list(F.struct("months_after", "figures")))
-    age = F.months_between(F.lit(last_day.replace(day=1)), "cohort").cast("int")
+    age = F.months_between(F.lit(last_month.replace(day=1)), "cohort").cast("int")
     month = F.try_element_at("months", "months_after")
     return (
-        _cohort_months(sales_log, last_day)
+        _cohort_months(sales_log, month_end(last_month))
         .groupBy("cohort")
         .agg(by_month.alias("months"))
         .withColumn("months_after", F.explode(F.sequence(F.lit(0), age)))

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialwright.functions.lookups import column
 from dialwright.functions.numbers import round_exact
 from dialwright.operators.ranking import with_dense_rank
 from dialwright.plans.scores import COMPONENTS, lead_scores
-from dialwright.sources.exports import column
 from dialwright.sources.schemas import EXPORT_ORDER
 
 RANKING_COLUMNS = (*COMPONENTS, "priority_score", "priority_rank", "next_action")

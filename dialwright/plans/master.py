@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialwright.functions.lookups import column
 from dialwright.operators.cleaning import (
     coerce_dates,
     coerce_whole_numbers,
@@ -102,11 +103,13 @@ def account_master(
 ) -> DataFrame:
     """The master from the raw exports. An export that is not given adds no columns."""
     master = clean_accounts(accounts)
-    if contacts is not None:
-        master = with_primary_contact(master, contacts)
+    # Activities are joined first, on the partitioning that removing duplicates left behind.
     if activities is not None:
         master = with_activity_summary(master, activity_summary(activities))
-    return master
+    if contacts is None:
+        return master
+    columns = [*accounts.columns, *CONTACT_DETAILS, *master.columns[len(accounts.columns) :]]
+    return with_primary_contact(master, contacts).select(*map(column, columns))
 
 
 def _refuse_clashes(accounts: DataFrame, added: Iterable[str], source: str) -> None:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from dialwright.functions.calls import is_converted
 from dialwright.functions.dates import DECLARED_FORMATS, parse_declared_format
 from dialwright.functions.generators import one_row_per
+from dialwright.functions.lookups import column
 from dialwright.operators.cleaning import having, is_invalid_date, timestamp_in
 from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.plans.master import ACCOUNT_DATES
-from dialwright.sources.exports import column
 
 DUPLICATE = "duplicate"
 INVALID_DATE = "invalid_date"

@@ -134,22 +134,25 @@ def kpi_cube(sales_log: DataFrame) -> DataFrame:
     """Figures by month, territory and campaign, with every subtotal.
 
     ``total_level`` adds 4, 2 and 1 for a total over months, territories and campaigns. Calls are
-    summed per rep first, so the cube's eightfold expansion applies to those sums, not to the log.
+    summed per rep and cell first. Those sums, few for any one rep, are gathered by rep, so that
+    the eightfold expansion and the count of distinct reps need no large shuffle of their own.
     """
-    dimensions = ["period", "territory", "campaign_type"]
-    per_rep = (
+    dimensions = {"period": 4, "territory": 2, "campaign_type": 1}
+    level = F.col("total_level")
+    labels = {
+        name: F.when(level.bitwiseAND(bit) > 0, ALL_VALUES).otherwise(F.col(name))
+        for name, bit in dimensions.items()
+    }
+    return (
         dated_calls(sales_log)
         .fillna(NO_VALUE, subset=["territory", "campaign_type"])
-        .groupBy(*dimensions, "rep_name")
+        .groupBy("rep_name", *dimensions)
         .agg(*figures(*DAY_FIGURES))
-    )
-    return (
-        per_rep.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            *summed_figures(*DAY_FIGURES),
-            F.count_distinct("rep_name").alias("active_reps"),
-        )
-        .fillna(ALL_VALUES, subset=dimensions)
-        .select("total_level", *dimensions, *DAY_FIGURES, "active_reps")
+        .repartition("rep_name")
+        .withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(labels)
+        .groupBy("rep_name", level, *dimensions)
+        .agg(*summed_figures(*DAY_FIGURES))
+        .groupBy(level, *dimensions)
+        .agg(*summed_figures(*DAY_FIGURES), F.count("rep_name").alias("active_reps"))
     )

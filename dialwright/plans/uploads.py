@@ -28,21 +28,21 @@ UPLOAD_ORDER = ("file_id", "record_no")
 
 
 def checked_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and ``missing_columns``, with its ``header`` and ``body``."""
+    """Add each file's ``status`` and ``missing_columns``, with its ``header`` and ``records``."""
     body, header = F.col("body"), F.col("header")
-    fields = csv_text.raw_fields(csv_text.first_record(body))
     required = map(_header_name, PROSPECTS.required)
     absent = (F.when(~F.array_contains(header, name), name) for name in required)
     missing = F.concat_ws(",", *absent)
     status = (
-        F.when(body == "", EMPTY)
-        .when(~csv_text.is_well_formed(body, F.size(header)), MALFORMED)
+        F.when(F.size("records") == 0, EMPTY)
+        .when(F.try_element_at("records", F.lit(-1)) == "", MALFORMED)
         .when(missing != "", MISSING_COLUMNS)
         .otherwise(OK)
     )
     return (
         uploads.withColumn("body", csv_text.without_preamble(F.col("csv_text")))
-        .withColumn("header", F.transform(fields, csv_text.unquote))
+        .withColumn("header", csv_text.fields(csv_text.first_record(body)))
+        .withColumn("records", csv_text.records(body, F.size(header)))
         .withColumn("status", computed_once(status))
         .withColumn("missing_columns", F.when(F.col("status") == MISSING_COLUMNS, missing))
     )
@@ -50,7 +50,7 @@ def checked_files(uploads: DataFrame) -> DataFrame:
 
 def validation_report(checked: DataFrame) -> DataFrame:
     """Each file's verdict, and its number of records if it can be read."""
-    records = F.size(csv_text.records(F.col("body"))) - 1
+    records = F.size("records") - 1
     return checked.select(
         "file_id",
         "file_name",
@@ -113,16 +113,11 @@ def _records(files: DataFrame, names: list[str]) -> DataFrame:
         (F.array_position("header", _header_name(name)) - 1).cast("int").alias(name)
         for name in names
     )
+    values = F.transform(csv_text.fields(F.col("record")), csv_text.null_if_null_word)
     return (
-        files.select("file_id", "body", F.struct(*places).alias("places"))
-        .select(
-            "file_id",
-            "places",
-            F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record"),
-        )
+        files.select("file_id", "records", F.struct(*places).alias("places"))
+        .select("file_id", "places", F.posexplode("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_text.raw_fields(F.col("record")))
-        .withColumns({name: F.get("fields", F.col("places")[name]) for name in names})
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in names})
-        .withColumns({name: csv_text.null_if_null_word(F.col(name)) for name in names})
+        .withColumn("values", computed_once(values))
+        .withColumns({name: F.get("values", F.col("places")[name]) for name in names})
     )

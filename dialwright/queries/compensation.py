@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.jobs.compensation import state_commissions
-from dialwright.periods import period_days
 from dialwright.plans import compensation
 from dialwright.plans.compensation import STATEMENT_KEY
 from dialwright.queries.parameters import PAY_PERIOD, PAYDAY, TODAY

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.models import account_forecasts, score_fitting
+from dialwright.models import account_forecasts
 from dialwright.models.coaching import coaching_advice
 from dialwright.models.deal_forecast import forecast_open_deals
 from dialwright.models.next_step import best_next_steps
 from dialwright.models.revenue_forecast import forecast_revenue
+from dialwright.models.score_weights import fitted_weights
+from dialwright.models.segments import segments
 from dialwright.plans.account_history import scores_on, with_month_results
 from dialwright.plans.scores import COMPONENTS
 from dialwright.queries.parameters import DEAL_CUT_OFF, LAST_MONTH, SCORE_DATES, TODAY
@@ -35,13 +37,13 @@ def fitted_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scores_on(accounts, activities, [LAST_MONTH])
     results = with_month_results(scored, sales_log, [LAST_MONTH])
     converted = F.coalesce("converted", F.lit(0)) > 0
-    return score_fitting.fitted_weights(results.withColumn("label", converted))
+    return fitted_weights(results.withColumn("label", converted))
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of accounts with similar engagement, value and fit as this month began."""
     scored = scores_on(*read_tables(spark, data_dir, ACCOUNTS, ACTIVITIES), SCORE_DATES[-1:])
-    return score_fitting.segments(scored.select("account_id", *COMPONENTS))
+    return segments(scored.select("account_id", *COMPONENTS))
 
 
 def deal_win_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

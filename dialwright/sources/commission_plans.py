@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.commission import RULE_FIELDS
-from dialwright.operators.ranking import keep_first
 from dialwright.sources import files
 from dialwright.sources.schemas import COMP_PLANS
 
@@ -30,12 +29,13 @@ def plan_rules(plans: DataFrame) -> DataFrame:
     Of a repeated territory the last entry counts. Null entries and unreadable plans give no rows,
     and no default is filled in. A rule is usable if it has its rate and both weights.
     """
-    entries = plans.where(_is_readable()).select(
-        "plan_name", F.posexplode(_parsed()["territories"]).alias("place", "territory", "entry")
-    )
+    territories = _parsed()["territories"]
+    later = F.slice("names", F.col("place") + 2, F.size("names"))
     rules = (
-        keep_first(entries, ["plan_name", "territory"], [F.desc("place")])
-        .where(F.col("entry").isNotNull())
+        plans.where(_is_readable())
+        .select("plan_name", F.map_keys(territories).alias("names"), territories.alias("entries"))
+        .select("*", F.posexplode("entries").alias("place", "territory", "entry"))
+        .where(F.col("entry").isNotNull() & ~F.array_contains(later, F.col("territory")))
         .withColumn("entry", F.from_json("entry", _ENTRY_SCHEMA, _STRICT_JSON))
         .select("plan_name", "territory", *(_number(name).alias(name) for name in RULE_FIELDS))
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.csv_text import null_if_null_word
+from dialwright.functions.lookups import column
 from dialwright.functions.numbers import finite, parse_number_text
-from dialwright.operators.sequences import running_total, scan_groups
-from dialwright.operators.skew import HotKeys, broadcast_if_small
 from dialwright.sources import files
 from dialwright.sources.schemas import Export
 from dialwright.sources.sinks import is_stored_csv, read_stored_csv
@@ -99,11 +99,6 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns(doubles) if doubles else rows
 
 
-def column(name: str) -> Column:
-    """A column by its literal name, which in an export may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _is_csv(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/").rpartition("/")[2]
     return ".csv" in name.lower() or files.any_match(spark, f"{path}/*.csv*")
@@ -129,8 +124,8 @@ def _typed(text_rows: DataFrame, export: Export, csv: CsvOptions) -> DataFrame:
             return text.try_cast(data_type)
         if csv.text_ids:
             return text
-        complaint = F.concat(F.lit(f"{name} is not a whole number (are ids text?): "), text)
-        return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+        failure = F.raise_error(F.concat(F.lit(f"{name} is not a number; see text_ids: "), text))
+        return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), failure))
 
     return text_rows.select(*(typed(name).alias(name) for name in text_rows.columns))
 
@@ -151,10 +146,11 @@ def _numbered_in_file_order(scan: DataFrame) -> DataFrame:
         ),
         "export",
     )
-    splits = stored.groupBy(split).agg(F.max("_row").alias("_last"), F.count("*").alias("_rows"))
-    shifts = scan_groups(
-        splits, HotKeys.of(splits, []), split, _rows_so_far=running_total(F.col("_rows"))
-    ).select(*split, (F.col("_rows_so_far") - F.col("_last")).alias("_shift"))
-    return stored.join(broadcast_if_small(shifts), split).select(
+    sizes = stored.groupBy(split).agg(F.max("_row").alias("last"), F.count("*").alias("rows"))
+    # One row per input split, a list that Spark holds anyway to plan the scan.
+    splits = sizes.toArrow().sort_by([(name, "ascending") for name in split])
+    shift = pc.subtract(pc.cumulative_sum(splits["rows"]), splits["last"])
+    shifts = scan.sparkSession.createDataFrame(splits.select(split).append_column("_shift", shift))
+    return stored.join(shifts, split).select(
         (F.col("_row") + F.col("_shift")).alias("src_order"), *map(column, scan.columns)
     )

@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dialwright.sources import files
 from dialwright.sources.sinks import empty_table
+from dialwright.sources.workspace import materialize
 
 REMOVED = "_removed"
 SNAPSHOT_INTERVAL = 16
@@ -52,6 +53,8 @@ class _IncrementalTable:
         return f"{self._path}/version={version}"
 
     def _scan(self, versions: Sequence[int], *extra: StructField) -> DataFrame:
+        if not versions:
+            return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(StructType([*self._schema, *extra]))
         return reader.option("basePath", self._path).parquet(*map(self._folder, versions))
 
@@ -66,10 +69,25 @@ class AppendTable(_IncrementalTable):
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        if not self.versions:
-            return empty_table(self._spark, self._schema)
         return self._scan(range(self.versions)).drop("version")
 
+    def read_last(self) -> DataFrame:
+        """The rows of the latest increment."""
+        return self._scan(range(self.versions)[-1:]).drop("version")
+
+
+class SnapshotTable(_IncrementalTable):
+    """A table that is written whole each time, for increments that change most of its rows."""
+
+    def replace(self, label: object, rows: DataFrame) -> None:
+        """Make the rows, which may derive from ``read``, the table, unless this label is known."""
+        if not self.has(label):
+            self._commit(label, rows.select(*self._schema.names))
+
+    def read(self) -> DataFrame:
+        """The rows committed last."""
+        return self._scan(range(self.versions)[-1:]).drop("version")
+
 
 class KeyedTable(_IncrementalTable):
     """A table whose rows are replaced by their non-null key.
@@ -95,15 +113,17 @@ class KeyedTable(_IncrementalTable):
         if removing is not None:
             removals = removing.select(*self._keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        is_snapshot = self.versions % SNAPSHOT_INTERVAL == 0
-        self._commit(label, self._changed(self.read(), changes) if is_snapshot else changes)
+        if self.versions % SNAPSHOT_INTERVAL:
+            self._commit(label, changes)
+        else:
+            # Merging reads the changes twice, and a stateful micro-batch must run only once.
+            changes = materialize(changes, "changes") if self.versions else changes
+            self._commit(label, self._changed(self.read(), changes))
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        if not self.versions:
-            return empty_table(self._spark, self._schema)
-        snapshot, *later = range(self._last_snapshot(), self.versions)
-        rows = self._scan([snapshot]).drop("version")
+        current = range(self._last_snapshot(), self.versions)
+        rows, later = self._scan(current[:1]).drop("version"), current[1:]
         if not later:
             return rows
         changes = self._scan(later, StructField(REMOVED, BooleanType()))
@@ -117,7 +137,7 @@ class KeyedTable(_IncrementalTable):
         return [self._folder(version) for version in range(self._last_snapshot())]
 
     def _last_snapshot(self) -> int:
-        return (self.versions - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+        return max(self.versions - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
 
     def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self._keys, "left_anti")

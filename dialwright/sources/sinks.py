@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialwright.functions.lookups import column
 from dialwright.sources import files
 
 _SCHEMA_FILE = "_schema.json"
+_OUTPUT_FILES = ("part-", ".part-", "_", "._")
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_CSV_WRITING = {
-    **_CSV_DIALECT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and the empty string as "". By default Spark reads both as null;
 # naming a Unicode noncharacter as the null value keeps them apart.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}
@@ -32,7 +29,10 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     parts, so that ``read_stored_csv`` gives back exactly what was written.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").options(**_CSV_WRITING).csv(path)
+    # Cast to text, a timestamp looks like the CRM's own, with a fraction only if it has one.
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    readable = rows.withColumns({name: column(name).cast("string") for name in times})
+    _replacing_writer(readable, path).options(**_CSV_WRITING).csv(path)
     files.write_text(spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
     return read_stored_csv(spark, path)
 
@@ -50,7 +50,7 @@ def read_stored_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing_writer(rows, path).parquet(path)
     return read_stored_table(rows.sparkSession, path, rows.schema)
 
 
@@ -90,6 +90,14 @@ def spread_by(rows: DataFrame, columns: Sequence) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
+def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, but not a mistyped path that holds anything else."""
+    for name in files.list_names(rows.sparkSession, path):
+        if not name.startswith(_OUTPUT_FILES):
+            raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
+    return rows.write.mode("overwrite")
+
+
 def _partition_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy(partition)

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dialwright.sources.files import locate
 
@@ -45,3 +45,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(
+    rows: DataFrame, label: str, *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates, taken while the rows are written."""
+    observation = Observation()
+    named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
+    table = materialize(rows.observe(observation, *named), label)
+    return table, list(observation.get.values())

@@ -1,23 +1,22 @@
 """Qualified leads that nobody followed up in time.
 
 A stream-stream outer join needs watermarks, so it could not let a late follow-up clear a call, and
-it pairs every call with every touch of its account. Instead, time is cut into blocks as long as
-the deadline. A call is followed up if the last touch of its block comes after it, or if the first
-touch of the next block is in time, so two times per account and block are all that is remembered.
+it pairs every call with every touch of its account. Instead both feeds are stored as they come,
+and each batch is settled by as-of joins against the stored rows of the days that it concerns.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import QUALIFIED
 from dialwright.functions.dates import moment
-from dialwright.functions.generators import one_row_per
+from dialwright.operators.asof import join_as_of, timeline
 from dialwright.operators.cleaning import having
-from dialwright.operators.skew import HotKeys, join_lookup
+from dialwright.operators.skew import HotKeys
 from dialwright.plans.logs import dated_calls, touches
 from dialwright.sources.incremental import AppendTable, KeyedTable
 from dialwright.sources.schemas import ACTIVITIES, SALES_LOG
@@ -25,8 +24,6 @@ from dialwright.streaming.runner import CATCH_UP, Pace, read_feed, run_batches
 
 DEADLINE = timedelta(days=3)
 
-_BLOCK_KEY = ["account_id", "block"]
-
 
 def track_missed_follow_ups(
     spark: SparkSession,
@@ -47,42 +44,31 @@ def track_missed_follow_ups(
         .withColumn("due_time", F.col("call_time") + F.lit(DEADLINE))
     )
     touched = touches(read_feed(spark, activities_path, ACTIVITIES, pace))
-    both = calls.unionByName(touched.select("account_id", "activity_time"), allowMissingColumns=True)
-    seen = AppendTable(spark, f"{output_folder}/seen", both.withColumn("batch", F.lit(0)).schema)
+    both = calls.unionByName(
+        touched.select("account_id", "activity_time"), allowMissingColumns=True
+    )
+    seen = AppendTable(spark, f"{output_folder}/seen", both.schema)
     waiting = KeyedTable(spark, f"{output_folder}/waiting", calls.schema, ["src_order"])
 
     def store(rows: DataFrame, batch: int) -> None:
-        seen.append(batch, rows.withColumn("batch", F.lit(batch)))
-        new = seen.read().where(F.col("batch") == batch)
+        seen.append(batch, rows)
+        new = seen.read_last()
         new_calls = having(new, "call_time").select(calls.columns)
-        unanswered = with_follow_up(new_calls, seen.read()).where(~F.col("followed_up"))
-        cleared = with_follow_up(waiting.read(), new).where("followed_up")
-        waiting.upsert(batch, unanswered, removing=cleared)
+        (first_day,) = new_calls.agg(F.min("call_time").cast("date")).first()
+        relevant = seen.read().where(F.col("activity_time") > moment(first_day or date.max))
+        unanswered = with_follow_up(new_calls, relevant).where(~F.col("followed_up"))
+        answered = with_follow_up(waiting.read(), new).where("followed_up") if batch else None
+        waiting.upsert(batch, unanswered, removing=answered)
 
     run_batches(both, store, output_folder, pace)
     return waiting.read().where(F.col("due_time") <= moment(as_of))
 
 
 def with_follow_up(calls: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add ``followed_up``: whether the account was touched after the call and by its due time."""
+    """Add ``followed_up``: whether the account's last touch by the due time came after the call."""
     time = F.col("activity_time")
-    no_time = F.lit(None).cast("timestamp_ntz")
-    roles = [
-        {"block": _block(time), "last": time, "first_of_next": no_time},
-        {"block": _block(time) - 1, "last": no_time, "first_of_next": time},
-    ]
-    blocks = (
-        having(touched, "activity_time")
-        .select("account_id", one_row_per(roles))
-        .groupBy(_BLOCK_KEY)
-        .agg(F.max("last").alias("last"), F.min("first_of_next").alias("first_of_next"))
-    )
-    placed = calls.withColumn("block", _block(F.col("call_time")))
-    in_time = (F.col("last") > F.col("call_time")) | (F.col("first_of_next") <= F.col("due_time"))
-    return join_lookup(placed, blocks, HotKeys.of(placed, _BLOCK_KEY)).select(
-        *calls.columns, F.coalesce(in_time, F.lit(False)).alias("followed_up")
-    )
-
-
-def _block(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / DEADLINE.days)
+    events = timeline(having(touched, "activity_time"), "account_id", time, F.lit(0), time)
+    hot = HotKeys.across([calls, events], ["account_id"])
+    followed_up = F.coalesce(F.col("event") > F.col("call_time"), F.lit(False))
+    joined = join_as_of(calls, events, hot, "due_time", "src_order", strict=False)
+    return joined.select(*calls.columns, followed_up.alias("followed_up"))

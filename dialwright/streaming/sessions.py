@@ -17,6 +17,7 @@ from dialwright.operators.cleaning import having
 from dialwright.plans.logs import dated_calls
 from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import SALES_LOG
+from dialwright.sources.workspace import materialize
 from dialwright.streaming.runner import CATCH_UP, Pace, read_feed, run_batches
 
 SESSION_GAP = timedelta(minutes=30)
@@ -38,6 +39,8 @@ def track_dialing_sessions(
     def store(new_calls: DataFrame, batch: int) -> None:
         pieces = session_pieces(new_calls)
         touched = _within_reach(table.read(), pieces)
+        if table.versions:
+            touched = materialize(touched, "sessions")
         table.upsert(batch, merge_sessions(pieces.unionByName(touched)), removing=touched)
 
     run_batches(calls, store, output_folder, pace)
