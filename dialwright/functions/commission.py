@@ -42,7 +42,8 @@ def commission(rule: Column, kind: str) -> Column:
 
 def total_commission(rule: Column, prefix: str = "") -> Column:
     """Commission on both types. It is rounded once, so it can be a cent off its two parts."""
-    return round_scaled(_earned(rule, "retention", prefix) + _earned(rule, "acquisition", prefix), 2)
+    retention, acquisition = (_earned(rule, kind, prefix) for kind in REVENUE_TYPES)
+    return round_scaled(retention + acquisition, 2)
 
 
 def goal_attainment(rule: Column, kind: str) -> Column:

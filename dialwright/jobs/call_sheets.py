@@ -117,6 +117,7 @@ def archive_call_sheets(
     sinks.replace_partitions(counted, archive_path, "run_date")
     if not written.get["rows"]:
         # Spark replaces only the partitions that it has rows for.
+        empty_sheet = sheets.drop("run_date").limit(0)
         for run_date in run_dates:
-            sinks.write_table(sheets.drop("run_date").limit(0), f"{archive_path}/run_date={run_date}")
+            sinks.write_table(empty_sheet, f"{archive_path}/run_date={run_date}")
     return sinks.read_stored_table(spark, archive_path, sheets.schema)

@@ -99,7 +99,7 @@ def _per_account(
 
 
 def _fading_count(day: Column, cut_off: date) -> Column:
-    """Rows before the cut-off, each worth less with age, so that a longer log is not a busier one."""
+    """Rows before the cut-off, worth less with age, so that a longer log is not a busier one."""
     age = F.datediff(F.lit(cut_off), day)
     return F.sum(F.when(age > 0, F.greatest(4 * RECENT_DAYS - age, F.lit(0)))) / (2 * RECENT_DAYS)
 

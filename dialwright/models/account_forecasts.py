@@ -1,7 +1,7 @@
 """How likely each account is to convert in a coming month, and how much it will bring.
 
 Both models learn from the months just before: features as each began, outcomes as it ended.
-Results carry the month's actual outcome, as far as the log knows it, to judge the model by.
+Results carry the month's actual outcome, as far as the log knows it, to check the model against.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from dialwright.sources.workspace import materialize
 CALLS, DEALS = "calls", "deals"
 NO_ADVICE = "Keep going: no habit that matters is behind your peers"
 
-# A rep is asked to match the best quarter of their peers, once they have enough cases to judge.
+# A rep is asked to match the best quarter of their peers, once they have enough cases.
 PEER_QUANTILE = 0.75
 MIN_CASES = 10
 MAX_LESSONS = 20
@@ -102,9 +102,7 @@ def _call_habits(sales_log: DataFrame) -> DataFrame:
         F.when(F.weekday("report_date") >= 5, "made at the weekend"),
         F.concat(F.lit("made with the "), F.lower(F.trim("call_script")), F.lit(" script")),
     )
-    return dated_calls(having(sales_log, "outcome")).select(
-        "rep_name", F.lit(CALLS).alias("kind"), habits.alias("habits"), is_converted().alias("success")
-    )
+    return _cases(dated_calls(having(sales_log, "outcome")), CALLS, habits, is_converted())
 
 
 def _deal_habits(opportunities: DataFrame) -> DataFrame:
@@ -119,13 +117,17 @@ def _deal_habits(opportunities: DataFrame) -> DataFrame:
         F.when(allowed_days.isNull(), "opened without a close date"),
         F.when(allowed_days < 30, "planned to close within 30 days"),
     )
-    return (
+    deals = (
         opportunities.groupBy("opportunity_id")
         .agg(F.min(state).alias("first"), F.max(state).alias("last"))
         .select("last.*", first)
-        .where(~is_open())
-        .select("rep_name", F.lit(DEALS).alias("kind"), habits.alias("habits"), is_won().alias("success"))
     )
+    return _cases(deals.where(~is_open()), DEALS, habits, is_won())
+
+
+def _cases(rows: DataFrame, kind: str, habits: Column, success: Column) -> DataFrame:
+    columns = {"kind": F.lit(kind), "habits": habits, "success": success}
+    return rows.withColumns(columns).select("rep_name", *columns)
 
 
 def _changes(reps: DataFrame, lessons: list[Row]) -> list[Column]:

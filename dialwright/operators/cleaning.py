@@ -43,7 +43,8 @@ def number_in(rows: DataFrame, name: str) -> Column:
 
 def coerce_dates(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Parse those of the columns that exist. A row with an invalid date stays, with null."""
-    return rows.withColumns({name: timestamp_in(rows, name) for name in names if name in rows.columns})
+    present = [name for name in names if name in rows.columns]
+    return rows.withColumns({name: timestamp_in(rows, name) for name in present})
 
 
 def coerce_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

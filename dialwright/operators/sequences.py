@@ -106,7 +106,7 @@ def scan_groups(
 def _scan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:
-    # Range bounds are sampled anew by every job, so the slices are stored before they are used twice.
+    # Range bounds are sampled anew by every job, so slices that are read twice must be stored.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices"
     )

@@ -37,7 +37,8 @@ def in_rank_order(scored: DataFrame, row_order: Sequence[str] = EXPORT_ORDER) ->
 def lead_summary(scored: DataFrame) -> DataFrame:
     """One row: the number of leads and their mean score, which is null without leads."""
     total = F.sum(F.col("priority_score").try_cast("decimal(38,2)")).cast("double")
-    totals = scored.agg(F.count("*").alias("leads"), F.try_divide(total, F.count("*")).alias("mean"))
+    leads = F.count("*")
+    totals = scored.agg(leads.alias("leads"), F.try_divide(total, leads).alias("mean"))
     return totals.select("leads", round_exact(F.col("mean"), 2).alias("avg_priority_score"))
 
 

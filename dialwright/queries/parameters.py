@@ -8,7 +8,7 @@ AS_OF = datetime(2026, 3, 18, 18)
 TODAY = AS_OF.date()
 FIRST_LOG_DAY = date(2025, 7, 1)
 
-# The last complete month: it is the one being paid, and the one that forecasts are judged on.
+# The last complete month: it is the one being paid, and the one that forecasts are checked on.
 LAST_MONTH = date(2026, 2, 1)
 PAY_PERIOD = f"{LAST_MONTH:%Y-%m}"
 PAYDAY = datetime(2026, 3, 1)

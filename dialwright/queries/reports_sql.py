@@ -142,8 +142,8 @@ CAMPAIGN_TRENDS = " UNION ALL ".join(
     )
     SELECT p.*, p.calls - b.calls AS calls_change,
         (p.revenue - b.revenue)::DECIMAL(18,2) AS revenue_change
-    FROM periods p LEFT JOIN periods b
-        ON b.campaign_type = p.campaign_type AND b.period_start + INTERVAL 1 {grain} = p.period_start
+    FROM periods p LEFT JOIN periods b ON b.campaign_type = p.campaign_type
+        AND b.period_start + INTERVAL 1 {grain} = p.period_start
     )"""
     for grain in ["week", "month"]
 )

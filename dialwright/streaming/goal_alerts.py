@@ -74,11 +74,11 @@ def first_at_goal(entries: DataFrame, rules: DataFrame) -> DataFrame:
     so_far = running_total(F.col("revenue"))
     running = scan_groups(entries, HotKeys.of(entries, GOAL_KEY), ARRIVAL_ORDER, so_far=so_far)
     goals = {label: F.col("rule")[f"{kind}_goal"] for kind, label in REVENUE_TYPES.items()}
-    goal = F.col("goal")
+    goal, revenue = F.col("goal"), F.col("so_far").cast(MONEY)
     at_goal = (
         with_rule(having(running, "src_order"), rules)
         .withColumn("goal", lookup(F.col("revenue_type"), goals))
-        .where((goal != 0) & (F.col("so_far") >= goal))
-        .select(*GOAL_KEY, goal, *ARRIVAL_ORDER, F.col("so_far").cast(MONEY).alias("revenue_so_far"))
+        .where((goal != 0) & (revenue >= goal))
+        .select(*GOAL_KEY, goal, *ARRIVAL_ORDER, revenue.alias("revenue_so_far"))
     )
     return keep_first(at_goal, GOAL_KEY, ARRIVAL_ORDER)

@@ -13,7 +13,7 @@ from decimal import Decimal
 from dialwright.sources import schemas
 from dialwright.sources.schemas import Export
 
-REPS = ["Auto Dialer"] * 4 + ["Ana", "ana", "Zoë 😀", "ﬁ名", "A rep whose name is very long", "", None]
+REPS = ["Auto Dialer"] * 4 + ["Ana", "ana", "Zoë 😀", "ﬁ名", "A rep with a long name", "", None]
 TERRITORIES = ["East", "East", "East", "West", "Fjärd, Upper", "east ", "(none)", "(all)", None]
 CAMPAIGNS = ["Subscription Winback", "Expired with Payment", "Acquisition Winback", "50% 😀", None]
 OUTCOMES = ["Converted", "Converted", "Qualified", "Qualified", "Connected", "converted", None]
@@ -88,8 +88,8 @@ def tables(seed: int = 0) -> list[tuple[Export, list[dict]]]:
         (schemas.OPPORTUNITIES, draw.many(draw.deal_state, 400)),
         (schemas.ACCOUNT_UPDATES, updates + updates[:20]),
         (schemas.REP_ROSTER, draw.many(draw.labels, 20)),
-        (schemas.COMP_PLANS, [{"plan_name": k, "plan_json": v} for k, v in PLANS.items()]),
-        (schemas.SHEET_CONFIGS, [{"config_name": k, "config_json": v} for k, v in SETTINGS.items()]),
+        (schemas.COMP_PLANS, [dict(plan_name=k, plan_json=v) for k, v in PLANS.items()]),
+        (schemas.SHEET_CONFIGS, [dict(config_name=k, config_json=v) for k, v in SETTINGS.items()]),
     ]
 
 
@@ -142,7 +142,7 @@ class _Draw(random.Random):
             "account_id": self.account_id(0.05),
             "full_name": self.choice(REPS),
             "phone": self.choice([f"555-{number:04}", f"(555) {number:04}", "555-01", None, None]),
-            "email": self.choice([f" P{number}@x.example", "none@x.example", "NONE@x.example", "-"]),
+            "email": self.choice([f" P{number}@x.example", "no@x.example", "NO@x.example", "-"]),
         }
 
     def activity(self) -> dict:

@@ -57,7 +57,9 @@ def test_master_from_csv_feeds_the_lead_ranking(spark, tmp_path):
         text_file(
             tmp_path / "accounts.csv",
             "Account_ID,Account_Name,Territory,Revenue_Potential,Created_Date,Own.Field\n"
-            'A1,First,East,5000.9,someday," kept, as is "\nA1,Second,East,1,,\nA2,Other,West,6000,,\n',
+            'A1,First,East,5000.9,someday," kept, as is "\n'
+            "A1,Second,East,1,,\n"
+            "A2,Other,West,6000,,\n",
         ),
         text_file(tmp_path / "c.csv", "Contact_ID,Account_ID,Full_Name\n9,A1,Nine\n10,A1,Ten\n"),
         csv=CsvOptions(text_ids=True),
@@ -97,7 +99,8 @@ def test_ranked_list_is_stored_in_rank_order_with_its_input(spark, tmp_path, dat
 @pytest.mark.usefixtures("everything_is_large")
 def test_sheet_is_stored_in_calling_order_and_a_rerun_replaces_its_date(spark, tmp_path, data_root):
     def make(day, capacity):
-        path, settings = f"{data_root}/sf0.001/prospects.parquet", SheetSettings(default_capacity=capacity)
+        path = f"{data_root}/sf0.001/prospects.parquet"
+        settings = SheetSettings(default_capacity=capacity)
         return make_call_sheet(spark, path, str(tmp_path), date(2026, 3, day), AS_OF, settings)
 
     first, _, rerun = make(17, 25), make(18, 25), make(18, 1)
@@ -110,7 +113,8 @@ def test_sheet_is_stored_in_calling_order_and_a_rerun_replaces_its_date(spark, t
 
 def test_an_empty_rerun_clears_only_its_archived_date(spark, tmp_path):
     archive, days = f"{tmp_path}/archive", [date(2026, 3, 16), date(2026, 3, 17)]
-    archive_call_sheets(spark, write_export(tmp_path, PROSPECTS, [{"rep_name": "A"}]), archive, days)
+    prospects = write_export(tmp_path, PROSPECTS, [{"rep_name": "Ana"}])
+    archive_call_sheets(spark, prospects, archive, days)
     stored = archive_call_sheets(spark, write_export(tmp_path, PROSPECTS, []), archive, days[:1])
     assert values(stored, "run_date") == days[1:]
 
@@ -166,7 +170,7 @@ def test_report_of_a_bare_log_and_of_a_quiet_day(spark, tmp_path):
 
 def test_report_text_is_stored_by_day_and_a_rerun_replaces_only_its_days(spark, tmp_path):
     def call(day, **others):
-        return {"call_date": f"2026-03-0{day}", "rep_name": "Zoë", "campaign_type": "Fair", **others}
+        return dict(call_date=f"2026-03-0{day}", rep_name="Zoë", campaign_type="Fair", **others)
 
     def stored_text(day):
         (part,) = (tmp_path / f"texts/report_date=2026-03-0{day}").glob("part-*")
@@ -197,7 +201,7 @@ def test_backfill_completes_missing_days_and_leaves_finished_ones(spark, tmp_pat
 
 
 def test_feeds_may_repeat_and_come_out_of_order(spark, tmp_path):
-    export = write_export(tmp_path, ACCOUNTS, [{"account_id": n, "rep_name": "old"} for n in (1, 2)])
+    export = write_export(tmp_path, ACCOUNTS, [dict(account_id=n, rep_name="old") for n in (1, 2)])
 
     def merge(*messages):
         names = "account_id", "update_id", "is_deleted", "rep_name"

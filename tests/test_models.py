@@ -71,7 +71,7 @@ def area_under_roc(scores, labels):
 def copy_before(data_dir, folder, day):
     """The tables as they would be had nothing been logged from a day on."""
     shutil.copy(f"{data_dir}/accounts.parquet", folder)
-    times = {"sales_log": "call_date", "activities": "activity_date", "opportunities": "modified_at"}
+    times = dict(sales_log="call_date", activities="activity_date", opportunities="modified_at")
     for name, time in times.items():
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         earlier = table.filter(pc.less(table[time].cast("string"), day))
@@ -202,10 +202,10 @@ def test_next_step_finds_that_large_accounts_want_meetings_and_small_ones_emails
         for trial in range(1, next_step.TRIALS + 1):
             day = TODAY - timedelta(trial * next_step.TRIAL_DAYS)
             step = draw.choice([*next_step.STEPS, "Note"])
-            touches.append({"account_id": account, "activity_type": step, "activity_date": str(day)})
+            touches.append(dict(account_id=account, activity_type=step, activity_date=str(day)))
             if draw.random() < (0.5 if step == wanted[account] else 0.1):
                 sold_on = str(day + timedelta(10))
-                sales.append({"account_id": account, "outcome": "Converted", "call_date": sold_on})
+                sales.append(dict(account_id=account, outcome="Converted", call_date=sold_on))
     accounts = [{"account_id": account, "company_size": size} for account, size in sizes.items()]
 
     advice = next_step.best_next_steps(

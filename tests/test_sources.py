@@ -23,7 +23,8 @@ PAIRS = "key int, value int"
 
 def test_csv_is_typed_by_header_name(spark, tmp_path):
     path = tmp_path / "log.csv"
-    path.write_text('Revenue,Odd.Name,Date,Rep_Name\n12.5,"a, ""b""\nc",2026-03-04,NA\n$3,,x, Ana\n')
+    header = "Revenue,Odd.Name,Date,Rep_Name\n"
+    path.write_text(header + '12.5,"a, ""b""\nc",2026-03-04,NA\n$3,,x, Ana\n')
     rows = read_export(spark, str(path), SALES_LOG)
     assert rows.columns == ["src_order", "revenue", "Odd.Name", "call_date", "rep_name"]
     assert sorted(map(tuple, rows.collect())) == [
@@ -65,7 +66,9 @@ def test_missing_exports_and_all_missing_columns_are_named(spark, tmp_path):
 def test_stored_csv_reads_back_any_text(spark, tmp_path):
     draw = random.Random(3)
     marks = "a ,\"'\r\n\\#\t\0\ufeffé😀"
-    texts = [None, "NA", "x" * 50_000, *("".join(draw.choices(marks, k=n % 5)) for n in range(2000))]
+    # Made-up jumbles of everything that CSV treats specially.
+    jumbles = ["".join(draw.choices(marks, k=n % 5)) for n in range(2000)]
+    texts = [None, "NA", "x" * 50_000, *jumbles]
     rows = [(text, n, draw.choice(texts)) for n, text in enumerate(texts)]
     stored = sinks.write_csv(frame(spark, "a string, n int, b string", rows), str(tmp_path))
     assert sorted(map(tuple, stored.collect()), key=lambda row: row[1]) == rows

@@ -46,7 +46,8 @@ def text_records(files):
     for file_id, (status, _, header, records) in files.items():
         for number, record in enumerate(records or [], 1):
             padded = [None if field in NULL_WORDS else field for field in record + [""] * 20]
-            present = {n: padded[header.index(n.title())] for n in LEADS.columns if n.title() in header}
+            known = [name for name in LEADS.columns if name.title() in header]
+            present = {name: padded[header.index(name.title())] for name in known}
             name = present.get("prospect_name", present.get("account_name", "Unknown"))
             fields = {n: present.get(n, "0" if n in NUMBERS else None) for n in LEADS.columns}
             yield dict(fields, file_id=file_id, record_no=number, status=status, lead_name=name)
@@ -117,7 +118,8 @@ def test_long_files_and_fields_are_read_whole(spark):
     name = 'a "long"\r\nname, ' * 20_000
     text = f'{HEADER}\n"{name.replace('"', '""')}"\n' + "x,y\n" * 30_000
     rows = export_frame(spark, PROSPECT_FILES, upload_rows([(1, text)]))
-    assert values(uploaded_prospects(checked_files(rows)), "prospect_name") == [name] + ["x"] * 30_000
+    prospects = uploaded_prospects(checked_files(rows))
+    assert values(prospects, "prospect_name") == [name] + ["x"] * 30_000
 
 
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
