@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialwright.functions.scoring import TIER_LABELS
 from dialwright.jobs.accounts import AccountExports
 from dialwright.plans import call_sheets, master, uploads
 from dialwright.sources import sinks
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
 from dialwright.sources.schemas import EXPORT_ORDER, PROSPECT_FILES, PROSPECTS
 from dialwright.sources.settings import DEFAULT_SETTINGS, SheetSettings
+from dialwright.sources.workspace import with_measurements
 
 log = logging.getLogger(__name__)
 
@@ -88,11 +90,14 @@ def store_sheet(
 
     The rows per rep are stored beside it, under ``calls_per_rep``, as there can be many reps.
     """
-    ordered = call_sheets.in_calling_order(sheet, row_order)
+    ordered, tier_sizes = with_measurements(
+        call_sheets.in_calling_order(sheet, row_order),
+        *(F.count_if(F.col("tier") == tier) for tier in TIER_LABELS),
+    )
     stored = sinks.write_csv(ordered, f"{output_folder}/sheets/run_date={run_date}")
     reps_path = f"{output_folder}/calls_per_rep/run_date={run_date}"
     per_rep = sinks.write_csv(call_sheets.calls_per_rep(stored), reps_path)
-    per_tier = {row.tier: row.prospects for row in call_sheets.tier_summary(stored).collect()}
+    per_tier = dict(zip(TIER_LABELS, tier_sizes(), strict=True))
     run = SheetRun(stored, per_tier, per_rep)
     log.info("%s: %d calls, per tier %s, per rep in %s", run_date, run.total, per_tier, reps_path)
     return run
@@ -112,10 +117,9 @@ def archive_call_sheets(
     """
     prospects = read_export(spark, prospects_path, PROSPECTS)
     sheets = call_sheets.dated_sheets(prospects, run_dates, time_of_day, settings)
-    written = Observation()
-    counted = sheets.observe(written, F.count("*").alias("rows"))
+    counted, written = with_measurements(sheets, F.count("*"))
     sinks.replace_partitions(counted, archive_path, "run_date")
-    if not written.get["rows"]:
+    if written() == [0]:
         # Spark replaces only the partitions that it has rows for.
         empty_sheet = sheets.drop("run_date").limit(0)
         for run_date in run_dates:

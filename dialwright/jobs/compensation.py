@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialwright.functions.commission import total_commission
 from dialwright.functions.dates import moment
 from dialwright.functions.numbers import MONEY, sum_money
 from dialwright.periods import period_days
@@ -18,7 +19,7 @@ from dialwright.sources.commission_plans import CURRENT_PLAN, PlanError, read_pl
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
 from dialwright.sources.schemas import SALES_LOG
 from dialwright.sources.sinks import read_stored_table, replace_partitions
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -69,31 +70,29 @@ def state_commissions(
     if loaded_before is not None:
         sales_log = sales_log.where(F.col("loaded_at") < moment(loaded_before))
     days = period_days(period) if period else ()
-    revenue = materialize(compensation.monthly_revenue(sales_log, *days), "revenue")
-    on_fallback = _check_rules_in_use(revenue, rules)
+    rule = F.col("rule")
+    revenue, (rows, total, unusable, unlisted) = materialize_and_measure(
+        compensation.with_rule(compensation.monthly_revenue(sales_log, *days), rules),
+        "revenue",
+        F.count("*"),
+        sum_money(total_commission(rule).cast(MONEY)),
+        F.min(F.when(~rule["usable"], F.col("territory"))),
+        _commonest_territories(~rule["listed"]),
+    )
+    if unusable is not None:
+        raise PlanError(compensation.UNUSABLE_RULE + unusable)
+    on_fallback = sorted(each["item"] for each in unlisted if each["item"] is not None)
+    if on_fallback:
+        log.warning("Territories paid by the fallback rule: %s", on_fallback)
 
-    stated = compensation.statements(revenue, rules)
-    rows, total = stated.agg(F.count("*"), sum_money(F.col("total_commission").cast(MONEY))).first()
+    stated = compensation.statements(revenue)
     if rows:
         replace_partitions(compensation.in_payout_order(stated), output_folder, "period")
     log.info("%s: %d statements, total commission %s", period or "All periods", rows, total)
     return StatementRun(read_stored_table(spark, output_folder, stated.schema), total, on_fallback)
 
 
-def _check_rules_in_use(revenue: DataFrame, rules: DataFrame) -> list[str]:
-    """Fail on unusable rules before anything is written; warn of territories without a rule."""
-    doubtful = (
-        revenue.select("territory")
-        .distinct()
-        .join(rules, "territory", "left")
-        .where(~F.col("usable").eqNullSafe(True))
-        .orderBy(F.asc_nulls_last("usable"), "territory")
-        .take(_MAX_TERRITORIES_NAMED)
-    )
-    unusable = [rule.territory for rule in doubtful if rule.usable is not None]
-    if unusable:
-        raise PlanError(compensation.UNUSABLE_RULE + ", ".join(unusable))
-    on_fallback = [rule.territory for rule in doubtful]
-    if on_fallback:
-        log.warning("Territories paid by the fallback rule include: %s", on_fallback)
-    return on_fallback
+def _commonest_territories(only: Column) -> Column:
+    """An aggregate that names the territories of some rows, as many as fit in a warning."""
+    territory = F.when(only, F.col("territory"))
+    return F.call_function("approx_top_k", territory, F.lit(_MAX_TERRITORIES_NAMED))

@@ -14,7 +14,7 @@ from dialwright.plans import leads, master, uploads
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export
 from dialwright.sources.schemas import EXPORT_ORDER, LEADS, PROSPECT_FILES
 from dialwright.sources.sinks import write_csv, write_table
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize, with_measurements
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +42,10 @@ def rank_leads(
 ) -> RankingRun:
     """Rank any export of leads, such as prospects or a stored account master, and sum it up."""
     rows = read_export(spark, input_path, LEADS, csv)
-    stored = store_ranking(leads.ranked_leads(rows, as_of, null_as_zero=null_as_zero), output_path)
-    count, mean_score = leads.lead_summary(stored).first()
+    ranked = leads.ranked_leads(rows, as_of, null_as_zero=null_as_zero)
+    ordered, summary = with_measurements(leads.in_rank_order(ranked), *leads.summary_figures())
+    stored = write_csv(ordered, output_path)
+    count, mean_score = summary()
     top_ten = leads.top_leads(stored).collect()
     log.info("Ranked %d leads with a mean score of %s", count, mean_score)
     for lead in top_ten:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dialwright.functions.calls import is_converted
 from dialwright.functions.dates import has_time_of_day
 from dialwright.operators.cleaning import having
-from dialwright.plans.deals import OPEN_STAGES, STATE_ORDER, is_open, is_won
+from dialwright.plans.deals import STATE_ORDER, is_open, is_won
 from dialwright.plans.effectiveness import SIGNIFICANT_Z
 from dialwright.plans.logs import dated_calls
 from dialwright.sources.workspace import materialize
@@ -111,7 +111,6 @@ def _deal_habits(opportunities: DataFrame) -> DataFrame:
     first = F.col("first")
     allowed_days = F.datediff(first["close_date"], first["modified_at"].cast("date"))
     habits = F.array(
-        F.when(first["stage"].isin(*OPEN_STAGES[1:]), "opened without prospecting"),
         F.when(first["amount"].isNull(), "opened without an amount"),
         F.when(first["probability"].isNull(), "opened without a probability"),
         F.when(allowed_days.isNull(), "opened without a close date"),

@@ -12,11 +12,11 @@ from dialwright.plans.scores import COMPONENTS
 from dialwright.sources.workspace import materialize
 
 
-def segments(scored: DataFrame, count: int = 5, starts: int = 3) -> DataFrame:
+def segments(scored: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Add ``segment``, from 1: the k-means cluster of each row's three unscaled scores.
 
     Equal rows are clustered as one weighted point; scores have two places, so large tables shrink
-    a lot. k-means can settle on a poor answer, so the best of several ``starts`` is kept.
+    a lot. With no more points than segments, each point is its own.
     """
     scored = materialize(scored, "scores")
     point = F.array(*COMPONENTS)
@@ -27,8 +27,7 @@ def segments(scored: DataFrame, count: int = 5, starts: int = 3) -> DataFrame:
         if len(some) <= count:
             own_segment = F.array_position(F.lit(some).cast("array<array<double>>"), point)
             return scored.withColumn("segment", own_segment.cast("int"))
-        kmeans = KMeans(k=count, weightCol="weight", initSteps=count, maxIter=60, tol=5e-3)
-        fits = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    placed = best.transform(scored.select("*", features))
+        kmeans = KMeans(k=count, weightCol="weight", initSteps=count, maxIter=60, tol=0.01)
+        model = kmeans.setSeed(seed).fit(points)
+    placed = model.transform(scored.select("*", features))
     return placed.select(*scored.columns, (F.col("prediction") + 1).alias("segment"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import calendar
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialwright.functions.commission import (
@@ -49,26 +49,30 @@ def monthly_revenue(
 def with_rule(rows: DataFrame, rules: DataFrame, name: str = "rule") -> DataFrame:
     """Add the territory's rule in one plan as a struct, or the fallback if the plan has none.
 
-    Evaluating a rule that lacks its rate or a weight fails the job: nobody is silently paid null.
+    Besides its five numbers, the struct says whether it is ``usable`` and ``listed`` in the plan.
     """
-    entries = rules.select("territory", "usable", F.struct(*RULE_FIELDS).alias(name))
-    fallback = F.struct(*(F.lit(value).alias(field) for field, value in FALLBACK_RULE.items()))
-    rule = (
-        F.when(F.col("usable").isNull(), fallback)
-        .when(F.col("usable"), F.col(name))
-        .otherwise(F.raise_error(F.concat(F.lit(UNUSABLE_RULE), "territory")))
-    )
-    return rows.join(entries, "territory", "left").select(*rows.columns, rule.alias(name))
+    entry = F.struct(*RULE_FIELDS, "usable", F.lit(True).alias("listed"))
+    defaults = {**FALLBACK_RULE, "usable": True, "listed": False}
+    fallback = F.struct(*(F.lit(value).alias(field) for field, value in defaults.items()))
+    joined = rows.join(rules.select("territory", entry.alias(name)), "territory", "left")
+    return joined.select(*rows.columns, F.coalesce(name, fallback).alias(name))
+
 
+def _paying(name: str = "rule") -> Column:
+    """A rule to pay from. An unusable one fails the job, so that nobody is silently paid null."""
+    failure = F.raise_error(F.concat(F.lit(UNUSABLE_RULE), "territory"))
+    return F.when(F.col(name)["usable"], F.col(name)).otherwise(failure)
 
-def statements(revenue: DataFrame, rules: DataFrame) -> DataFrame:
-    """Commission and goal attainment for each row of ``monthly_revenue``.
+
+def statements(ruled_revenue: DataFrame) -> DataFrame:
+    """Commission and goal attainment for each row of ``monthly_revenue`` ``with_rule``.
 
     A rep who works two territories has a row in each, each against the full goals.
     """
     rule = F.col("rule")
-    return with_rule(revenue, rules).select(
-        *revenue.columns,
+    return ruled_revenue.withColumn("rule", _paying()).select(
+        *STATEMENT_KEY,
+        *(f"{kind}_revenue" for kind in REVENUE_TYPES),
         *(commission(rule, kind).alias(f"{kind}_commission") for kind in REVENUE_TYPES),
         total_commission(rule).alias("total_commission"),
         *(goal_attainment(rule, kind).alias(f"{kind}_goal_pct") for kind in REVENUE_TYPES),
@@ -104,7 +108,8 @@ def year_to_date(stated: DataFrame) -> DataFrame:
 
 def projected_earnings(sales_log: DataFrame, rules: DataFrame, today: date) -> DataFrame:
     """Each rep's commission this month and year through today, and at that pace to their ends."""
-    stated = statements(monthly_revenue(sales_log, date(today.year, 1, 1), today), rules)
+    revenue = monthly_revenue(sales_log, date(today.year, 1, 1), today)
+    stated = statements(with_rule(revenue, rules))
     paid = F.col("total_commission").cast(MONEY)
     so_far = stated.groupBy("rep_name").agg(
         sum_money(F.when(F.col("period") == f"{today:%Y-%m}", paid)).alias("month_to_date"),
@@ -124,7 +129,7 @@ def plan_comparison(revenue: DataFrame, current: DataFrame, proposed: DataFrame)
     """What each rep and territory earns over all months under two plans, and the difference."""
     priced = with_rule(with_rule(revenue, current, "current"), proposed, "proposed")
     totals = (
-        sum_money(total_commission(F.col(plan)).cast(MONEY)).alias(f"{plan}_commission")
+        sum_money(total_commission(_paying(plan)).cast(MONEY)).alias(f"{plan}_commission")
         for plan in ("current", "proposed")
     )
     difference = F.col("proposed_commission") - F.col("current_commission")
@@ -148,8 +153,8 @@ def true_ups(sales_log: DataFrame, rules: DataFrame) -> DataFrame:
             F.count_if(~on_time).alias("late_rows"),
         )
     )
-    paid = total_commission(F.col("rule"), "paid_").cast(MONEY)
-    owed = total_commission(F.col("rule")).cast(MONEY)
+    paid = total_commission(_paying(), "paid_").cast(MONEY)
+    owed = total_commission(_paying()).cast(MONEY)
     return (
         with_rule(revenue.where(F.col("late_rows") > 0), rules)
         .where(paid != owed)

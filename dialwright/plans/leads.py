@@ -34,12 +34,11 @@ def in_rank_order(scored: DataFrame, row_order: Sequence[str] = EXPORT_ORDER) ->
     return scored.orderBy(F.desc("priority_score"), *row_order)
 
 
-def lead_summary(scored: DataFrame) -> DataFrame:
-    """One row: the number of leads and their mean score, which is null without leads."""
+def summary_figures() -> list[Column]:
+    """Aggregates for the number of leads and their mean score, which is null without leads."""
     total = F.sum(F.col("priority_score").try_cast("decimal(38,2)")).cast("double")
-    leads = F.count("*")
-    totals = scored.agg(leads.alias("leads"), F.try_divide(total, leads).alias("mean"))
-    return totals.select("leads", round_exact(F.col("mean"), 2).alias("avg_priority_score"))
+    mean = round_exact(F.try_divide(total, F.count("*")), 2)
+    return [F.count("*").alias("leads"), mean.alias("avg_priority_score")]
 
 
 def top_leads(

@@ -16,8 +16,8 @@ from dialwright.sources.schemas import PROSPECTS, REP_ROSTER, SHEET_CONFIGS
 from dialwright.sources.settings import (
     DEFAULT_CAPACITY,
     SheetSettings,
-    named_settings,
     stored_settings,
+    territory_capacities,
 )
 from dialwright.sources.workspace import new_folder
 
@@ -67,7 +67,7 @@ def calls_per_rep(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_call_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's best prospects, shared evenly among the reps on its roster."""
     *tables, documents = read_tables(spark, data_dir, PROSPECTS, REP_ROSTER, SHEET_CONFIGS)
-    capacities = named_settings(documents, "standard").territory_capacity
+    capacities = territory_capacities(documents, "standard")
     return call_sheets.territory_assignment(*tables, AS_OF, capacities)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialwright.functions.commission import RULE_FIELDS
 from dialwright.jobs.compensation import state_commissions
 from dialwright.plans import compensation
 from dialwright.plans.compensation import STATEMENT_KEY
@@ -72,8 +73,8 @@ def revenue_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate, weights and goals behind each statement, from the plan or the fallback."""
-    ruled = compensation.with_rule(revenue_by_type(spark, data_dir), _plan(spark, data_dir))
-    return ruled.select(*STATEMENT_KEY, "rule.*")
+    numbers = (f"rule.{name}" for name in RULE_FIELDS)
+    return _ruled_revenue(spark, data_dir).select(*STATEMENT_KEY, *numbers)
 
 
 def commissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +102,9 @@ def _plan(spark: SparkSession, data_dir: str, name: str = CURRENT_PLAN) -> DataF
     return read_plan(spark, table_path(data_dir, COMP_PLANS), name)
 
 
+def _ruled_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compensation.with_rule(revenue_by_type(spark, data_dir), _plan(spark, data_dir))
+
+
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compensation.statements(revenue_by_type(spark, data_dir), _plan(spark, data_dir))
+    return compensation.statements(_ruled_revenue(spark, data_dir))

@@ -30,7 +30,7 @@ def ranked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of leads and their mean priority score."""
-    return leads.lead_summary(_scored(spark, data_dir))
+    return _scored(spark, data_dir).agg(*leads.summary_figures())
 
 
 def top_leads(spark: SparkSession, data_dir: str) -> DataFrame:

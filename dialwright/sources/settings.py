@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ class SheetSettings:
     """How a call sheet is scored and capped.
 
     Weights are used as given, not normalised. A ``default_capacity`` of 0 or None turns the cap
-    per rep off. ``territory_capacity`` only applies when calls are dealt out by territory.
+    per rep off.
     """
 
     weight_engagement: float = DEFAULT_WEIGHTS[0]
@@ -37,15 +36,13 @@ class SheetSettings:
     tier_1_threshold: float = DEFAULT_THRESHOLDS[0]
     tier_2_threshold: float = DEFAULT_THRESHOLDS[1]
     default_capacity: int | None = DEFAULT_CAPACITY
-    territory_capacity: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
             if name.startswith(("weight_", "tier_")) and not _is_number(value):
                 raise SettingsError(f"{name} must be a number, not {value!r}")
-        for capacity in (self.default_capacity, *self.territory_capacity.values()):
-            if capacity is not None and not _is_count(capacity):
-                raise SettingsError(f"a capacity must be a whole number from 0, not {capacity!r}")
+        if self.default_capacity is not None:
+            _capacity(self.default_capacity)
 
     @property
     def weights(self) -> tuple[float, float, float]:
@@ -65,32 +62,28 @@ class SheetSettings:
     @classmethod
     def from_json(cls, text: str) -> SheetSettings:
         """Settings from a JSON object whose keys replace the defaults; others are ignored."""
-        try:
-            document = json.loads(text)
-        except ValueError as error:
-            raise SettingsError(f"the settings are not readable JSON: {error}") from error
-        if not isinstance(document, dict):
-            raise SettingsError("the settings must be a JSON object")
-        values = {each.name: document[each.name] for each in fields(cls) if each.name in document}
-        values["territory_capacity"] = _territory_capacities(document.get("territories"))
-        return cls(**values)
+        known = {field.name for field in fields(cls)}
+        return cls(**{key: value for key, value in _document(text).items() if key in known})
 
 
-def _is_number(value: object) -> bool:
-    return isinstance(value, int | float) and not isinstance(value, bool) and math.isfinite(value)
+def _document(text: str) -> dict:
+    try:
+        document = json.loads(text)
+    except ValueError as error:
+        raise SettingsError(f"the settings are not readable JSON: {error}") from error
+    if not isinstance(document, dict):
+        raise SettingsError("the settings must be a JSON object")
+    return document
 
 
-def _is_count(value: object) -> bool:
-    return _is_number(value) and value >= 0 and value == int(value)
+def _is_number(value: object) -> bool:
+    return isinstance(value, int | float) and not isinstance(value, bool) and math.isfinite(value)
 
 
-def _territory_capacities(territories: object) -> dict[str, int]:
-    entries = territories.items() if isinstance(territories, dict) else ()
-    return {
-        name: entry["capacity"]
-        for name, entry in entries
-        if isinstance(entry, dict) and entry.get("capacity") is not None
-    }
+def _capacity(value: object) -> int:
+    if not _is_number(value) or value < 0 or value != int(value):
+        raise SettingsError(f"a capacity must be a whole number from 0, not {value!r}")
+    return int(value)
 
 
 DEFAULT_SETTINGS = SheetSettings()
@@ -111,7 +104,12 @@ def stored_settings(documents: DataFrame) -> dict[str, SheetSettings]:
     return {name: SheetSettings.from_json(text) for name, text in rows}
 
 
-def named_settings(documents: DataFrame, name: str) -> SheetSettings:
-    """One document of such a table; a missing one means the defaults."""
-    found = stored_settings(documents.where(F.col("config_name") == name))
-    return found.get(name, DEFAULT_SETTINGS)
+def territory_capacities(documents: DataFrame, name: str) -> dict[str, int]:
+    """The calls per rep that one document of such a table gives its ``territories``, if any."""
+    found = documents.where(F.col("config_name") == name).first()
+    territories = _document(found["config_json"]).get("territories") if found else None
+    return {
+        territory: _capacity(entry["capacity"])
+        for territory, entry in (territories or {}).items()
+        if isinstance(entry, dict) and entry.get("capacity") is not None
+    }

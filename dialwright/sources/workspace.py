@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,8 @@ from dialwright.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names; only a local session may go without one."""
@@ -36,9 +41,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _short_lived.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_folder`` makes in this block as soon as the block ends.
+
+    A stream runs for months, so its micro-batches cannot wait for the application to end.
+    """
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a table of their own, and go on from that table."""
     spark = rows.sparkSession
@@ -51,7 +75,16 @@ def materialize_and_measure(
     rows: DataFrame, label: str, *aggregates: Column
 ) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some aggregates, taken while the rows are written."""
+    watched, measurements = with_measurements(rows, *aggregates)
+    return materialize(watched, label), measurements()
+
+
+def with_measurements(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """Rows to write, and a function that gives aggregates over them once they have been written.
+
+    This saves a second pass. Write the rows as they are: only the last stage of a job counts a
+    retried task once.
+    """
     observation = Observation()
     named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
-    table = materialize(rows.observe(observation, *named), label)
-    return table, list(observation.get.values())
+    return rows.observe(observation, *named), lambda: list(observation.get.values())

@@ -68,7 +68,7 @@ def accrue_commissions(
     revenue = compensation.monthly_revenue(read_feed(spark, log_path, SALES_LOG, pace))
 
     def restate(changed: DataFrame) -> DataFrame:
-        return compensation.statements(changed, rules)
+        return compensation.statements(compensation.with_rule(changed, rules))
 
     return keep_current(revenue, compensation.STATEMENT_KEY, output_folder, pace, restate)
 

@@ -17,6 +17,7 @@ from dialwright.sources import files
 from dialwright.sources.exports import without_non_finite
 from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import Export
+from dialwright.sources.workspace import short_lived_folders
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,7 +76,12 @@ def run_batches(
     After a failure a batch is handed over again under the same number, which the incremental tables
     recognise.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_folders(stream.sparkSession):
+            handle(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     with _state_on_disk(stream.sparkSession):
         query = start(writer, f"{output_folder}/_checkpoint", pace)
     finish(query)

@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialwright.sources import sinks
+from dialwright.sources import files, sinks
 from dialwright.sources.exports import CsvOptions, MissingColumnsError, read_export
 from dialwright.sources.incremental import SNAPSHOT_INTERVAL, AppendTable, KeyedTable
 from dialwright.sources.schemas import ACCOUNTS, CONTACTS, SALES_LOG
 from dialwright.sources.settings import SettingsError, SheetSettings, read_settings_file
-from dialwright.sources.workspace import materialize, shared_folder
+from dialwright.sources.workspace import materialize, shared_folder, short_lived_folders
 from tests.tables import frame, values
 
 PAIRS = "key int, value int"
@@ -119,9 +119,12 @@ def test_an_increment_counts_once_even_after_a_failed_attempt(spark, tmp_path):
     assert values(reopen().read(), "id") == [0, 1, 2]
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+def test_intermediate_tables_go_to_the_shared_folder_for_as_long_as_asked(spark):
+    (lasting,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    with short_lived_folders(spark):
+        (brief,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    assert spark.conf.get("spark.checkpoint.dir") in lasting
+    assert files.exists(spark, lasting) and not files.exists(spark, brief)
 
 
 def test_a_cluster_must_name_its_shared_folder():
