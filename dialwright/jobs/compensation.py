@@ -65,7 +65,7 @@ def state_commissions(
         PlanError: The plan is missing or unreadable, or a rule in use lacks its rate or a weight.
     """
     rules = read_plan(spark, plan_path, plan_name)
-    sales_log = read_export(spark, log_path, SALES_LOG, csv)
+    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False)
     require_columns(sales_log, ("territory", "revenue_type", "revenue"), SALES_LOG.name)
     if loaded_before is not None:
         sales_log = sales_log.where(F.col("loaded_at") < moment(loaded_before))

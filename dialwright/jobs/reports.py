@@ -92,6 +92,6 @@ def store_daily_reach(spark: SparkSession, log_path: str, output_path: str) -> D
 
 def _read_log(spark: SparkSession, log_path: str, csv: CsvOptions = DEFAULT_CSV) -> DataFrame:
     """The sales log, checked for what reports need. Revenue and campaigns are optional."""
-    sales_log = read_export(spark, log_path, SALES_LOG, csv)
+    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False)
     require_columns(sales_log, ["outcome"], SALES_LOG.name)
     return sales_log

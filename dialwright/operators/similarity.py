@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.generators import computed_once
-from dialwright.sources.workspace import materialize_and_measure
+from dialwright.operators.skew import HotKeys, join_salted
+from dialwright.sources.workspace import materialize, materialize_and_measure
 
 # The chance of finding a pair that is exactly on the threshold. It rises steeply above it.
 RECALL_AT_THRESHOLD = 0.99
@@ -41,25 +42,26 @@ def trigram_similarity(left: Column, right: Column) -> Column:
 def join_similar(left: DataFrame, right: DataFrame, name: str, threshold: float) -> DataFrame:
     """The other columns of both sides, and ``similarity``, for names at or above the threshold.
 
-    Only distinct names are hashed and compared. Rows that share a name are joined back at the end,
-    by plain equi-joins that adaptive execution splits if one name is very common.
+    Only distinct names are hashed and compared; rows that share a name are joined back at the end.
     """
-    left, right = _comparable(left, name, "_left"), _comparable(right, name, "_right")
-    both = left.select("_left", F.lit("_left")).union(right.select("_right", F.lit("_right")))
-    numbered = both.toDF("name", "side").distinct().withColumn("id", F.xxhash64("name"))
-    names, (count,) = materialize_and_measure(numbered, "names", F.count("*"))
+    kept = {"_left": left.drop(name).columns, "_right": right.drop(name).columns}
+    both = _comparable(left, name, "_left").unionByName(
+        _comparable(right, name, "_right"), allowMissingColumns=True
+    )
+    rows, (count,) = materialize_and_measure(both, "named", F.count("*"))
+    sketch = _sketch(F.col("_name"), *banding(threshold, count))
+    distinct = rows.select("_side", "_name").distinct().withColumn("id", F.xxhash64("_name"))
+    names = materialize(distinct.withColumn("sketch", sketch), "names")
 
-    pairs = _candidates(names, threshold, *banding(threshold, count))
+    pairs = _candidates(names, threshold)
     for side in _SIDES:
-        spelled = names.where(F.col("side") == side).select("id", "name").toDF(f"{side}_id", side)
-        pairs = pairs.join(spelled, f"{side}_id")
+        pairs = pairs.join(_one_side(names, side, F.col("id").alias(f"{side}_id")), f"{side}_id")
     similarity = computed_once(trigram_similarity(*map(F.col, _SIDES))).alias("similarity")
     matches = pairs.select(*_SIDES, similarity).where(F.col("similarity") >= threshold)
-    return (
-        matches.join(right, "_right")
-        .join(left, "_left")
-        .select(*left.drop("_left").columns, *right.drop("_right").columns, "similarity")
-    )
+    for side in reversed(_SIDES):
+        bearers = _one_side(rows, side, *kept[side])
+        matches = join_salted(bearers, matches, HotKeys.of(bearers, [side], at_most=count))
+    return matches.select(*kept["_left"], *kept["_right"], "similarity")
 
 
 def banding(threshold: float, names: int) -> tuple[int, int]:
@@ -75,24 +77,36 @@ def banding(threshold: float, names: int) -> tuple[int, int]:
 
 
 def _comparable(rows: DataFrame, name: str, side: str) -> DataFrame:
-    normalized = rows.withColumn(side, computed_once(normalize_name(F.col(name)))).drop(name)
-    return normalized.where(F.length(side) >= 3)
+    normalized = rows.withColumn("_name", computed_once(normalize_name(F.col(name)))).drop(name)
+    return normalized.where(F.length("_name") >= 3).withColumn("_side", F.lit(side))
+
+
+def _one_side(rows: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+    """Some columns of one side's rows, and their name in a column called after the side."""
+    return rows.where(F.col("_side") == side).select(*columns, F.col("_name").alias(side))
 
 
-def _candidates(names: DataFrame, threshold: float, bands: int, hashes: int) -> DataFrame:
-    """The distinct pairs of name ids that agree in a band and pass the bitmap bound."""
-    sketched = names.select("side", "id", _sketch(F.col("name"), bands, hashes).alias("sketch"))
+def _candidates(names: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of name ids that agree in a band and pass the bitmap bound.
+
+    Names that differ only in a small part crowd into the same buckets, which are salted.
+    """
+    banded = names.withColumn("band", F.explode("sketch.bands"))
     left, right = (
-        sketched.where(F.col("side") == side)
-        .select("id", "sketch.size", "sketch.parity", F.explode("sketch.bands"))
-        .toDF(f"{side}_id", f"{side}_size", f"{side}_parity", "band")
+        banded.where(F.col("_side") == side)
+        .select("band", "id", "sketch.size", "sketch.parity")
+        .toDF("band", f"{side}_id", f"{side}_size", f"{side}_parity")
         for side in _SIDES
     )
     # Each trigram flips one bit, so the bitmaps differ in no more places than the sets do.
     differing = F.bit_count(F.col("_left_parity").bitwiseXOR(F.col("_right_parity")))
     allowed = (F.col("_left_size") + F.col("_right_size")) * ((1 - threshold) / (1 + threshold))
-    close = left.join(right, "band").where(differing < allowed + 1e-6)
-    return close.select("_left_id", "_right_id").distinct()
+    return (
+        join_salted(left, right, HotKeys.of(banded, ["band"], paired=True))
+        .where(differing < allowed + 1e-6)
+        .select("_left_id", "_right_id")
+        .distinct()
+    )
 
 
 def _sketch(name: Column, bands: int, hashes: int) -> Column:
@@ -106,6 +120,7 @@ def _sketch(name: Column, bands: int, hashes: int) -> Column:
 
     @F.arrow_udf("size bigint, parity bigint, bands array<bigint>")
     def sketch(names: pa.Array) -> pa.Array:
+        # Each trigram of the batch becomes one number: three 21-bit code points, scrambled.
         texts = names.to_pylist()
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         owners = np.repeat(np.arange(len(texts)), [len(text) - 2 for text in texts])
@@ -116,6 +131,7 @@ def _sketch(name: Column, bands: int, hashes: int) -> Column:
             vocabulary *= scramble
             vocabulary ^= vocabulary >> 32
 
+        # With the distinct trigrams of each name side by side, reduceat works name by name.
         _, distinct = np.unique(owners * len(vocabulary) + numbers, return_index=True)
         grams, sizes = vocabulary[numbers[distinct]], np.bincount(owners[distinct])
         firsts = np.cumsum(sizes) - sizes

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_GROUP_SETTING = "spark.dialwright.hotGroupRows"
@@ -15,9 +16,11 @@ DEFAULT_HOT_GROUP_ROWS = 500_000
 BROADCAST_SETTING = "spark.dialwright.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
 
-# Beyond the largest keys, none can hold more than this fraction's inverse of all rows.
+# Only the largest keys are treated as hot; any other holds under a 2,000th of all rows.
 MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
+# About how many pairs a join can test in the time that it takes to shuffle and sort one row.
+_PAIRS_PER_SORTED_ROW = 200
 
 
 def local_copy_if_small(rows: DataFrame) -> DataFrame | None:
@@ -53,13 +56,26 @@ class HotKeys:
     values: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
-        """Measure a grouping with one pass over its key columns. No keys means one group.
-
-        The pass is skipped if the rows are known to number ``at_most`` what one task can take.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        at_most: int | None = None,
+        paired: bool = False,
+    ) -> HotKeys:
+        """Measure a grouping with one pass over its key columns.
+
+        Args:
+            rows: The rows to be grouped.
+            keys: The grouping columns; none means one group.
+            at_most: A known bound on the number of rows, which saves the pass if it is low.
+            paired: Whether the rows of a group meet each other, so that its cost is quadratic.
         """
         spark = rows.sparkSession
         threshold = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        if paired:
+            threshold = min(threshold, math.isqrt(threshold * _PAIRS_PER_SORTED_ROW))
         if at_most is not None and at_most <= threshold:
             return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
@@ -108,3 +124,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     return join_null_safe(other_rows, lookup, hot.keys, "left").unionByName(
         join_null_safe(hot_rows, F.broadcast(hot_lookup), hot.keys, "left")
     )
+
+
+def join_salted(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
+    """Inner-join two tables that may both repeat a key.
+
+    The left rows of a hot key are spread over all tasks, each of which gets its right rows. Both
+    sides are always shuffled, as the planner underestimates a table that has been exploded.
+    """
+    keys = list(hot.keys)
+    if not hot:
+        return left.hint("merge").join(right, keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col("_sampled").isNull(), 1).otherwise(tasks)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = join_null_safe(rows, F.broadcast(hot.values), keys, "left")
+        return marked.withColumn("_salt", salt).drop("_sampled")
+
+    spread = salted(left, F.pmod(F.hash(*left.columns), salts))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")

@@ -57,12 +57,18 @@ def read_tables(spark: SparkSession, folder: str, *exports: Export) -> list[Data
 
 
 def read_export(
-    spark: SparkSession, path: str, export: Export, csv: CsvOptions = DEFAULT_CSV
+    spark: SparkSession,
+    path: str,
+    export: Export,
+    csv: CsvOptions = DEFAULT_CSV,
+    *,
+    order_matters: bool = True,
 ) -> DataFrame:
     """Read an export from a file or a folder of files, and check its columns.
 
     Known columns are matched whatever their case, so ``Account_ID`` is ``account_id``. NaN and
-    infinity become null. An export without ``src_order`` is numbered in file order.
+    infinity become null. An export without ``src_order`` is numbered in file order, which takes a
+    pass of its own; a job that only aggregates can save it with ``order_matters=False``.
 
     Raises:
         FileNotFoundError: Nothing is at the path.
@@ -74,14 +80,16 @@ def read_export(
     if is_stored_csv(spark, path):
         rows = read_stored_csv(spark, path)
     elif _is_csv(spark, path):
-        rows = spark.read.csv(path, header=True, escape='"', multiLine=csv.multi_line)
+        # Without enforceSchema=False, a file with another header would be read by position.
+        reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+        rows = reader.csv(path, multiLine=csv.multi_line)
         untyped = True
     else:
         rows = spark.read.parquet(path)
 
     rows = _with_known_names(rows, export)
     require_columns(rows, export.required, export.name)
-    if "src_order" in export.columns and "src_order" not in rows.columns:
+    if order_matters and "src_order" in export.columns and "src_order" not in rows.columns:
         rows = _numbered_in_file_order(rows)
     return _typed(rows, export, csv) if untyped else without_non_finite(rows)
 

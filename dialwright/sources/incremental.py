@@ -18,7 +18,7 @@ from dialwright.sources import files
 from dialwright.sources.sinks import empty_table
 from dialwright.sources.workspace import materialize
 
-REMOVED = "_removed"
+_REMOVED = "_removed"
 SNAPSHOT_INTERVAL = 16
 
 
@@ -44,6 +44,10 @@ class _IncrementalTable:
         """How many increments have been committed."""
         return len(self._labels)
 
+    def read_last(self) -> DataFrame:
+        """The rows that the latest increment wrote."""
+        return self._scan(range(self.versions)[-1:]).drop("version")
+
     def _commit(self, label: object, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._folder(self.versions))
         files.write_text(self._spark, f"{self._path}/_commits/{self.versions:09d}-{label}")
@@ -71,10 +75,6 @@ class AppendTable(_IncrementalTable):
         """All committed rows."""
         return self._scan(range(self.versions)).drop("version")
 
-    def read_last(self) -> DataFrame:
-        """The rows of the latest increment."""
-        return self._scan(range(self.versions)[-1:]).drop("version")
-
 
 class SnapshotTable(_IncrementalTable):
     """A table that is written whole each time, for increments that change most of its rows."""
@@ -85,8 +85,8 @@ class SnapshotTable(_IncrementalTable):
             self._commit(label, rows.select(*self._schema.names))
 
     def read(self) -> DataFrame:
-        """The rows committed last."""
-        return self._scan(range(self.versions)[-1:]).drop("version")
+        """The current rows."""
+        return self.read_last()
 
 
 class KeyedTable(_IncrementalTable):
@@ -109,9 +109,9 @@ class KeyedTable(_IncrementalTable):
         """
         if self.has(label):
             return
-        changes = rows.select(*self._schema.names, F.lit(False).alias(REMOVED))
+        changes = rows.select(*self._schema.names, F.lit(False).alias(_REMOVED))
         if removing is not None:
-            removals = removing.select(*self._keys, F.lit(True).alias(REMOVED))
+            removals = removing.select(*self._keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if self.versions % SNAPSHOT_INTERVAL:
             self._commit(label, changes)
@@ -126,7 +126,7 @@ class KeyedTable(_IncrementalTable):
         rows, later = self._scan(current[:1]).drop("version"), current[1:]
         if not later:
             return rows
-        changes = self._scan(later, StructField(REMOVED, BooleanType()))
+        changes = self._scan(later, StructField(_REMOVED, BooleanType()))
         if len(later) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
@@ -141,4 +141,4 @@ class KeyedTable(_IncrementalTable):
 
     def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self._keys, "left_anti")
-        return changes.where(~F.col(REMOVED)).drop(REMOVED).unionByName(untouched)
+        return changes.where(~F.col(_REMOVED)).drop(_REMOVED).unionByName(untouched)

@@ -84,7 +84,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def spread_by(rows: DataFrame, columns: Sequence) -> DataFrame:
+def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash rows over a fixed number of tasks, so that many small files are written in parallel."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *columns)

@@ -128,6 +128,14 @@ def test_names_exactly_on_the_threshold_are_found(spark):
     assert_finds(join_similar(*tables, "name", 0.8), expected)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_crowded_buckets_and_common_names_lose_no_pairs(spark):
+    branches = [f"Harbor Glazing Company, branch {number * 37}" for number in range(40)]
+    left, right = list(enumerate(branches + branches[:1] * 20)), list(enumerate(branches))
+    tables = frame(spark, "a int, name string", left), frame(spark, "b int, name string", right)
+    assert_finds(join_similar(*tables, "name", 0.8), true_pairs(left, right))
+
+
 @pytest.mark.parametrize("names", [0, 10**3, 10**6, 10**11])
 def test_banding_keeps_its_recall_at_any_size(names):
     bands, hashes = banding(0.8, names)

@@ -12,7 +12,7 @@ from dialwright.operators.graph import connected_components, trace_roots
 from dialwright.operators.quantiles import exact_median
 from dialwright.operators.ranking import keep_first, number_rows, with_dense_rank
 from dialwright.operators.sequences import following, previous, running_total, scan_groups
-from dialwright.operators.skew import HotKeys, join_lookup, local_copy_if_small
+from dialwright.operators.skew import HotKeys, join_lookup, join_salted, local_copy_if_small
 from tests.tables import frame, values
 
 SCHEMA = "id bigint, key string, value bigint"
@@ -94,6 +94,15 @@ def test_join_lookup_keeps_every_row_and_matches_null(spark, rows):
     assert values(joined, "id", "label") == sorted((n, labels.get(key)) for n, key, _ in rows)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_salted_join_gives_each_pair_once(spark, rows):
+    left = frame(spark, SCHEMA, rows[:90])
+    right = frame(spark, "other bigint, key string", [row[:2] for row in rows[90:]])
+    expected = [(a[0], b[0]) for a in rows[:90] for b in rows[90:] if a[1] and a[1] == b[1]]
+    joined = join_salted(left, right, HotKeys.of(left, ["key"]))
+    assert values(joined, "id", "other") == sorted(expected)
+
+
 @pytest.mark.usefixtures("either_size")
 def test_exact_median(spark, rows):
     medians = exact_median(frame(spark, SCHEMA, rows), ["key"], "value", "median")

@@ -45,6 +45,13 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     assert values(rows, "src_order", "account_id") == [(n, n) for n in range(1, 1001)]
 
 
+def test_files_of_one_export_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Account_ID,Account_Name,Territory\n1,Acme,East\n")
+    (tmp_path / "b.csv").write_text("Account_ID,Territory,Account_Name\n2,West,Other\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_export(spark, str(tmp_path), ACCOUNTS).collect()
+
+
 def test_text_ids_must_be_declared(spark, tmp_path):
     path = tmp_path / "contacts.csv"
     path.write_text("Contact_ID,Account_ID,Full_Name\nC10,A1,Ana\n")
