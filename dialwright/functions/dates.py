@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# The pattern knows the calendar, so a filter on valid dates does not have to parse them.
-_DAY_OF_ANY_YEAR = (
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
-    r"|(?:0[13578]|1[02])-31"
-)
-_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-_DAY = rf"(?!0000)(?:\d\d\d\d-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DATE_TEXT = rf"\A{_DAY}(?:[ T]{_TIME})?\z"
+# Spark's casts know the calendar, but accept many more shapes than this one.
+_DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 # Other ways of typing a day, each with the pattern that finds its parts.
 DECLARED_FORMATS = {
@@ -31,8 +23,11 @@ DECLARED_FORMATS = {
 
 
 def is_date_text(text: Column) -> Column:
-    """Whether text is a real ``YYYY-MM-DD``, with or without a space or T and ``HH:MM:SS``."""
-    return text.rlike(_DATE_TEXT)
+    """Whether text is a real ``YYYY-MM-DD``, with or without a space or T and ``HH:MM:SS``.
+
+    It is false for null.
+    """
+    return text.rlike(_DATE_SHAPE) & text.try_cast("date").isNotNull()
 
 
 def has_time_of_day(text: Column) -> Column:
@@ -42,7 +37,7 @@ def has_time_of_day(text: Column) -> Column:
 
 def parse_date_text(text: Column) -> Column:
     """Date text as a zone-less timestamp, or null if it is invalid."""
-    return F.when(is_date_text(text), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_DATE_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def parse_declared_format(text: Column, format_name: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,5 +65,9 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def sum_money(amount: Column | str) -> Column:
-    """The exact sum of decimal amounts, 0 over nothing. Partitioning cannot change it."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    """The exact sum of two-place decimals, 0 over nothing. Partitioning cannot change it.
+
+    It is taken in whole cents, which Spark adds much faster than its wide decimals.
+    """
+    cents = ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+    return (F.coalesce(F.sum(cents), F.lit(0)) * Decimal("0.01")).cast(MONEY)

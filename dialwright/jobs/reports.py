@@ -68,8 +68,9 @@ def backfill_daily_reports(
     finished = set(sinks.stored_partitions(spark, output_path, "report_date"))
     missing = [day for day in days_from(first_day, last_day) if day.isoformat() not in finished]
     for days in batched(missing, days_per_commit):
-        lines = sinks.spread_by(daily_report.lines_for_days(sales_log, days), ["report_date"])
-        sinks.replace_partitions(lines, output_path, "report_date")
+        lines = daily_report.lines_for_days(sales_log, days)
+        spread = sinks.spread_by(lines, ["report_date", "rep_name"])
+        sinks.replace_partitions(spread, output_path, "report_date")
         log.info("Stored %d days from %s to %s", len(days), days[0], days[-1])
 
     schema = daily_report.report_lines(dated_calls(sales_log)).schema

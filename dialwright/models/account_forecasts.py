@@ -23,10 +23,13 @@ TRAINING_MONTHS = 3
 def train_and_predict_conversion(
     accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, month: date, model_path: str
 ) -> DataFrame:
-    """Train on the months before ``month``, store the model, and score every account for it."""
+    """Train on the months before ``month``, store the model, and score every account for it.
+
+    ``model_path`` must be new: a stored model may be in use, so it is never replaced.
+    """
     past, coming = _past_and_coming(accounts, activities, sales_log, month)
     model = fit_model(past, ACCOUNT_FEATURES, F.col("converted"))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return _likelihoods(model, coming)
 
 

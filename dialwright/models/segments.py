@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.models.training import cached
 from dialwright.plans.scores import COMPONENTS
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize, materialize_and_measure
 
 
 def segments(scored: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
@@ -22,12 +21,11 @@ def segments(scored: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     point = F.array(*COMPONENTS)
     features = array_to_vector(point).alias("features")
     weighted = scored.groupBy(*COMPONENTS).agg(F.count("*").alias("weight"))
-    with cached(weighted.select(features, "weight")) as points:
-        some = sorted(row.features.toArray().tolist() for row in points.take(count + 1))
-        if len(some) <= count:
-            own_segment = F.array_position(F.lit(some).cast("array<array<double>>"), point)
-            return scored.withColumn("segment", own_segment.cast("int"))
-        kmeans = KMeans(k=count, weightCol="weight", initSteps=count, maxIter=60, tol=0.01)
-        model = kmeans.setSeed(seed).fit(points)
+    points, (distinct,) = materialize_and_measure(weighted, "points", F.count("*"))
+    if distinct <= count:
+        few = points.agg(F.sort_array(F.collect_list(point))).scalar()
+        return scored.withColumn("segment", F.array_position(few, point).cast("int"))
+    kmeans = KMeans(k=count, weightCol="weight", initSteps=count, maxIter=60, tol=0.01, seed=seed)
+    model = kmeans.fit(points.select(features, "weight"))
     placed = model.transform(scored.select("*", features))
     return placed.select(*scored.columns, (F.col("prediction") + 1).alias("segment"))

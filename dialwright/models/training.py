@@ -6,8 +6,7 @@ examples, each of which sends only a small matrix per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -34,15 +33,6 @@ def log_scale(name: str) -> dict[str, Column]:
     }
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk while a model passes over them; lineage stays intact."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def fit_model(
     examples: DataFrame, numbers: Sequence[str], label: Column, family: str = "binomial"
 ) -> PipelineModel:
@@ -64,7 +54,10 @@ def fit_model(
             VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
         ]
     ).fit(rows)
-    with cached(encoder.transform(rows).select("features", "label")) as vectors:
+    vectors = encoder.transform(rows).select("features", "label").persist()
+    try:
         penalty = _RIDGE / vectors.count()
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(vectors)
+    finally:
+        vectors.unpersist()
     return PipelineModel([*encoder.stages, fitted])

@@ -30,7 +30,7 @@ def is_invalid_date(rows: DataFrame, name: str) -> Column:
     """Whether a column holds something that is not a date. Null is not invalid."""
     if not _is_text(rows, name):
         return F.lit(False)
-    return F.coalesce(~is_date_text(F.col(name)), F.lit(False))
+    return F.col(name).isNotNull() & ~is_date_text(F.col(name))
 
 
 def number_in(rows: DataFrame, name: str) -> Column:

@@ -1,7 +1,6 @@
 """Prospect exports as branch offices upload them: one CSV file per row, each with its own header.
 
-Files are checked and split where they are read, without a shuffle, and a bad file affects nothing
-but its own row.
+Each file is checked and split on its own, so a bad file affects nothing but its own row.
 """
 
 from __future__ import annotations
@@ -40,7 +39,8 @@ def checked_files(uploads: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        uploads.withColumn("body", csv_text.without_preamble(F.col("csv_text")))
+        _on_all_cores(uploads)
+        .withColumn("body", csv_text.without_preamble(F.col("csv_text")))
         .withColumn("header", csv_text.fields(csv_text.first_record(body)))
         .withColumn("records", csv_text.records(body, F.size(header)))
         .withColumn("status", computed_once(status))
@@ -98,6 +98,12 @@ def uploaded_leads(checked: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(uploads: DataFrame) -> DataFrame:
+    """Splitting costs far more than reading, so a table of few Parquet files is spread first."""
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads if len(uploads.inputFiles()) >= cores else uploads.repartition(cores, "file_id")
+
+
 def _header_name(name: str) -> str:
     """A column as uploads spell it: ``rep_name`` is ``Rep_Name``."""
     return name.title()

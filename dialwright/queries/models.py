@@ -22,7 +22,7 @@ from dialwright.sources.workspace import new_folder
 
 def conversion_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's chance to convert last month, as seen when it began, and whether it did."""
-    tables, model_path = _history(spark, data_dir), new_folder(spark, "model")
+    tables, model_path = _history(spark, data_dir), f"{new_folder(spark, 'models')}/conversion"
     return account_forecasts.train_and_predict_conversion(*tables, LAST_MONTH, model_path)
 
 

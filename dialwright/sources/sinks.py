@@ -85,9 +85,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hash rows over a fixed number of tasks, so that many small files are written in parallel."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *columns)
+    """Give every core an equal range of rows to write.
+
+    Many small partitions are then written in parallel, and a large one by several tasks.
+    """
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -43,7 +43,7 @@ def ingest_sales_log(
         .withColumns({"status": F.lit(ACCEPTED), "call_day": F.col("call_time").cast("date")})
         .hint("rebalance", "call_day")
     )
-    refused = feed.where(call_date.isNull() | ~is_date_text(call_date)).withColumn(
+    refused = feed.where(~is_date_text(call_date)).withColumn(
         "status", F.when(call_date.isNull(), MISSING_DATE).otherwise(INVALID_DATE)
     )
 

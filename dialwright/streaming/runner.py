@@ -19,8 +19,8 @@ from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import Export
 from dialwright.sources.workspace import short_lived_folders
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def run_batches(
             handle(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = start(writer, f"{output_folder}/_checkpoint", pace)
     finish(query)
 
@@ -111,16 +111,23 @@ def keep_current(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session has chosen a store.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Defaults for the streams started in this block, where the session has made no choice.
 
-    State per account or rep outgrows the default store, which lives on the executors' heaps.
+    State per account or rep outgrows Spark's default store, which lives on the executors' heaps.
+    It also keeps its first partitioning for good, so that follows the number of cores.
     """
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    if not chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": max(context.defaultParallelism, least),
+    }
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unchosen:
+            spark.conf.unset(name)

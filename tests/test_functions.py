@@ -45,7 +45,9 @@ def test_date_text_knows_the_calendar(spark):
 
     texts = [f"2026-{month:02}-{day:02}" for month in range(14) for day in range(33)]
     texts += [f"{year:04}-02-29" for year in range(2500)]
-    assert evaluate(spark, "string", texts, dates.parse_date_text) == [*map(real_day, texts)]
+    days = [real_day(text) for text in texts]
+    assert evaluate(spark, "string", texts, dates.parse_date_text) == days
+    assert evaluate(spark, "string", texts, dates.is_date_text) == [*map(bool, days)]
 
 
 def test_date_text_must_have_the_exact_shape(spark):
@@ -56,6 +58,8 @@ def test_date_text_must_have_the_exact_shape(spark):
         **dict.fromkeys([" 2026-03-08", "2026-03-08\n", "2026-3-8", "2026", "03/04/2026", None]),
     }
     assert evaluate(spark, "string", expected, dates.parse_date_text) == [*expected.values()]
+    valid = evaluate(spark, "string", expected, dates.is_date_text)
+    assert valid == [time is not None for time in expected.values()]
 
 
 def test_declared_formats_never_roll_over(spark):
