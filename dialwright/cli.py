@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -15,6 +15,7 @@ from dialwright.jobs.compensation import state_commissions
 from dialwright.jobs.daily_run import run_daily_operations
 from dialwright.jobs.leads import rank_leads
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
+from dialwright.periods import period_days
 from dialwright.session import build_session
 from dialwright.sources.commission_plans import PlanError
 from dialwright.sources.exports import CsvOptions, MissingColumnsError
@@ -83,6 +84,14 @@ def _csv(options: Namespace) -> CsvOptions:
     return CsvOptions(text_ids=options.text_ids, multi_line=not options.single_line)
 
 
+def _period(text: str) -> str:
+    try:
+        period_days(text)
+    except ValueError as error:
+        raise ArgumentTypeError(error) from error
+    return text
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dialwright", description="Sales-operations jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -115,7 +124,7 @@ def _parser() -> ArgumentParser:
     rank.add_argument("--null-as-zero", action="store_true", help="blank numbers earn no points")
 
     commissions = add("commissions", _commissions, "log", "plan")
-    commissions.add_argument("--period", required=True, metavar="YYYY-MM")
+    commissions.add_argument("--period", type=_period, required=True, metavar="YYYY-MM")
 
     add("report", _report, "log").add_argument("--date", **day, default=date.today())
 
@@ -125,5 +134,5 @@ def _parser() -> ArgumentParser:
 
     chain = add("daily-run", _daily_run, "exports", csv=False)
     chain.add_argument("--date", **day, default=date.today())
-    chain.add_argument("--period", metavar="YYYY-MM", help="default: the month of --date")
+    chain.add_argument("--period", type=_period, metavar="YYYY-MM", help="default: that of --date")
     return parser

@@ -22,6 +22,8 @@ _SAMPLED_ROWS_PER_HOT_GROUP = 200
 # About how many pairs a join can test in the time that it takes to shuffle and sort one row.
 _PAIRS_PER_SORTED_ROW = 200
 
+_LOAD = "_load"
+
 
 def local_copy_if_small(rows: DataFrame) -> DataFrame | None:
     """The rows as a local relation, or None if they are too many to broadcast."""
@@ -50,6 +52,10 @@ class HotKeys:
 
     They are estimated from a sample. The estimate only chooses between two exact ways of handling
     a group, so it never changes a result.
+
+    Attributes:
+        keys: The grouping columns.
+        values: The hot keys, each with the number of tasks that it would fill; None if none is hot.
     """
 
     keys: tuple[str, ...]
@@ -79,13 +85,14 @@ class HotKeys:
         if at_most is not None and at_most <= threshold:
             return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
+        load = F.pow(F.count("*") / (threshold * fraction), 2 if paired else 1)
         largest = (
             rows.select(*keys)
             .sample(fraction, seed=1)
             .groupBy(*keys)
-            .agg(F.count("*").alias("_sampled"))
-            .where(F.col("_sampled") > threshold * fraction)
-            .orderBy(F.desc("_sampled"))
+            .agg(load.alias(_LOAD))
+            .where(F.col(_LOAD) > 1)
+            .orderBy(F.desc(_LOAD))
             .limit(MAX_HOT_KEYS)
         )
         found = largest.toArrow()
@@ -129,18 +136,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
 def join_salted(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
     """Inner-join two tables that may both repeat a key.
 
-    The left rows of a hot key are spread over all tasks, each of which gets its right rows. Both
-    sides are always shuffled, as the planner underestimates a table that has been exploded.
+    The left rows of a hot key are spread over as many tasks as they fill, each of which gets its
+    right rows. Both sides are always shuffled, as the planner underestimates an exploded table.
     """
     keys = list(hot.keys)
     if not hot:
         return left.hint("merge").join(right, keys)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col("_sampled").isNull(), 1).otherwise(tasks)
+    salts = F.least(F.coalesce(F.ceil(_LOAD), F.lit(1)), F.lit(tasks))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(rows, F.broadcast(hot.values), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_sampled")
+        return marked.withColumn("_salt", salt).drop(_LOAD)
 
     spread = salted(left, F.pmod(F.hash(*left.columns), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -19,6 +19,7 @@ from dialwright.sources.sinks import empty_table
 from dialwright.sources.workspace import materialize
 
 _REMOVED = "_removed"
+# Readers find the last snapshot by this number, so it cannot change for tables that exist.
 SNAPSHOT_INTERVAL = 16
 
 

@@ -33,6 +33,21 @@ def test_csv_is_typed_by_header_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_saved_by_a_spreadsheet(spark, tmp_path, multi_line):
+    path = tmp_path / "accounts.csv"
+    text = "Account_ID,Account_Name,Territory\n1,Café,East\n\n2,Other,West\n"
+    path.write_text(text, encoding="utf-8-sig", newline="\r\n")
+    rows = read_export(spark, str(path), ACCOUNTS, CsvOptions(multi_line=multi_line))
+    assert values(rows, *rows.columns) == [(1, 1, "Café", "East"), (2, 2, "Other", "West")]
+
+
+def test_a_header_alone_is_an_empty_export(spark, tmp_path):
+    path = tmp_path / "accounts.csv"
+    path.write_text("Account_ID,Account_Name,Territory\n")
+    assert read_export(spark, str(path), ACCOUNTS).count() == 0
+
+
 def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
     for name, ids in {"a": range(1, 50), "b": range(50, 900), "c": range(900, 1001)}.items():
         lines = "".join(f"{n},name,East\n" for n in ids)

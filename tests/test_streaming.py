@@ -1,6 +1,8 @@
 """Streams give their batch result however the feed is cut up, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,9 +11,11 @@ import pytest
 from dialwright.queries import compensation_sql, reports_sql, streams_sql
 from dialwright.queries.parameters import AS_OF
 from dialwright.sources import incremental
+from dialwright.sources.schemas import SALES_LOG
 from dialwright.streaming import follow_ups, goal_alerts, ingest, live_tables, sessions
 from dialwright.streaming.runner import Pace
 from tests.compare import assert_matches_sql, connect
+from tests.tables import export_table, values
 
 PARTS = 3
 FEEDS = ("sales_log", "activities", "account_updates")
@@ -90,3 +94,23 @@ def test_batches_and_a_crash_change_nothing(spark, tmp_path, awkward_dir, monkey
     deliver_and_run(1)
     crash_after_storing(tmp_path / "output", batch=1)
     assert_matches_sql(deliver_and_run(2), sql, connect(awkward_dir))
+
+
+def test_a_paced_job_runs_until_stopped_and_a_late_call_joins_two_sessions(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        arguments = spark, str(feed), f"{tmp_path}/output", Pace(interval="200 milliseconds")
+        job = pool.submit(sessions.track_dialing_sessions, *arguments)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for name, times in {"first": ["10:00", "11:00"], "late": ["10:30"]}.items():
+                calls = [{"rep_name": "Ana", "call_date": f"2026-03-04 {at}:00"} for at in times]
+                pq.write_table(export_table(SALES_LOG, calls), tmp_path / name)
+                (tmp_path / name).rename(feed / name)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert values(job.result(), "total_calls") == [3]
