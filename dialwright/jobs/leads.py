@@ -14,7 +14,7 @@ from dialwright.plans import leads, master, uploads
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export
 from dialwright.sources.schemas import EXPORT_ORDER, LEADS, PROSPECT_FILES
 from dialwright.sources.sinks import write_csv, write_table
-from dialwright.sources.workspace import materialize, with_measurements
+from dialwright.sources.workspace import with_measurements
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def rank_leads(
     ordered, summary = with_measurements(leads.in_rank_order(ranked), *leads.summary_figures())
     stored = write_csv(ordered, output_path)
     count, mean_score = summary()
-    top_ten = leads.top_leads(stored).collect()
+    top_ten = leads.top_leads(ranked).collect()
     log.info("Ranked %d leads with a mean score of %s", count, mean_score)
     for lead in top_ten:
         log.info(_TOP_LEAD_LINE, lead.asDict())
@@ -57,7 +57,7 @@ def rank_accounts(
     spark: SparkSession, exports: AccountExports, output_path: str, as_of: datetime
 ) -> DataFrame:
     """Build the account master from the raw exports, rank it, and return the list as stored."""
-    accounts = materialize(master.account_master(*exports.read(spark)), "master")
+    accounts = master.account_master(*exports.read(spark))
     return store_ranking(leads.ranked_leads(accounts, as_of), output_path)
 
 
@@ -70,7 +70,7 @@ def rank_uploaded_leads(
     """
     checked = uploads.checked_files(read_export(spark, uploads_path, PROSPECT_FILES))
     write_table(uploads.refused_files(checked, uploads.READABLE), f"{output_folder}/quarantine")
-    ranked = leads.ranked_leads(materialize(uploads.uploaded_leads(checked), "leads"), as_of)
+    ranked = leads.ranked_leads(uploads.uploaded_leads(checked), as_of)
     return store_ranking(ranked, f"{output_folder}/ranked", uploads.UPLOAD_ORDER)
 
 

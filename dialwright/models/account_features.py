@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dialwright.functions.calls import is_converted
 from dialwright.functions.generators import one_row_per
+from dialwright.functions.lookups import lookup
 from dialwright.functions.numbers import sum_money
 from dialwright.models.training import log_scale, traits
 from dialwright.operators.cleaning import having
 from dialwright.periods import ONE_DAY
 from dialwright.plans.logs import dated_activities, dated_calls
-from dialwright.plans.master import known_accounts
+from dialwright.plans.master import CHANNELS, known_accounts
 
 RECENT_DAYS = 30
 SILENT_DAYS = 60
@@ -41,8 +42,13 @@ ACCOUNT_FEATURES = (
 
 @dataclass(frozen=True)
 class Horizon:
-    """The days that a prediction is about. Features use only what is dated before the first."""
+    """When a prediction is made, and the days that it is about.
 
+    Features use only what is dated before the cut-off. Any days from there to the first day are
+    left for a rep to act in.
+    """
+
+    cut_off: date
     first_day: date
     last_day: date
 
@@ -64,14 +70,15 @@ def account_examples(
 ) -> DataFrame:
     """One row per account and horizon, told apart by ``cut_off``.
 
-    A row has the ``ACCOUNT_FEATURES`` and ``traits`` as of the cut-off, and the horizon's outcomes
-    ``converted`` and ``revenue``. Each log is scanned and shuffled once for all horizons.
+    A row has the ``ACCOUNT_FEATURES`` and ``traits`` as of the cut-off, the type of the first touch
+    in the days left to act as ``step``, and the horizon's outcomes ``converted`` and ``revenue``.
+    Each log is scanned and shuffled once for all horizons.
     """
-    latest = max(horizons, key=lambda horizon: horizon.first_day)
+    latest = max(horizons, key=lambda horizon: horizon.cut_off)
     calls = dated_calls(having(sales_log, "account_id"), last_day=latest.last_day)
     logged = dated_activities(activities, latest.first_day - ONE_DAY)
     per_horizon = one_row_per(
-        {"cut_off": horizon.first_day, "log": F.col("logs")[at], "crm": F.col("crms")[at]}
+        {"cut_off": horizon.cut_off, "log": F.col("logs")[at], "crm": F.col("crms")[at]}
         for at, horizon in enumerate(horizons)
     )
     return (
@@ -86,6 +93,7 @@ def account_examples(
             "cut_off",
             *ACCOUNT_FEATURES,
             traits("campaign_type", "industry"),
+            "crm.step",
             F.coalesce("log.converted", F.lit(False)).alias("converted"),
             F.coalesce("log.revenue", F.lit(0)).alias("revenue"),
         )
@@ -106,9 +114,9 @@ def _fading_count(day: Column, cut_off: date) -> Column:
 
 def _call_figures(horizon: Horizon) -> Column:
     day = F.col("report_date")
-    before, during = day < horizon.first_day, day.between(horizon.first_day, horizon.last_day)
+    before, during = day < horizon.cut_off, day.between(horizon.first_day, horizon.last_day)
     return F.struct(
-        _fading_count(day, horizon.first_day).alias("pace"),
+        _fading_count(day, horizon.cut_off).alias("pace"),
         F.count_if(before).alias("calls"),
         F.count_if(before & is_converted()).alias("conversions"),
         F.bool_or(during & is_converted()).alias("converted"),
@@ -117,12 +125,17 @@ def _call_figures(horizon: Horizon) -> Column:
 
 
 def _activity_figures(horizon: Horizon) -> Column:
-    day = F.col("activity_time").cast("date")
-    age = F.datediff(F.lit(horizon.first_day), day)
+    day = F.col("activity_day")
+    age = F.datediff(F.lit(horizon.cut_off), day)
+    # One number orders touches by day and then strongest first, and also says which type it was.
+    types = list(reversed(CHANNELS.values()))
+    place = lookup(F.col("activity_type"), {name: at for at, name in enumerate(types)})
+    first_touch = F.min(F.when((age <= 0) & (day < horizon.first_day), place - age * len(types)))
     return F.struct(
-        _fading_count(day, horizon.first_day).alias("pace"),
+        _fading_count(day, horizon.cut_off).alias("pace"),
         F.count_if(age.between(1, RECENT_DAYS)).alias("recent"),
         F.min(F.when(age > 0, age)).alias("silent_days"),
+        F.get(F.lit(types), first_touch % len(types)).alias("step"),
     )
 
 

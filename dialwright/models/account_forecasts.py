@@ -61,7 +61,7 @@ def forecast_account_value(
 
 
 def _months(last_month: date, count: int) -> list[Horizon]:
-    return [Horizon(start, month_end(start)) for start in month_starts(last_month, count)]
+    return [Horizon(start, start, month_end(start)) for start in month_starts(last_month, count)]
 
 
 def _past_and_coming(

@@ -14,11 +14,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.functions.calls import is_converted
 from dialwright.models.account_features import ACCOUNT_FEATURES, Horizon, account_examples
 from dialwright.models.training import fit_model
 from dialwright.periods import ONE_DAY
-from dialwright.plans.logs import dated_calls, touches
 from dialwright.plans.master import CHANNELS
 from dialwright.sources.workspace import materialize
 
@@ -29,7 +27,6 @@ TRIALS = 4
 STEPS = tuple(CHANNELS.values())
 NO_STEP = "None"
 
-_TRIAL_KEY = ["account_id", "cut_off"]
 # The features on which the effect of a step may depend.
 _MODERATORS = ("log_company_size", "past_rate", "recent_activity", "silence")
 
@@ -41,18 +38,15 @@ def best_next_steps(
 
     ``uplift`` is the chance after the best step less the chance without any.
     """
-    start = today - TRIALS * TRIAL_DAYS * ONE_DAY
-    cut_offs = [start + trial * TRIAL_DAYS * ONE_DAY for trial in range(TRIALS + 1)]
-    horizons = [Horizon(day, day) for day in cut_offs]
-    examples = materialize(
-        account_examples(accounts, activities, sales_log, horizons)
-        .join(_trial_results(activities, sales_log, start, today), _TRIAL_KEY, "left")
-        .fillna({"step": NO_STEP, "sold": False}),
-        "trials",
-    )
+    cut_offs = (today - ago * TRIAL_DAYS * ONE_DAY for ago in range(TRIALS + 1))
+    horizons = [
+        Horizon(day, day + STEP_DAYS * ONE_DAY, day + (TRIAL_DAYS - 1) * ONE_DAY)
+        for day in cut_offs
+    ]
+    examples = materialize(account_examples(accounts, activities, sales_log, horizons), "trials")
     responses = _step_features()
     trials = examples.where(F.col("cut_off") < today).withColumns(responses)
-    model = fit_model(trials, [*ACCOUNT_FEATURES, *responses], F.col("sold"))
+    model = fit_model(trials, [*ACCOUNT_FEATURES, *responses], F.col("converted"))
 
     options = examples.where(F.col("cut_off") == today).withColumn(
         "step", F.explode(F.lit([NO_STEP, *STEPS]))
@@ -85,28 +79,6 @@ def _chance_after(step: str) -> Column:
 def _step_features() -> dict[str, Column]:
     features = {}
     for step in STEPS:
-        taken = features[f"{step}_taken"] = (F.col("step") == step).cast("double")
+        taken = features[f"{step}_taken"] = F.col("step").eqNullSafe(step).cast("double")
         features.update({f"{step}_{name}": taken * F.col(name) for name in _MODERATORS})
     return features
-
-
-def _trial_results(
-    activities: DataFrame, sales_log: DataFrame, start: date, end: date
-) -> DataFrame:
-    """Per account and trial, the ``step`` taken and whether it ``sold`` afterwards."""
-
-    def in_trials(rows: DataFrame, time: str) -> DataFrame:
-        elapsed = F.datediff(F.col(time).cast("date"), F.lit(start))
-        day = elapsed % TRIAL_DAYS
-        cut_off = F.date_add(F.lit(start), elapsed - day)
-        return rows.where(elapsed >= 0).withColumns({"cut_off": cut_off, "day": day})
-
-    last_day = end - ONE_DAY
-    steps = in_trials(touches(activities, last_day), "activity_time")
-    sales = in_trials(dated_calls(sales_log.where(is_converted()), start, last_day), "call_time")
-    time, kind = F.col("activity_time"), F.col("activity_type")
-    firsts = {step: F.min(F.when(kind == step, time)) for step in reversed(STEPS)}
-    step = F.coalesce(*(F.when(first == F.min(time), step) for step, first in firsts.items()))
-    taken = steps.where(F.col("day") < STEP_DAYS).groupBy(_TRIAL_KEY).agg(step.alias("step"))
-    sold = sales.where(F.col("day") >= STEP_DAYS).groupBy(_TRIAL_KEY).agg(F.lit(True).alias("sold"))
-    return taken.join(sold, _TRIAL_KEY, "full")

@@ -28,7 +28,7 @@ def contact_history(activities: DataFrame, as_of: datetime, latest: int = 5) ->
     time, kind = F.col("activity_time"), F.col("activity_type")
     past = dated_activities(activities, as_of.date()).where(time <= moment(as_of))
 
-    days = F.sort_array(F.collect_set(time.cast("date")))
+    days = F.sort_array(F.collect_set("activity_day"))
     gaps = F.transform("days", lambda day, place: F.datediff(F.get("days", place + 1), day))
     rhythm = (
         past.groupBy("account_id")

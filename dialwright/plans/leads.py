@@ -13,6 +13,7 @@ from dialwright.functions.numbers import round_exact
 from dialwright.operators.ranking import with_dense_rank
 from dialwright.plans.scores import COMPONENTS, lead_scores
 from dialwright.sources.schemas import EXPORT_ORDER
+from dialwright.sources.workspace import materialize
 
 RANKING_COLUMNS = (*COMPONENTS, "priority_score", "priority_rank", "next_action")
 
@@ -22,8 +23,11 @@ UNKNOWN_NAME = "Unknown"
 
 
 def ranked_leads(leads: DataFrame, as_of: datetime, *, null_as_zero: bool = False) -> DataFrame:
-    """All input columns, then the ``RANKING_COLUMNS``. Equal scores share a rank, without gaps."""
-    scored = lead_scores(leads, as_of, null_as_zero=null_as_zero)
+    """All input columns, then the ``RANKING_COLUMNS``. Equal scores share a rank, without gaps.
+
+    Ranking and sorting each pass over the leads, so they are read and scored once beforehand.
+    """
+    scored = materialize(lead_scores(leads, as_of, null_as_zero=null_as_zero), "leads")
     ranked = with_dense_rank(scored, "priority_score", "priority_rank")
     inputs = [column(name) for name in leads.columns if name.lower() not in RANKING_COLUMNS]
     return ranked.select(*inputs, *RANKING_COLUMNS)

@@ -32,9 +32,10 @@ def dated_calls(
 
 
 def dated_activities(activities: DataFrame, last_day: date | None = None) -> DataFrame:
-    """The activities that have an account and a valid date, parsed as ``activity_time``."""
+    """The validly dated activities of accounts, with ``activity_time`` and ``activity_day``."""
     with_account = having(activities, "account_id")
-    return validly_dated(with_account, "activity_date", "activity_time", last_day=last_day)
+    dated = validly_dated(with_account, "activity_date", "activity_time", last_day=last_day)
+    return dated.withColumn("activity_day", F.col("activity_date").try_cast("date"))
 
 
 def touches(activities: DataFrame, last_day: date | None = None) -> DataFrame:

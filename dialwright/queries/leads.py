@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.jobs import leads as jobs
 from dialwright.jobs.accounts import AccountExports
+from dialwright.operators.ranking import with_dense_rank
 from dialwright.plans import leads, scores
 from dialwright.plans.leads import RANKING_COLUMNS
 from dialwright.queries.parameters import AS_OF
@@ -61,8 +62,8 @@ def next_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's rank; equal scores share one."""
-    ranked = leads.ranked_leads(read_table(spark, data_dir, PROSPECTS), AS_OF)
-    return ranked.select("src_order", "priority_score", "priority_rank")
+    scored = _scored(spark, data_dir).select("src_order", "priority_score")
+    return with_dense_rank(scored, "priority_score", "priority_rank")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,10 @@ class SnapshotTable(_IncrementalTable):
         """The current rows."""
         return self.read_last()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention policy to clear."""
+        return [self._folder(version) for version in range(self.versions - 1)]
+
 
 class KeyedTable(_IncrementalTable):
     """A table whose rows are replaced by their non-null key.
