@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +48,20 @@ def fit_model(
     )
     labelled = examples.select(*numbers, "traits", label.cast("double").alias("label"))
     rows = labelled.unionByName(prior)
-    encoder = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
-            VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
-        ]
-    ).fit(rows)
-    vectors = encoder.transform(rows).select("features", "label").persist()
+    encoders = [
+        CountVectorizerModel.from_vocabulary(_common_traits(rows), "traits", "trait_flags"),
+        VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
+    ]
+    vectors = PipelineModel(encoders).transform(rows).select("features", "label").persist()
     try:
         penalty = _RIDGE / vectors.count()
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(vectors)
     finally:
         vectors.unpersist()
-    return PipelineModel([*encoder.stages, fitted])
+    return PipelineModel([*encoders, fitted])
+
+
+def _common_traits(rows: DataFrame) -> list[str]:
+    """Ties go by name, so that the same examples always give the same model."""
+    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]

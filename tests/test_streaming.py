@@ -90,7 +90,9 @@ def test_batches_and_a_crash_change_nothing(spark, tmp_path, awkward_dir, monkey
             pq.write_table(parts[part], tmp_path / table / f"{part}.parquet")
         return job(spark, *paths, str(tmp_path / "output"), pace=Pace(files_per_batch=1))
 
+    settings = spark.conf.getAll
     deliver_and_run(0)
+    assert spark.conf.getAll == settings
     deliver_and_run(1)
     crash_after_storing(tmp_path / "output", batch=1)
     assert_matches_sql(deliver_and_run(2), sql, connect(awkward_dir))
