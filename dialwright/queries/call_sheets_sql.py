@@ -118,3 +118,8 @@ CALL_POSITIONS = f"""
 SELECT src_order, rep_name, call_position, prospect_name, tier, combined_score FROM ({CALL_SHEET})
 """
 ALL_PROSPECTS_AS_SHEET = f"SELECT src_order, rep_name, {_DETAILS} FROM ({_SCORED})"
+
+SCORES_BY_TERRITORY = f"""
+SELECT territory, list(combined_score) AS scores FROM ({_SCORED})
+WHERE territory IS NOT NULL GROUP BY territory
+"""

@@ -239,3 +239,25 @@ SELECT strftime(joined, '%Y-%m') AS cohort, months_after, cohort_accounts,
     {REVENUE} AS retention_revenue
 FROM grid LEFT JOIN renewals USING (joined, months_after) GROUP BY ALL
 """
+
+# The exact figures that the approximate queries estimate.
+
+EXACT_ACCOUNTS_REACHED = f"""
+SELECT territory, coalesce(period, 'all') AS period, count(*) AS calls,
+    count(DISTINCT account_id) AS accounts_reached
+FROM ({DATED_CALLS})
+WHERE territory IS NOT NULL AND account_id IS NOT NULL
+    AND outcome IN ('Connected', 'Qualified', 'Converted')
+GROUP BY territory, ROLLUP (period)
+"""
+
+SALE_SIZES = """
+SELECT territory, revenue_type, list(revenue) AS sizes FROM sales_log
+WHERE outcome = 'Converted' AND revenue > 0 AND territory IS NOT NULL AND revenue_type IS NOT NULL
+GROUP BY territory, revenue_type
+"""
+
+ACTIVITIES_PER_ACCOUNT = """
+SELECT account_id, count(*) AS activities FROM activities
+WHERE account_id IS NOT NULL GROUP BY account_id
+"""

@@ -10,7 +10,15 @@ import pytest
 
 from dialwright.operators.similarity import RECALL_AT_THRESHOLD, banding, join_similar
 from dialwright.plans.deals import LOST, OPEN_STAGES, WON, stage_win_probability
-from dialwright.queries import accounts, call_sheets, call_sheets_sql, common_sql, deals, reports
+from dialwright.queries import (
+    accounts,
+    call_sheets,
+    call_sheets_sql,
+    common_sql,
+    deals,
+    reports,
+    reports_sql,
+)
 from dialwright.queries.parameters import AS_OF
 from dialwright.sources.schemas import OPPORTUNITIES
 from tests.compare import connect
@@ -33,13 +41,7 @@ def assert_quantile(estimate, group, quantile, rank_error):
 
 
 def test_accounts_reached(spark, data_dir):
-    exact = fetch(
-        data_dir,
-        f"""SELECT territory, coalesce(period, 'all'), count(*), count(DISTINCT account_id)
-        FROM ({common_sql.DATED_CALLS}) WHERE territory IS NOT NULL AND account_id IS NOT NULL
-            AND outcome IN ('Connected', 'Qualified', 'Converted')
-        GROUP BY territory, ROLLUP (period) ORDER BY 1, 2""",
-    )
+    exact = sorted(fetch(data_dir, reports_sql.EXACT_ACCOUNTS_REACHED))
     estimated = sorted(reports.approx_accounts_reached(spark, data_dir).collect())
     for ours, theirs in zip(estimated, exact, strict=True):
         assert ours[:3] == theirs[:3]
@@ -47,12 +49,7 @@ def test_accounts_reached(spark, data_dir):
 
 
 def test_sale_size_percentiles(spark, data_dir):
-    exact = fetch(
-        data_dir,
-        """SELECT territory, revenue_type, list(revenue) FROM sales_log
-        WHERE outcome = 'Converted' AND revenue > 0 AND territory || revenue_type IS NOT NULL
-        GROUP BY ALL ORDER BY 1, 2""",
-    )
+    exact = sorted(fetch(data_dir, reports_sql.SALE_SIZES))
     estimated = sorted(reports.approx_deal_size_percentiles(spark, data_dir).collect())
     for ours, (*key, sizes) in zip(estimated, exact, strict=True):
         assert ours[:3] == (*key, len(sizes))
@@ -61,11 +58,7 @@ def test_sale_size_percentiles(spark, data_dir):
 
 
 def test_tier_thresholds(spark, data_dir):
-    exact = fetch(
-        data_dir,
-        f"""SELECT territory, list(combined_score) FROM ({call_sheets_sql.ALL_PROSPECTS_AS_SHEET})
-        WHERE territory IS NOT NULL GROUP BY ALL ORDER BY 1""",
-    )
+    exact = sorted(fetch(data_dir, call_sheets_sql.SCORES_BY_TERRITORY))
     estimated = sorted(call_sheets.approx_tier_thresholds(spark, data_dir).collect())
     for ours, (territory, scores) in zip(estimated, exact, strict=True):
         assert ours[:2] == (territory, len(scores))
@@ -74,7 +67,7 @@ def test_tier_thresholds(spark, data_dir):
 
 
 def test_most_contacted_accounts(spark, data_dir):
-    exact = dict(fetch(data_dir, "SELECT account_id, count(account_id) FROM activities GROUP BY 1"))
+    exact = dict(fetch(data_dir, reports_sql.ACTIVITIES_PER_ACCOUNT))
     total = sum(exact.values())
     reported = reports.approx_most_contacted_accounts(spark, data_dir).collect()
     heavy = {account for account, count in exact.items() if count >= 0.003 * total}

@@ -17,7 +17,14 @@ from dialwright.models.revenue_forecast import forecast_revenue
 from dialwright.models.score_weights import fitted_weights
 from dialwright.models.segments import segments
 from dialwright.plans.scores import COMPONENTS
-from dialwright.queries import accounts_sql, common_sql, models
+from dialwright.queries import models
+from dialwright.queries.models_sql import (
+    ACCOUNT_OUTCOMES,
+    DEAL_OUTCOMES,
+    JANUARY_DAILY_MEANS,
+    SCORES_AND_OUTCOMES,
+    TERRITORY_OUTCOMES,
+)
 from dialwright.queries.parameters import LAST_MONTH, TODAY
 from dialwright.sources.exports import read_tables
 from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, OPPORTUNITIES, SALES_LOG
@@ -25,28 +32,6 @@ from tests.compare import assert_matches_sql, connect
 from tests.tables import export_frame, frame, values
 
 SCORES = ", ".join(f"{name} double" for name in COMPONENTS)
-FEBRUARY = f"SELECT * FROM ({common_sql.DATED_CALLS}) WHERE period = '2026-02'"
-ACCOUNT_OUTCOMES = f"""
-SELECT account_id, {common_sql.CONVERSIONS} > 0 AS converted, {common_sql.REVENUE} AS actual_revenue
-FROM ({common_sql.KNOWN_ACCOUNTS}) LEFT JOIN ({FEBRUARY}) USING (account_id) GROUP BY account_id
-"""
-TERRITORY_OUTCOMES = f"""
-SELECT territory, report_date AS forecast_date, {common_sql.REVENUE} AS actual_revenue
-FROM (
-    SELECT DISTINCT territory, DATE '2026-02-01' + unnest(range(28))::INTEGER AS report_date
-    FROM ({common_sql.DATED_CALLS}) WHERE period < '2026-02' AND territory IS NOT NULL)
-LEFT JOIN ({FEBRUARY}) USING (territory, report_date) GROUP BY territory, report_date
-"""
-DEAL_OUTCOMES = """
-SELECT opportunity_id, stage, amount,
-    CASE final WHEN 'Closed Won' THEN true WHEN 'Closed Lost' THEN false END AS won
-FROM (
-    SELECT *, first_value(stage) OVER w AS final, lag(modified_at) OVER w AS replaced_at
-    FROM opportunities
-    WINDOW w AS (PARTITION BY opportunity_id ORDER BY modified_at DESC, src_order DESC))
-WHERE modified_at < '2026-01-01' AND coalesce(replaced_at >= '2026-01-01', true)
-    AND coalesce(stage, '') NOT IN ('Closed Won', 'Closed Lost')
-"""
 
 # Per forecast: its predicted columns, the SQL for all others, and the day that it is made on.
 FORECASTS = {
@@ -128,10 +113,7 @@ def test_deal_model_beats_the_share_of_wins(spark, large_dir):
 
 def test_revenue_forecast_beats_last_months_daily_mean(spark, large_dir):
     rows = models.revenue_forecast(spark, large_dir).toPandas()
-    january = connect(large_dir).sql(
-        f"""SELECT territory, {common_sql.REVENUE} / 31 FROM ({common_sql.DATED_CALLS})
-        WHERE period = '2026-01' GROUP BY territory"""
-    )
+    january = connect(large_dir).sql(JANUARY_DAILY_MEANS)
     naive = rows.territory.map(dict(january.fetchall())).fillna(0)
     actual = rows.actual_revenue.astype(float)
     assert (rows.forecast_revenue - actual).abs().sum() <= 0.8 * (naive - actual).abs().sum()
@@ -153,11 +135,8 @@ def test_revenue_forecast_continues_a_steady_rise_on_mondays(spark):
 @pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
 def test_fitted_weights_are_the_exact_optimum(spark, awkward_dir, large_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else large_dir
-    examples = connect(data_dir).sql(
-        f"""SELECT 1, {", ".join(COMPONENTS)}, converted FROM ({accounts_sql.SCORE_HISTORY})
-        JOIN ({ACCOUNT_OUTCOMES}) USING (account_id) WHERE score_date = '2026-02-01'"""
-    )
-    table = np.array(examples.fetchall(), dtype=float)
+    examples = connect(data_dir).sql(SCORES_AND_OUTCOMES).fetchall()
+    table = np.array([(1, *example) for example in examples], dtype=float)
     scores, labels, penalty = table[:, :4], table[:, 4], np.diag([0, 1, 1, 1])
     best = np.zeros(4)
     for _ in range(30):

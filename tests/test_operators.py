@@ -2,12 +2,14 @@
 
 import random
 import statistics
+from datetime import date
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from dialwright.operators.asof import join_as_of, timeline
+from dialwright.operators.cleaning import validly_dated
 from dialwright.operators.graph import connected_components, trace_roots
 from dialwright.operators.quantiles import exact_median
 from dialwright.operators.ranking import keep_first, number_rows, with_dense_rank
@@ -30,6 +32,15 @@ def groups_of(rows):
     return [list(group) for _, group in groupby(ordered, key=lambda row: row[1])]
 
 
+@pytest.mark.parametrize("stored_as", ["string", "date", "timestamp_ntz"])
+def test_a_range_of_days_includes_both_ends_however_dates_are_stored(spark, stored_as):
+    texts = ["2026-01-31 23:59:59", "2026-02-01", "2026-02-28T23:59:59", "2026-03-01", "2026-02-2x"]
+    table = frame(spark, "id int, at string", enumerate(texts))
+    stored = table.withColumn("at", F.col("at").try_cast(stored_as))
+    february = validly_dated(stored, "at", "time", date(2026, 2, 1), date(2026, 2, 28))
+    assert values(february, "id") == [1, 2]
+
+
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
     hot = HotKeys.of(spark.range(3_000_000).withColumn("key", key), ["key"])
