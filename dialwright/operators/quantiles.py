@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large for one task."""
+"""Medians and sketches of groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -12,6 +12,17 @@ from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.sources.workspace import materialize
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than a shuffle has, without shuffling them.
+
+    Every task sends a sketch per group, and one task merges all of a group's. This ties their
+    number to the size of the cluster instead of the size of the input.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of a non-null value per group; an even count averages the middle two.
 

@@ -42,10 +42,13 @@ def _shared_contact_links(account_ids: DataFrame, contacts: DataFrame) -> DataFr
     details = F.array(
         F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
     )
+    known = account_ids.withColumn("known", F.lit(True))
     uses = (
-        having(contacts.select("account_id", F.explode(details).alias("detail")), "detail")
+        join_lookup(contacts, known, HotKeys.of(contacts, ["account_id"]))
+        .where("known")
+        .select("account_id", F.explode(details).alias("detail"))
+        .where(F.col("detail").isNotNull())
         .distinct()
-        .join(account_ids, "account_id", "left_semi")
     )
     # One account more than the limit is enough to recognise a placeholder, however common it is.
     return (

@@ -14,6 +14,7 @@ from dialwright.functions.dates import moment
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import lookup
 from dialwright.operators.cleaning import having
+from dialwright.operators.quantiles import for_sketching
 from dialwright.operators.ranking import number_rows
 from dialwright.operators.skew import broadcast_if_small
 from dialwright.plans import scores
@@ -216,7 +217,7 @@ def suggested_thresholds(
     quantiles = [1 - share for share in tier_shares]
     cuts = F.percentile_approx("combined_score", quantiles, round(1 / rank_error))
     return (
-        scores.sheet_scores(having(prospects, "territory"), as_of)
+        scores.sheet_scores(having(for_sketching(prospects), "territory"), as_of)
         .groupBy("territory")
         .agg(
             F.count("*").alias("prospects"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialwright.functions.calls import CONNECTED, CONVERTED, QUALIFIED, is_converted
 from dialwright.functions.dates import period_of
 from dialwright.operators.cleaning import having
+from dialwright.operators.quantiles import for_sketching
 from dialwright.plans.logs import dated_calls
 
 ALL_PERIODS = "all"
@@ -51,7 +52,7 @@ def sale_size_percentiles(sales_log: DataFrame, rank_error: float = 0.0005) -> D
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     sizes = F.percentile_approx("revenue", list(quantiles.values()), round(1 / rank_error))
     return (
-        having(sales_log, "territory", "revenue_type")
+        having(for_sketching(sales_log), "territory", "revenue_type")
         .where(is_converted() & (F.col("revenue") > 0))
         .groupBy("territory", "revenue_type")
         .agg(
@@ -71,7 +72,7 @@ def most_contacted_accounts(activities: DataFrame, min_share: float = 0.0025) ->
     frequent = F.call_function("approx_top_k", F.col("account_id"), F.lit(most), F.lit(tracked))
     estimates = F.inline("frequent").alias("account_id", "estimated_activities")
     return (
-        having(activities, "account_id")
+        having(for_sketching(activities), "account_id")
         .agg(frequent.alias("frequent"), F.count("*").alias("total_activities"))
         .select(estimates, "total_activities")
         .where(F.col("estimated_activities") >= F.col("total_activities") * min_share)

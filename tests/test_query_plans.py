@@ -69,3 +69,8 @@ def test_a_report_scans_only_its_day_and_its_columns_once(plan_of):
 
 def test_score_history_shuffles_each_input_once(plan_of):
     assert plan_of(accounts.account_score_history).count("hashpartitioning") == 2
+
+
+def test_sketches_are_few_and_their_filters_still_reach_the_scan(plan_of):
+    plan = plan_of(reports.approx_deal_size_percentiles)
+    assert "Coalesce" in plan and "EqualTo(outcome,Converted)" in plan
