@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions import csv_text
-from dialwright.functions.dates import parse_date_text
 from dialwright.functions.generators import computed_once
-from dialwright.functions.numbers import parse_number_text
 from dialwright.plans.leads import NAME_COLUMNS, UNKNOWN_NAME
 from dialwright.plans.master import CHANNELS
 from dialwright.plans.scores import SCORING_NUMBERS, clean_prospects
@@ -24,6 +22,7 @@ MISSING_COLUMNS = "missing_columns"
 READABLE = (OK, MISSING_COLUMNS)
 
 UPLOAD_ORDER = ("file_id", "record_no")
+LARGE_FILE_BYTES = 1024 * 1024
 
 
 def checked_files(uploads: DataFrame) -> DataFrame:
@@ -74,14 +73,14 @@ def uploaded_prospects(checked: DataFrame) -> DataFrame:
 
 
 def uploaded_leads(checked: DataFrame) -> DataFrame:
-    """The records of all readable files as input to the lead model.
+    """The records of all readable files, still as text, as input to the lead model.
 
     That model tells a column that a file lacks, which is 0, from a value left blank, which is null.
     """
     numbers = (*SCORING_NUMBERS, *CHANNELS)
-    texts = ("rep_name", "territory", "campaign_type", "phone", "email")
+    texts = ("rep_name", "territory", "campaign_type", "last_contact", "phone", "email")
     readable = checked.where(F.col("status").isin(*READABLE))
-    records = _records(readable, [*NAME_COLUMNS, *texts, "last_contact", *numbers])
+    records = _records(readable, [*NAME_COLUMNS, *texts, *numbers])
 
     lead_name = F.lit(UNKNOWN_NAME)
     for name in reversed(NAME_COLUMNS):
@@ -90,17 +89,17 @@ def uploaded_leads(checked: DataFrame) -> DataFrame:
         *UPLOAD_ORDER,
         lead_name.alias("lead_name"),
         *texts,
-        parse_date_text(F.col("last_contact")).alias("last_contact"),
-        *(
-            F.when(_has(name), parse_number_text(F.col(name))).otherwise(0.0).alias(name)
-            for name in numbers
-        ),
+        *(F.when(_has(name), F.col(name)).otherwise("0").alias(name) for name in numbers),
     )
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _on_all_cores(uploads: DataFrame) -> DataFrame:
     """Splitting costs far more than reading, so a table of few Parquet files is spread first."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    cores = _cores(uploads)
     return uploads if len(uploads.inputFiles()) >= cores else uploads.repartition(cores, "file_id")
 
 
@@ -114,16 +113,30 @@ def _has(name: str) -> Column:
 
 
 def _records(files: DataFrame, names: list[str]) -> DataFrame:
-    """One row per record, with the text of the named columns and their ``places`` in the header."""
+    """One row per record, with the text of the named columns and their ``places`` in the header.
+
+    Only a pass from its start can find a file's records. Those of a large file are then spread
+    over all tasks, so that the rest of the work on them is not left to one.
+    """
     places = (
         (F.array_position("header", _header_name(name)) - 1).cast("int").alias(name)
         for name in names
     )
-    values = F.transform(csv_text.fields(F.col("record")), csv_text.null_if_null_word)
-    return (
-        files.select("file_id", "records", F.struct(*places).alias("places"))
-        .select("file_id", "places", F.posexplode("records").alias("record_no", "record"))
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    records = (
+        files.withColumns({"places": F.struct(*places), "is_large": is_large})
+        .select("*", F.posexplode("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("values", computed_once(values))
-        .withColumns({name: F.get("values", F.col("places")[name]) for name in names})
+        .select(*UPLOAD_ORDER, "places", "is_large", "record")
+    )
+    spread = records.where(~F.col("is_large")).unionByName(
+        records.where("is_large").repartition(_cores(files), *UPLOAD_ORDER)
     )
+
+    def by_name(values: Column) -> Column:
+        return F.struct(*(F.get(values, F.col("places")[name]).alias(name) for name in names))
+
+    # Inside a generator, each record is split once, and the generated code for what follows stays
+    # short enough for the JVM to compile.
+    values = F.transform(csv_text.fields(F.col("record")), csv_text.null_if_null_word)
+    return spread.select(*UPLOAD_ORDER, "places", F.inline(F.transform(F.array(values), by_name)))

@@ -10,7 +10,12 @@ import pytest
 
 from dialwright.functions.csv_text import NULL_WORDS
 from dialwright.jobs.uploads import ingest_prospect_files
-from dialwright.plans.uploads import checked_files, uploaded_prospects, validation_report
+from dialwright.plans.uploads import (
+    LARGE_FILE_BYTES,
+    checked_files,
+    uploaded_prospects,
+    validation_report,
+)
 from dialwright.queries import call_sheets_sql, common_sql, leads_sql, uploads
 from dialwright.sources.schemas import LEADS, PROSPECT_FILES, PROSPECTS
 from tests.compare import assert_matches_sql, connect
@@ -115,11 +120,12 @@ def test_structure_cases(spark):
 
 
 def test_long_files_and_fields_are_read_whole(spark):
-    name = 'a "long"\r\nname, ' * 20_000
+    name = 'a "long"\r\nname, ' * 60_000
     text = f'{HEADER}\n"{name.replace('"', '""')}"\n' + "x,y\n" * 30_000
-    rows = export_frame(spark, PROSPECT_FILES, upload_rows([(1, text)]))
+    assert len(text) > LARGE_FILE_BYTES
+    rows = export_frame(spark, PROSPECT_FILES, upload_rows([(1, text), (2, f"{HEADER}\nz")]))
     prospects = uploaded_prospects(checked_files(rows))
-    assert values(prospects, "prospect_name") == [name] + ["x"] * 30_000
+    assert values(prospects, "prospect_name") == [name, *["x"] * 30_000, "z"]
 
 
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
