@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dialwright.operators.skew import HotKeys, join_null_safe
+from dialwright.operators.skew import HotKeys, broadcast_if_small, join_null_safe
 from dialwright.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -100,12 +100,14 @@ def scan_groups(
     hot_rows, other_rows = hot.split(rows)
     if not copies_matter:
         hot_rows = hot_rows.distinct()
-    return other_rows.withColumns(whole).unionByName(_scan_slices(hot_rows, hot.keys, order, scans))
+    sliced = scan_in_slices(hot_rows, hot.keys, order, **scans)
+    return other_rows.withColumns(whole).unionByName(sliced)
 
 
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+def scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
+    """``scan_groups`` with every group treated as hot, for groupings that are large as a rule."""
     # Range bounds are sampled anew by every job, so slices that are read twice must be stored.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices"
@@ -115,7 +117,7 @@ def _scan_slices(
     slice_rows = Window.partitionBy(*slice_keys).orderBy(*order)
     carries = {f"_carry_{name}": scan for name, scan in scans.items()}
 
-    # At most one row per hot key plus one per shuffle partition, hence safe to broadcast.
+    # One row per group, plus at most one per shuffle partition.
     inherited = (
         sliced.groupBy(*slice_keys)
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in carries.items()))
@@ -126,7 +128,7 @@ def _scan_slices(
         for name, scan in scans.items()
     }
     return (
-        join_null_safe(sliced, F.broadcast(inherited), slice_keys, "inner")
+        join_null_safe(sliced, broadcast_if_small(inherited), slice_keys, "inner")
         .withColumns(results)
         .drop(_SLICE, *carries)
     )

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialwright.sources.workspace import materialize_and_measure
+
 HOT_GROUP_SETTING = "spark.dialwright.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 500_000
 
@@ -27,10 +29,13 @@ _LOAD = "_load"
 
 def local_copy_if_small(rows: DataFrame) -> DataFrame | None:
     """The rows as a local relation, or None if they are too many to broadcast."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = _broadcast_limit(rows)
     head = rows.limit(limit + 1).toArrow()
-    return spark.createDataFrame(head, rows.schema) if head.num_rows <= limit else None
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= limit else None
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -133,6 +138,32 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    entries: Column | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a computed table of unknown size, which is stored and measured first.
+
+    If it proves small it is broadcast, so that the rows are not shuffled at all.
+
+    Args:
+        rows: The left side.
+        lookup: At most one row per key.
+        keys: The columns to join on.
+        entries: How many narrow rows a lookup row is worth, if it holds an array.
+        keys_from: A table with the same keys as ``rows`` that is cheaper to search for hot ones.
+    """
+    weight = F.lit(1) if entries is None else entries
+    stored, (size,) = materialize_and_measure(lookup, "lookup", F.sum(weight))
+    if (size or 0) <= _broadcast_limit(rows):
+        return join_null_safe(rows, F.broadcast(stored), keys, "left")
+    return join_lookup(rows, stored, HotKeys.of(rows if keys_from is None else keys_from, keys))
+
+
 def join_salted(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
     """Inner-join two tables that may both repeat a key.
 
