@@ -65,10 +65,19 @@ def short_lived_folders(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a table of their own, and go on from that table."""
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` the result of some work, and remove the tables that it made on the way."""
     folder = new_folder(spark, label)
+    with short_lived_folders(spark):
+        return _store(work(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(
