@@ -1,6 +1,7 @@
 """An exact Jaccard self-join on word shingles, by a token-group matrix (Li, Yu and Koudas, 2021).
 
-1. Documents with equal shingle sets are merged, and sets with too much of their own are set aside.
+1. Documents with too much of their own are set aside. Copies are merged into one set, and so are
+   near copies that differ only in shingles that nobody else has.
 2. The rest are sorted so that similar sets are neighbours, and cut into groups of bounded size.
 3. Each group's token union is stored; these rows are the matrix, in sparse form.
 4. Groups meet through a join on their rarest tokens. A query's overlap with a group's union bounds
@@ -28,7 +29,7 @@ from dialwright.llm.token_groups import GROUP_COLUMNS, Group, Member, form_group
 from dialwright.operators.graph import connected_components
 from dialwright.operators.ranking import keep_first
 from dialwright.operators.skew import attach
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize, materialize_result
 
 _LINKS = "node bigint, neighbour bigint, n_links bigint"
 _GROUPS_AT_ONCE = 128
@@ -52,18 +53,28 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     profiles = materialize(shingle_profiles(documents, width, share), "profiles")
     shares_enough = F.col("digest").isNotNull()
 
-    sets = _distinct_sets(profiles.where(shares_enough))
-    groups = _token_groups(sets, share)
-    links = materialize(_open_groups(groups, _meeting_groups(groups, share), share), "links")
+    def label_linked_sets() -> DataFrame:
+        sets = _distinct_sets(profiles.where(shares_enough))
+        groups = _token_groups(sets, share)
+        links = _open_groups(groups, _meeting_groups(groups, share), share)
+        return _label_sets(sets, materialize(links, "links"))
 
-    alone = profiles.where(~shares_enough).withColumns(
-        {"component_id": F.col("doc_id"), "n_links": F.lit(0).cast("bigint")}
+    labels = materialize_result(documents.sparkSession, label_linked_sets, "labels")
+    return (
+        attach(profiles.where(shares_enough), labels, ["digest"])
+        .unionByName(profiles.where(~shares_enough), allowMissingColumns=True)
+        .select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
     )
-    others = attach(profiles.where(shares_enough), _label_sets(sets, links), ["digest"])
-    return alone.unionByName(others).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
     """Of each of the ``jaccard_components``, the document with the smallest id, with all columns.
 
     Of several rows under that id one stays, chosen by its text. Rows without an id cannot be told
@@ -73,13 +84,13 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     # The texts are shuffled once, for both the removal of repeats and the join.
-    kept = keep_first(rows, ["doc_id"], [F.xxhash64("row.text")]).join(firsts, "doc_id", "left_semi")
+    kept = keep_first(rows, ["doc_id"], [F.xxhash64("row.text")]).join(firsts, "doc_id", "semi")
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One numbered row per set. ``shared`` is null if only its own copies have its rare tokens."""
-    alike = ("n_shingles", "first_key", "second_key")
+    """One numbered row for all twins. ``shared`` is null if nobody else has their rare tokens."""
+    alike = ("n_shingles", "twins_link", "first_key", "second_key")
     sets = profiles.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("copies"),
@@ -111,31 +122,46 @@ def _token_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _meeting_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """``(first, second)``: once each, the pairs of groups that can hold a link."""
-
-    def postings(tokens: str) -> DataFrame:
-        return groups.select(
-            "group",
-            F.array_min("content.sizes").alias("least"),
-            F.array_max("content.sizes").alias("most"),
-            F.explode(tokens).alias("token"),
-        ).alias(tokens)
-
-    larger, smaller = F.col("probed.group"), F.col("indexed.group")
-    sizes_fit = (F.col("indexed.least") <= F.col("probed.most")) & (
-        F.col("indexed.most") * threshold.denominator >= F.col("probed.least") * threshold.numerator
+    postings = _telling_postings(groups)
+    larger, smaller = F.col("larger.group"), F.col("smaller.group")
+    sizes_fit = (F.col("smaller.least") <= F.col("larger.most")) & (
+        F.col("smaller.most") * threshold.denominator >= F.col("larger.least") * threshold.numerator
     )
-    # The planner underestimates exploded tables, and must not broadcast one.
     across = (
-        postings("probed")
+        postings.alias("larger")
         .hint("merge")
-        .join(postings("indexed"), "token")
+        .join(postings.where("indexed").alias("smaller"), "token")
         .where((larger != smaller) & sizes_fit)
-        .select(F.least(larger, smaller).alias("first"), F.greatest(larger, smaller).alias("second"))
+        .select(F.least(larger, smaller), F.greatest(larger, smaller))
+        .toDF("first", "second")
     )
     within = groups.where(F.size("content.nodes") > 1).select("group", "group")
     return across.distinct().union(within)
 
 
+def _telling_postings(groups: DataFrame) -> DataFrame:
+    """One row per group and prefix token, but for tokens that bring no further groups together.
+
+    A common passage puts all its tokens into the same groups, and one of them stands for the rest.
+    """
+    postings = groups.select(
+        "group",
+        F.array_min("content.sizes").alias("least"),
+        F.array_max("content.sizes").alias("most"),
+        F.inline(F.arrays_zip("prefix", "indexed")).alias("token", "indexed"),
+    )
+    holders = F.bit_xor(F.xxhash64("group", "indexed")).alias("holders")
+    tokens = (
+        postings.groupBy("token")
+        .agg(holders, ((F.count("*") > 1) & F.bool_or("indexed")).alias("connects"))
+        .where("connects")
+        .groupBy("holders")
+        .agg(F.min("token").alias("token"))
+    )
+    # The planner underestimates exploded tables, and must not broadcast one.
+    return materialize(postings.join(tokens.hint("merge"), "token", "semi"), "postings")
+
+
 def _open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     schema = arrow_schema(_LINKS)
 
@@ -146,15 +172,15 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> Da
             yield pa.record_batch(list(np.concatenate(some).T), schema=schema)
 
     for side in ("first", "second"):
-        contents = groups.select(F.col("group").alias(side), F.col("content").alias(f"{side}_group"))
-        pairs = pairs.join(contents, side)
+        pairs = pairs.join(groups.select("group", "content").toDF(side, f"{side}_group"), side)
     return pairs.select("first_group", "second_group").mapInArrow(compare, _LINKS)
 
 
 def _label_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``(digest, component_id, n_links)`` for the documents of each set."""
+    """``(digest, component_id, n_links)`` for the sets whose documents have any link."""
     roots = connected_components(links.select("node", "neighbour"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    with_twins = F.when(F.col("twins_link"), F.col("copies") - 1).otherwise(0)
     labelled = materialize(
         sets.join(roots, "node", "left")
         .join(counts, "node", "left")
@@ -162,9 +188,10 @@ def _label_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
             "digest",
             "first_id",
             F.coalesce("component", "node").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ),
-        "labels",
+            (F.coalesce("n_links", F.lit(0)) + with_twins).alias("n_links"),
+        )
+        .where(F.col("n_links") > 0),
+        "linked",
     )
     names = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return attach(labelled, names, ["root"]).select("digest", "component_id", "n_links")

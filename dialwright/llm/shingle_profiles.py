@@ -37,8 +37,8 @@ _MOST_COUNTED = 2**32 - 1
 
 _TALLIES = "bucket bigint, block bigint, counters binary, counts binary"
 _TOTALS = "block bigint, bucket bigint, totals binary"
-_PROFILES = """doc_id bigint, n_shingles bigint, digest binary, shared binary, reach bigint,
-    first_key bigint, second_key bigint"""
+_PROFILES = """doc_id bigint, n_shingles bigint, digest binary, shared binary,
+    twins_link boolean, reach bigint, first_key bigint, second_key bigint"""
 
 
 def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -47,8 +47,10 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
     A document can reach the threshold with another only if that share of its shingles is shared.
     For all other documents the remaining columns are null:
 
-    - ``digest`` stands for the whole set.
     - ``shared`` holds the shared shingles as packed 64-bit hashes, in one corpus-wide order.
+    - ``digest`` stands for these and the size of the set. Documents that agree in it are twins:
+      they differ at most in shingles that nobody else has, so they have the same links.
+    - ``twins_link`` says whether they are linked with each other too, as exact copies are.
     - ``reach`` is the largest count among the rarest shingles, of which a linked document has one.
     - ``first_key`` and ``second_key`` are min-hashes of the commoner shingles. Near copies tend to
       agree in them, whatever each adds of its own.
@@ -95,14 +97,16 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
 
 def _profile(doc_id: int | None, shingles: np.ndarray, counts: np.ndarray, share: Fraction) -> dict:
     row = {"doc_id": doc_id, "n_shingles": len(shingles)}
-    needed, n_shared = math.ceil(share * len(shingles)), np.count_nonzero(counts > 1)
+    needed, n_shared = math.ceil(share * len(shingles)), int(np.count_nonzero(counts > 1))
     if not 0 < needed <= n_shared:
         return row
     order = np.argsort(counts, kind="stable")
     commoner, reach = shingles[order[-needed:]], int(counts[order[-needed]])
+    shared = shingles[order[-n_shared:]].tobytes()
     return row | {
-        "digest": xxh3_128_digest(shingles),
-        "shared": shingles[order[-n_shared:]].tobytes(),
+        "digest": xxh3_128_digest(shared + len(shingles).to_bytes(8)),
+        "shared": shared,
+        "twins_link": n_shared >= share * (2 * len(shingles) - n_shared),
         "reach": reach if reach < _MOST_COUNTED else np.iinfo(np.int64).max,
         "first_key": commoner.view(np.int64).min(),
         "second_key": (commoner * SCRAMBLER).view(np.int64).min(),

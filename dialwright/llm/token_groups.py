@@ -15,18 +15,18 @@ from dialwright.llm.batches import sorted_distinct
 # A group is continued in a new one rather than exceed so many members, or members times tokens.
 _MOST_MEMBERS, _MOST_CELLS = 512, 1 << 21
 
-GROUP_COLUMNS = """group bigint, probed array<bigint>, indexed array<bigint>, content struct<
+GROUP_COLUMNS = """group bigint, prefix array<bigint>, indexed array<boolean>, content struct<
     nodes: array<bigint>, sizes: array<bigint>, copies: array<bigint>,
     union: array<bigint>, matrix: binary>"""
 
 
 class Member(NamedTuple):
-    """A distinct shingle set.
+    """A shingle set that stands for all its twins.
 
     Attributes:
         node: Its number.
         size: How many shingles it has.
-        copies: How many documents have this set.
+        copies: How many documents it stands for.
         shared: Those of its shingles that occur elsewhere too, rarest first.
     """
 
@@ -39,9 +39,9 @@ class Member(NamedTuple):
 def form_groups(members: Iterable[Member], threshold: Fraction) -> Iterator[dict]:
     """Rows of ``GROUP_COLUMNS`` from runs of sets that have at least half their tokens in common.
 
-    ``content`` has the union of the members' tokens and a bit matrix of who has which. ``probed``
-    and ``indexed`` are the unions of their prefixes: if two sets are linked, a probed token of the
-    larger is an indexed token of the smaller.
+    ``content`` has the union of the members' tokens and a bit matrix of who has which. ``prefix``
+    is the union of their rarest tokens, of which the very rarest are ``indexed``: if two sets are
+    linked, a token in the prefix of the larger is an indexed token of the smaller.
     """
     group: list[Member] = []
     union: set[int] = set()
@@ -49,7 +49,8 @@ def form_groups(members: Iterable[Member], threshold: Fraction) -> Iterator[dict
         tokens = set(member.shared.tolist())
         added = len(tokens - union)
         cells = (len(group) + 1) * (len(union) + added)
-        if group and (2 * added > len(tokens) or len(group) >= _MOST_MEMBERS or cells > _MOST_CELLS):
+        is_full = len(group) >= _MOST_MEMBERS or cells > _MOST_CELLS
+        if group and (is_full or 2 * added > len(tokens)):
             yield _group_row(group, threshold)
             group, union = [], set()
         group.append(member)
@@ -68,10 +69,11 @@ def _group_row(group: list[Member], threshold: Fraction) -> dict:
     union, columns = np.unique(np.concatenate(shared), return_inverse=True)
     matrix = np.zeros((len(group), len(union)), bool)
     matrix[np.repeat(np.arange(len(group)), [len(tokens) for tokens in shared]), columns] = True
+    prefix = prefixes(threshold)
     return {
         "group": nodes[0],
-        "probed": prefixes(threshold),
-        "indexed": prefixes(2 * threshold / (1 + threshold)),
+        "prefix": prefix,
+        "indexed": np.isin(prefix, prefixes(2 * threshold / (1 + threshold)), assume_unique=True),
         "content": (nodes, sizes, copies, union, np.packbits(matrix, axis=1).tobytes()),
     }
 
