@@ -73,7 +73,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Network
         for values, slope, mean, variance in zip(network, slopes, means, variances, strict=True):
             mean += (1 - _MOMENTUM) * (slope - mean)
             variance += (1 - _VARIANCE_MEMORY) * (slope**2 - variance)
-            values -= rate * (correction * mean / (np.sqrt(variance) + 1e-8) + _WEIGHT_DECAY * values)
+            direction = correction * mean / (np.sqrt(variance) + 1e-8)
+            values -= rate * (direction + _WEIGHT_DECAY * values)
     return network
 
 
@@ -158,7 +159,8 @@ def _windows(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> Iterator[
         places = np.c_[:CHUNK_BYTES] + starts[some]
         inside = places < ends[some]
         symbols = data[np.where(inside, places, -1)]
-        yield sliding_window_view(symbols + _SYMBOLS * (_echoes(symbols) & inside), _FILTER_BYTES, 0)
+        marked = symbols + _SYMBOLS * (_echoes(symbols) & inside)
+        yield sliding_window_view(marked, _FILTER_BYTES, 0)
 
 
 def _echoes(symbols: np.ndarray) -> np.ndarray:

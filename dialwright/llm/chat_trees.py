@@ -43,10 +43,10 @@ def build_prefix_trees(
     """Format rows of ``(conv_id, turn, role, text)`` as trees, one training sequence per row.
 
     A row has the ``token_ids`` of its turns depth-first, ``position_ids`` that count along each
-    conversation, and a ``loss_mask`` over the assistant's texts. ``nodes`` has each turn's half-open
-    token interval, the intervals of its ``ancestors``, which are all that it may attend to besides
-    itself, and as ``weight`` the number of conversations through it. ``members`` has each
-    conversation's id and last node.
+    conversation, and a ``loss_mask`` over the assistant's texts. ``nodes`` has each turn's
+    half-open token interval, the intervals of its ``ancestors``, which are all that it may attend
+    to besides itself, and as ``weight`` the number of conversations through it. ``members`` has
+    each conversation's id and last node.
 
     Turns go by number, null last, then by role and text; a repeated row is a further turn. A null
     role or text is empty, and rows without an id are one conversation. No rows give no trees.

@@ -4,7 +4,8 @@ A text is cut wherever a rolling hash of its last few bytes falls below a limit,
 hashed to one character. An edit changes only the characters of the pieces that it touches, so
 related texts have signatures at a small edit distance. A fingerprint reads ``block:fine:coarse``:
 a block size that follows from the text's length, the signature at that size, and the signature at
-twice that size. Both functions here work row by row and shuffle nothing.
+twice that size. Both functions here are column expressions: they shuffle nothing, read only the
+columns that they are given, and give no rows for none.
 """
 
 from __future__ import annotations
@@ -51,20 +52,17 @@ def likeness(first: Column, second: Column) -> Column:
     best block size that both have. Equal fingerprints give 1. Those whose block sizes are more
     than a factor of two apart cannot be compared, and give 0.
     """
+    ours, theirs = F.split(first, ":"), F.split(second, ":")
+    growth = theirs[0].cast("bigint") / ours[0].cast("bigint")
 
-    def parts(value: Column) -> tuple[Column, Column, Column]:
-        block, fine, coarse = (F.split_part(value, F.lit(":"), F.lit(at)) for at in (1, 2, 3))
-        return block.cast("bigint"), fine, coarse
+    def signatures(parts: Column, is_finer: Column) -> Column:
+        return F.slice(parts, F.when(is_finer, 3).otherwise(2), 2)
 
-    block, fine, coarse = parts(first)
-    other_block, other_fine, other_coarse = parts(second)
-    at_both_sizes = F.greatest(_compare(fine, other_fine), _compare(coarse, other_coarse))
+    compared = F.zip_with(signatures(ours, growth > 1), signatures(theirs, growth < 1), _compare)
     return (
         F.when(first == second, 1.0)
-        .when(block == other_block, at_both_sizes)
-        .when(block == 2 * other_block, _compare(fine, other_coarse))
-        .when(2 * block == other_block, _compare(coarse, other_fine))
-        .when(block != other_block, 0.0)
+        .when(growth.between(0.5, 2), F.array_max(compared))
+        .when(growth.isNotNull(), 0.0)
     )
 
 

@@ -3,8 +3,8 @@
 Each document of a source is expected ``target / source size`` times. These expectations are summed
 along the source, one random offset is added, and a document is taken once for each whole number
 that its stretch of the sum crosses. Documents are lined up by size, so the words taken from a
-source miss its target by less than its largest document. The sum is made slice by slice, in exact
-decimals, so no source goes through one task and no result depends on partitioning.
+source miss its target by less than its largest document. The sum is made slice by slice, in whole
+numbers, so no source goes through one task and no result depends on partitioning.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from dialwright.operators.skew import attach
 from dialwright.sources.workspace import materialize, materialize_and_measure
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_EXACT = "decimal(24,18)"
-_OFFSET_STEPS = 10**9
+# Expected copies are counted in parts of a copy, in a type whose sums outgrow 64 bits.
+_PARTS_PER_COPY, _PARTS = 10**12, "decimal(24,0)"
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.share < 0 or self.max_repeats < 1:
-            raise ValueError("a recipe needs weights and a share of 0 or more, and 1 or more repeats")
+            raise ValueError("weights and the share must be 0 or more, and repeats 1 or more")
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -72,25 +72,26 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _content(recipe: Recipe) -> Column:
     """A seeded digest that tells different rows apart, even under one id."""
-    row = F.struct(F.lit(recipe.seed).alias("seed"), "doc_id", "source", F.md5("text").alias("text"))
-    return F.unhex(F.md5(F.to_json(row))).alias("content")
+    seed, text = F.lit(recipe.seed).alias("seed"), F.md5("text").alias("text")
+    return F.unhex(F.md5(F.to_json(F.struct(seed, "doc_id", "source", text)))).alias("content")
 
 
 def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    sized = materialize(
-        documents.select("doc_id", _content(recipe), "source", size.alias("size")).distinct(), "sizes"
-    )
+    rows = documents.select("doc_id", _content(recipe), "source", size.alias("size"))
+    sized = materialize(rows.distinct(), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_EXACT)
-    rated = attach(sized, _targets(sources, recipe), ["source"]).withColumn("expected", rate)
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rated = attach(sized, _targets(sources, recipe), ["source"]).withColumn(
+        "expected", (rate * _PARTS_PER_COPY).cast(_PARTS)
+    )
 
-    expected = F.col("expected")
+    expected, copy = F.col("expected"), F.lit(_PARTS_PER_COPY)
     summed = scan_in_slices(rated, ["source"], ["size", "content"], so_far=running_total(expected))
-    offset = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
-    reached = F.col("so_far") + offset.cast(_EXACT)
-    copies = (F.floor(reached) - F.floor(reached - expected)).cast("int")
-    return summed.select(*sized.columns, "source_size", "target", copies.alias("copies"))
+    reached = F.col("so_far") + F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), copy)
+    before, after = (F.call_function("div", parts, copy) for parts in (reached - expected, reached))
+    copies = (after - before).cast("int").alias("copies")
+    return summed.select(*sized.columns, "source_size", "target", copies)
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -31,7 +31,7 @@ _BLOCKS = (_CONTAINERS | _GRIDS) | _names(
 _EMPTY = _names("area base col embed img input link meta param source track wbr")
 _UNSEEN = _names("audio button canvas datalist object select svg template video")
 # The open elements, besides a paragraph, that a start tag ends.
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="td th tr")
 
 # Tags and ARIA roles that state an element's purpose.
 _CUES = {

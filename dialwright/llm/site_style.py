@@ -48,7 +48,8 @@ _OUTLINE = """host string, layout bigint, content bigint, nodes array<struct<
     node: bigint, parent: int, label: string, cue: string, headline: boolean, parent_node: bigint,
     style: bigint, chars: bigint, link_chars: bigint,
     features: array<struct<feature: bigint, length: bigint>>>>"""
-_BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<place: int, text: string>>"
+_BLOCKS = """page_id bigint, url string, layout bigint,
+    blocks array<struct<place: int, text: string>>"""
 
 
 def extract_main_text(

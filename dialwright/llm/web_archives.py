@@ -20,7 +20,9 @@ from dialwright.sources.workspace import materialize
 RESPONSE, REVISIT = "response", "revisit"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 
 
@@ -41,7 +43,8 @@ def write_archives(
         captured_at: The date of all records; a time without a zone is in UTC.
         min_revisit_bytes: Smaller payloads are always stored, as a revisit would save nothing.
     """
-    date = f"{captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at:%Y-%m-%dT%H:%M:%S}Z"
+    in_utc = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
+    date = f"{in_utc:%Y-%m-%dT%H:%M:%S}Z"
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.coalesce("url", F.lit(_NO_URL))
     for character, encoded in (("\r", "%0D"), ("\n", "%0A")):
@@ -95,7 +98,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisit that names no record gets the response with its digest and the largest page id. If its
     response is not among the records, these four are null.
     """
-    measured = {"payload_bytes": F.length("payload").cast("bigint"), "payload_sha1": F.sha1("payload")}
+    measured = {
+        "payload_bytes": F.length("payload").cast("bigint"),
+        "payload_sha1": F.sha1("payload"),
+    }
     headers = materialize(records.withColumns(measured).drop("payload"), "headers")
     responses = headers.where(F.col("record_type") == RESPONSE)
     revisits = headers.where(F.col("record_type") == REVISIT).drop(*measured)
