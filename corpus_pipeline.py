@@ -7,6 +7,8 @@ included. An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.llm.byte_bpe import Vocabulary, encode_documents
@@ -14,7 +16,7 @@ from dialwright.llm.jaccard_join import drop_near_duplicates
 from dialwright.llm.mixing import mix_sources
 from dialwright.llm.quality import keep_good_documents
 from dialwright.llm.queries import MIX, quality_model, read_corpus_table
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the last one's stored result."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
