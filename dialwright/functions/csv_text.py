@@ -1,6 +1,6 @@
 """Records and fields of CSV files that are held as text in a column.
 
-Spark's ``from_csv`` takes one record under one schema and repairs broken quoting silently. Uploads
+Spark's ``from_csv`` takes one record under one schema and repairs broken quoting silently. Files
 each have their own header and must be refused when broken, so they are split with patterns. All
 repetitions are possessive, which keeps matching linear and its stack flat on long texts.
 """
@@ -33,7 +33,8 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_IN_QUOTES}"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
@@ -64,6 +65,25 @@ def records(text: Column, width: Column) -> Column:
     return F.regexp_extract_all(text, pattern, 1)
 
 
+def is_record(text: Column, width: int) -> Column:
+    """Whether text is one well-formed record of at most ``width`` fields."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
+
+
+def opens_quote(line: Column) -> Column:
+    """Whether a line can start a record and end inside a quoted field."""
+    return _has_odd_quotes(line) & line.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line can start inside a quoted field and end its record."""
+    return _has_odd_quotes(line) & line.rlike(rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z')
+
+
+def _has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def fields(record: Column) -> Column:
     """The fields of one record without their CSV quoting; nothing else about them changes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dialwright.functions.dates import is_date_text, parse_date_text
+from dialwright.functions.dates import as_date_text, is_date_text, parse_date_text
 from dialwright.functions.numbers import finite, parse_number_text, whole_number
 from dialwright.periods import ONE_DAY
 
@@ -18,12 +18,13 @@ def _is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StringType)
 
 
-def timestamp_in(rows: DataFrame, name: str) -> Column:
+def timestamp_in(rows: DataFrame, name: str, formats: Sequence[str] = ()) -> Column:
     """A column as a zone-less timestamp; null where it is invalid or absent."""
     if name not in rows.columns:
         return F.lit(None).cast("timestamp_ntz")
-    value = F.col(name)
-    return parse_date_text(value) if _is_text(rows, name) else value.cast("timestamp_ntz")
+    if _is_text(rows, name):
+        return parse_date_text(as_date_text(F.col(name), formats))
+    return F.col(name).cast("timestamp_ntz")
 
 
 def is_invalid_date(rows: DataFrame, name: str) -> Column:
@@ -41,10 +42,13 @@ def number_in(rows: DataFrame, name: str) -> Column:
     return parse_number_text(value) if _is_text(rows, name) else finite(value.cast("double"))
 
 
-def coerce_dates(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Parse those of the columns that exist. A row with an invalid date stays, with null."""
+def coerce_dates(rows: DataFrame, names: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
+    """Parse those of the columns that exist. A row with an invalid date stays, with null.
+
+    Days in the declared ``formats``, such as ``MM/DD/YYYY``, are valid too.
+    """
     present = [name for name in names if name in rows.columns]
-    return rows.withColumns({name: timestamp_in(rows, name) for name in present})
+    return rows.withColumns({name: timestamp_in(rows, name, formats) for name in present})
 
 
 def coerce_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

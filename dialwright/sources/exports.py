@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.functions.csv_text import null_if_null_word
+from dialwright.functions.dates import as_date_text, is_date_text
 from dialwright.functions.lookups import column
-from dialwright.functions.numbers import finite, parse_number_text
-from dialwright.sources import files
-from dialwright.sources.schemas import Export
+from dialwright.functions.numbers import MONEY, finite, parse_number_text
+from dialwright.sources import csv_files, files
+from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
+from dialwright.sources.schemas import DATE_TEXTS, RECORD_IDS, Export
 from dialwright.sources.sinks import is_stored_csv, read_stored_csv
-from dialwright.sources.workspace import materialize
 
-_RECORD_IDS = ("account_id", "parent_account_id", "contact_id", "activity_id", "opportunity_id")
+log = logging.getLogger(__name__)
+
+# An id with a leading zero is text; spreadsheets add ".0" to those that are numbers.
+_NUMERIC_ID = r"\A *(?:0|-?[1-9]\d{0,17})(?:\.0+)? *\z"
 
 
 class MissingColumnsError(ValueError):
@@ -26,16 +29,18 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """What a CSV file cannot say about itself.
+    """What an export cannot say about itself.
 
     Attributes:
-        text_ids: Keep record ids as text, and sort them so, instead of reading whole numbers.
-        multi_line: Allow line breaks inside quotes. Spark then reads each file in one task, so
-            turn it off for very large files that have none.
+        text_ids: Keep CSV record ids as text, and sort them so, even if all are whole numbers.
+        multi_line: Pass False if no CSV field has a line break, to save the pass that looks.
+        date_formats: Further valid ways of typing a day, such as ``MM/DD/YYYY``. They hold for
+            date text in Parquet too.
     """
 
     text_ids: bool = False
     multi_line: bool = True
+    date_formats: Sequence[str] = ()
 
 
 DEFAULT_CSV = CsvOptions()
@@ -46,6 +51,12 @@ def table_path(folder: str, export: Export) -> str:
     return f"{folder}/{export.name}.parquet"
 
 
+def find_export(spark: SparkSession, folder: str, export: Export) -> str:
+    """Where a folder keeps an export: as ``NAME.parquet``, ``NAME.csv`` or ``NAME.csv.gz``."""
+    paths = [f"{folder}/{export.name}.{kind}" for kind in ("parquet", "csv", "csv.gz")]
+    return next((path for path in paths if files.exists(spark, path)), paths[0])
+
+
 def read_table(spark: SparkSession, folder: str, export: Export) -> DataFrame:
     """Read one export from a folder of Parquet exports."""
     return read_export(spark, table_path(folder, export), export)
@@ -67,38 +78,34 @@ def read_export(
     """Read an export from a file or a folder of files, and check its columns.
 
     Known columns are matched whatever their case, so ``Account_ID`` is ``account_id``. NaN and
-    infinity become null. An export without ``src_order`` is numbered in file order, which takes a
-    pass of its own; a job that only aggregates can save it with ``order_matters=False``.
+    infinity become null. In CSV, an id column is text unless all its values are whole numbers, and
+    unreadable dates and amounts of money are counted in a warning. An export without ``src_order``
+    is numbered in file order; a job that only aggregates can save that with
+    ``order_matters=False``.
 
     Raises:
         FileNotFoundError: Nothing is at the path.
         MissingColumnsError: Required columns are absent; all of them are named.
+        BrokenExportError: A CSV file cannot be read whole; the file is named.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the {export.name} export is missing: {path}")
-    untyped = False
-    if is_stored_csv(spark, path):
-        rows = read_stored_csv(spark, path)
-    elif _is_csv(spark, path):
-        # Without enforceSchema=False, a file with another header would be read by position.
-        reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-        rows = reader.csv(path, multiLine=csv.multi_line)
-        untyped = True
-    else:
-        rows = spark.read.parquet(path)
-
-    rows = _with_known_names(rows, export)
+    ordered = order_matters and "src_order" in export.columns
+    stored = is_stored_csv(spark, path)
+    if _is_csv(spark, path) and not stored:
+        return _read_csv(csv_files.CsvFiles.at(spark, path), export, csv, ordered)
+
+    scan = read_stored_csv(spark, path) if stored else spark.read.parquet(path)
+    rows = with_known_names(scan, export)
     require_columns(rows, export.required, export.name)
-    if order_matters and "src_order" in export.columns and "src_order" not in rows.columns:
-        rows = _numbered_in_file_order(rows)
-    return _typed(rows, export, csv) if untyped else without_non_finite(rows)
+    if ordered and "src_order" not in rows.columns:
+        rows = number_in_file_order(with_splits(rows)).select(_place(), *map(column, rows.columns))
+    return _with_declared_dates(without_non_finite(rows), csv.date_formats)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], label: str) -> None:
     """Fail, naming every one of the columns that the rows lack."""
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise MissingColumnsError(f"{label} lacks required columns: {', '.join(missing)}")
+    _require(rows.columns, names, label)
 
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
@@ -107,58 +114,75 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns(doubles) if doubles else rows
 
 
+def with_known_names(rows: DataFrame, export: Export) -> DataFrame:
+    """Spell the columns that the export knows, in any case or by an alias, as it does."""
+    names = _known_names(rows.columns, export)
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def _require(present: Sequence[str], names: Sequence[str], label: str) -> None:
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{label} lacks required columns: {', '.join(missing)}")
+
+
 def _is_csv(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/").rpartition("/")[2]
     return ".csv" in name.lower() or files.any_match(spark, f"{path}/*.csv*")
 
 
-def _with_known_names(rows: DataFrame, export: Export) -> DataFrame:
-    present = {name.lower() for name in rows.columns}
+def _known_names(header: Sequence[str], export: Export) -> list[str]:
+    """Of a repeated name the first counts; later ones, and blank ones, get their place added."""
+    lower = [name.lower() for name in header]
     known = {name: name for name in export.columns}
-    known.update({alias: name for alias, name in export.aliases.items() if name not in present})
-    names = [known.get(name.lower(), name) for name in rows.columns]
-    return rows if names == rows.columns else rows.toDF(*names)
+    known.update({alias: name for alias, name in export.aliases.items() if name not in lower})
+    return [
+        known.get(lower[at], name) if name and lower[at] not in lower[:at] else f"{name}_{at}"
+        for at, name in enumerate(header)
+    ]
 
 
-def _typed(text_rows: DataFrame, export: Export, csv: CsvOptions) -> DataFrame:
-    """Give CSV fields their declared types. An unreadable id fails; other values become null."""
-
-    def typed(name: str) -> Column:
-        text = null_if_null_word(column(name).cast("string"))
-        data_type = export.columns.get(name, "string")
-        if data_type == "double":
-            return parse_number_text(text)
-        if name not in _RECORD_IDS or data_type == "string":
-            return text.try_cast(data_type)
-        if csv.text_ids:
-            return text
-        failure = F.raise_error(F.concat(F.lit(f"{name} is not a number; see text_ids: "), text))
-        return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), failure))
+def _place() -> Column:
+    return F.col(PLACE).alias("src_order")
 
-    return text_rows.select(*(typed(name).alias(name) for name in text_rows.columns))
 
+def _with_declared_dates(rows: DataFrame, formats: Sequence[str]) -> DataFrame:
+    if not formats:
+        return rows
+    dates = (name for name, kind in rows.dtypes if kind == "string" and name.lower() in DATE_TEXTS)
+    return rows.withColumns({name: as_date_text(F.col(name), formats) for name in dates})
 
-def _numbered_in_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``src_order``, from 1, by file name and then place in the file.
 
-    Spark does not read splits in file order, but it does number the rows of each consecutively.
-    The rows are stored once with these numbers, and each split is then shifted into its place.
-    """
-    split = ["_file", "_split_start"]
-    stored = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_row"),
-        ),
-        "export",
-    )
-    sizes = stored.groupBy(split).agg(F.max("_row").alias("last"), F.count("*").alias("rows"))
-    # One row per input split, a list that Spark holds anyway to plan the scan.
-    splits = sizes.toArrow().sort_by([(name, "ascending") for name in split])
-    shift = pc.subtract(pc.cumulative_sum(splits["rows"]), splits["last"])
-    shifts = scan.sparkSession.createDataFrame(splits.select(split).append_column("_shift", shift))
-    return stored.join(shifts, split).select(
-        (F.col("_row") + F.col("_shift")).alias("src_order"), *map(column, scan.columns)
+def _read_csv(
+    source: csv_files.CsvFiles, export: Export, csv: CsvOptions, ordered: bool
+) -> DataFrame:
+    names = _known_names(source.header, export)
+    _require(names, export.required, export.name)
+    numbered = ordered and "src_order" not in names
+    records = source.records(names, multi_line=csv.multi_line, numbered=numbered)
+
+    types = {name: export.columns.get(name, "string") for name in names}
+    ids = [name for name in names if name in RECORD_IDS and name in export.columns]
+    readable = {
+        **{name: F.col(name).rlike(_NUMERIC_ID) for name in ids},
+        **{name: is_date_text(F.col(name)) for name in names if name.lower() in DATE_TEXTS},
+        **{name: F.col(name).try_cast(MONEY).isNotNull() for name in names if types[name] == MONEY},
+    }
+    rows, counts = csv_files.check(
+        _with_declared_dates(records, csv.date_formats),
+        [F.col(name).isNotNull() & ~fits for name, fits in readable.items()],
     )
+    unreadable = dict(zip(readable, counts, strict=True))
+    for name, count in unreadable.items():
+        if count and name not in ids:
+            log.warning("%s.%s: %d unreadable values count as missing", export.name, name, count)
+
+    def typed(name: str) -> Column:
+        text = column(name)
+        if name in ids:
+            number = text.try_cast("decimal(18,0)").cast("bigint")
+            return text if csv.text_ids or unreadable[name] else number
+        return parse_number_text(text) if types[name] == "double" else text.try_cast(types[name])
+
+    columns = [typed(name).alias(name) for name in names]
+    return rows.select(_place(), *columns) if numbered else rows.select(*columns)

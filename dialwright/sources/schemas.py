@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from dialwright.functions.numbers import MONEY
 
 EXPORT_ORDER = ("src_order",)
+RECORD_IDS = ("account_id", "parent_account_id", "contact_id", "activity_id", "opportunity_id")
+DATE_TEXTS = ("created_date", "last_activity_date", "activity_date", "last_contact", "call_date")
 
 
 @dataclass(frozen=True)
@@ -171,6 +173,18 @@ REP_ROSTER = Export(
     required=("territory", "rep_name"),
 )
 
+OUTREACH_TRIALS = Export(
+    "outreach_trials",
+    {
+        "trial_id": "bigint",
+        "account_id": "bigint",
+        "assigned_at": "timestamp_ntz",
+        "step": "string",
+        "converted": "boolean",
+    },
+    required=("trial_id", "account_id", "assigned_at", "step", "converted"),
+)
+
 COMP_PLANS = Export(
     "comp_plans",
     {"plan_name": "string", "plan_json": "string"},
