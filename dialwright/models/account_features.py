@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import is_converted
+from dialwright.functions.dates import month_of
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import lookup
 from dialwright.functions.numbers import sum_money
@@ -21,7 +22,10 @@ from dialwright.plans.master import CHANNELS, known_accounts
 
 RECENT_DAYS = 30
 SILENT_DAYS = 60
+# How far the paces look back.
+PACE_MONTHS = 4
 
+CATEGORIES = ("campaign_type", "industry")
 ATTRIBUTE_FEATURES = (
     "log_company_size",
     "no_company_size",
@@ -92,7 +96,8 @@ def account_examples(
             "account_id",
             "cut_off",
             *ACCOUNT_FEATURES,
-            traits("campaign_type", "industry"),
+            *CATEGORIES,
+            traits(*CATEGORIES),
             "crm.step",
             F.coalesce("log.converted", F.lit(False)).alias("converted"),
             F.coalesce("log.revenue", F.lit(0)).alias("revenue"),
@@ -100,6 +105,21 @@ def account_examples(
     )
 
 
+def months_of(rows: DataFrame, time: str) -> list[date]:
+    """The first days of the calendar months that have rows, in order."""
+    return sorted(month for (month,) in rows.select(month_of(F.col(time))).distinct().collect())
+
+
+def with_young_log_traits(examples: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Give each of a log's first months a trait, since every account then looks quiet.
+
+    The last month never gets one, so that there is a level to predict the next from.
+    """
+    is_young = F.col("cut_off").isin(*months[:-1][:PACE_MONTHS])
+    own = F.when(is_young, traits("cut_off")).otherwise(F.array())
+    return examples.withColumn("traits", F.concat("traits", own))
+
+
 def _per_account(
     rows: DataFrame, figures: Callable[[Horizon], Column], horizons: Sequence[Horizon], name: str
 ) -> DataFrame:
@@ -108,8 +128,8 @@ def _per_account(
 
 def _fading_count(day: Column, cut_off: date) -> Column:
     """Rows before the cut-off, worth less with age, so that a longer log is not a busier one."""
-    age = F.datediff(F.lit(cut_off), day)
-    return F.sum(F.when(age > 0, F.greatest(4 * RECENT_DAYS - age, F.lit(0)))) / (2 * RECENT_DAYS)
+    age, reach = F.datediff(F.lit(cut_off), day), PACE_MONTHS * RECENT_DAYS
+    return F.sum(F.when(age > 0, F.greatest(reach - age, F.lit(0)))) / (reach / 2)
 
 
 def _call_figures(horizon: Horizon) -> Column:

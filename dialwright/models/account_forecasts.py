@@ -1,33 +1,45 @@
 """How likely each account is to convert in a coming month, and how much it will bring.
 
-Both models learn from the months just before: features as each began, outcomes as it ended.
-Results carry the month's actual outcome, as far as the log knows it, to check the model against.
+Both models learn from earlier months: features as each began, outcomes as it ended. Results carry
+the month's actual outcome, as far as the log knows it, to check the model against.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.models.account_features import ACCOUNT_FEATURES, Horizon, account_examples
+from dialwright.models.account_features import (
+    ACCOUNT_FEATURES,
+    Horizon,
+    account_examples,
+    months_of,
+    with_young_log_traits,
+)
 from dialwright.models.training import fit_model
-from dialwright.periods import month_end, month_starts
+from dialwright.periods import ONE_DAY, month_end
+from dialwright.plans.logs import dated_calls
 from dialwright.sources.workspace import materialize
 
-TRAINING_MONTHS = 3
-
 
 def train_and_predict_conversion(
-    accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, month: date, model_path: str
+    accounts: DataFrame,
+    activities: DataFrame,
+    sales_log: DataFrame,
+    month: date,
+    model_path: str,
+    training_months: int | None = None,
 ) -> DataFrame:
     """Train on the months before ``month``, store the model, and score every account for it.
 
     ``model_path`` must be new: a stored model may be in use, so it is never replaced.
+    ``training_months`` bounds the examples to so many of the latest months; by default all count.
     """
-    past, coming = _past_and_coming(accounts, activities, sales_log, month)
+    past, coming = _past_and_coming(accounts, activities, sales_log, month, training_months)
     model = fit_model(past, ACCOUNT_FEATURES, F.col("converted"))
     model.save(model_path)
     return _likelihoods(model, coming)
@@ -37,40 +49,47 @@ def predict_conversion(
     accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, month: date, model_path: str
 ) -> DataFrame:
     """Score every account for a month with a stored model, without training."""
-    coming = account_examples(accounts, activities, sales_log, _months(month, 1))
+    coming = account_examples(accounts, activities, sales_log, _horizons([month.replace(day=1)]))
     return _likelihoods(PipelineModel.load(model_path), coming)
 
 
 def forecast_account_value(
     accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, month: date
 ) -> DataFrame:
-    """Each account's expected revenue in a month.
+    """Each account's expected revenue in a month, learned from all earlier months of the log.
 
     Poisson regression suits amounts that are mostly zero and never negative, and its predictions
-    add up to the revenue that it was trained on. None exceeds twice the largest month seen.
+    add up to the revenue that it was trained on.
     """
     past, coming = _past_and_coming(accounts, activities, sales_log, month)
     revenue = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
-    mean_sale, largest = past.agg(F.avg(F.when(revenue > 0, revenue)), F.max(revenue)).first()
+    (mean_sale,) = past.agg(F.avg(F.when(revenue > 0, revenue))).first()
     unit = mean_sale or 1.0
     model = fit_model(past, ACCOUNT_FEATURES, revenue / unit, "poisson")
-    predicted = F.least(F.col("prediction") * unit, F.lit(2 * (largest or 0.0)))
     return model.transform(coming).select(
-        "account_id", predicted.alias("predicted_revenue"), F.col("revenue").alias("actual_revenue")
+        "account_id",
+        (F.col("prediction") * unit).alias("predicted_revenue"),
+        F.col("revenue").alias("actual_revenue"),
     )
 
 
-def _months(last_month: date, count: int) -> list[Horizon]:
-    return [Horizon(start, start, month_end(start)) for start in month_starts(last_month, count)]
+def _horizons(months: Sequence[date]) -> list[Horizon]:
+    return [Horizon(start, start, month_end(start)) for start in months]
 
 
 def _past_and_coming(
-    accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, month: date
+    accounts: DataFrame,
+    activities: DataFrame,
+    sales_log: DataFrame,
+    month: date,
+    training_months: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    horizons = _months(month, TRAINING_MONTHS + 1)
+    first_day = month.replace(day=1)
+    earlier = months_of(dated_calls(sales_log, last_day=first_day - ONE_DAY), "report_date")
+    horizons = _horizons([*(earlier[-training_months:] if training_months else earlier), first_day])
     examples = materialize(account_examples(accounts, activities, sales_log, horizons), "examples")
-    is_past = F.col("cut_off") < horizons[-1].first_day
-    return examples.where(is_past), examples.where(~is_past)
+    is_past = F.col("cut_off") < first_day
+    return with_young_log_traits(examples.where(is_past), earlier), examples.where(~is_past)
 
 
 def _likelihoods(model: PipelineModel, examples: DataFrame) -> DataFrame:

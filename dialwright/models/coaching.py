@@ -7,12 +7,13 @@ with themselves, so a habit is not credited with the talent of the reps who happ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import is_converted
 from dialwright.functions.dates import has_time_of_day
 from dialwright.operators.cleaning import having
+from dialwright.operators.skew import broadcast_if_small
 from dialwright.plans.deals import STATE_ORDER, is_open, is_won
 from dialwright.plans.effectiveness import SIGNIFICANT_Z
 from dialwright.plans.logs import dated_calls
@@ -24,7 +25,6 @@ NO_ADVICE = "Keep going: no habit that matters is behind your peers"
 # A rep is asked to match the best quarter of their peers, once they have enough cases.
 PEER_QUANTILE = 0.75
 MIN_CASES = 10
-MAX_LESSONS = 20
 
 _ANY = "any"
 
@@ -32,32 +32,19 @@ _ANY = "any"
 def coaching_advice(sales_log: DataFrame, opportunities: DataFrame) -> DataFrame:
     """One row per rep: their results, the habit to change, and the extra sales to expect."""
     tallies = materialize(habit_tallies(sales_log, opportunities), "habits")
-    lessons = (
-        habit_effects(tallies)
-        .where(F.abs("z_score") > SIGNIFICANT_Z)
-        .orderBy(F.abs("z_score").desc(), "habit")
-        .take(MAX_LESSONS)
-    )
-
-    def tally(column: str, kind: str, habit: str = _ANY) -> Column:
-        matches = (F.col("kind") == kind) & (F.col("habit") == habit)
-        return F.sum(F.when(matches, F.col(column)).otherwise(0))
+    totals = tallies.where(F.col("habit") == _ANY)
 
-    def share(lesson: Row) -> Column:
-        cases = tally("cases", lesson.kind)
-        return F.when(cases >= MIN_CASES, tally("cases", lesson.kind, lesson.habit) / cases)
+    def total(column: str, kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0))
 
-    reps = tallies.groupBy("rep_name").agg(
-        tally("cases", CALLS).alias(CALLS),
-        tally("successes", CALLS).alias("conversions"),
-        tally("cases", DEALS).alias(DEALS),
-        tally("successes", DEALS).alias("won_deals"),
-        *(share(lesson).alias(f"share_{at}") for at, lesson in enumerate(lessons)),
-    )
-    best = F.array_max(F.array(_no_change(), *_changes(reps, lessons)))
-    return reps.withColumn("best", best).select(
-        "rep_name", CALLS, "conversions", F.col(DEALS).alias("closed_deals"), "won_deals", "best.*"
+    reps = totals.groupBy("rep_name").agg(
+        total("cases", CALLS).alias(CALLS),
+        total("successes", CALLS).alias("conversions"),
+        total("cases", DEALS).alias("closed_deals"),
+        total("successes", DEALS).alias("won_deals"),
     )
+    advised = reps.join(_best_changes(_shares(tallies, totals)), "rep_name", "left")
+    return advised.fillna({"expected_extra_sales": 0.0, "advice": NO_ADVICE})
 
 
 def habit_tallies(sales_log: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -129,35 +116,37 @@ def _cases(rows: DataFrame, kind: str, habits: Column, success: Column) -> DataF
     return rows.withColumns(columns).select("rep_name", *columns)
 
 
-def _changes(reps: DataFrame, lessons: list[Row]) -> list[Column]:
-    """Per lesson, what a rep would gain by matching their best peers; null if nothing."""
-    if not lessons:
-        return []
-    quantiles = (PEER_QUANTILE if lesson.effect > 0 else 1 - PEER_QUANTILE for lesson in lessons)
-    peers = (F.percentile_approx(f"share_{at}", quantile) for at, quantile in enumerate(quantiles))
-    changes = []
-    for at, (lesson, peer_share) in enumerate(zip(lessons, reps.agg(*peers).first(), strict=True)):
-        share, target = F.col(f"share_{at}"), F.lit(peer_share).cast("double")
-        gain = (target - share) * F.col(lesson.kind) * lesson.effect
-        habit = F.lit(f"{lesson.kind} {lesson.habit}")
-        verb = "Raise" if lesson.effect > 0 else "Cut"
-        advice = F.format_string(
-            f"{verb} the share of %s from %.0f%% to %.0f%%", habit, share * 100, target * 100
-        )
-        changes.append(F.when(gain > 0, _change(gain, habit, share, target, advice)))
-    return changes
-
+def _shares(tallies: DataFrame, totals: DataFrame) -> DataFrame:
+    """For every habit with a significant effect, the share of each rep's cases that show it."""
+    lessons = habit_effects(tallies).where(F.abs("z_score") > SIGNIFICANT_Z)
+    return (
+        totals.where(F.col("cases") >= MIN_CASES)
+        .select("rep_name", "kind", F.col("cases").alias("all_cases"))
+        .join(broadcast_if_small(lessons), "kind")
+        .join(tallies, ["rep_name", "kind", "habit"], "left")
+        .withColumn("own_share", F.coalesce("cases", F.lit(0)) / F.col("all_cases"))
+    )
 
-def _no_change() -> Column:
-    no_share = F.lit(None).cast("double")
-    return _change(F.lit(0.0), F.lit(None).cast("string"), no_share, no_share, F.lit(NO_ADVICE))
 
+def _best_changes(shares: DataFrame) -> DataFrame:
+    """Per rep, the habit in which matching their best peers would gain most, if any would."""
+    share, target, helps = F.col("own_share"), F.col("target_share"), F.col("effect") > 0
+    peers = F.percentile_approx(share, [1 - PEER_QUANTILE, PEER_QUANTILE])
+    targets = shares.groupBy("kind", "habit").agg(peers.alias("peers"))
 
-def _change(gain: Column, habit: Column, share: Column, target: Column, advice: Column) -> Column:
-    return F.struct(
-        gain.alias("expected_extra_sales"),
-        habit.alias("habit"),
-        share.alias("own_share"),
-        target.alias("target_share"),
-        advice.alias("advice"),
+    gain = (target - share) * F.col("all_cases") * F.col("effect")
+    habit, verb = F.concat_ws(" ", "kind", "habit"), F.when(helps, "Raise").otherwise("Cut")
+    advice = F.format_string(
+        "%s the share of %s from %.0f%% to %.0f%%", verb, habit, share * 100, target * 100
+    ).alias("advice")
+    change = F.struct(
+        gain.alias("expected_extra_sales"), habit.alias("habit"), share, target, advice
+    )
+    return (
+        shares.join(broadcast_if_small(targets), ["kind", "habit"])
+        .withColumn("target_share", F.col("peers")[helps.cast("int")])
+        .where(gain > 0)
+        .groupBy("rep_name")
+        .agg(F.max(change).alias("best"))
+        .select("rep_name", "best.*")
     )

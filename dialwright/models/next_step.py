@@ -1,10 +1,8 @@
 """Which next step, a call, an email or a meeting, most raises an account's chance to convert.
 
-The past is cut into four-week trials. An account's step is its first touch in a trial's first week,
-if any, and its outcome is a conversion in the three weeks after that one, so no touch is credited
-with a sale that came before it. One model of the outcome, in which each step has its own response
-to the account's features, is then asked about every step. Reps did not choose their steps at
-random: the uplift is adjusted for those features, but not for what else a rep knew.
+One model of the outcome, in which each step has its own response to the account's features, is
+fitted on past trials and then asked about every step. The trials come from an experiment in which
+steps were drawn by lot, or failing that from the logs.
 """
 
 from __future__ import annotations
@@ -14,43 +12,98 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.models.account_features import ACCOUNT_FEATURES, Horizon, account_examples
-from dialwright.models.training import fit_model
+from dialwright.functions.dates import moment, month_of
+from dialwright.models.account_features import (
+    ACCOUNT_FEATURES,
+    CATEGORIES,
+    Horizon,
+    account_examples,
+    months_of,
+    with_young_log_traits,
+)
+from dialwright.models.training import fit_model, traits
+from dialwright.operators.cleaning import having
+from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.periods import ONE_DAY
 from dialwright.plans.master import CHANNELS
 from dialwright.sources.workspace import materialize
 
-TRIAL_DAYS = 28
-STEP_DAYS = 7
-TRIALS = 4
-
 STEPS = tuple(CHANNELS.values())
-NO_STEP = "None"
+NO_STEP = "Wait"
+
+# How long the experiment waits for a sale.
+EXPERIMENT_DAYS = 14
+# The length of a trial that is cut from the logs, and of its part in which the step is taken.
+TRIAL_DAYS, STEP_DAYS = 28, 7
 
-# The features on which the effect of a step may depend.
-_MODERATORS = ("log_company_size", "past_rate", "recent_activity", "silence")
+# The numbers on which the effect of a step may depend, besides the account's categories.
+_MODERATORS = ("log_company_size", "no_company_size", "past_rate", "recent_activity", "silence")
 
 
-def best_next_steps(
-    accounts: DataFrame, activities: DataFrame, sales_log: DataFrame, today: date
+def steps_from_experiment(
+    accounts: DataFrame,
+    activities: DataFrame,
+    sales_log: DataFrame,
+    experiment: DataFrame,
+    today: date,
 ) -> DataFrame:
-    """Each account's best step as ``today`` begins, and its chance to convert after each step.
+    """Each account's best step as ``today`` begins, from all trials that had ended by then.
 
-    ``uplift`` is the chance after the best step less the chance without any.
+    ``uplift`` is the chance to convert after that step less the chance without any; where no step
+    helps, the advice is to wait. Steps were drawn by lot, so the uplift is their effect. A trial
+    is described by what was known as its month began, and one delivered twice counts once.
     """
-    cut_offs = (today - ago * TRIAL_DAYS * ONE_DAY for ago in range(TRIALS + 1))
+    step = F.initcap(F.trim("step"))
+    ended = F.col("assigned_at") < moment(today - EXPERIMENT_DAYS * ONE_DAY)
+    outcomes = materialize(
+        having(experiment, "account_id", "converted")
+        .where(ended & step.isin(NO_STEP, *STEPS))
+        .withColumns({"step": step, "cut_off": month_of(F.col("assigned_at"))})
+        .select("trial_id", "account_id", "cut_off", "step", "converted")
+        .distinct(),
+        "trials",
+    )
+    months = months_of(outcomes, "cut_off")
+    horizons = [Horizon(day, day, day) for day in (*months, today)]
+    examples = account_examples(accounts, activities, sales_log, horizons)
+    known = materialize(examples.drop("step", "converted", "revenue"), "examples")
+    trials = join_lookup(outcomes, known, HotKeys.of(outcomes, ["account_id", "cut_off"]))
+    trials = with_young_log_traits(having(trials, "traits"), months)
+    return _advice(trials, known.where(F.col("cut_off") == today))
+
+
+def steps_from_logs(
+    accounts: DataFrame,
+    activities: DataFrame,
+    sales_log: DataFrame,
+    today: date,
+    trials_per_account: int = 4,
+) -> DataFrame:
+    """``steps_from_experiment`` for a team that has run none.
+
+    The classifier learns from the latest ``trials_per_account`` stretches of four weeks. The step
+    is the first touch in a stretch's first week, if any, and the outcome is a conversion in the
+    three weeks after, so no touch is credited with an earlier sale. Reps did not choose their steps
+    at random: the uplift is adjusted for the features, but not for what else a rep knew.
+    """
+    cut_offs = (today - ago * TRIAL_DAYS * ONE_DAY for ago in range(trials_per_account + 1))
     horizons = [
         Horizon(day, day + STEP_DAYS * ONE_DAY, day + (TRIAL_DAYS - 1) * ONE_DAY)
         for day in cut_offs
     ]
     examples = materialize(account_examples(accounts, activities, sales_log, horizons), "trials")
-    responses = _step_features()
-    trials = examples.where(F.col("cut_off") < today).withColumns(responses)
-    model = fit_model(trials, [*ACCOUNT_FEATURES, *responses], F.col("converted"))
+    trials = examples.where(F.col("cut_off") < today).fillna(NO_STEP, ["step"])
+    return _advice(trials, examples.where(F.col("cut_off") == today))
 
-    options = examples.where(F.col("cut_off") == today).withColumn(
-        "step", F.explode(F.lit([NO_STEP, *STEPS]))
-    )
+
+def _advice(trials: DataFrame, accounts: DataFrame) -> DataFrame:
+    numbers = _step_features()
+    per_category = traits(*(("step", category) for category in CATEGORIES))
+    responses = {**numbers, "traits": F.concat("traits", per_category)}
+    features = [*ACCOUNT_FEATURES, *numbers]
+    model = fit_model(trials.withColumns(responses), features, F.col("converted"))
+
+    options = accounts.withColumn("step", F.explode(F.lit([NO_STEP, *STEPS])))
     chances = (
         model.transform(options.withColumns(responses))
         .groupBy("account_id")
@@ -60,10 +113,11 @@ def best_next_steps(
         F.struct(F.col(_chance(step)).alias("chance"), F.lit(step).alias("step")) for step in STEPS
     )
     best = F.greatest(*offers)
+    uplift = best["chance"] - F.col(_chance(NO_STEP))
     return chances.select(
         "account_id",
-        best["step"].alias("next_action"),
-        (best["chance"] - F.col(_chance(NO_STEP))).alias("uplift"),
+        F.when(uplift > 0, best["step"]).otherwise(NO_STEP).alias("next_action"),
+        F.greatest(uplift, F.lit(0.0)).alias("uplift"),
         *map(_chance, (NO_STEP, *STEPS)),
     )
 
@@ -79,6 +133,6 @@ def _chance_after(step: str) -> Column:
 def _step_features() -> dict[str, Column]:
     features = {}
     for step in STEPS:
-        taken = features[f"{step}_taken"] = F.col("step").eqNullSafe(step).cast("double")
+        taken = features[f"{step}_taken"] = (F.col("step") == step).cast("double")
         features.update({f"{step}_{name}": taken * F.col(name) for name in _MODERATORS})
     return features

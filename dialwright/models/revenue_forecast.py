@@ -13,21 +13,21 @@ from dialwright.periods import month_end
 from dialwright.plans.logs import dated_calls
 from dialwright.plans.trends import WEEK_DAYS
 
-HISTORY_WEEKS = 26
 MIN_TREND_WEEKS = 8
 
 
-def forecast_revenue(sales_log: DataFrame, month: date) -> DataFrame:
+def forecast_revenue(sales_log: DataFrame, month: date, half_life_weeks: float = 26) -> DataFrame:
     """Forecast and actual revenue for each day of a month and each territory seen before it.
 
-    A least-squares line through a territory's recent weekly totals gives each coming week, which is
-    divided as its revenue has been between the weekdays. All territories are fitted by one
-    aggregation, in which weeks without sales count as zero.
+    A least-squares line through all of a territory's weekly totals, whose weight halves with every
+    ``half_life_weeks`` of age, gives each coming week. That is divided as its revenue has been
+    between the weekdays. All territories are fitted by one aggregation, in which weeks without
+    sales count as zero.
     """
     first_day, last_day = month.replace(day=1), month_end(month)
     day = F.col("report_date")
     week = _week_number(day, first_day)
-    history = F.when(week.between(-HISTORY_WEEKS, -1), F.col("revenue")).otherwise(0)
+    history = F.when(week < 0, F.col("revenue") * _weight(week, half_life_weeks)).otherwise(0)
     by_weekday = (F.sum(F.when(F.weekday(day) == each, history)) for each in range(WEEK_DAYS))
     booked = F.collect_list(F.when(week >= 0, F.struct(day, "revenue")))
     fitted = (
@@ -36,9 +36,9 @@ def forecast_revenue(sales_log: DataFrame, month: date) -> DataFrame:
         .agg(*figures("revenue"))
         .groupBy("territory")
         .agg(
-            F.least(-F.min(week), F.lit(HISTORY_WEEKS)).alias("weeks"),
-            F.sum(history).cast("double").alias("total"),
-            F.sum(history * week).cast("double").alias("total_times_week"),
+            (-F.min(week)).alias("weeks"),
+            F.sum(history).alias("total"),
+            F.sum(history * week).alias("total_times_week"),
             F.array(*(F.greatest(each, F.lit(0.0)) for each in by_weekday)).alias("weekdays"),
             F.map_from_entries(booked).alias("booked"),
         )
@@ -48,7 +48,8 @@ def forecast_revenue(sales_log: DataFrame, month: date) -> DataFrame:
     target = F.col("forecast_date")
     all_weekdays = F.aggregate("weekdays", F.lit(0.0), lambda total, each: total + each)
     share = F.try_divide(F.get("weekdays", F.weekday(target)), all_weekdays)
-    forecast = F.greatest(_weekly_revenue(_week_number(target, first_day)) * share, F.lit(0.0))
+    weekly = _weekly_revenue(_week_number(target, first_day), half_life_weeks)
+    forecast = F.greatest(weekly * share, F.lit(0.0))
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     return fitted.withColumn("forecast_date", days).select(
         "territory",
@@ -63,10 +64,23 @@ def _week_number(day: Column, first_day: date) -> Column:
     return F.floor(F.datediff(day, F.lit(first_day)) / WEEK_DAYS).cast("int")
 
 
-def _weekly_revenue(week: Column) -> Column:
+def _weight(week: Column, half_life_weeks: float) -> Column:
+    return F.pow(F.lit(2.0), week / half_life_weeks)
+
+
+def _weekly_revenue(week: Column, half_life_weeks: float) -> Column:
     """The fitted line at a week number; flat while the history is too short to show a trend."""
     weeks, total = F.col("weeks"), F.col("total")
-    middle = -(weeks + 1) / 2
-    spread = weeks * (weeks * weeks - 1) / 12
+
+    def weighted_weeks(power: int) -> Column:
+        return F.aggregate(
+            F.sequence(-weeks, F.lit(-1)),
+            F.lit(0.0),
+            lambda so_far, past: so_far + _weight(past, half_life_weeks) * past**power,
+        )
+
+    weight, first_moment, second_moment = map(weighted_weeks, range(3))
+    middle = first_moment / weight
+    spread = second_moment - first_moment * middle
     slope = F.try_divide(F.col("total_times_week") - total * middle, spread)
-    return total / weeks + F.when(weeks >= MIN_TREND_WEEKS, slope * (week - middle)).otherwise(0.0)
+    return total / weight + F.when(weeks >= MIN_TREND_WEEKS, slope * (week - middle)).otherwise(0.0)

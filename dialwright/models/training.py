@@ -14,14 +14,22 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labels are typed by hand, so only the most common ones get a coefficient.
-MAX_TRAITS = 64
+# Labels are typed by hand and have no bound, so they are hashed to a fixed set of coefficients.
+# Each label gets two, so that labels which share one can still be told apart.
+_TRAIT_BUCKETS, _BUCKETS_PER_TRAIT = 256, 2
 _RIDGE = 20.0
 
 
-def traits(*names: str) -> Column:
-    """Category columns as the ``traits`` that a model expects, such as ``industry=Glazing``."""
-    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in names)).alias("traits")
+def traits(*categories: str | tuple[str, ...]) -> Column:
+    """The values of category columns, or of combinations of them, as a model's ``traits``."""
+    combinations = [(each,) if isinstance(each, str) else each for each in categories]
+    hashes = (
+        F.xxhash64(F.lit(f"{seed}:{','.join(names)}"), *names)
+        for names in combinations
+        for seed in range(_BUCKETS_PER_TRAIT)
+    )
+    buckets = (F.pmod(each, F.lit(_TRAIT_BUCKETS)).cast("string") for each in hashes)
+    return F.array(*buckets).alias("traits")
 
 
 def log_scale(name: str) -> dict[str, Column]:
@@ -41,15 +49,17 @@ def fit_model(
     Two blank successes and two blank failures act as a prior, as in Laplace smoothing. So there is
     a model even if the examples are none, have only one outcome, or never vary in some feature.
     """
+    buckets = [str(bucket) for bucket in range(_TRAIT_BUCKETS)]
+    all_traits = F.sequence(F.lit(0), F.lit(_TRAIT_BUCKETS - 1)).cast("array<string>")
     prior = examples.sparkSession.range(4, numPartitions=1).select(
         *((F.col("id") < 2).cast("double").alias(name) for name in numbers),
-        F.when(F.col("id") < 2, F.array(F.lit("prior"))).otherwise(F.array()).alias("traits"),
+        F.when(F.col("id") < 2, all_traits).otherwise(F.array()).alias("traits"),
         (F.col("id") % 2).cast("double").alias("label"),
     )
     labelled = examples.select(*numbers, "traits", label.cast("double").alias("label"))
     rows = labelled.unionByName(prior)
     encoders = [
-        CountVectorizerModel.from_vocabulary(_common_traits(rows), "traits", "trait_flags"),
+        CountVectorizerModel.from_vocabulary(buckets, "traits", "trait_flags"),
         VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
     ]
     vectors = PipelineModel(encoders).transform(rows).select("features", "label").persist()
@@ -59,9 +69,3 @@ def fit_model(
     finally:
         vectors.unpersist()
     return PipelineModel([*encoders, fitted])
-
-
-def _common_traits(rows: DataFrame) -> list[str]:
-    """Ties go by name, so that the same examples always give the same model."""
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from dialwright.models import account_forecasts
 from dialwright.models.coaching import coaching_advice
 from dialwright.models.deal_forecast import forecast_open_deals
-from dialwright.models.next_step import best_next_steps
+from dialwright.models.next_step import steps_from_experiment, steps_from_logs
 from dialwright.models.revenue_forecast import forecast_revenue
 from dialwright.models.score_weights import fitted_weights
 from dialwright.models.segments import segments
 from dialwright.plans.account_history import scores_on, with_month_results
 from dialwright.plans.scores import COMPONENTS
 from dialwright.queries.parameters import DEAL_CUT_OFF, LAST_MONTH, SCORE_DATES, TODAY
-from dialwright.sources.exports import read_table, read_tables
-from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, OPPORTUNITIES, SALES_LOG
+from dialwright.sources import files
+from dialwright.sources.exports import read_table, read_tables, table_path
+from dialwright.sources.schemas import (
+    ACCOUNTS,
+    ACTIVITIES,
+    OPPORTUNITIES,
+    OUTREACH_TRIALS,
+    SALES_LOG,
+)
 from dialwright.sources.workspace import new_folder
 
 
@@ -57,8 +64,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a call, an email or a meeting would most raise each account's chance to convert."""
-    return best_next_steps(*_history(spark, data_dir), TODAY)
+    """Whether a call, an email or a meeting would most raise each account's chance to convert.
+
+    It is learned from the outreach experiment if the folder has one, and otherwise from the logs.
+    """
+    history = _history(spark, data_dir)
+    if files.exists(spark, table_path(data_dir, OUTREACH_TRIALS)):
+        return steps_from_experiment(*history, read_table(spark, data_dir, OUTREACH_TRIALS), TODAY)
+    return steps_from_logs(*history, TODAY)
 
 
 def rep_coaching_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ PLANS = {
 SETTINGS = {
     "standard": '{"territories": {"East": {"capacity": 4}, "West": {}, "(all)": {"capacity": 0}}}',
     "tight": '{"default_capacity": 2, "weight_ltv": 1, "tier_1_threshold": 3, "unknown": 1}',
+    "high_value": '{"weight_ltv": 0.7, "default_capacity": 3.0}',
     "roomy": '{"default_capacity": 5000}',
     "uncapped": '{"default_capacity": null, "weight_fit": 0}',
 }
@@ -88,6 +89,7 @@ def tables(seed: int = 0) -> list[tuple[Export, list[dict]]]:
         (schemas.OPPORTUNITIES, draw.many(draw.deal_state, 400)),
         (schemas.ACCOUNT_UPDATES, updates + updates[:20]),
         (schemas.REP_ROSTER, draw.many(draw.labels, 20)),
+        (schemas.OUTREACH_TRIALS, [draw.trial(number) for number in range(200)] * 2),
         (schemas.COMP_PLANS, [dict(plan_name=k, plan_json=v) for k, v in PLANS.items()]),
         (schemas.SHEET_CONFIGS, [dict(config_name=k, config_json=v) for k, v in SETTINGS.items()]),
     ]
@@ -200,6 +202,15 @@ class _Draw(random.Random):
             "is_deleted": self.random() < 0.2,
         }
 
+    def trial(self, number: int) -> dict:
+        return {
+            "trial_id": number,
+            "account_id": self.account_id(),
+            "assigned_at": self.time(),
+            "step": self.choice(["Wait", "Call", "Email", "Meeting", "call ", "Fax", None]),
+            "converted": self.choice([True, False, False, None]),
+        }
+
     def upload(self, number: int) -> dict:
         """A CSV file with a shuffled header, which is sometimes incomplete or broken on purpose."""
         names = [name for name in schemas.LEADS.columns if name != "src_order"] + ["rep_name"]

@@ -10,12 +10,18 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dialwright.models import coaching, next_step
-from dialwright.models.account_forecasts import predict_conversion, train_and_predict_conversion
+from dialwright.models.account_forecasts import (
+    forecast_account_value,
+    predict_conversion,
+    train_and_predict_conversion,
+)
 from dialwright.models.revenue_forecast import forecast_revenue
 from dialwright.models.score_weights import fitted_weights
 from dialwright.models.segments import segments
+from dialwright.models.training import fit_model, traits
 from dialwright.plans.scores import COMPONENTS
 from dialwright.queries import models
 from dialwright.queries.models_sql import (
@@ -27,7 +33,13 @@ from dialwright.queries.models_sql import (
 )
 from dialwright.queries.parameters import LAST_MONTH, TODAY
 from dialwright.sources.exports import read_tables
-from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, OPPORTUNITIES, SALES_LOG
+from dialwright.sources.schemas import (
+    ACCOUNTS,
+    ACTIVITIES,
+    OPPORTUNITIES,
+    OUTREACH_TRIALS,
+    SALES_LOG,
+)
 from tests.compare import assert_matches_sql, connect
 from tests.tables import export_frame, frame, values
 
@@ -132,6 +144,33 @@ def test_revenue_forecast_continues_a_steady_rise_on_mondays(spark):
     assert {day.day: revenue for day, revenue in earning} == pytest.approx(expected)
 
 
+def test_revenue_of_a_year_ago_counts_in_both_forecasts(spark):
+    def forecasts(long_ago):
+        booked = [("2025-01-06", long_ago), *((f"2026-01-2{n}", 50) for n in range(9))]
+        sales = [
+            {"territory": "East", "account_id": 1, "call_date": day, "revenue": Decimal(amount)}
+            for day, amount in booked
+        ]
+        sales += [{"call_date": f"2025-{month}-01"} for month in (10, 11, 12)]
+        log = export_frame(spark, SALES_LOG, sales)
+        accounts = export_frame(spark, ACCOUNTS, [{"account_id": 1}])
+        history = accounts, export_frame(spark, ACTIVITIES, []), log
+        return (
+            values(forecast_revenue(log, LAST_MONTH), "forecast_revenue"),
+            values(forecast_account_value(*history, LAST_MONTH), "predicted_revenue"),
+        )
+
+    assert all(low != high for low, high in zip(forecasts(1), forecasts(900), strict=True))
+
+
+def test_the_rarest_of_a_hundred_traits_is_learned(spark):
+    rows = [(f"kind {kind}", kind == 99) for kind in range(100) for _ in range(200 - kind)]
+    examples = frame(spark, "kind string, sold boolean", rows).select("*", traits("kind"))
+    predicted = fit_model(examples, [], F.col("sold")).transform(examples.distinct())
+    *others, (highest, kind) = values(predicted, "prediction", "kind")
+    assert kind == "kind 99" and highest > 3 * others[-1][0]
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
 def test_fitted_weights_are_the_exact_optimum(spark, awkward_dir, large_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else large_dir
@@ -178,7 +217,7 @@ def test_next_step_finds_that_large_accounts_want_meetings_and_small_ones_emails
     wanted = {account: "Meeting" if size > 5 else "Email" for account, size in sizes.items()}
     touches, sales = [], []
     for account in sizes:
-        for trial in range(1, next_step.TRIALS + 1):
+        for trial in range(1, 5):
             day = TODAY - timedelta(trial * next_step.TRIAL_DAYS)
             step = draw.choice([*next_step.STEPS, "Note"])
             touches.append(dict(account_id=account, activity_type=step, activity_date=str(day)))
@@ -187,17 +226,70 @@ def test_next_step_finds_that_large_accounts_want_meetings_and_small_ones_emails
                 sales.append(dict(account_id=account, outcome="Converted", call_date=sold_on))
     accounts = [{"account_id": account, "company_size": size} for account, size in sizes.items()]
 
-    advice = next_step.best_next_steps(
+    advice = next_step.steps_from_logs(
         export_frame(spark, ACCOUNTS, [*accounts, {}]),
         export_frame(spark, ACTIVITIES, [*touches, {}]),
         export_frame(spark, SALES_LOG, [*sales, {}]),
         TODAY,
+        trials_per_account=4,
     ).toPandas()
     assert len(advice) == len(sizes)
     assert (advice.next_action == advice.account_id.map(wanted)).mean() > 0.95
     assert advice.uplift.mean() == pytest.approx(0.4, abs=0.1)
 
 
+def test_advice_from_early_trials_beats_any_single_step_in_later_ones(spark, large_dir):
+    exports = ACCOUNTS, ACTIVITIES, SALES_LOG, OUTREACH_TRIALS
+    *history, trials = read_tables(spark, large_dir, *exports)
+    advice = next_step.steps_from_experiment(*history, trials, date(2026, 1, 1))
+    later = trials.where("assigned_at >= '2026-01-01' AND converted IS NOT NULL")
+    rows = later.join(advice, "account_id").toPandas()
+    best_single_step = max(rows.converted[rows.step == step].mean() for step in next_step.STEPS)
+    followed = rows.converted[rows.step == rows.next_action].mean()
+    waited = rows.converted[rows.step == next_step.NO_STEP].mean()
+    assert followed > 1.25 * best_single_step
+    assert rows.uplift.min() >= 0
+    assert rows.uplift.mean() == pytest.approx(followed - waited, rel=0.25)
+
+
+def test_where_every_step_does_harm_the_advice_is_to_wait(spark):
+    trials = [
+        dict(trial_id=n, account_id=1, assigned_at=datetime(2026, 1, 5), step=step, converted=won)
+        for n, (step, won) in enumerate([("Wait", True), *zip(next_step.STEPS, [False] * 3)] * 50)
+    ]
+    advice = next_step.steps_from_experiment(
+        export_frame(spark, ACCOUNTS, [{"account_id": 1}]),
+        export_frame(spark, ACTIVITIES, []),
+        export_frame(spark, SALES_LOG, []),
+        export_frame(spark, OUTREACH_TRIALS, trials),
+        TODAY,
+    )
+    assert values(advice, "next_action", "uplift") == [(next_step.NO_STEP, 0)]
+
+
+def test_the_strongest_habits_of_early_months_hold_in_later_ones(spark, large_dir):
+    sales_log, opportunities = read_tables(spark, large_dir, SALES_LOG, OPPORTUNITIES)
+
+    def effects(calls):
+        tallies = coaching.habit_tallies(sales_log.where(calls), opportunities.limit(0))
+        return {row.habit: row for row in coaching.habit_effects(tallies).dropna().collect()}
+
+    early, late = effects("call_date < '2025-12'"), effects("call_date >= '2025-12'")
+    strong = [habit for habit, row in early.items() if abs(row.z_score) > 4]
+    assert strong and all(early[habit].effect * late[habit].effect > 0 for habit in strong)
+
+
+def test_each_of_thirty_bad_scripts_is_named_to_the_rep_who_uses_it(spark):
+    calls = [
+        dict(rep_name=str(rep), call_date="2026-03-04", call_script=script, outcome=outcome)
+        for rep in range(30)
+        for script, outcome in [(f"own {rep}", "No Answer"), (None, "Converted")] * 10
+    ]
+    tables = export_frame(spark, SALES_LOG, calls), export_frame(spark, OPPORTUNITIES, [])
+    habits = dict(values(coaching.coaching_advice(*tables), "rep_name", "habit"))
+    assert habits == {str(rep): f"calls made with the own {rep} script" for rep in range(30)}
+
+
 def test_coaching_credits_the_hour_that_works_and_not_the_script_of_the_talented(spark):
     draw, calls = random.Random(7), [{}]
     for rep in range(8):
