@@ -1,43 +1,44 @@
-"""Medians and sketches of groups that are too large for one task."""
+"""Exact quantiles of groups that are too large for one task.
+
+Spark's own aggregates hold all of a group's distinct values, or one sketch per input task, in one
+task. Here the values are counted, and a running count over them finds each quantile.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.operators.sequences import running_total, scan_groups
 from dialwright.operators.skew import HotKeys, join_lookup
-from dialwright.sources.workspace import materialize
-
+from dialwright.sources.workspace import materialize_and_measure
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than a shuffle has, without shuffling them.
 
-    Every task sends a sketch per group, and one task merges all of a group's. This ties their
-    number to the size of the cluster instead of the size of the input.
-    """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, size: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Each group's ``size``, and by name the lowest non-null value that reaches each quantile."""
+    cuts = (
+        F.min(F.when(F.col("_through") >= share * F.col("_size"), F.col(value))).alias(name)
+        for name, share in quantiles.items()
+    )
+    return _running_counts(rows, keys, value).groupBy(*keys).agg(F.max("_size").alias(size), *cuts)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of a non-null value per group; an even count averages the middle two.
-
-    Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here they
-    are counted, and a running count over them finds the middle.
-    """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")), "counts")
-    hot = HotKeys.of(counts, keys)
-    running = scan_groups(counts, hot, [value], _through=running_total(F.col("_rows")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias("_size"))
+    """The median of a non-null value per group; an even count averages the middle two."""
     through, size = F.col("_through"), F.col("_size")
     in_the_middle = (2 * through >= size) & (2 * (through - F.col("_rows")) <= size)
-    return (
-        join_lookup(running, sizes, hot)
-        .where(in_the_middle)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
-    )
+    middle = _running_counts(rows, keys, value).where(in_the_middle)
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def _running_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value's ``_rows``, those ``_through`` it, and its group's ``_size``."""
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts, (n_values,) = materialize_and_measure(counted, "counts", F.count("*"))
+    hot = HotKeys.of(counts, keys, at_most=n_values)
+    running = scan_groups(counts, hot, [value], _through=running_total(F.col("_rows")))
+    return join_lookup(running, counts.groupBy(*keys).agg(F.sum("_rows").alias("_size")), hot)

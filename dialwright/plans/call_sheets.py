@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,18 @@ from dialwright.functions.dates import moment
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import lookup
 from dialwright.operators.cleaning import having
-from dialwright.operators.quantiles import for_sketching
+from dialwright.operators.quantiles import exact_quantiles
 from dialwright.operators.ranking import number_rows
 from dialwright.operators.skew import broadcast_if_small
 from dialwright.plans import scores
 from dialwright.sources.schemas import EXPORT_ORDER
-from dialwright.sources.settings import DEFAULT_CAPACITY, DEFAULT_SETTINGS, SheetSettings
+from dialwright.sources.settings import (
+    DEFAULT_CAPACITY,
+    DEFAULT_SETTINGS,
+    THRESHOLD_KEYS,
+    WEIGHT_KEYS,
+    SheetSettings,
+)
 
 SHEET_COLUMNS = (
     "rep_name",
@@ -97,36 +102,28 @@ def dated_sheets(
     return sheet_layout(capped, ["run_date", *EXPORT_ORDER])
 
 
-def configured_sheets(
-    prospects: DataFrame, as_of: datetime, settings_by_name: Mapping[str, SheetSettings]
-) -> DataFrame:
-    """One brief sheet per ``config_name``.
+def configured_sheets(prospects: DataFrame, as_of: datetime, settings: DataFrame) -> DataFrame:
+    """One brief sheet per ``config_name`` of the ``stored_settings``, however many there are.
 
     All capped sheets share one scan and shuffle, and all uncapped ones another.
     """
-    if not settings_by_name:
-        return configured_sheets(prospects, as_of, {"": DEFAULT_SETTINGS}).limit(0)
     scored = scores.sheet_scores(prospects, as_of)
-    capped = {name: each for name, each in settings_by_name.items() if each.cap}
-    uncapped = {name: each for name, each in settings_by_name.items() if not each.cap}
-    sheets = (_sheets_under(scored, group) for group in (capped, uncapped) if group)
-    return reduce(DataFrame.unionByName, sheets)
-
-
-def _sheets_under(scored: DataFrame, settings_by_name: Mapping[str, SheetSettings]) -> DataFrame:
-    variants = []
-    for name, settings in settings_by_name.items():
-        score = scoring.overall_score(settings.weights)
-        variants.append(
-            {
-                "config_name": name,
-                "combined_score": score,
-                "tier": scoring.tier(score, settings.thresholds),
-                "cap": F.lit(settings.cap).cast("bigint"),
-            }
-        )
-    rows = scored.select("src_order", "rep_name", "prospect_name", one_row_per(variants))
-    largest_cap = max((each.cap for each in settings_by_name.values() if each.cap), default=None)
+    (largest_cap,) = settings.agg(F.max("cap")).first()
+    capped = _sheets_under(scored, having(settings, "cap"), largest_cap or 1)
+    return capped.unionByName(_sheets_under(scored, settings.where(F.col("cap").isNull()), None))
+
+
+def _sheets_under(scored: DataFrame, settings: DataFrame, largest_cap: int | None) -> DataFrame:
+    # Prospects are dealt into lots that each get all settings, so no task has to hold either side.
+    lots = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_each_lot = settings.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    lot = F.pmod(F.hash("src_order"), F.lit(lots)).alias("lot")
+    rows = (
+        scored.select("src_order", "rep_name", "prospect_name", *scores.COMPONENTS, lot)
+        .join(broadcast_if_small(for_each_lot), "lot")
+        .withColumn("combined_score", scoring.overall_score([*map(F.col, WEIGHT_KEYS)]))
+        .withColumn("tier", scoring.tier(F.col("combined_score"), [*map(F.col, THRESHOLD_KEYS)]))
+    )
     return (
         cap_per_rep(rows, largest_cap, per=["config_name"])
         .where(F.col("cap").isNull() | (F.col("call_position") <= F.col("cap")))
@@ -148,8 +145,9 @@ def tier_summary(sheet: DataFrame) -> DataFrame:
 
 
 def calls_per_rep(sheet: DataFrame) -> DataFrame:
-    """The rows of a sheet per rep."""
-    return having(sheet, "rep_name").groupBy("rep_name").agg(F.count("*").alias("calls"))
+    """The rows of a sheet per rep, most first."""
+    counts = having(sheet, "rep_name").groupBy("rep_name").agg(F.count("*").alias("calls"))
+    return counts.orderBy(F.desc("calls"), "rep_name")
 
 
 def rep_load(
@@ -208,23 +206,15 @@ def territory_assignment(
 
 
 def suggested_thresholds(
-    prospects: DataFrame,
-    as_of: datetime,
-    tier_shares: tuple[float, float] = (0.1, 0.5),
-    rank_error: float = 0.001,
+    prospects: DataFrame, as_of: datetime, tier_shares: tuple[float, float] = (0.1, 0.5)
 ) -> DataFrame:
-    """Per territory, the scores above which about these shares of its prospects lie."""
-    quantiles = [1 - share for share in tier_shares]
-    cuts = F.percentile_approx("combined_score", quantiles, round(1 / rank_error))
-    return (
-        scores.sheet_scores(having(for_sketching(prospects), "territory"), as_of)
-        .groupBy("territory")
-        .agg(
-            F.count("*").alias("prospects"),
-            cuts[0].alias("tier_1_threshold"),
-            cuts[1].alias("tier_2_threshold"),
-        )
-    )
+    """Per territory, the scores above which about these shares of its prospects lie.
+
+    Rounded scores are few, so only their counts are shuffled.
+    """
+    quantiles = {f"tier_{tier}_threshold": 1 - share for tier, share in enumerate(tier_shares, 1)}
+    scored = scores.sheet_scores(having(prospects, "territory"), as_of)
+    return exact_quantiles(scored, ["territory"], "combined_score", "prospects", quantiles)
 
 
 def _number_by_score(

@@ -1,4 +1,4 @@
-"""Figures that sketches estimate in fixed memory where exact answers would shuffle the log."""
+"""Figures taken from sketches and value counts, where a plain answer would shuffle the log."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dialwright.functions.calls import CONNECTED, CONVERTED, QUALIFIED, is_converted
 from dialwright.functions.dates import period_of
 from dialwright.operators.cleaning import having
-from dialwright.operators.quantiles import for_sketching
+from dialwright.operators.quantiles import exact_quantiles
 from dialwright.plans.logs import dated_calls
 
 ALL_PERIODS = "all"
@@ -19,6 +19,8 @@ ALL_PERIODS = "all"
 _REACH_SKETCH_BITS = 14
 # A frequent-items sketch of this size is off by less than 0.025% of the rows that it has seen.
 _TRACKED_ACCOUNTS = 10_000
+# About the square root of the number of tasks that scan 100 TB.
+_SKETCH_MERGERS = 1_000
 
 
 def daily_reach(sales_log: DataFrame) -> DataFrame:
@@ -47,33 +49,37 @@ def accounts_reached(daily: DataFrame) -> DataFrame:
     )
 
 
-def sale_size_percentiles(sales_log: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median, 90th and 99th percentile of sale sizes per territory and revenue type."""
+def sale_size_percentiles(sales_log: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of sale sizes per territory and revenue type.
+
+    Amounts in cents repeat, so their counts stop growing with the log.
+    """
+    keys = ["territory", "revenue_type"]
+    sales = having(sales_log, *keys).where(is_converted() & (F.col("revenue") > 0))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sizes = F.percentile_approx("revenue", list(quantiles.values()), round(1 / rank_error))
-    return (
-        having(for_sketching(sales_log), "territory", "revenue_type")
-        .where(is_converted() & (F.col("revenue") > 0))
-        .groupBy("territory", "revenue_type")
-        .agg(
-            F.count("*").alias("conversions"),
-            *(sizes[place].alias(name) for place, name in enumerate(quantiles)),
-        )
-    )
+    return exact_quantiles(sales, keys, "revenue", "conversions", quantiles)
 
 
 def most_contacted_accounts(activities: DataFrame, min_share: float = 0.0025) -> DataFrame:
     """The accounts that hold about ``min_share`` of all activities, or more.
 
-    Each task sends one frequent-items sketch, so no account id is shuffled.
+    Each task sends one frequent-items sketch, so no account id is shuffled. The sketches are merged
+    in two levels, so that no task gets them all.
     """
     most = math.ceil(2 / min_share)
-    tracked = max(most, _TRACKED_ACCOUNTS)
-    frequent = F.call_function("approx_top_k", F.col("account_id"), F.lit(most), F.lit(tracked))
-    estimates = F.inline("frequent").alias("account_id", "estimated_activities")
+    tracked = F.lit(max(most, _TRACKED_ACCOUNTS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("account_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    total = F.col("total_activities")
     return (
-        having(for_sketching(activities), "account_id")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_activities"))
-        .select(estimates, "total_activities")
-        .where(F.col("estimated_activities") >= F.col("total_activities") * min_share)
+        having(activities, "account_id")
+        .select("account_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("activities"))
+        # Unlike a global aggregate, this gives no row where there is no sketch.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("activities").alias("total_activities"))
+        .select(F.inline(frequent).alias("account_id", "estimated_activities"), total)
+        .where(F.col("estimated_activities") >= total * min_share)
     )

@@ -61,7 +61,7 @@ def call_sheet_rep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calls_per_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's calls per rep, most first."""
-    return call_sheets.calls_per_rep(_sheet(spark, data_dir)).orderBy(F.desc("calls"), "rep_name")
+    return call_sheets.calls_per_rep(_sheet(spark, data_dir))
 
 
 def territory_call_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.commission import RULE_FIELDS
+from dialwright.functions.json_text import STRICT_JSON, is_one_value, json_fields, json_number
 from dialwright.sources import files
 from dialwright.sources.schemas import COMP_PLANS
 
 CURRENT_PLAN = "current"
 MAX_BROADCAST_PLAN_BYTES = 4 * 1024 * 1024
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Entries are parsed one by one, so that a bad entry does not take the others with it. Their fields
-# are variants because only a variant tells the number 0.5 from the text "0.5".
+# Entries are parsed one by one, so that a bad entry does not take the others with it.
 _PLAN_SCHEMA = "territories map<string, string>, _corrupt_record string"
-_ENTRY_SCHEMA = ", ".join(f"{name} variant" for name in RULE_FIELDS)
 
 
 class PlanError(ValueError):
@@ -31,13 +29,14 @@ def plan_rules(plans: DataFrame) -> DataFrame:
     """
     territories = _parsed()["territories"]
     later = F.slice("names", F.col("place") + 2, F.size("names"))
+    numbers = (json_number(F.col("entry")[name]).alias(name) for name in RULE_FIELDS)
     rules = (
         plans.where(_is_readable())
         .select("plan_name", F.map_keys(territories).alias("names"), territories.alias("entries"))
         .select("*", F.posexplode("entries").alias("place", "territory", "entry"))
         .where(F.col("entry").isNotNull() & ~F.array_contains(later, F.col("territory")))
-        .withColumn("entry", F.from_json("entry", _ENTRY_SCHEMA, _STRICT_JSON))
-        .select("plan_name", "territory", *(_number(name).alias(name) for name in RULE_FIELDS))
+        .withColumn("entry", json_fields(F.col("entry"), RULE_FIELDS))
+        .select("plan_name", "territory", *numbers)
     )
     needed = F.col("base_rate") + F.col("retention_weight") + F.col("acquisition_weight")
     return rules.withColumn("usable", needed.isNotNull())
@@ -70,16 +69,8 @@ def read_plan(spark: SparkSession, path: str, name: str = CURRENT_PLAN) -> DataF
 
 
 def _parsed() -> Column:
-    return F.from_json("plan_json", _PLAN_SCHEMA, _STRICT_JSON)
+    return F.from_json("plan_json", _PLAN_SCHEMA, STRICT_JSON)
 
 
 def _is_readable() -> Column:
-    # from_json stops after the first value; inside brackets, anything after it shows up.
-    values = F.json_array_length(F.concat(F.lit("["), "plan_json", F.lit("]")))
-    return (values == 1) & _parsed()["_corrupt_record"].isNull()
-
-
-def _number(name: str) -> Column:
-    value = F.col("entry")[name]
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.to_json(value).cast("double"))
+    return is_one_value(F.col("plan_json")) & _parsed()["_corrupt_record"].isNull()

@@ -6,16 +6,20 @@ import json
 import math
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialwright.functions.json_text import is_one_value, json_fields, json_number
+from dialwright.functions.numbers import finite, whole_number
 from dialwright.functions.scoring import DEFAULT_THRESHOLDS, DEFAULT_WEIGHTS
 from dialwright.sources import files
+from dialwright.sources.workspace import materialize_and_measure
 
 DEFAULT_CAPACITY = 25
+WEIGHT_KEYS = ("weight_engagement", "weight_ltv", "weight_fit")
+THRESHOLD_KEYS = ("tier_1_threshold", "tier_2_threshold")
 
-# Settings become literals of a query plan, which stops being practical well before this.
-MAX_SETTINGS_DOCUMENTS = 1_000
+_NUMBER_KEYS = (*WEIGHT_KEYS, *THRESHOLD_KEYS)
 
 
 class SettingsError(ValueError):
@@ -39,7 +43,7 @@ class SheetSettings:
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if name.startswith(("weight_", "tier_")) and not _is_number(value):
+            if name in _NUMBER_KEYS and not _is_number(value):
                 raise SettingsError(f"{name} must be a number, not {value!r}")
         if self.default_capacity is not None:
             _capacity(self.default_capacity)
@@ -96,12 +100,37 @@ def read_settings_file(spark: SparkSession, path: str | None) -> SheetSettings:
     return SheetSettings.from_json(files.read_text(spark, path))
 
 
-def stored_settings(documents: DataFrame) -> dict[str, SheetSettings]:
-    """The settings in a table of ``config_name`` and ``config_json``, by name."""
-    rows = documents.select("config_name", "config_json").take(MAX_SETTINGS_DOCUMENTS + 1)
-    if len(rows) > MAX_SETTINGS_DOCUMENTS:
-        raise SettingsError(f"run at most {MAX_SETTINGS_DOCUMENTS} settings documents at a time")
-    return {name: SheetSettings.from_json(text) for name, text in rows}
+def stored_settings(documents: DataFrame) -> DataFrame:
+    """The weights, thresholds and ``cap`` of each ``config_name``, from its ``config_json``.
+
+    Raises:
+        SettingsError: A document breaks the rules of ``SheetSettings``; it is named.
+    """
+    text = F.col("config_json")
+    document = json_fields(text, vars(DEFAULT_SETTINGS))
+
+    def value(key: str) -> Column:
+        given = F.when(F.array_contains(F.json_object_keys(text), key), json_number(document[key]))
+        return finite(given.otherwise(float(getattr(DEFAULT_SETTINGS, key))))
+
+    capacity = value("default_capacity")
+    no_cap = F.coalesce(F.to_json(document["default_capacity"]), F.lit("null")) == "null"
+    rules = {
+        "be a readable JSON object": is_one_value(text) & document["_corrupt_record"].isNull(),
+        **{f"give {key} as a number": value(key).isNotNull() for key in _NUMBER_KEYS},
+        "give a whole capacity from 0": no_cap | ((capacity >= 0) & (capacity % 1 == 0)),
+    }
+    broken = F.coalesce(*(F.when(~kept.eqNullSafe(True), rule) for rule, kept in rules.items()))
+    parsed = documents.select(
+        "config_name",
+        *(value(key).alias(key) for key in _NUMBER_KEYS),
+        F.nullifzero(whole_number(capacity)).alias("cap"),
+        F.concat(F.lit("the settings "), "config_name", F.lit(" must "), broken).alias("complaint"),
+    )
+    settings, (complaint,) = materialize_and_measure(parsed, "settings", F.min("complaint"))
+    if complaint:
+        raise SettingsError(complaint)
+    return settings.drop("complaint")
 
 
 def territory_capacities(documents: DataFrame, name: str) -> dict[str, int]:
