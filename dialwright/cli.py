@@ -9,19 +9,30 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from dialwright.functions.dates import format_pattern
+from dialwright.jobs.account_merge import merge_duplicate_accounts
 from dialwright.jobs.accounts import AccountExports, build_master
 from dialwright.jobs.call_sheets import make_call_sheet
-from dialwright.jobs.compensation import state_commissions
-from dialwright.jobs.daily_run import run_daily_operations
+from dialwright.jobs.compensation import ReconciliationError, reconcile_payroll, state_commissions
+from dialwright.jobs.daily_run import DailyOptions, run_daily_operations
 from dialwright.jobs.leads import rank_leads
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
 from dialwright.periods import period_days
 from dialwright.session import build_session
 from dialwright.sources.commission_plans import PlanError
+from dialwright.sources.csv_files import BrokenExportError
 from dialwright.sources.exports import CsvOptions, MissingColumnsError
 from dialwright.sources.settings import SettingsError, read_settings_file
 
-_INPUT_ERRORS = (FileExistsError, FileNotFoundError, MissingColumnsError, PlanError, SettingsError)
+_INPUT_ERRORS = (
+    BrokenExportError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnsError,
+    PlanError,
+    ReconciliationError,
+    SettingsError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,8 +49,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _master(spark: SparkSession, options: Namespace) -> None:
     """Build the account master from raw exports."""
-    exports = AccountExports(options.accounts, options.contacts, options.activities, _csv(options))
-    build_master(spark, exports, options.output)
+    paths = options.accounts, options.contacts, options.activities
+    build_master(spark, AccountExports(*paths, _csv(options), options.fill_counts), options.output)
+
+
+def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a folder of Parquet exports with one account per company."""
+    merge_duplicate_accounts(spark, options.exports, options.output)
 
 
 def _call_sheet(spark: SparkSession, options: Namespace) -> None:
@@ -62,6 +78,12 @@ def _commissions(spark: SparkSession, options: Namespace) -> None:
     state_commissions(spark, *inputs, options.period, options.output, csv=_csv(options))
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Tie all booked revenue to the commission statements."""
+    paths = options.log, options.plan, options.output
+    reconcile_payroll(spark, *paths, statements_path=options.statements, csv=_csv(options))
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Store and print one day's report."""
     texts = store_report_texts(spark, options.log, options.output, options.date, _csv(options))
@@ -69,34 +91,43 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Store the daily figures that a range of days still lacks."""
-    backfill_daily_reports(spark, options.log, options.output, options.first, options.last)
+    """Rebuild the stored daily figures of a range of days, or complete a run that stopped."""
+    paths = options.log, options.output
+    backfill_daily_reports(spark, *paths, options.first, options.last, csv=_csv(options))
 
 
 def _daily_run(spark: SparkSession, options: Namespace) -> None:
-    """Run all daily jobs on a folder of Parquet exports, skipping those that have finished."""
-    period = options.period or f"{options.date:%Y-%m}"
-    receipts = run_daily_operations(spark, options.exports, options.output, options.date, period)
-    receipts.show(truncate=False)
+    """Run all daily jobs on a folder of CSV or Parquet exports, skipping those that finished."""
+    folders, period = (options.exports, options.output), options.period or f"{options.date:%Y-%m}"
+    daily = DailyOptions(options.plan, options.settings, _csv(options), options.fill_counts)
+    run_daily_operations(spark, *folders, options.date, period, daily).show(truncate=False)
 
 
 def _csv(options: Namespace) -> CsvOptions:
-    return CsvOptions(text_ids=options.text_ids, multi_line=not options.single_line)
+    return CsvOptions(options.text_ids, not options.single_line, options.date_format)
 
 
-def _period(text: str) -> str:
-    try:
-        period_days(text)
-    except ValueError as error:
-        raise ArgumentTypeError(error) from error
-    return text
+def _accepted_by(parse: Callable[[str], object]) -> Callable[[str], str]:
+    """An argument type for text that must not make ``parse`` raise."""
+
+    def checked(text: str) -> str:
+        try:
+            parse(text)
+        except ValueError as error:
+            raise ArgumentTypeError(error) from error
+        return text
+
+    return checked
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dialwright", description="Sales-operations jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    month = {"type": _accepted_by(period_days), "metavar": "YYYY-MM"}
     now = {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}
+    settings = {"metavar": "PATH", "help": "JSON that overrides the call sheet's defaults"}
+    fill_counts = {"action": "store_true", "help": "blank counts in the account export become 0"}
 
     def add(name: str, run: Callable, *inputs: str, csv: bool = True) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -104,18 +135,28 @@ def _parser() -> ArgumentParser:
         for path in (*inputs, "output"):
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         if csv:
-            command.add_argument("--text-ids", action="store_true", help="CSV ids are not numbers")
+            command.add_argument("--text-ids", action="store_true", help="keep numeric ids as text")
             command.add_argument(
                 "--single-line", action="store_true", help="no CSV field has a line break"
             )
+            command.add_argument(
+                "--date-format",
+                action="append",
+                default=[],
+                type=_accepted_by(format_pattern),
+                help="a further valid format, such as MM/DD/YYYY; may be repeated",
+            )
         return command
 
     master = add("master", _master, "accounts")
     master.add_argument("--contacts", metavar="PATH")
     master.add_argument("--activities", metavar="PATH")
+    master.add_argument("--fill-counts", **fill_counts)
+
+    add("merge-accounts", _merge_accounts, "exports", csv=False)
 
     sheet = add("call-sheet", _call_sheet, "prospects")
-    sheet.add_argument("--settings", metavar="PATH", help="JSON that overrides the defaults")
+    sheet.add_argument("--settings", **settings)
     sheet.add_argument("--as-of", **now)
     sheet.add_argument("--date", **day, help="the run date; default: that of --as-of")
 
@@ -123,16 +164,21 @@ def _parser() -> ArgumentParser:
     rank.add_argument("--as-of", **now)
     rank.add_argument("--null-as-zero", action="store_true", help="blank numbers earn no points")
 
-    commissions = add("commissions", _commissions, "log", "plan")
-    commissions.add_argument("--period", type=_period, required=True, metavar="YYYY-MM")
+    add("commissions", _commissions, "log", "plan").add_argument("--period", **month, required=True)
+
+    reconcile = add("reconcile", _reconcile, "log", "plan")
+    reconcile.add_argument("--statements", metavar="PATH", help="default: worked out from the log")
 
     add("report", _report, "log").add_argument("--date", **day, default=date.today())
 
-    backfill = add("backfill", _backfill, "log", csv=False)
+    backfill = add("backfill", _backfill, "log")
     backfill.add_argument("--first", **day, required=True)
     backfill.add_argument("--last", **day, required=True)
 
-    chain = add("daily-run", _daily_run, "exports", csv=False)
+    chain = add("daily-run", _daily_run, "exports")
     chain.add_argument("--date", **day, default=date.today())
-    chain.add_argument("--period", type=_period, metavar="YYYY-MM", help="default: that of --date")
+    chain.add_argument("--period", **month, help="default: that of --date")
+    chain.add_argument("--plan", metavar="PATH", help="default: the folder's comp_plans.parquet")
+    chain.add_argument("--settings", **settings)
+    chain.add_argument("--fill-counts", **fill_counts)
     return parser

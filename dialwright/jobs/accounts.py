@@ -4,46 +4,78 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialwright.functions.dates import moment, month_of
-from dialwright.periods import ONE_DAY, period_days
 from dialwright.plans import account_changes, master, quality
-from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, table_path
-from dialwright.sources.incremental import KeyedTable, SnapshotTable
-from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, CONTACTS
-from dialwright.sources.sinks import read_stored_table, stored_partitions, write_csv, write_table
-from dialwright.sources.workspace import new_folder
+from dialwright.sources.exports import (
+    DEFAULT_CSV,
+    CsvOptions,
+    read_export,
+    table_path,
+    with_known_names,
+)
+from dialwright.sources.incremental import KeyedTable
+from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, CONTACTS, LEADS
+from dialwright.sources.sinks import write_csv, write_table
+from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
 
 log = logging.getLogger(__name__)
 
-_MASTER_EXPORTS = (ACCOUNTS, CONTACTS, ACTIVITIES)
+MASTER_EXPORTS = (ACCOUNTS, CONTACTS, ACTIVITIES)
 
 
 @dataclass(frozen=True)
 class AccountExports:
-    """Where the exports behind the account master lie. Contacts and activities are optional."""
+    """Where the exports behind the account master lie. Contacts and activities are optional.
+
+    With ``fill_counts``, blank activity counts that the account export itself carries become 0.
+    """
 
     accounts: str
     contacts: str | None = None
     activities: str | None = None
     csv: CsvOptions = DEFAULT_CSV
+    fill_counts: bool = False
 
     @classmethod
     def in_folder(cls, folder: str) -> AccountExports:
         """All three exports in a folder of Parquet exports."""
-        return cls(*(table_path(folder, export) for export in _MASTER_EXPORTS))
+        return cls(*(table_path(folder, export) for export in MASTER_EXPORTS))
 
     def read(self, spark: SparkSession) -> list[DataFrame | None]:
-        """The three exports, checked; None for one that was not named."""
+        """The three exports, checked; None for one that was not named.
+
+        If one of them has text for account ids, they are text in all.
+        """
         paths = self.accounts, self.contacts, self.activities
-        return [
+        tables = [
             None if path is None else read_export(spark, path, export, self.csv)
-            for path, export in zip(paths, _MASTER_EXPORTS, strict=True)
+            for path, export in zip(paths, MASTER_EXPORTS, strict=True)
         ]
+        if any(rows and ("account_id", "string") in rows.dtypes for rows in tables):
+            as_text = F.col("account_id").cast("string")
+            return [rows and rows.withColumn("account_id", as_text) for rows in tables]
+        return tables
+
+    def as_leads(self, spark: SparkSession) -> DataFrame:
+        """The master, with any scoring columns of the account export spelled as scores need."""
+        accounts = master.account_master(*self.read(spark), fill_counts=self.fill_counts)
+        return with_known_names(accounts, LEADS)
+
+
+class Finding(NamedTuple):
+    """A row of ``quality.quality_findings``."""
+
+    dataset: str
+    issue: str
+    column_name: str
+    affected_rows: int
 
 
 @dataclass(frozen=True)
@@ -51,14 +83,28 @@ class MasterRun:
     """The master as stored, and the handful of findings that cleaning it gave."""
 
     master: DataFrame
-    findings: list[Row]
+    findings: list[Finding]
 
 
 def build_master(spark: SparkSession, exports: AccountExports, output_path: str) -> MasterRun:
-    """Build the account master and replace ``output_path`` with it, as headed CSV."""
-    tables = exports.read(spark)
-    stored = write_csv(master.account_master(*tables), output_path)
-    findings = quality.quality_findings(*tables).collect()
+    """Build the account master and replace ``output_path`` with it, as headed CSV.
+
+    The activities, by far the largest export, are scanned once for both master and findings.
+    """
+    with short_lived_folders(spark):
+        accounts, contacts, activities = exports.read(spark)
+        findings = [Finding(*row) for row in quality.quality_findings(accounts, contacts).collect()]
+        tallies = None
+        if activities is not None:
+            tallies, (bad,) = materialize_and_measure(
+                master.activity_tallies(activities), "tallies", F.sum("invalid_dates")
+            )
+            if bad:
+                findings.append(Finding("activities", quality.INVALID_DATE, "activity_date", bad))
+        rows = master.master_from_tallies(
+            accounts, contacts, tallies, fill_counts=exports.fill_counts
+        )
+        stored = write_csv(rows, output_path)
     for dataset, issue, column_name, affected_rows in findings:
         log.info("%s.%s: %d rows with issue %s", dataset, column_name, affected_rows, issue)
     return MasterRun(stored, findings)
@@ -121,23 +167,28 @@ def store_owner_history(
 def merge_activity_loads(spark: SparkSession, activities_path: str, output_path: str) -> DataFrame:
     """Merge each new load of activities into the stored summary, and return that summary.
 
-    A load is one complete calendar month of ``loaded_at``. Loads merged before are filtered out at
-    the scan, and the new ones are summed in one pass. Each is then committed on its own, so a run
-    that stops goes on with the first load not yet merged.
+    A load is what has arrived in one calendar month of ``loaded_at`` since that month was last
+    merged, so the running month can be merged at any time. What was merged before is filtered out
+    at the scan, and the new loads are summed in one pass. Each rewrites only the accounts that it
+    touches and is committed under its latest arrival time, so a run that stops goes on with the
+    first load not yet merged.
     """
     activities = read_export(spark, activities_path, ACTIVITIES)
     schema = master.activity_summary(activities).schema
-    table = SnapshotTable(spark, output_path, schema)
+    table = KeyedTable(spark, output_path, schema, ["account_id"])
     loaded_at = F.col("loaded_at")
-    for first_day, last_day in map(period_days, table.labels):
-        other_month = (loaded_at < moment(first_day)) | (loaded_at >= moment(last_day + ONE_DAY))
-        activities = activities.where(other_month)
-
-    staging = new_folder(spark, "loads")
-    summaries = master.activity_summary(activities.withColumn("load", month_of(loaded_at)), "load")
-    summaries.write.mode("append").partitionBy("load").parquet(staging)
-    for month in stored_partitions(spark, staging, "load"):
-        load = read_stored_table(spark, f"{staging}/load={month}", schema)
-        merged = master.combine_summaries(load.unionByName(table.read()))
-        table.replace(month.removesuffix("-01"), merged)
+    merged = {at.date().replace(day=1): at for at in map(datetime.fromisoformat, table.labels)}
+    for month, latest in merged.items():
+        activities = activities.where(~loaded_at.between(moment(month), moment(latest)))
+
+    with short_lived_folders(spark):
+        by_month = activities.withColumn("load", month_of(loaded_at))
+        summed = master.activity_summary(by_month, "load", latest=F.max(loaded_at))
+        loads = materialize(summed.sortWithinPartitions("load"), "loads")
+        # One row per calendar month.
+        for month, latest in sorted(loads.groupBy("load").agg(F.max("latest")).collect()):
+            load = loads.where(F.col("load") == month).select(*schema.names)
+            touched = table.read().join(load, "account_id", "left_semi")
+            label = f"{latest:%Y%m%dT%H%M%S.%f}"
+            table.upsert(label, master.combine_summaries(load.unionByName(touched)))
     return table.read()

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from dialwright.functions.scoring import TIER_LABELS
 from dialwright.jobs.accounts import AccountExports
-from dialwright.plans import call_sheets, master, uploads
+from dialwright.jobs.uploads import checked_uploads
+from dialwright.plans import call_sheets, uploads
 from dialwright.sources import sinks
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
-from dialwright.sources.schemas import EXPORT_ORDER, PROSPECT_FILES, PROSPECTS
+from dialwright.sources.schemas import EXPORT_ORDER, PROSPECTS
 from dialwright.sources.settings import DEFAULT_SETTINGS, SheetSettings
-from dialwright.sources.workspace import with_measurements
+from dialwright.sources.workspace import short_lived_folders, with_measurements
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,10 @@ def make_call_sheet(
     csv: CsvOptions = DEFAULT_CSV,
 ) -> SheetRun:
     """Make the day's sheet from a prospect export and store it under its run date."""
-    prospects = read_export(spark, prospects_path, PROSPECTS, csv)
-    return store_sheet(call_sheets.call_sheet(prospects, as_of, settings), output_folder, run_date)
+    with short_lived_folders(spark):
+        prospects = read_export(spark, prospects_path, PROSPECTS, csv)
+        sheet = call_sheets.call_sheet(prospects, as_of, settings)
+        return store_sheet(sheet, output_folder, run_date)
 
 
 def make_call_sheet_from_master(
@@ -61,7 +64,7 @@ def make_call_sheet_from_master(
     settings: SheetSettings = DEFAULT_SETTINGS,
 ) -> SheetRun:
     """Make the day's sheet from the raw exports, scoring accounts on their logged activities."""
-    prospects = call_sheets.master_as_prospects(master.account_master(*exports.read(spark)))
+    prospects = call_sheets.master_as_prospects(exports.as_leads(spark))
     require_columns(prospects, PROSPECTS.required, "the account master")
     return store_sheet(call_sheets.call_sheet(prospects, as_of, settings), output_folder, run_date)
 
@@ -75,12 +78,12 @@ def make_call_sheet_from_uploads(
     settings: SheetSettings = DEFAULT_SETTINGS,
 ) -> SheetRun:
     """Make the day's sheet from uploaded CSV files; refused files go to ``quarantine``."""
-    checked = uploads.checked_files(read_export(spark, uploads_path, PROSPECT_FILES))
-    quarantine_path = f"{output_folder}/quarantine/run_date={run_date}"
-    sinks.write_table(uploads.refused_files(checked), quarantine_path)
-    prospects = uploads.uploaded_prospects(checked)
-    sheet = call_sheets.call_sheet(prospects, as_of, settings, uploads.UPLOAD_ORDER)
-    return store_sheet(sheet, output_folder, run_date, uploads.UPLOAD_ORDER)
+    with checked_uploads(spark, uploads_path) as checked:
+        quarantine_path = f"{output_folder}/quarantine/run_date={run_date}"
+        sinks.write_table(uploads.refused_files(checked), quarantine_path)
+        prospects = uploads.uploaded_prospects(checked)
+        sheet = call_sheets.call_sheet(prospects, as_of, settings, uploads.UPLOAD_ORDER)
+        return store_sheet(sheet, output_folder, run_date, uploads.UPLOAD_ORDER)
 
 
 def store_sheet(

@@ -1,4 +1,4 @@
-"""The job that works out and stores commission statements."""
+"""Jobs that work out commission statements and tie them to the sales log."""
 
 from __future__ import annotations
 
@@ -7,23 +7,32 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.commission import total_commission
 from dialwright.functions.dates import moment
 from dialwright.functions.numbers import MONEY, sum_money
 from dialwright.periods import period_days
-from dialwright.plans import compensation
+from dialwright.plans import compensation, reconciliation
+from dialwright.sources import files
 from dialwright.sources.commission_plans import CURRENT_PLAN, PlanError, read_plan
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
 from dialwright.sources.schemas import SALES_LOG
-from dialwright.sources.sinks import read_stored_table, replace_partitions
-from dialwright.sources.workspace import materialize_and_measure
+from dialwright.sources.sinks import read_stored_table, replace_partitions, write_table
+from dialwright.sources.workspace import (
+    materialize_and_measure,
+    short_lived_folders,
+    with_measurements,
+)
 
 log = logging.getLogger(__name__)
 
-_MAX_TERRITORIES_NAMED = 100
+_PAY_COLUMNS = ("territory", "revenue_type", "revenue")
+
+
+class ReconciliationError(ValueError):
+    """Statements that do not pay what the sales log says is due."""
 
 
 @dataclass(frozen=True)
@@ -32,7 +41,7 @@ class StatementRun:
 
     statements: DataFrame
     total_commission: Decimal
-    fallback_territories: list[str]
+    fallback_territories: DataFrame
 
 
 def state_commissions(
@@ -66,7 +75,7 @@ def state_commissions(
     """
     rules = read_plan(spark, plan_path, plan_name)
     sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False)
-    require_columns(sales_log, ("territory", "revenue_type", "revenue"), SALES_LOG.name)
+    require_columns(sales_log, _PAY_COLUMNS, SALES_LOG.name)
     if loaded_before is not None:
         sales_log = sales_log.where(F.col("loaded_at") < moment(loaded_before))
     days = period_days(period) if period else ()
@@ -77,22 +86,79 @@ def state_commissions(
         F.count("*"),
         sum_money(total_commission(rule).cast(MONEY)),
         F.min(F.when(~rule["usable"], F.col("territory"))),
-        _commonest_territories(~rule["listed"]),
+        F.count(F.when(~rule["listed"], 1)),
     )
     if unusable is not None:
         raise PlanError(compensation.UNUSABLE_RULE + unusable)
-    on_fallback = sorted(each["item"] for each in unlisted if each["item"] is not None)
-    if on_fallback:
-        log.warning("Territories paid by the fallback rule: %s", on_fallback)
 
+    label = period or "all-periods"
     stated = compensation.statements(revenue)
     if rows:
         replace_partitions(compensation.in_payout_order(stated), output_folder, "period")
-    log.info("%s: %d statements, total commission %s", period or "All periods", rows, total)
-    return StatementRun(read_stored_table(spark, output_folder, stated.schema), total, on_fallback)
+        log.info("%s: %d statements, total commission %s", label, rows, total)
+    else:
+        log.warning("%s: no sales to pay; are the log's dates in an undeclared format?", label)
+
+    listing = f"{output_folder}/_fallback_territories/{label}"
+    on_fallback = revenue.where(~rule["listed"]).select("territory").distinct()
+    if unlisted or files.exists(spark, listing):
+        _report_fallback(on_fallback, listing)
+    return StatementRun(
+        read_stored_table(spark, output_folder, stated.schema),
+        total,
+        read_stored_table(spark, listing, on_fallback.schema),
+    )
+
+
+def reconcile_payroll(
+    spark: SparkSession,
+    log_path: str,
+    plan_path: str,
+    output_folder: str,
+    *,
+    statements_path: str | None = None,
+    plan_name: str = CURRENT_PLAN,
+    csv: CsvOptions = DEFAULT_CSV,
+) -> DataFrame:
+    """Tie all booked revenue to the statements, and return it by period, territory and status.
 
+    That table is stored as ``summary``. The rows with revenue that goes unpaid, or is paid a second
+    time, are stored as ``exceptions``.
 
-def _commonest_territories(only: Column) -> Column:
-    """An aggregate that names the territories of some rows, as many as fit in a warning."""
-    territory = F.when(only, F.col("territory"))
-    return F.call_function("approx_top_k", territory, F.lit(_MAX_TERRITORIES_NAMED))
+    Args:
+        spark: The session.
+        log_path: The sales log.
+        plan_path: A JSON plan, or a table of plans.
+        output_folder: Where to store the two tables.
+        statements_path: The stored statements of all periods; without it they are worked out anew.
+        plan_name: Which plan of a table to use.
+        csv: How to read the log if it is CSV.
+
+    Raises:
+        ReconciliationError: The revenue found to be paid differs from that on the statements.
+    """
+    rules = read_plan(spark, plan_path, plan_name)
+    with short_lived_folders(spark):
+        sales_log = read_export(spark, log_path, SALES_LOG, csv)
+        require_columns(sales_log, _PAY_COLUMNS, SALES_LOG.name)
+        summary = write_table(reconciliation.summary(sales_log, rules), f"{output_folder}/summary")
+        write_table(reconciliation.exceptions(sales_log), f"{output_folder}/exceptions")
+        if statements_path is None:
+            stated = compensation.monthly_revenue(sales_log)
+        else:
+            stated = spark.read.parquet(statements_path)
+        gap = reconciliation.differences(summary, stated).orderBy("period", "territory").first()
+    if gap:
+        raise ReconciliationError(
+            f"{gap.period}, {gap.territory}: the log and the statements differ by {gap.difference}"
+        )
+    return summary
+
+
+def _report_fallback(territories: DataFrame, path: str) -> None:
+    counted, figures = with_measurements(territories, F.count("*"), F.min("territory"))
+    write_table(counted, path)
+    count, example = figures()
+    if count:
+        message = "%d territories, such as %r, are paid by the fallback rule; all are listed in %s"
+        log.warning(message, count, example, path)

@@ -6,13 +6,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.numbers import MONEY, sum_money
-from dialwright.jobs.accounts import AccountExports
+from dialwright.jobs.accounts import MASTER_EXPORTS, AccountExports
 from dialwright.jobs.call_sheets import make_call_sheet
 from dialwright.jobs.compensation import state_commissions
 from dialwright.jobs.leads import store_ranking
@@ -21,8 +21,10 @@ from dialwright.plans.leads import ranked_leads
 from dialwright.plans.master import account_master
 from dialwright.plans.quality import quality_findings
 from dialwright.sources import files, schemas
-from dialwright.sources.exports import table_path
-from dialwright.sources.sinks import read_stored_csv, read_stored_table, write_csv, write_table
+from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, find_export, read_export, table_path
+from dialwright.sources.settings import read_settings_file
+from dialwright.sources.sinks import read_stored_table, write_csv, write_table
+from dialwright.sources.workspace import short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,28 @@ CLOSE_OF_BUSINESS = time(18)
 _RECEIPT_SCHEMA = f"job_name string, row_count bigint, control_total {MONEY}"
 
 
+@dataclass(frozen=True)
+class DailyOptions:
+    """What the daily jobs need besides the exports.
+
+    Attributes:
+        plan_path: A JSON commission plan; by default the current one of the folder's plans.
+        settings_path: Call sheet settings in JSON; a missing file means the defaults.
+        csv: How to read the exports, such as their date formats.
+        fill_counts: Whether blank activity counts in the account export itself become 0.
+        time_of_day: When on the run date scores are taken.
+    """
+
+    plan_path: str | None = None
+    settings_path: str | None = None
+    csv: CsvOptions = DEFAULT_CSV
+    fill_counts: bool = False
+    time_of_day: time = CLOSE_OF_BUSINESS
+
+
+DEFAULT_OPTIONS = DailyOptions()
+
+
 @dataclass(frozen=True)
 class _Job:
     name: str
@@ -44,25 +68,25 @@ def run_daily_operations(
     output_folder: str,
     run_date: date,
     period: str,
-    time_of_day: time = CLOSE_OF_BUSINESS,
+    options: DailyOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Run the six daily jobs in order, and return the receipt of each.
+    """Run the six daily jobs on a folder of CSV or Parquet exports, and return their receipts.
 
     A receipt holds the row count and a control total of a job's stored output. The first failure
     stops the chain. A restart for the same run date and period skips the jobs that have a receipt
     and redoes the unfinished one.
     """
-    as_of = datetime.combine(run_date, time_of_day)
     receipts = []
-    for job in _jobs(spark, input_folder, output_folder, as_of, period):
-        receipt_path = f"{output_folder}/receipts/{run_date}_{period}/{job.name}"
-        marker = f"{receipt_path}/_FINISHED"
-        if files.exists(spark, marker):
-            log.info("%s has finished before; skipping it", job.name)
-        else:
-            write_table(_receipt(job, job.store()), receipt_path)
-            files.write_text(spark, marker)
-        receipts.append(read_stored_table(spark, receipt_path, _RECEIPT_SCHEMA))
+    with short_lived_folders(spark):
+        for job in _jobs(spark, input_folder, output_folder, run_date, period, options):
+            receipt_path = f"{output_folder}/receipts/{run_date}_{period}/{job.name}"
+            marker = f"{receipt_path}/_FINISHED"
+            if files.exists(spark, marker):
+                log.info("%s has finished before; skipping it", job.name)
+            else:
+                write_table(_receipt(job, job.store()), receipt_path)
+                files.write_text(spark, marker)
+            receipts.append(read_stored_table(spark, receipt_path, _RECEIPT_SCHEMA))
     return reduce(DataFrame.unionByName, receipts)
 
 
@@ -75,38 +99,50 @@ def _receipt(job: _Job, stored: DataFrame) -> DataFrame:
 
 
 def _jobs(
-    spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime, period: str
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_date: date,
+    period: str,
+    options: DailyOptions,
 ) -> list[_Job]:
-    run_date = as_of.date()
-    exports = AccountExports.in_folder(input_folder)
-    prospects = table_path(input_folder, schemas.PROSPECTS)
-    sales_log = table_path(input_folder, schemas.SALES_LOG)
-    plans = table_path(input_folder, schemas.COMP_PLANS)
+    as_of, csv = datetime.combine(run_date, options.time_of_day), options.csv
+    *account_paths, prospects, sales_log = (
+        find_export(spark, input_folder, export)
+        for export in (*MASTER_EXPORTS, schemas.PROSPECTS, schemas.SALES_LOG)
+    )
+    plan = options.plan_path or table_path(input_folder, schemas.COMP_PLANS)
 
     def dated(name: str) -> str:
         return f"{output_folder}/{name}/run_date={run_date}"
 
+    @cache
+    def account_exports() -> list[DataFrame | None]:
+        return AccountExports(*account_paths, csv).read(spark)
+
     def master() -> DataFrame:
-        return write_csv(account_master(*exports.read(spark)), dated("account_master"))
+        rows = account_master(*account_exports(), fill_counts=options.fill_counts)
+        return write_csv(rows, dated("account_master"))
 
     def quality() -> DataFrame:
-        return write_csv(quality_findings(*exports.read(spark)), dated("quality_report"))
+        return write_csv(quality_findings(*account_exports()), dated("quality_report"))
 
     def ranking() -> DataFrame:
-        stored_master = read_stored_csv(spark, dated("account_master"))
+        stored_master = read_export(spark, dated("account_master"), schemas.LEADS)
         return store_ranking(ranked_leads(stored_master, as_of), dated("ranked_accounts"))
 
     def sheet() -> DataFrame:
         folder = f"{output_folder}/call_sheet"
-        return make_call_sheet(spark, prospects, folder, run_date, as_of).sheet
+        settings = read_settings_file(spark, options.settings_path)
+        return make_call_sheet(spark, prospects, folder, run_date, as_of, settings, csv).sheet
 
     def statement() -> DataFrame:
         folder = f"{output_folder}/compensation_statement"
-        run = state_commissions(spark, sales_log, plans, period, folder)
+        run = state_commissions(spark, sales_log, plan, period, folder, csv=csv)
         return run.statements.where(F.col("period") == period)
 
     def report() -> DataFrame:
-        return write_table(report_day(spark, sales_log, run_date), dated("daily_report"))
+        return write_table(report_day(spark, sales_log, run_date, csv), dated("daily_report"))
 
     return [
         _Job("account_master", "total_interactions", master),

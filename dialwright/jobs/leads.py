@@ -10,11 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from dialwright.jobs.accounts import AccountExports
-from dialwright.plans import leads, master, uploads
+from dialwright.jobs.uploads import checked_uploads
+from dialwright.plans import leads, uploads
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export
-from dialwright.sources.schemas import EXPORT_ORDER, LEADS, PROSPECT_FILES
+from dialwright.sources.schemas import EXPORT_ORDER, LEADS
 from dialwright.sources.sinks import write_csv, write_table
-from dialwright.sources.workspace import with_measurements
+from dialwright.sources.workspace import short_lived_folders, with_measurements
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +42,13 @@ def rank_leads(
     null_as_zero: bool = False,
 ) -> RankingRun:
     """Rank any export of leads, such as prospects or a stored account master, and sum it up."""
-    rows = read_export(spark, input_path, LEADS, csv)
-    ranked = leads.ranked_leads(rows, as_of, null_as_zero=null_as_zero)
-    ordered, summary = with_measurements(leads.in_rank_order(ranked), *leads.summary_figures())
-    stored = write_csv(ordered, output_path)
+    with short_lived_folders(spark):
+        rows = read_export(spark, input_path, LEADS, csv)
+        ranked = leads.ranked_leads(rows, as_of, null_as_zero=null_as_zero)
+        ordered, summary = with_measurements(leads.in_rank_order(ranked), *leads.summary_figures())
+        stored = write_csv(ordered, output_path)
+        top_ten = leads.top_leads(ranked).collect()
     count, mean_score = summary()
-    top_ten = leads.top_leads(ranked).collect()
     log.info("Ranked %d leads with a mean score of %s", count, mean_score)
     for lead in top_ten:
         log.info(_TOP_LEAD_LINE, lead.asDict())
@@ -57,8 +59,8 @@ def rank_accounts(
     spark: SparkSession, exports: AccountExports, output_path: str, as_of: datetime
 ) -> DataFrame:
     """Build the account master from the raw exports, rank it, and return the list as stored."""
-    accounts = master.account_master(*exports.read(spark))
-    return store_ranking(leads.ranked_leads(accounts, as_of), output_path)
+    with short_lived_folders(spark):
+        return store_ranking(leads.ranked_leads(exports.as_leads(spark), as_of), output_path)
 
 
 def rank_uploaded_leads(
@@ -68,10 +70,10 @@ def rank_uploaded_leads(
 
     Empty and malformed files go to ``quarantine``.
     """
-    checked = uploads.checked_files(read_export(spark, uploads_path, PROSPECT_FILES))
-    write_table(uploads.refused_files(checked, uploads.READABLE), f"{output_folder}/quarantine")
-    ranked = leads.ranked_leads(uploads.uploaded_leads(checked), as_of)
-    return store_ranking(ranked, f"{output_folder}/ranked", uploads.UPLOAD_ORDER)
+    with checked_uploads(spark, uploads_path) as checked:
+        write_table(uploads.refused_files(checked, uploads.READABLE), f"{output_folder}/quarantine")
+        ranked = leads.ranked_leads(uploads.uploaded_leads(checked), as_of)
+        return store_ranking(ranked, f"{output_folder}/ranked", uploads.UPLOAD_ORDER)
 
 
 def store_ranking(

@@ -9,17 +9,18 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.periods import days_from
+from dialwright.periods import ONE_DAY, days_from
 from dialwright.plans import daily_report, estimates, trends
 from dialwright.plans.logs import dated_calls
-from dialwright.sources import sinks
+from dialwright.sources import files, sinks
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
 from dialwright.sources.schemas import SALES_LOG
-from dialwright.sources.workspace import materialize
+from dialwright.sources.workspace import materialize_and_measure, short_lived_folders
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_COMMIT = 92
+_LINE_BYTES = 128
 
 
 def report_day(
@@ -45,8 +46,11 @@ def store_report_texts(
         reports = daily_report.daily_reports(daily_report.report_lines(dated_calls(sales_log)))
     else:
         reports = daily_report.daily_report(sales_log, report_date)
-    texts = materialize(daily_report.report_texts(reports), "reports")
-    sinks.replace_text_partitions(texts, output_folder, "report_date", "report_text")
+    texts, (size,) = materialize_and_measure(
+        daily_report.report_texts(reports), "reports", F.sum(F.octet_length("report_text"))
+    )
+    spread = sinks.spread_by(texts, ["report_date"], size or 0)
+    sinks.replace_text_partitions(spread, output_folder, "report_date", "report_text")
     return texts
 
 
@@ -57,20 +61,25 @@ def backfill_daily_reports(
     first_day: date,
     last_day: date,
     days_per_commit: int = DAYS_PER_COMMIT,
+    csv: CsvOptions = DEFAULT_CSV,
 ) -> DataFrame:
-    """Store the report lines of every day of a range that the table lacks, quiet days included.
+    """Rebuild the stored report lines of every day of a range, quiet days included.
 
-    Days are committed in groups, each of which scans only its own dates. A day's folder appears
-    whole or not at all, so after a stop the same call completes the rest. Returns the stored
-    figures of the range.
+    Days are committed in groups, each of which scans only its own dates. If a run stops, the same
+    call completes it; once it has finished, that call starts a new run, which takes in late rows.
+    Returns the stored figures of the range.
     """
-    sales_log = _read_log(spark, log_path)
-    finished = set(sinks.stored_partitions(spark, output_path, "report_date"))
-    missing = [day for day in days_from(first_day, last_day) if day.isoformat() not in finished]
-    for days in batched(missing, days_per_commit):
-        lines = daily_report.lines_for_days(sales_log, days)
-        spread = sinks.spread_by(lines, ["report_date", "rep_name"])
-        sinks.replace_partitions(spread, output_path, "report_date")
+    sales_log = _read_log(spark, log_path, csv)
+    journal = f"{output_path}/_runs/{first_day}_{last_day}"
+    run, next_day = _next_step(files.list_names(spark, journal), first_day, last_day)
+    for days in batched(days_from(next_day, last_day), days_per_commit):
+        with short_lived_folders(spark):
+            lines, (count,) = materialize_and_measure(
+                daily_report.lines_for_days(sales_log, days), "lines", F.count("*")
+            )
+            spread = sinks.spread_by(lines, ["report_date", "rep_name"], count * _LINE_BYTES)
+            sinks.replace_partitions(spread, output_path, "report_date")
+        files.write_text(spark, f"{journal}/{run:06d}_{days[-1]}")
         log.info("Stored %d days from %s to %s", len(days), days[0], days[-1])
 
     schema = daily_report.report_lines(dated_calls(sales_log)).schema
@@ -78,6 +87,13 @@ def backfill_daily_reports(
     return daily_report.day_totals(stored.where(F.col("report_date").between(first_day, last_day)))
 
 
+def _next_step(markers: list[str], first_day: date, last_day: date) -> tuple[int, date]:
+    """The run and the day to go on with, from sorted markers that read ``RUN_LAST-STORED-DAY``."""
+    run, stored = markers[-1].split("_") if markers else ("0", last_day.isoformat())
+    next_day = date.fromisoformat(stored) + ONE_DAY
+    return (int(run), next_day) if next_day <= last_day else (int(run) + 1, first_day)
+
+
 def store_dashboard(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
     """Replace the dashboard table with the figures of the whole log, and return it."""
     return sinks.write_table(trends.kpi_cube(_read_log(spark, log_path)), output_path)

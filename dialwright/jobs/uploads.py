@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from dialwright.plans import uploads
 from dialwright.sources.exports import read_export
 from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import PROSPECT_FILES
+from dialwright.sources.workspace import materialize, short_lived_folders
 
 
 @dataclass(frozen=True)
@@ -20,21 +23,28 @@ class IngestRun:
     quarantine: DataFrame
 
 
+@contextmanager
+def checked_uploads(spark: SparkSession, uploads_path: str) -> Iterator[DataFrame]:
+    """The uploads, checked and split once for all the outputs that are stored in this block."""
+    with short_lived_folders(spark):
+        files = read_export(spark, uploads_path, PROSPECT_FILES)
+        yield materialize(uploads.checked_files(files), "uploads")
+
+
 def ingest_prospect_files(spark: SparkSession, uploads_path: str, output_folder: str) -> IngestRun:
     """Load uploaded CSV files into ``prospects``, and those refused into ``quarantine``.
 
     Loading a file again replaces whatever it gave before in either table, even if it is now
     shorter, refused or mended. Other files keep their rows.
     """
-    files = read_export(spark, uploads_path, PROSPECT_FILES)
-    checked = uploads.checked_files(files)
-
-    def replace_by_file(name: str, rows: DataFrame) -> DataFrame:
-        table = KeyedTable(spark, f"{output_folder}/{name}", rows.schema, ["file_id"])
-        table.upsert(f"load-{table.versions}", rows, removing=files)
-        return table.read()
-
-    return IngestRun(
-        replace_by_file("prospects", uploads.uploaded_prospects(checked)),
-        replace_by_file("quarantine", uploads.refused_files(checked)),
-    )
+    with checked_uploads(spark, uploads_path) as checked:
+
+        def replace_by_file(name: str, rows: DataFrame) -> DataFrame:
+            table = KeyedTable(spark, f"{output_folder}/{name}", rows.schema, ["file_id"])
+            table.upsert(f"load-{table.versions}", rows, removing=checked)
+            return table.read()
+
+        return IngestRun(
+            replace_by_file("prospects", uploads.uploaded_prospects(checked)),
+            replace_by_file("quarantine", uploads.refused_files(checked)),
+        )

@@ -58,7 +58,7 @@ def with_rule(rows: DataFrame, rules: DataFrame, name: str = "rule") -> DataFram
     return joined.select(*rows.columns, F.coalesce(name, fallback).alias(name))
 
 
-def _paying(name: str = "rule") -> Column:
+def paying_rule(name: str = "rule") -> Column:
     """A rule to pay from. An unusable one fails the job, so that nobody is silently paid null."""
     failure = F.raise_error(F.concat(F.lit(UNUSABLE_RULE), "territory"))
     return F.when(F.col(name)["usable"], F.col(name)).otherwise(failure)
@@ -70,7 +70,7 @@ def statements(ruled_revenue: DataFrame) -> DataFrame:
     A rep who works two territories has a row in each, each against the full goals.
     """
     rule = F.col("rule")
-    return ruled_revenue.withColumn("rule", _paying()).select(
+    return ruled_revenue.withColumn("rule", paying_rule()).select(
         *STATEMENT_KEY,
         *(f"{kind}_revenue" for kind in REVENUE_TYPES),
         *(commission(rule, kind).alias(f"{kind}_commission") for kind in REVENUE_TYPES),
@@ -129,7 +129,7 @@ def plan_comparison(revenue: DataFrame, current: DataFrame, proposed: DataFrame)
     """What each rep and territory earns over all months under two plans, and the difference."""
     priced = with_rule(with_rule(revenue, current, "current"), proposed, "proposed")
     totals = (
-        sum_money(total_commission(_paying(plan)).cast(MONEY)).alias(f"{plan}_commission")
+        sum_money(total_commission(paying_rule(plan)).cast(MONEY)).alias(f"{plan}_commission")
         for plan in ("current", "proposed")
     )
     difference = F.col("proposed_commission") - F.col("current_commission")
@@ -153,8 +153,8 @@ def true_ups(sales_log: DataFrame, rules: DataFrame) -> DataFrame:
             F.count_if(~on_time).alias("late_rows"),
         )
     )
-    paid = total_commission(_paying(), "paid_").cast(MONEY)
-    owed = total_commission(_paying()).cast(MONEY)
+    paid = total_commission(paying_rule(), "paid_").cast(MONEY)
+    owed = total_commission(paying_rule()).cast(MONEY)
     return (
         with_rule(revenue.where(F.col("late_rows") > 0), rules)
         .where(paid != owed)

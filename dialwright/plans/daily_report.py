@@ -36,8 +36,10 @@ def report_lines(calls: DataFrame) -> DataFrame:
     )
     groupings = [["report_date"], ["report_date", "rep_name"], ["report_date", "campaign_type"]]
     return (
-        calls.groupingSets(groupings, *_LINE_KEY)
-        .agg(level.alias("level"), *figures(*_LINE_FIGURES))
+        calls.groupBy(*_LINE_KEY)
+        .agg(*figures(*_LINE_FIGURES))
+        .groupingSets(groupings, *_LINE_KEY)
+        .agg(level.alias("level"), *summed_figures(*_LINE_FIGURES))
         .where(_is(DAY) | F.coalesce("rep_name", "campaign_type").isNotNull())
     )
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.lookups import column
@@ -16,7 +14,6 @@ from dialwright.operators.cleaning import (
     with_optional_columns,
 )
 from dialwright.operators.ranking import keep_first
-from dialwright.operators.skew import join_null_safe
 
 ACCOUNT_DATES = ("created_date", "last_activity_date")
 ACCOUNT_WHOLE_NUMBERS = ("company_size", "revenue_potential")
@@ -51,24 +48,25 @@ def primary_contacts(contacts: DataFrame) -> DataFrame:
     return primary.select("account_id", *CONTACT_DETAILS)
 
 
-def activity_summary(activities: DataFrame, *per: str) -> DataFrame:
+def activity_summary(activities: DataFrame, *per: str, **further: Column) -> DataFrame:
     """Counts and the first and last date of each account's activities, repeats included.
 
     Every figure is combined before the shuffle, so a catch-all account costs one row per task.
-    ``per`` names further columns to keep apart.
+    ``per`` names columns to keep apart, and ``further`` aggregates may read ``activity_time``.
     """
     return (
         having(activities, "account_id")
-        .withColumn("activity_date", timestamp_in(activities, "activity_date"))
+        .withColumn("activity_time", timestamp_in(activities, "activity_date"))
         .groupBy("account_id", *per)
         .agg(
             F.count("activity_id").alias("total_interactions"),
-            F.max("activity_date").alias("last_contact"),
-            F.min("activity_date").alias("first_contact"),
+            F.max("activity_time").alias("last_contact"),
+            F.min("activity_time").alias("first_contact"),
             *(
                 F.count_if(F.col("activity_type") == label).alias(name)
                 for name, label in CHANNELS.items()
             ),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
         )
     )
 
@@ -83,36 +81,63 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def with_primary_contact(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add the primary contact's details. The account without an id takes the contacts without."""
-    _refuse_clashes(accounts, CONTACT_DETAILS, "contacts")
-    return join_null_safe(accounts, primary_contacts(contacts), ["account_id"], "left")
+def account_master(
+    accounts: DataFrame,
+    contacts: DataFrame | None = None,
+    activities: DataFrame | None = None,
+    *,
+    fill_counts: bool = False,
+) -> DataFrame:
+    """The master from the raw exports. An export that is not given adds no columns.
+
+    The account without an id takes the contacts without one. An account column whose name the
+    contacts or activities bring as well is kept as ``account_NAME``. With ``fill_counts``, blank
+    activity counts that the account export itself carries become 0.
+    """
+    tallies = None if activities is None else activity_tallies(activities)
+    return master_from_tallies(accounts, contacts, tallies, fill_counts=fill_counts)
 
 
-def with_activity_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add an ``activity_summary``; accounts without activities count 0 and have no dates."""
-    _refuse_clashes(accounts, summary.drop("account_id").columns, "activities")
-    keyed = summary.withColumnRenamed("account_id", "_summary_of")
-    joined = accounts.join(keyed, F.col("account_id") == F.col("_summary_of"), "left")
-    counts = {name: F.coalesce(name, F.lit(0)) for name in ACTIVITY_COUNTS}
-    return joined.drop("_summary_of").withColumns(counts)
+def activity_tallies(activities: DataFrame) -> DataFrame:
+    """All that the master and its findings need of the activities, such as ``invalid_dates``."""
+    invalid = F.count("activity_date") - F.count("activity_time")
+    return activity_summary(_with_boxed_id(activities), invalid_dates=invalid)
 
 
-def account_master(
-    accounts: DataFrame, contacts: DataFrame | None = None, activities: DataFrame | None = None
+def master_from_tallies(
+    accounts: DataFrame,
+    contacts: DataFrame | None,
+    tallies: DataFrame | None,
+    *,
+    fill_counts: bool = False,
 ) -> DataFrame:
-    """The master from the raw exports. An export that is not given adds no columns."""
-    master = clean_accounts(accounts)
-    # Activities are joined first, on the partitioning that removing duplicates left behind.
-    if activities is not None:
-        master = with_activity_summary(master, activity_summary(activities))
-    if contacts is None:
-        return master
-    columns = [*accounts.columns, *CONTACT_DETAILS, *master.columns[len(accounts.columns) :]]
-    return with_primary_contact(master, contacts).select(*map(column, columns))
-
-
-def _refuse_clashes(accounts: DataFrame, added: Iterable[str], source: str) -> None:
-    clashes = sorted({name.lower() for name in accounts.columns}.intersection(added))
-    if clashes:
-        raise ValueError(f"accounts has columns that come from {source}: {', '.join(clashes)}")
+    """``account_master`` from the ``activity_tallies`` in place of the activities."""
+    master = clean_accounts(_with_boxed_id(accounts))
+    if fill_counts:
+        own_counts = [name for name in master.columns if name.lower() in ACTIVITY_COUNTS]
+        master = coerce_whole_numbers(master, own_counts)
+    if contacts is not None:
+        master = _extended(master, primary_contacts(_with_boxed_id(contacts)))
+    if tallies is not None:
+        summary = having(tallies, "account_id.id").drop("invalid_dates")
+        counts = {name: F.coalesce(name, F.lit(0)) for name in ACTIVITY_COUNTS}
+        master = _extended(master, summary).withColumns(counts)
+    return master.withColumn("account_id", F.col("account_id.id"))
+
+
+def _with_boxed_id(rows: DataFrame) -> DataFrame:
+    """Inside a struct null equals null, so one partitioning serves all groupings and joins."""
+    return rows.withColumn("account_id", F.struct(F.col("account_id").alias("id")))
+
+
+def _extended(accounts: DataFrame, details: DataFrame) -> DataFrame:
+    added = details.drop("account_id").columns
+    taken = {name.lower() for name in accounts.columns}
+
+    def kept_as(name: str) -> str:
+        prefixed = f"account_{name.lower()}"
+        return kept_as(prefixed) if prefixed in taken else prefixed
+
+    names = [kept_as(name) if name.lower() in added else name for name in accounts.columns]
+    joined = accounts.toDF(*names).join(details, "account_id", "left")
+    return joined.select(*map(column, names), *added)

@@ -26,7 +26,10 @@ LARGE_FILE_BYTES = 1024 * 1024
 
 
 def checked_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and ``missing_columns``, with its ``header`` and ``records``."""
+    """Add each file's ``status`` and ``missing_columns``, with its ``header`` and ``records``.
+
+    Only files that a job may refuse keep their ``csv_text``.
+    """
     body, header = F.col("body"), F.col("header")
     required = map(_header_name, PROSPECTS.required)
     absent = (F.when(~F.array_contains(header, name), name) for name in required)
@@ -44,6 +47,9 @@ def checked_files(uploads: DataFrame) -> DataFrame:
         .withColumn("records", csv_text.records(body, F.size(header)))
         .withColumn("status", computed_once(status))
         .withColumn("missing_columns", F.when(F.col("status") == MISSING_COLUMNS, missing))
+        .withColumn("is_large", F.octet_length("csv_text") > LARGE_FILE_BYTES)
+        .withColumn("csv_text", F.when(F.col("status") != OK, F.col("csv_text")))
+        .drop("body")
     )
 
 
@@ -122,9 +128,8 @@ def _records(files: DataFrame, names: list[str]) -> DataFrame:
         (F.array_position("header", _header_name(name)) - 1).cast("int").alias(name)
         for name in names
     )
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
     records = (
-        files.withColumns({"places": F.struct(*places), "is_large": is_large})
+        files.withColumn("places", F.struct(*places))
         .select("*", F.posexplode("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .select(*UPLOAD_ORDER, "places", "is_large", "record")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.jobs import accounts as jobs
+from dialwright.jobs.account_merge import merge_duplicate_accounts
 from dialwright.plans import account_changes, account_history, account_links, master
 from dialwright.queries.parameters import AS_OF, SCORE_DATES
 from dialwright.sources.exports import read_table, read_tables, table_path
@@ -99,6 +100,11 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_links.duplicate_clusters(*read_tables(spark, data_dir, ACCOUNTS, CONTACTS))
 
 
+def account_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per company, with the contacts, activities, calls and deals moved to it."""
+    return merge_duplicate_accounts(spark, data_dir, new_folder(spark, "merged"))
+
+
 def account_family_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's top parent company, and the revenue of that whole family."""
     return account_links.family_rollup(*read_tables(spark, data_dir, ACCOUNTS, SALES_LOG))

@@ -174,6 +174,29 @@ SELECT account_id, min(reached) AS cluster_id, count(*) AS cluster_size
 FROM reach GROUP BY account_id
 """
 
+_FIRST_KNOWN = ", ".join(
+    f"arg_min({name}, account_id) AS {name}"
+    for name in ("account_name", "territory", "rep_name", "company_size", "revenue_potential")
+)
+
+SURVIVING_ACCOUNTS = f"""
+SELECT cluster_id AS account_id, count(*) AS merged_accounts, {_FIRST_KNOWN},
+    coalesce(sum(c.n), 0)::BIGINT AS contact_rows, coalesce(sum(a.n), 0)::BIGINT AS activity_rows,
+    coalesce(sum(s.n), 0)::BIGINT AS call_rows, coalesce(sum(o.n), 0)::BIGINT AS opportunity_rows,
+    max(latest) AS last_contact, {money("booked")} AS revenue
+FROM ({DUPLICATE_CLUSTERS}) JOIN ({KNOWN_ACCOUNTS}) USING (account_id)
+LEFT JOIN (SELECT account_id, count(*) AS n FROM contacts GROUP BY 1) c USING (account_id)
+LEFT JOIN (
+    SELECT account_id, count(*) AS n, max({timestamp("activity_date")}) AS latest
+    FROM activities GROUP BY 1
+) a USING (account_id)
+LEFT JOIN (
+    SELECT account_id, count(*) AS n, sum(revenue) AS booked FROM sales_log GROUP BY 1
+) s USING (account_id)
+LEFT JOIN (SELECT account_id, count(*) AS n FROM opportunities GROUP BY 1) o USING (account_id)
+GROUP BY cluster_id
+"""
+
 FAMILY_ROLLUP = f"""
 WITH RECURSIVE nodes AS (
     SELECT account_id, parent_account_id, {REVENUE} AS own_revenue

@@ -10,6 +10,12 @@ def timestamp(text: str) -> str:
     return f"CASE WHEN {valid} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
+def as_date_text(text: str) -> str:
+    """A day typed as MM/DD/YYYY or DD.MM.YYYY, rewritten as YYYY-MM-DD; other text as it is."""
+    slashed = rf"regexp_replace({text}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\1-\2')"
+    return rf"regexp_replace({slashed}, '^(\d\d)\.(\d\d)\.(\d{{4}})$', '\3-\2-\1')"
+
+
 def finite(value: str) -> str:
     """A double, or null for NaN and infinity."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.functions.commission import RULE_FIELDS
-from dialwright.jobs.compensation import state_commissions
+from dialwright.jobs.compensation import reconcile_payroll, state_commissions
 from dialwright.plans import compensation
 from dialwright.plans.compensation import STATEMENT_KEY
 from dialwright.queries.parameters import PAY_PERIOD, PAYDAY, TODAY
@@ -34,6 +34,11 @@ def compensation_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_commissions(spark, *_inputs(data_dir), PAY_PERIOD, output).statements
 
 
+def payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All booked revenue by month and territory: paid, paid twice, or unpaid and why."""
+    return reconcile_payroll(spark, *_inputs(data_dir), new_folder(spark, "reconciliation"))
+
+
 def compensation_plan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territory rules of every plan, and whether each can be paid from."""
     return plan_rules(read_table(spark, data_dir, COMP_PLANS))

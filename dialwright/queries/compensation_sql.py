@@ -1,6 +1,6 @@
 """The results of ``queries.compensation`` in DuckDB SQL."""
 
-from dialwright.queries.common_sql import DATED_CALLS, money, round_scaled
+from dialwright.queries.common_sql import DATED_CALLS, as_date_text, money, round_scaled, timestamp
 
 # The rule for territories that a plan does not list.
 _FALLBACK = {
@@ -136,3 +136,33 @@ LEFT JOIN (
 ) USING ({_KEY})
 WHERE paid_commission <> owed_commission
 """
+
+SALES_WITH_STATUS = f"""
+SELECT *, CASE WHEN {timestamp("call_date")} IS NULL THEN 'bad_date'
+    WHEN rep_name IS NULL THEN 'no_rep'
+    WHEN territory IS NULL THEN 'no_territory'
+    WHEN coalesce(revenue_type, '') NOT IN ('Retention', 'Acquisition') THEN 'other_type'
+    WHEN src_order > min(src_order) OVER (
+        PARTITION BY call_date, rep_name, territory, campaign_type, outcome, revenue_type, revenue,
+            account_id, call_script) THEN 'paid_again'
+    ELSE 'paid' END AS status
+FROM sales_log
+"""
+
+PAYROLL_EXCEPTIONS = f"SELECT * FROM ({SALES_WITH_STATUS}) WHERE revenue <> 0 AND status <> 'paid'"
+
+_REVENUE_BY_STATUS = f"""
+SELECT coalesce(strftime({timestamp("meant")}, '%Y-%m'), 'unknown') AS period,
+    coalesce(territory, '(none)') AS territory, status, count(*) AS log_rows,
+    {money("revenue")} AS all_revenue,
+    {money("revenue", "revenue_type = 'Retention'")} AS retention_revenue,
+    {money("revenue", "revenue_type = 'Acquisition'")} AS acquisition_revenue
+FROM (SELECT *, {as_date_text("call_date")} AS meant FROM ({SALES_WITH_STATUS})) GROUP BY 1, 2, 3
+"""
+
+PAYROLL_RECONCILIATION = f"""
+SELECT period, territory, status, log_rows, all_revenue AS revenue,
+    {round_scaled(f"{_earned('retention')} + {_earned('acquisition')}", 2)}::DECIMAL(18,2)
+        AS commission
+FROM ({with_rule(_REVENUE_BY_STATUS)})
+"""

@@ -8,17 +8,23 @@ from dialwright.queries.leads_sql import RANKED_ACCOUNTS
 from dialwright.queries.quality_sql import QUALITY_FINDINGS
 from dialwright.queries.reports_sql import DAILY_REPORT
 
-DAILY_RECEIPTS = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS job_name, count(*) AS row_count, {money(control)} AS control_total
-    FROM ({rows})
-    """
-    for name, control, rows in [
-        ("account_master", "total_interactions", ACCOUNT_MASTER),
-        ("quality_report", "affected_rows", QUALITY_FINDINGS),
-        ("ranked_accounts", "priority_score", RANKED_ACCOUNTS),
-        ("call_sheet", "combined_score", CALL_SHEET),
-        ("compensation_statement", "total_commission", MONTH_STATEMENT),
-        ("daily_report", "revenue", DAILY_REPORT),
-    ]
-)
+
+def daily_receipts(call_sheet: str) -> str:
+    """The row count and control total of each daily job, given the rows of the day's sheet."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS job_name, count(*) AS row_count, {money(control)} AS control_total
+        FROM ({rows})
+        """
+        for name, control, rows in [
+            ("account_master", "total_interactions", ACCOUNT_MASTER),
+            ("quality_report", "affected_rows", QUALITY_FINDINGS),
+            ("ranked_accounts", "priority_score", RANKED_ACCOUNTS),
+            ("call_sheet", "combined_score", call_sheet),
+            ("compensation_statement", "total_commission", MONTH_STATEMENT),
+            ("daily_report", "revenue", DAILY_REPORT),
+        ]
+    )
+
+
+DAILY_RECEIPTS = daily_receipts(CALL_SHEET)

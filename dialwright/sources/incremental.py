@@ -21,6 +21,7 @@ from dialwright.sources.workspace import materialize
 _REMOVED = "_removed"
 # Readers find the last snapshot by this number, so it cannot change for tables that exist.
 SNAPSHOT_INTERVAL = 16
+MERGE_FANOUT = 8
 
 
 class _IncrementalTable:
@@ -28,8 +29,7 @@ class _IncrementalTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        markers = files.list_names(spark, f"{path}/_commits")
-        self._labels = {marker.partition("-")[2] for marker in markers}
+        self._labels = {marker.partition("-")[2] for marker in self._markers("_commits")}
 
     def has(self, label: object) -> bool:
         """Whether the increment with this label has been committed."""
@@ -45,9 +45,8 @@ class _IncrementalTable:
         """How many increments have been committed."""
         return len(self._labels)
 
-    def read_last(self) -> DataFrame:
-        """The rows that the latest increment wrote."""
-        return self._scan(range(self.versions)[-1:]).drop("version")
+    def _markers(self, kind: str) -> list[str]:
+        return files.list_names(self._spark, f"{self._path}/{kind}")
 
     def _commit(self, label: object, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._folder(self.versions))
@@ -57,41 +56,51 @@ class _IncrementalTable:
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
-    def _scan(self, versions: Sequence[int], *extra: StructField) -> DataFrame:
-        if not versions:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(StructType([*self._schema, *extra]))
-        return reader.option("basePath", self._path).parquet(*map(self._folder, versions))
-
 
 class AppendTable(_IncrementalTable):
-    """A table that only grows."""
-
-    def append(self, label: object, rows: DataFrame) -> None:
-        """Add rows, unless this label has been added before."""
-        if not self.has(label):
-            self._commit(label, rows.select(*self._schema.names))
-
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self._scan(range(self.versions)).drop("version")
+    """A table that only grows.
 
+    Every ``MERGE_FANOUT`` increments are copied into one folder, every so many of those into one
+    again, and so on. The folders that a reader opens thus grow only with the logarithm of the
+    number of increments. Merged rows are sorted by ``layout``, so that a filter on it skips files.
+    """
 
-class SnapshotTable(_IncrementalTable):
-    """A table that is written whole each time, for increments that change most of its rows."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: str) -> None:
+        super().__init__(spark, path, schema)
+        self._layout = layout
+        # Where the longest merged run that starts with each version ends.
+        self._merged = dict(map(int, run.split("-")) for run in self._markers("_merges"))
 
-    def replace(self, label: object, rows: DataFrame) -> None:
-        """Make the rows, which may derive from ``read``, the table, unless this label is known."""
-        if not self.has(label):
-            self._commit(label, rows.select(*self._schema.names))
+    def append(self, label: object, rows: DataFrame) -> None:
+        """Add rows, unless this label has been added before."""
+        if self.has(label):
+            return
+        self._commit(label, rows.select(*self._schema.names))
+        length = 1
+        while self.versions % (length * MERGE_FANOUT) == 0:
+            length *= MERGE_FANOUT
+        if length > 1:
+            self._merge_from(self.versions - length)
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all committed increments, or of those from a version on."""
+        folders = []
+        while since < self.versions:
+            end = self._merged.get(since)
+            folders.append(self._run("merged", since, end) if end else self._folder(since))
+            since = end or since + 1
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_last()
+    def _merge_from(self, first: int) -> None:
+        writer = self.read(first).orderBy(self._layout).write.mode("overwrite")
+        writer.parquet(self._run("merged", first, self.versions))
+        files.write_text(self._spark, self._run("_merges", first, self.versions))
+        self._merged[first] = self.versions
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to clear."""
-        return [self._folder(version) for version in range(self.versions - 1)]
+    def _run(self, kind: str, first: int, end: int) -> str:
+        return f"{self._path}/{kind}/{first:09d}-{end:09d}"
 
 
 class KeyedTable(_IncrementalTable):
@@ -141,6 +150,12 @@ class KeyedTable(_IncrementalTable):
         """The folders that no new reader needs, for a retention policy to clear."""
         return [self._folder(version) for version in range(self._last_snapshot())]
 
+    def _scan(self, versions: Sequence[int], *extra: StructField) -> DataFrame:
+        if not versions:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(StructType([*self._schema, *extra]))
+        return reader.option("basePath", self._path).parquet(*map(self._folder, versions))
+
     def _last_snapshot(self) -> int:
         return max(self.versions - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
 

@@ -13,6 +13,7 @@ from dialwright.functions.lookups import column
 from dialwright.sources import files
 
 _SCHEMA_FILE = "_schema.json"
+_TASK_BYTES = 128 << 20
 _OUTPUT_FILES = ("part-", ".part-", "_", "._")
 
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -61,7 +62,7 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
 
 def replace_text_partitions(rows: DataFrame, path: str, partition: str, text: str) -> None:
     """Store one UTF-8 document per partition, replacing only the partitions given."""
-    _partition_writer(spread_by(rows.select(partition, text), [partition]), partition).text(path)
+    _partition_writer(rows.select(partition, text), partition).text(path)
 
 
 def read_stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -71,25 +72,19 @@ def read_stored_table(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.schema(schema).parquet(path).select(*_struct(schema).names)
 
 
-def stored_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
-    """The values of the partitions that a table holds, read from its folder names."""
-    prefix = f"{partition}="
-    names = files.list_names(spark, path)
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
     return spark.range(1).select(*nulls).limit(0)
 
 
-def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give every core an equal range of rows to write.
+def spread_by(rows: DataFrame, columns: Sequence[str], size_bytes: int) -> DataFrame:
+    """Cut rows into equal ranges to write: as many as their size needs, and one per core at least.
 
     Many small partitions are then written in parallel, and a large one by several tasks.
     """
-    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(size_bytes // _TASK_BYTES + 1, cores), *columns)
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -49,7 +49,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def short_lived_folders(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``new_folder`` makes in this block as soon as the block ends.
 
-    A stream runs for months, so its micro-batches cannot wait for the application to end.
+    A job's working tables are as large as its input, and a stream runs for months, so neither can
+    wait for the application to end.
     """
     made: list[str] = []
     token = _short_lived.set(made)

@@ -47,12 +47,12 @@ def track_missed_follow_ups(
     both = calls.unionByName(
         touched.select("account_id", "activity_time"), allowMissingColumns=True
     )
-    seen = AppendTable(spark, f"{output_folder}/seen", both.schema)
+    seen = AppendTable(spark, f"{output_folder}/seen", both.schema, layout="activity_time")
     waiting = KeyedTable(spark, f"{output_folder}/waiting", calls.schema, ["src_order"])
 
     def store(rows: DataFrame, batch: int) -> None:
         seen.append(batch, rows)
-        new = seen.read_last()
+        new = seen.read(since=seen.versions - 1)
         new_calls = having(new, "call_time").select(calls.columns)
         (first_day,) = new_calls.agg(F.min("call_time").cast("date")).first()
         relevant = seen.read().where(F.col("activity_time") > moment(first_day or date.max))

@@ -44,7 +44,8 @@ def raise_goal_alerts(
     refund neither withdraws an alert nor allows a second.
     """
     rules = read_plan(spark, plan_path, plan_name)
-    outbox = AppendTable(spark, f"{output_folder}/outbox", StructType.fromDDL(_ALERT_SCHEMA))
+    alert_schema = StructType.fromDDL(_ALERT_SCHEMA)
+    outbox = AppendTable(spark, f"{output_folder}/outbox", alert_schema, layout="period")
     balances = KeyedTable(
         spark, f"{output_folder}/balances", StructType.fromDDL(_BALANCE_SCHEMA), GOAL_KEY
     )

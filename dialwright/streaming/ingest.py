@@ -34,14 +34,15 @@ def ingest_sales_log(
 ) -> StoredLog:
     """Append dated calls to ``calls``, laid out by ``call_day``, and the rest to ``quarantine``.
 
-    Both are Spark file sinks, whose own logs make every row appear exactly once.
+    Both are Spark file sinks, whose own logs make every row appear exactly once. Calls are cut into
+    equal ranges, so a batch that is all one day is still written by as many tasks as it fills.
     """
     feed = read_feed(spark, log_path, SALES_LOG, pace)
     call_date = F.col("call_date")
     accepted = (
         validly_dated(feed, "call_date", "call_time")
         .withColumns({"status": F.lit(ACCEPTED), "call_day": F.col("call_time").cast("date")})
-        .hint("rebalance", "call_day")
+        .repartitionByRange("call_day", "src_order")
     )
     refused = feed.where(~is_date_text(call_date)).withColumn(
         "status", F.when(call_date.isNull(), MISSING_DATE).otherwise(INVALID_DATE)
@@ -68,7 +69,7 @@ def ingest_activities(
     second time, and ``dropDuplicates`` on a stream shuffles every copy to one task.
     """
     feed = read_feed(spark, feed_path, ACTIVITIES, pace).drop("loaded_at")
-    table = AppendTable(spark, output_folder, feed.schema)
+    table = AppendTable(spark, output_folder, feed.schema, layout="activity_id")
     activity_id = F.col("activity_id")
 
     def store(rows: DataFrame, batch: int) -> None:

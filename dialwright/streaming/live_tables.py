@@ -20,6 +20,7 @@ from dialwright.plans.logs import dated_calls
 from dialwright.sources.commission_plans import CURRENT_PLAN, read_plan
 from dialwright.sources.exports import read_export
 from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, SALES_LOG
+from dialwright.sources.workspace import materialize
 from dialwright.streaming.runner import CATCH_UP, Pace, keep_current, read_feed
 
 DASHBOARD_WINDOW = "60 minutes"
@@ -81,12 +82,19 @@ def refresh_lead_scores(
     as_of: datetime,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Rescore a known account whenever an activity is logged for it."""
-    accounts = master.clean_accounts(read_export(spark, accounts_path, ACCOUNTS))
+    """Rescore a known account whenever an activity is logged for it.
+
+    The accounts are cleaned once, when the job starts, and stored with their scoring inputs alone.
+    A batch is stored before it meets them, so that the planner sees when it can be broadcast.
+    """
+    clean = master.clean_accounts(read_export(spark, accounts_path, ACCOUNTS))
+    inputs = (name for name in ("campaign_type", *scores.VALUE_INPUTS) if name in clean.columns)
+    accounts = materialize(clean.select("account_id", *inputs), "accounts")
     summaries = master.activity_summary(read_feed(spark, activities_path, ACTIVITIES, pace))
 
     def rescore(changed: DataFrame) -> DataFrame:
-        return scores.lead_scores(changed.join(accounts, "account_id"), as_of).select(
+        leads = materialize(changed, "batch").join(accounts, "account_id")
+        return scores.lead_scores(leads, as_of).select(
             "account_id",
             "total_interactions",
             "last_contact",

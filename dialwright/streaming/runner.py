@@ -17,6 +17,7 @@ from dialwright.sources import files
 from dialwright.sources.exports import without_non_finite
 from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import Export
+from dialwright.sources.sinks import empty_table
 from dialwright.sources.workspace import short_lived_folders
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -98,7 +99,9 @@ def keep_current(
 
     ``complete`` turns changed aggregates into the rows to store, such as by joining fixed data.
     """
-    table = KeyedTable(aggregates.sparkSession, output_folder, complete(aggregates).schema, keys)
+    spark = aggregates.sparkSession
+    schema = complete(empty_table(spark, aggregates.schema)).schema
+    table = KeyedTable(spark, output_folder, schema, keys)
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.has(batch):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -70,6 +70,20 @@ def everything_is_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def plans_run(spark: SparkSession) -> Callable[[], list[str]]:
+    """A function that gives the formatted plans of all that the test has executed so far."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList(max(store.executionsCount() - count, 0), count)
+        return [found.apply(at) for at in range(found.size())]
+
+    before = max((run.executionId() for run in latest(1)), default=-1)
+    return lambda: [r.physicalPlanDescription() for r in latest(200) if r.executionId() > before]
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test with the default limits, and again with ``everything_is_large``."""

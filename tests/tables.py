@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -69,3 +70,9 @@ def csv_records(folder: Path) -> list[dict[str, str]]:
         with part.open(newline="", encoding="utf-8") as text:
             records.extend(csv.DictReader(text))
     return records
+
+
+def scans_of(plans: Iterable[str], *columns: str) -> int:
+    """How many scans in some formatted plans read all of the columns."""
+    schemas = (schema for plan in plans for schema in re.findall("ReadSchema: (.*)", plan))
+    return sum(set(columns) <= set(re.findall(r"(\w+):", schema)) for schema in schemas)

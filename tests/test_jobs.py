@@ -10,20 +10,22 @@ import pytest
 
 from dialwright.cli import main
 from dialwright.jobs import accounts, reports
+from dialwright.jobs.account_merge import REFERRING_EXPORTS, merge_duplicate_accounts
 from dialwright.jobs.accounts import AccountExports
 from dialwright.jobs.call_sheets import archive_call_sheets, make_call_sheet
-from dialwright.jobs.compensation import state_commissions
+from dialwright.jobs.compensation import ReconciliationError, reconcile_payroll, state_commissions
 from dialwright.jobs.daily_run import run_daily_operations
-from dialwright.jobs.leads import rank_leads
-from dialwright.queries import operations_sql
+from dialwright.jobs.leads import rank_accounts, rank_leads
+from dialwright.queries import accounts_sql, compensation_sql, operations_sql, quality_sql
 from dialwright.queries.parameters import AS_OF, PAY_PERIOD, TODAY
+from dialwright.sources import sinks
 from dialwright.sources.commission_plans import PlanError
 from dialwright.sources.exports import CsvOptions
-from dialwright.sources.incremental import SnapshotTable
+from dialwright.sources.incremental import KeyedTable
 from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, PROSPECTS, SALES_LOG
 from dialwright.sources.settings import SheetSettings
 from tests.compare import assert_matches_sql, connect
-from tests.tables import csv_records, values, write_export
+from tests.tables import csv_records, scans_of, values, write_export
 
 EAST = {
     "retention_weight": 0.6,
@@ -80,11 +82,50 @@ def test_master_from_csv_feeds_the_lead_ranking(spark, tmp_path):
     assert [lead.lead_name for lead in ranking.top_ten] == ["Other", "First"]
 
 
-def test_master_refuses_to_shadow_an_account_column(spark, tmp_path, awkward_dir):
-    path = text_file(tmp_path / "a.csv", "Account_ID,Account_Name,Territory,Phone\n1,A,East,1\n")
-    exports = AccountExports(path, f"{awkward_dir}/contacts.parquet")
-    with pytest.raises(ValueError, match="phone"):
-        accounts.build_master(spark, exports, f"{tmp_path}/master")
+def test_master_keeps_an_account_column_that_contacts_have_too(spark, tmp_path):
+    exports = AccountExports(
+        text_file(tmp_path / "a.csv", "Account_ID,Account_Name,Territory,Phone\n1,A,,desk\nB2,B,,"),
+        text_file(tmp_path / "c.csv", "Contact_ID,Account_ID,Full_Name,Phone\n5,1,Ana,mobile\n"),
+    )
+    stored = accounts.build_master(spark, exports, f"{tmp_path}/master").master
+    phones = values(stored, "account_id", "account_phone", "phone")
+    assert phones == [("1", "desk", "mobile"), ("B2", None, None)]
+
+
+def test_master_and_findings_scan_the_activities_once(spark, tmp_path, awkward_dir, plans_run):
+    run = accounts.build_master(spark, AccountExports.in_folder(awkward_dir), str(tmp_path))
+    assert scans_of(plans_run(), "activity_date") == 1
+    expected = connect(awkward_dir).sql(quality_sql.QUALITY_FINDINGS).fetchall()
+    assert sorted(run.findings) == sorted(expected)
+
+
+@pytest.mark.parametrize(("fill_counts", "engagement"), [(False, 8.0), (True, 5.0)])
+def test_an_accounts_own_scoring_columns_count_by_both_routes(
+    spark, tmp_path, fill_counts, engagement
+):
+    header = "Account_ID,Account_Name,Territory,Last_Contact,Total_Interactions"
+    path = text_file(tmp_path / "a.csv", f"{header}\n1,Acme,East,{TODAY},\n")
+    exports = AccountExports(path, fill_counts=fill_counts)
+    accounts.build_master(spark, exports, f"{tmp_path}/master")
+    in_steps = rank_leads(spark, f"{tmp_path}/master", f"{tmp_path}/steps", AS_OF).ranked
+    at_once = rank_accounts(spark, exports, f"{tmp_path}/once", AS_OF)
+    assert in_steps.collect() == at_once.collect()
+    assert values(at_once, "engagement_score") == [engagement]
+
+
+def test_merging_accounts_moves_every_row_and_changes_nothing_else(spark, tmp_path, awkward_dir):
+    merge_duplicate_accounts(spark, awkward_dir, str(tmp_path))
+    tables, clusters = connect(awkward_dir), accounts_sql.DUPLICATE_CLUSTERS
+    survivors = spark.read.parquet(f"{tmp_path}/survivors.parquet")
+    assert survivors.where("account_id != survivor_id").count()
+    sql = f"SELECT account_id, cluster_id AS survivor_id FROM ({clusters})"
+    assert_matches_sql(survivors, sql, tables)
+    for export in REFERRING_EXPORTS:
+        sql = f"""
+        SELECT t.* REPLACE (coalesce(cluster_id, t.account_id) AS account_id)
+        FROM {export.name} t LEFT JOIN ({clusters}) USING (account_id)
+        """
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{export.name}.parquet"), sql, tables)
 
 
 def test_ranked_list_is_stored_in_rank_order_with_its_input(spark, tmp_path, data_root):
@@ -125,10 +166,11 @@ def test_statements(spark, tmp_path, caplog):
     output = tmp_path / "statements"
 
     assert state_commissions(spark, log, plan, "2025-01", str(output)).statements.count() == 0
-    assert not output.exists()
+    assert not output.exists() and "2025-01: no sales to pay" in caplog.text
 
     run = state_commissions(spark, log, plan, "2026-02", str(output))
-    assert (run.total_commission, run.fallback_territories) == (Decimal("8680.01"), ["South"])
+    assert run.total_commission == Decimal("8680.01")
+    assert values(run.fallback_territories, "territory") == ["South"]
     assert "South" in caplog.text
     stored = pq.read_table(output / "period=2026-02").drop_columns(["acquisition_revenue"])
     assert [tuple(row.values()) for row in stored.to_pylist()] == [
@@ -160,6 +202,30 @@ def test_nobody_is_paid_from_a_bad_plan(spark, tmp_path, plan, complaint):
     assert not (tmp_path / "out").exists()
 
 
+def test_every_territory_paid_by_the_fallback_is_listed(spark, tmp_path, caplog):
+    territories = sorted(f"T{number}" for number in range(150))
+    calls = [dict(call_date="2026-02-03", rep_name="Ana", territory=name) for name in territories]
+    log, plan = write_export(tmp_path, SALES_LOG, calls * 2), text_file(tmp_path / "p.json", "{}")
+    run = state_commissions(spark, log, plan, "2026-02", f"{tmp_path}/out")
+    assert values(run.fallback_territories, "territory") == territories
+    assert "150 territories" in caplog.text
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_reconciliation_stores_each_sale_not_paid_exactly_once(spark, tmp_path, awkward_dir):
+    inputs = (f"{awkward_dir}/{name}.parquet" for name in ("sales_log", "comp_plans"))
+    reconcile_payroll(spark, *inputs, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/exceptions")
+    assert_matches_sql(stored, compensation_sql.PAYROLL_EXCEPTIONS, connect(awkward_dir))
+
+
+def test_reconciliation_fails_on_a_month_that_was_never_stated(spark, tmp_path):
+    inputs = text_file(tmp_path / "log.csv", SALES_CSV), text_file(tmp_path / "plan.json", "{}")
+    state_commissions(spark, *inputs, "2026-02", f"{tmp_path}/paid")
+    with pytest.raises(ReconciliationError, match="2026-03, East: .* 1000.00"):
+        reconcile_payroll(spark, *inputs, f"{tmp_path}/out", statements_path=f"{tmp_path}/paid")
+
+
 def test_report_of_a_bare_log_and_of_a_quiet_day(spark, tmp_path):
     calls = "2026-03-04,Ana,Connected\n2026-03-04,Ana,Converted\n2026-03-04,Ana,\n"
     log = text_file(tmp_path / "log.csv", f"Date,Rep_Name,Outcome\n{calls}")
@@ -184,20 +250,29 @@ def test_report_text_is_stored_by_day_and_a_rerun_replaces_only_its_days(spark,
     assert "  Zoë                     1      1 $-1,234.50\n" in stored_text(5)
 
 
-def test_backfill_completes_missing_days_and_leaves_finished_ones(spark, tmp_path):
-    calls = [{"call_date": f"2026-03-0{day}", "rep_name": "Ana"} for day in (1, 3, 3, 5)]
-    log, output = write_export(tmp_path, SALES_LOG, calls), tmp_path / "days"
+def test_backfill_resumes_a_stopped_run_and_a_new_run_takes_late_rows(spark, tmp_path, monkeypatch):
+    output, replace = tmp_path / "days", sinks.replace_partitions
 
-    def backfill(first, last):
-        days = date(2026, 3, first), date(2026, 3, last)
-        return reports.backfill_daily_reports(spark, log, str(output), *days, days_per_commit=2)
+    def backfill(*days):
+        calls = [{"call_date": f"2026-03-0{day}", "rep_name": "Ana"} for day in days]
+        paths = write_export(tmp_path, SALES_LOG, calls), str(output)
+        first, last = date(2026, 3, 1), date(2026, 3, 4)
+        totals = reports.backfill_daily_reports(spark, *paths, first, last, days_per_commit=2)
+        return [calls for _, calls in values(totals, "report_date", "total_calls")]
 
-    backfill(2, 3)
+    def stop_after_one_group(*arguments):
+        if output.exists():
+            raise InterruptedError
+        replace(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "replace_partitions", stop_after_one_group)
+        backfill(1, 3, 3)
     finished = file_stamps(output)
-    totals = values(backfill(1, 5), "report_date", "total_calls")
-    assert [calls for _, calls in totals] == [1, 0, 2, 0, 1]
-    assert finished.items() <= file_stamps(output).items()
+    assert backfill(1, 3, 3) == [1, 0, 2, 0]
+    assert finished and finished.items() <= file_stamps(output).items()
     assert values(spark.read.parquet(f"{output}/report_date=2026-03-03"), "level") == ["day", "rep"]
+    assert backfill(1, 3, 3, 1, 2) == [2, 1, 2, 0]
 
 
 def test_feeds_may_repeat_and_come_out_of_order(spark, tmp_path):
@@ -223,21 +298,31 @@ def test_activity_loads_count_once_across_a_stop(spark, tmp_path, monkeypatch):
         for n, day in enumerate(["2026-01-01", "2026-02-01", "2025-12-01"], 1)
     ]
     paths = write_export(tmp_path, ACTIVITIES, loads), f"{tmp_path}/summary"
-    replace = SnapshotTable.replace
+    upsert = KeyedTable.upsert
 
     def stop_in_march(table, label, rows):
-        if label == "2026-03":
+        if label.startswith("202603"):
             raise InterruptedError
-        replace(table, label, rows)
+        upsert(table, label, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SnapshotTable, "replace", stop_in_march)
+        patch.setattr(KeyedTable, "upsert", stop_in_march)
         accounts.merge_activity_loads(spark, *paths)
     for _ in range(2):
         summary = accounts.merge_activity_loads(spark, *paths).first()
         assert summary[:4] == (1, 3, datetime(2026, 2, 1), datetime(2025, 12, 1))
 
 
+def test_a_month_merged_midway_is_completed_later(spark, tmp_path):
+    arrivals = [(1, 3, 1), (2, 3, 1), (1, 3, 20), (1, 4, 2), (1, 2, 9)]
+    rows = [dict(account_id=n, activity_id=1, loaded_at=datetime(2026, *on)) for n, *on in arrivals]
+    for arrived in (rows[:2], rows):
+        path = write_export(tmp_path, ACTIVITIES, arrived)
+        summary = accounts.merge_activity_loads(spark, path, f"{tmp_path}/summary")
+    assert values(summary, "account_id", "total_interactions") == [(1, 4), (2, 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/summary/version=3"), "account_id") == [1]
+
+
 def test_daily_run_stops_at_a_failure_and_restarts_there(spark, tmp_path, awkward_dir):
     inputs, output = tmp_path / "in", tmp_path / "out"
     shutil.copytree(awkward_dir, inputs, ignore=shutil.ignore_patterns("prospects.*"))
@@ -268,3 +353,35 @@ def test_command_line_makes_a_sheet_from_the_required_columns_alone(tmp_path, ca
     (record,) = csv_records(tmp_path / "sheets/run_date=2026-03-04")
     assert (record["combined_score"], record["last_contact"]) == ("3.65", "2026-03-04 00:00:00")
     assert "phone" not in record
+
+
+def test_command_line_runs_the_day_from_csv_with_declared_dates(spark, tmp_path, capsys):
+    calls = "Date,Rep_Name,Territory,Outcome,Revenue_Type,Revenue\n03/04/2026,Ana,East,,Retention,"
+    exports = {
+        "accounts": "Account_ID,Account_Name,Territory\nA1,Acme,East\nA1,Again,East\n",
+        "contacts": "Contact_ID,Account_ID,Full_Name\n",
+        "activities": "Activity_ID,Account_ID,Activity_Type,Activity_Date\n1,A1,Call,03/04/2026\n",
+        "prospects": ",".join(PROSPECTS.required) + "\nAcme,Ana,East,,03/04/2026\n",
+        "sales_log": f"{calls}48,000\n",
+    }
+    for name, text in exports.items():
+        text_file(tmp_path / f"{name}.csv", text)
+    plan = text_file(tmp_path / "plan.json", json.dumps({"territories": {"East": EAST}}))
+    settings = text_file(tmp_path / "settings.json", '{"weight_fit": 1}')
+    command = ["daily-run", f"--exports={tmp_path}", f"--output={tmp_path}/out", f"--plan={plan}"]
+    command += [f"--settings={settings}", "--date=2026-03-04", "--date-format=MM/DD/YYYY"]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "sales_log.csv: a record has" in capsys.readouterr().err
+
+    text_file(tmp_path / "sales_log.csv", f"{calls}48000\n")
+    main(command)
+    receipts = spark.read.parquet(f"{tmp_path}/out/receipts/*/*")
+    assert {row.job_name: float(row.control_total) for row in receipts.collect()} == {
+        "account_master": 1,
+        "quality_report": 1,
+        "ranked_accounts": 3.51,
+        "call_sheet": 7.4,
+        "compensation_statement": 2880,
+        "daily_report": 48000,
+    }

@@ -37,6 +37,7 @@ SQL = {
     accounts.account_score_history: accounts_sql.SCORE_HISTORY,
     accounts.score_backtest: accounts_sql.SCORE_BACKTEST,
     accounts.duplicate_account_clusters: accounts_sql.DUPLICATE_CLUSTERS,
+    accounts.account_merge: accounts_sql.SURVIVING_ACCOUNTS,
     accounts.account_family_rollup: accounts_sql.FAMILY_ROLLUP,
     quality.validated_prospects: quality_sql.VALIDATED_PROSPECTS,
     quality.activities_with_dates: quality_sql.ACTIVITIES_WITH_DATES,
@@ -86,6 +87,7 @@ SQL = {
     compensation.projected_earnings: compensation_sql.PROJECTED_EARNINGS,
     compensation.compensation_plan_comparison: compensation_sql.PLAN_COMPARISON,
     compensation.commission_true_ups: compensation_sql.TRUE_UPS,
+    compensation.payroll_reconciliation: compensation_sql.PAYROLL_RECONCILIATION,
     compensation.revenue_by_type: compensation_sql.REVENUE_BY_TYPE,
     compensation.rules_applied: compensation_sql.RULES_APPLIED,
     compensation.commissions: compensation_sql.COMMISSIONS,
@@ -194,3 +196,11 @@ def test_with_hot_groups(spark, awkward_dir, query):
 @pytest.mark.parametrize("query", WITHOUT_ROWS, ids=name_of)
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
+
+
+def test_reps_are_listed_by_most_calls_and_days_by_date(spark, data_root):
+    reps = call_sheets.calls_per_rep(spark, f"{data_root}/sf0.01").collect()
+    assert len({rep.calls for rep in reps}) > 1
+    assert reps == sorted(reps, key=lambda rep: (-rep.calls, rep.rep_name))
+    days = [row.report_date for row in reports.weekly_trend(spark, f"{data_root}/sf0.01").collect()]
+    assert len(days) > 3 and days == sorted(days)

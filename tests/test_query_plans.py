@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from dialwright.jobs.accounts import MASTER_EXPORTS
+from dialwright.plans.master import account_master
 from dialwright.queries import accounts, call_sheets, compensation, deals, leads, quality, reports
+from dialwright.sources.exports import read_tables
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -71,6 +74,24 @@ def test_score_history_shuffles_each_input_once(plan_of):
     assert plan_of(accounts.account_score_history).count("hashpartitioning") == 2
 
 
-def test_sketches_are_few_and_their_filters_still_reach_the_scan(plan_of):
-    plan = plan_of(reports.approx_deal_size_percentiles)
-    assert "Coalesce" in plan and "EqualTo(outcome,Converted)" in plan
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (reports.approx_deal_size_percentiles, "EqualTo(outcome,Converted)"),
+        (reports.approx_most_contacted_accounts, "IsNotNull(account_id)"),
+        (call_sheets.approx_tier_thresholds, "IsNotNull(territory)"),
+    ],
+)
+def test_estimates_keep_the_scans_tasks_and_push_their_filters(plan_of, plans_run, query, pushed):
+    plans = plan_of(query) + "".join(plans_run())
+    assert "Coalesce" not in plans and pushed in plans
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_the_master_shuffles_each_export_once_by_account(plan_of):
+    def master(spark, folder):
+        return account_master(*read_tables(spark, folder, *MASTER_EXPORTS))
+
+    plan = plan_of(master)
+    assert len(re.findall(r"\) Exchange", plan)) == 4
+    assert plan.count("hashpartitioning(account_id") == 3

@@ -1,22 +1,32 @@
 """Reading exports and settings, and storing tables."""
 
+import csv
 import random
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialwright.sources import files, sinks
+from dialwright.operators.cleaning import coerce_dates
+from dialwright.plans.call_sheets import configured_sheets
+from dialwright.sources import files, incremental, sinks
+from dialwright.sources.csv_files import BrokenExportError
 from dialwright.sources.exports import CsvOptions, MissingColumnsError, read_export
 from dialwright.sources.incremental import SNAPSHOT_INTERVAL, AppendTable, KeyedTable
-from dialwright.sources.schemas import ACCOUNTS, CONTACTS, SALES_LOG
-from dialwright.sources.settings import SettingsError, SheetSettings, read_settings_file
+from dialwright.sources.schemas import ACCOUNTS, CONTACTS, PROSPECTS, SALES_LOG, SHEET_CONFIGS
+from dialwright.sources.settings import (
+    SettingsError,
+    SheetSettings,
+    read_settings_file,
+    stored_settings,
+)
 from dialwright.sources.workspace import materialize, shared_folder, short_lived_folders
-from tests.tables import frame, values
+from tests.tables import export_frame, export_table, frame, values
 
 PAIRS = "key int, value int"
 
@@ -67,13 +77,76 @@ def test_files_of_one_export_must_share_their_header(spark, tmp_path):
         read_export(spark, str(tmp_path), ACCOUNTS).collect()
 
 
-def test_text_ids_must_be_declared(spark, tmp_path):
+def test_ids_are_text_unless_all_are_whole_numbers(spark, tmp_path):
     path = tmp_path / "contacts.csv"
-    path.write_text("Contact_ID,Account_ID,Full_Name\nC10,A1,Ana\n")
+    path.write_text("Contact_ID,Account_ID,Full_Name\n10.0,001A0000006Vm9r,Ana\n9,7,Ben\n,,Cy\n")
+    inferred = values(read_export(spark, str(path), CONTACTS), "contact_id", "account_id")
+    assert inferred == [(None, None), (9, "7"), (10, "001A0000006Vm9r")]
     declared = read_export(spark, str(path), CONTACTS, CsvOptions(text_ids=True))
-    assert values(declared, "contact_id", "account_id") == [("C10", "A1")]
-    with pytest.raises(PySparkException, match="contact_id is not a number"):
-        read_export(spark, str(path), CONTACTS).collect()
+    assert values(declared, "contact_id") == [None, "10.0", "9"]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    # Records that are broken on purpose.
+    "broken",
+    ['x,"Ana,1', 'x,Ana,"1', "x,Ana,48,000", 'x,"A"na,1', 'x,"Ana,1\nx,Ben,2\nx,"Cy,3'],
+)
+def test_a_broken_record_fails_the_read_and_names_its_file(spark, tmp_path, broken, multi_line):
+    header, good = "Date,Rep_Name,Revenue\n", "2026-03-04,Ana,1\n" * 50
+    (tmp_path / "good.csv").write_text(header + good)
+    (tmp_path / "torn.csv").write_text(f"{header}{good}{broken}\n{good}")
+    options = CsvOptions(multi_line=multi_line)
+    with pytest.raises(BrokenExportError, match="torn.csv: a record"):
+        read_export(spark, str(tmp_path), SALES_LOG, options, order_matters=False)
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("Date,Rep_Name\n" + '2026-03-04,5" pipe 27"\n' * 1000)
+    rows = read_export(spark, str(tmp_path), SALES_LOG, order_matters=False)
+    assert rows.rdd.getNumPartitions() > 5
+    assert values(rows, "rep_name") == ['5" pipe 27"'] * 1000
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_records_of_several_lines_survive_any_split(spark, tmp_path):
+    draw = random.Random(5)
+    # Made-up jumbles of everything that CSV treats specially.
+    texts = ["".join(draw.choices('a ,"\r\n\n\\é', k=draw.randint(1, 9))) for _ in range(300)]
+    texts += ["many lines\n\n" * 500, "x\nAccount_ID,Account_Name,Territory\ny"]
+    records = [(number, text, draw.choice(texts)) for number, text in enumerate(texts)]
+    for name, part in {"a": records[:200], "b": records[200:]}.items():
+        with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("Account_ID", "Account_Name", "Territory"), *part])
+    rows = read_export(spark, str(tmp_path), ACCOUNTS)
+    assert [row[1:] for row in values(rows, *rows.columns)] == records
+
+
+def test_declared_dates_count_and_unreadable_values_are_reported(spark, tmp_path, caplog):
+    dates = ["2/3/2026", "04.03.2026", "2026-03-05 10:00:00", "30.02.2026", "TBD", ""]
+    (tmp_path / "log.csv").write_text("Date,Rep_Name,Revenue\n" + ",Ana,$3\n".join(dates) + ",Ana,")
+    options = CsvOptions(date_formats=["M/D/YYYY", "DD.MM.YYYY"])
+    rows = read_export(spark, str(tmp_path), SALES_LOG, options, order_matters=False)
+    assert values(rows, "call_date") == [None, "2026-02-03", "2026-03-04", *dates[2:5]]
+    assert "call_date: 2 unreadable" in caplog.text and "revenue: 5 unreadable" in caplog.text
+
+    parsed = coerce_dates(frame(spark, "day string", zip(dates[:2])), ["day"], ["M/D/YYYY"])
+    assert values(parsed, "day") == [None, datetime(2026, 2, 3)]
+
+
+def test_parquet_without_row_numbers_is_numbered_too(spark, tmp_path):
+    table = export_table(ACCOUNTS, [{"account_id": number} for number in (7, 3, 5)])
+    pq.write_table(table.drop_columns("src_order"), tmp_path / "accounts.parquet")
+    rows = read_export(spark, f"{tmp_path}/accounts.parquet", ACCOUNTS)
+    assert values(rows, "src_order", "account_id") == [(1, 7), (2, 3), (3, 5)]
 
 
 def test_missing_exports_and_all_missing_columns_are_named(spark, tmp_path):
@@ -130,7 +203,7 @@ def test_keyed_table_follows_a_dict_through_a_snapshot(spark, tmp_path):
 
 def test_an_increment_counts_once_even_after_a_failed_attempt(spark, tmp_path):
     def reopen():
-        return AppendTable(spark, str(tmp_path), spark.range(0).schema)
+        return AppendTable(spark, str(tmp_path), spark.range(0).schema, layout="id")
 
     failing = spark.range(9).withColumn("id", 1 / (F.col("id") - 8))
     with pytest.raises(PySparkException):
@@ -141,6 +214,17 @@ def test_an_increment_counts_once_even_after_a_failed_attempt(spark, tmp_path):
     assert values(reopen().read(), "id") == [0, 1, 2]
 
 
+def test_a_growing_table_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_FANOUT", 3)
+    folders = []
+    for step in range(11):
+        table = AppendTable(spark, str(tmp_path), spark.range(0).schema, layout="id")
+        table.append(step, spark.range(2 * step, 2 * step + 2))
+        folders.append(len({file.rpartition("/")[0] for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert values(table.read(), "id") == list(range(22))
+
+
 def test_intermediate_tables_go_to_the_shared_folder_for_as_long_as_asked(spark):
     (lasting,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     with short_lived_folders(spark):
@@ -176,6 +260,16 @@ def test_settings_override_only_their_own_keys(spark, tmp_path):
         '{"tier_2_threshold": NaN}',
     ],
 )
-def test_bad_settings_are_refused(text):
+def test_bad_settings_are_refused(spark, text):
     with pytest.raises(SettingsError):
         SheetSettings.from_json(text)
+    with pytest.raises(SettingsError, match="faulty"):
+        stored_settings(frame(spark, SHEET_CONFIGS.schema, [("fine", "{}"), ("faulty", text)]))
+
+
+def test_any_number_of_stored_settings_each_give_a_sheet(spark):
+    documents = [(str(n), f'{{"weight_fit": {n}, "default_capacity": {n}}}') for n in range(1500)]
+    settings = stored_settings(frame(spark, SHEET_CONFIGS.schema, documents))
+    prospects = export_frame(spark, PROSPECTS, [{"rep_name": "Ana"}])
+    sheets = configured_sheets(prospects, datetime(2026, 3, 4), settings)
+    assert values(sheets, "combined_score") == [5 * n for n in range(1500)]

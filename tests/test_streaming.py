@@ -11,11 +11,11 @@ import pytest
 from dialwright.queries import compensation_sql, reports_sql, streams_sql
 from dialwright.queries.parameters import AS_OF
 from dialwright.sources import incremental
-from dialwright.sources.schemas import SALES_LOG
+from dialwright.sources.schemas import ACTIVITIES, SALES_LOG
 from dialwright.streaming import follow_ups, goal_alerts, ingest, live_tables, sessions
 from dialwright.streaming.runner import Pace
 from tests.compare import assert_matches_sql, connect
-from tests.tables import export_table, values
+from tests.tables import export_table, scans_of, values, write_export
 
 PARTS = 3
 FEEDS = ("sales_log", "activities", "account_updates")
@@ -79,6 +79,7 @@ def crash_after_storing(output, batch):
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_and_a_crash_change_nothing(spark, tmp_path, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(incremental, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(incremental, "MERGE_FANOUT", 2)
     job, inputs, sql = JOBS[name]
     whole = {table: f"{awkward_dir}/{table}.parquet" for table in inputs}
     feeds = {table: cut_up(whole[table], name == "goals") for table in inputs if table in FEEDS}
@@ -98,6 +99,45 @@ def test_batches_and_a_crash_change_nothing(spark, tmp_path, awkward_dir, monkey
     assert_matches_sql(deliver_and_run(2), sql, connect(awkward_dir))
 
 
+def feed_of_single_activities(folder, count):
+    folder.mkdir()
+    for number in range(count):
+        activity = {"activity_id": number // 2, "account_id": 1}
+        pq.write_table(export_table(ACTIVITIES, [activity]), folder / f"{number}.parquet")
+    return str(folder)
+
+
+def test_a_batch_does_not_open_the_files_of_all_earlier_ones(spark, tmp_path, monkeypatch):
+    read, opened = incremental.AppendTable.read, []
+
+    def counting_read(*arguments):
+        rows = read(*arguments)
+        opened.append(len({file.rpartition("/")[0] for file in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(incremental, "MERGE_FANOUT", 2)
+    monkeypatch.setattr(incremental.AppendTable, "read", counting_read)
+    feed = feed_of_single_activities(tmp_path / "feed", 7)
+    stored = ingest.ingest_activities(spark, feed, f"{tmp_path}/output", Pace(files_per_batch=1))
+    assert values(stored, "activity_id") == [0, 1, 2, 3]
+    assert max(opened) == 3
+
+
+def test_accounts_are_cleaned_once_for_all_batches(spark, tmp_path, awkward_dir, plans_run):
+    paths = feed_of_single_activities(tmp_path / "feed", 2), f"{awkward_dir}/accounts.parquet"
+    pace = Pace(files_per_batch=1)
+    live_tables.refresh_lead_scores(spark, *paths, f"{tmp_path}/output", AS_OF, pace)
+    assert scans_of(plans_run(), "src_order", "company_size") == 1
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_batch_of_one_day_is_written_by_several_tasks(spark, tmp_path):
+    log = write_export(tmp_path, SALES_LOG, [{"call_date": "2026-03-04"}] * 90)
+    ingest.ingest_sales_log(spark, log, f"{tmp_path}/output")
+    parts = (tmp_path / "output/calls/call_day=2026-03-04").glob("part-*")
+    assert [pq.read_metadata(part).num_rows for part in parts] == [30, 30, 30]
+
+
 def test_a_paced_job_runs_until_stopped_and_a_late_call_joins_two_sessions(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()

@@ -19,7 +19,7 @@ from dialwright.plans.uploads import (
 from dialwright.queries import call_sheets_sql, common_sql, leads_sql, uploads
 from dialwright.sources.schemas import LEADS, PROSPECT_FILES, PROSPECTS
 from tests.compare import assert_matches_sql, connect
-from tests.tables import export_frame, values, write_export
+from tests.tables import export_frame, scans_of, values, write_export
 
 REQUIRED = [name.title() for name in PROSPECTS.required]
 HEADER = ",".join(REQUIRED)
@@ -138,3 +138,14 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     assert load(first) == (["a", "b", "c", "d"], [(3, "empty")])
     second = {1: f"{HEADER}\ne", 2: '"', 3: f"{HEADER}\nf\ng"}
     assert load(second) == load(second) == (["d", "e", "f", "g"], [(2, "malformed")])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [uploads.prospect_file_ingest, uploads.call_sheet_from_files, uploads.ranked_leads_from_files],
+    ids=lambda query: query.__name__,
+)
+def test_each_upload_is_read_and_split_once(spark, awkward_dir, plans_run, query):
+    query(spark, awkward_dir)
+    plans = plans_run()
+    assert scans_of(plans, "csv_text") - scans_of(plans, "csv_text", "status") == 1
