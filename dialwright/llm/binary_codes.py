@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -54,19 +56,27 @@ class MultiIndex:
         self._codes = codes[self._rows]
         self._offsets = offsets_of(np.bincount(buckets, minlength=_BUCKETS * _SUBSTRINGS))
 
+    def rings(self, code: np.uint64) -> Iterator[np.ndarray]:
+        """The row numbers of all codes that differ in exactly 0, 1, 2 and more bits, in turn.
+
+        Each step probes one table one bit further out. By the pigeonhole principle, a code that no
+        probe up to step r has met differs in more than r bits.
+        """
+        bucket_distances = _DISTANCES[_substrings(code)[0]]
+        distances = np.full(self._size, CODE_BITS + 1, np.uint8)
+        for radius in range(CODE_BITS + 1):
+            reach, table = divmod(radius, _SUBSTRINGS)
+            probed = np.flatnonzero(bucket_distances[table] == reach) + _BUCKETS * table
+            ends = self._offsets[probed + 1]
+            sizes = ends - self._offsets[probed]
+            entries = np.repeat(ends - sizes.cumsum(), sizes)
+            entries += np.arange(len(entries))
+            distances[self._rows[entries]] = np.bitwise_count(self._codes[entries] ^ code)
+            yield np.flatnonzero(distances == radius)
+
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """The ascending row numbers of all codes that differ in at most ``radius`` bits."""
-        # Pigeonhole: a code that exceeded every one of these radii would exceed the whole radius.
-        radii = (radius - np.c_[:_SUBSTRINGS]) // _SUBSTRINGS
-        probed = np.flatnonzero(_DISTANCES[_substrings(code)[0]] <= radii)
-        starts = self._offsets[probed]
-        sizes = self._offsets[probed + 1] - starts
-        entries = np.repeat(starts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
-
-        near = entries[np.bitwise_count(self._codes[entries] ^ code) <= radius]
-        found = np.zeros(self._size, bool)
-        found[self._rows[near]] = True
-        return np.flatnonzero(found)
+        return np.sort(np.concatenate(list(islice(self.rings(code), radius + 1))))
 
 
 def _substrings(codes: np.ndarray | np.uint64) -> np.ndarray:

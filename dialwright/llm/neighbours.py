@@ -5,8 +5,8 @@ out. Queries are dealt into bounded blocks. A task meets one shard and one block
 shard's codes, retrieves all codes within a Hamming radius of each query, and ranks those by the
 exact product. Nothing that grows with the data is broadcast or collected.
 
-The radius is not tuned to a data set. The neighbours found first bound the angle at which a better
-one can lie, and the search widens to the radius that holds a code at that angle with a set chance.
+The radius is not tuned to a data set. The neighbours found so far bound the angle at which a better
+one can lie, and the search widens bit by bit until it has a set chance of a code at that angle.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from dialwright.llm.sampling import bounded_sample
 from dialwright.sources.workspace import materialize, materialize_and_measure
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-# The first pass widens by this many bits at a time, until it has so many times the wanted rows.
-_RADIUS_STEP, _FIRST_PASS_SURPLUS = 4, 2
 
 
 @dataclass(frozen=True)
@@ -154,6 +152,15 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest scores in order, ties to the smaller id."""
+    if len(ids) > k:
+        contends = ~(scores < np.partition(scores, -k)[-k])
+        ids, scores = ids[contends], scores[contends]
+    order = np.lexsort([ids, -scores])[:k]
+    return ids[order], scores[order]
+
+
 class _Shard:
     def __init__(self, rows: pa.Table, coder: Coder) -> None:
         self._ids = rows["vec_id"].to_numpy()
@@ -166,27 +173,19 @@ class _Shard:
         self, query_id: int, query: np.ndarray, code: np.uint64, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of a query's best rows in this shard."""
-        radius, rows = 0, []
-        while radius < CODE_BITS and len(rows) <= _FIRST_PASS_SURPLUS * k:
-            radius += _RADIUS_STEP
-            rows = self._tables.within(code, radius)
-        ids, scores = self._rerank(rows, query_id, query, k)
-        if radius < CODE_BITS and (needed := self._radius_for(query, scores[-1], recall)) > radius:
-            return self._rerank(self._tables.within(code, needed), query_id, query, k)
+        ids, scores, needed = self._ids[:0], np.empty(0), CODE_BITS
+        for radius, ring in enumerate(self._tables.rings(code)):
+            rows = ring[self._ids[ring] != query_id]
+            if len(rows):
+                # Unlike a matrix product, this gives copies of a vector exactly the same score.
+                products = np.einsum("rc,c->r", self._vectors.take(rows, 0), query)
+                ids, scores = _top(np.append(ids, self._ids[rows]), np.append(scores, products), k)
+                if len(ids) == k:
+                    needed = self._radius_for(query, scores[-1], recall)
+            if radius >= needed:
+                break
         return ids, scores
 
-    def _rerank(
-        self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[self._ids[rows] != query_id]
-        # Unlike a matrix product, this gives copies of a vector exactly the same score.
-        ids, scores = self._ids[rows], np.einsum("rc,c->r", self._vectors.take(rows, 0), query)
-        if len(rows) > k:
-            contends = ~(scores < np.partition(scores, -k)[-k])
-            ids, scores = ids[contends], scores[contends]
-        order = np.lexsort([ids, -scores])[:k]
-        return ids[order], scores[order]
-
     def _radius_for(self, query: np.ndarray, score: float, recall: float) -> int:
         """The Hamming radius that holds a row with at least this score with the given chance."""
         with np.errstate(all="ignore"):
@@ -195,4 +194,4 @@ class _Shard:
             return CODE_BITS
         flip = math.acos(min(max(cosine, -1), 1)) / math.pi
         spread = math.sqrt(CODE_BITS * flip * (1 - flip))
-        return min(math.ceil(CODE_BITS * flip + NormalDist().inv_cdf(recall) * spread), CODE_BITS)
+        return min(round(CODE_BITS * flip + NormalDist().inv_cdf(recall) * spread), CODE_BITS)
