@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,22 +91,25 @@ class MasterRun:
 def build_master(spark: SparkSession, exports: AccountExports, output_path: str) -> MasterRun:
     """Build the account master and replace ``output_path`` with it, as headed CSV.
 
-    The activities, by far the largest export, are scanned once for both master and findings.
+    The activities, by far the largest export, are scanned once for both master and findings. The
+    ids and dates of the other two are checked meanwhile.
     """
-    with short_lived_folders(spark):
+    with short_lived_folders(spark), ThreadPoolExecutor(1) as pool:
         accounts, contacts, activities = exports.read(spark)
-        findings = [Finding(*row) for row in quality.quality_findings(accounts, contacts).collect()]
-        tallies = None
+        checks = quality.quality_findings(accounts, contacts)
+        checked = pool.submit(inheritable_thread_target(spark)(checks.collect))
+        tallies, bad_dates = None, 0
         if activities is not None:
-            tallies, (bad,) = materialize_and_measure(
+            tallies, (bad_dates,) = materialize_and_measure(
                 master.activity_tallies(activities), "tallies", F.sum("invalid_dates")
             )
-            if bad:
-                findings.append(Finding("activities", quality.INVALID_DATE, "activity_date", bad))
         rows = master.master_from_tallies(
             accounts, contacts, tallies, fill_counts=exports.fill_counts
         )
         stored = write_csv(rows, output_path)
+        findings = [Finding(*row) for row in checked.result()]
+    if bad_dates:
+        findings.append(Finding(ACTIVITIES.name, quality.INVALID_DATE, "activity_date", bad_dates))
     for dataset, issue, column_name, affected_rows in findings:
         log.info("%s.%s: %d rows with issue %s", dataset, column_name, affected_rows, issue)
     return MasterRun(stored, findings)
