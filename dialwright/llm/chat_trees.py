@@ -3,6 +3,7 @@
 Sorting conversations by their sequence of turns lists the leaves of their prefix tree depth-first.
 Spark does that sort by range, which spreads even a first turn that all conversations share over
 all tasks. Each task then appends to a tree only the turns that differ from the conversation before.
+A conversation that opens like no other is a tree by itself, and stays out of the sort.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.llm.batches import arrow_schema, byte_view, map_slabs, objects, whole_text
@@ -27,6 +28,8 @@ from dialwright.llm.chat_template import (
     parse_turns,
     unescape,
 )
+from dialwright.operators.skew import attach
+from dialwright.sources.workspace import materialize, materialize_result
 
 _TREES = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
@@ -58,15 +61,6 @@ def build_prefix_trees(
             task ends. A longer conversation is kept whole.
         max_members: Likewise for the number of conversations, which copies would leave unbounded.
     """
-    role, text = (escape(whole_text(name)).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    depth_first = (
-        turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(in_order.alias("turns"))
-        .select("conv_id", path.alias("path"), "turns.role", "turns.text")
-        .orderBy("path", "conv_id")
-    )
     schema = arrow_schema(_TREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +68,7 @@ def build_prefix_trees(
         for some in batched(trees, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist([tree.as_row() for tree in some], schema)
 
-    return depth_first.drop("path").mapInArrow(grow, _TREES)
+    return _depth_first(turns).mapInArrow(grow, _TREES)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -106,6 +100,35 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """One row per conversation, with its escaped roles and texts, beside those that begin alike."""
+    # A key that is never null lets the joins below keep the partitioning of the grouping.
+    key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
+    turn = F.struct(F.isnull("turn"), "turn", whole_text("role"), whole_text("text"))
+    grouped = turns.select(key, turn.alias("turn")).groupBy("key")
+
+    def digest(turn: Column) -> Column:
+        return F.xxhash64(turn["role"], turn["text"])
+
+    def with_common_openings() -> DataFrame:
+        openings = materialize(grouped.agg(digest(F.min("turn")).alias("opening")), "openings")
+        common = openings.groupBy("opening").count().where(F.col("count") > 1)
+        return attach(openings, common, ["opening"]).where(F.isnotnull("count")).select("key")
+
+    sharing = materialize_result(turns.sparkSession, with_common_openings, "sharing")
+    conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    merging = conversations.join(sharing, "key", "semi")
+    ordered = merging.withColumn("path", F.transform("turns", digest)).orderBy("path", "key")
+    return (
+        conversations.join(sharing, "key", "anti")
+        .union(ordered.drop("path"))
+        .select(
+            F.col("key").try_cast("bigint").alias("conv_id"),
+            *(F.transform(f"turns.{name}", escape).alias(name) for name in ("role", "text")),
+        )
+    )
+
+
 class _Turn(NamedTuple):
     ids: np.ndarray
     learned: bool

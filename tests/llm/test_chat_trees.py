@@ -78,6 +78,35 @@ def test_a_common_first_turn_is_spread_over_bounded_trees(spark, vocabulary):
     assert_reads_back(trees, vocabulary, conversations)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_conversations_with_their_own_opening_are_trees_by_themselves(spark, vocabulary):
+    conversations = {at: [("user", f"question {at}"), ("assistant", "yes")] for at in range(40)}
+    conversations |= {at: [("user", "hello"), ("assistant", f"hi {at}")] for at in (None, 50, 51)}
+    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
+    members = [{member.conv_id for member in tree.members} for tree in trees.collect()]
+    assert all({at} in members for at in range(40))
+    assert_reads_back(trees, vocabulary, conversations)
+
+
+def test_a_common_opening_is_merged_whatever_its_number_and_ties(spark, vocabulary):
+    rows = [(at, 0, "user", f"question {at}") for at in range(40)]
+    rows += [(None, 7, "user", "a"), (50, None, "user", "a")]
+    rows += [(51, 1, "user", text) for text in "cab"]
+    trees = build_prefix_trees(cluttered(spark, TURNS, rows), vocabulary).collect()
+    (merged,) = (tree for tree in trees if len(tree.members) > 1)
+    assert {member.conv_id for member in merged.members} == {None, 50, 51}
+    assert [node.weight for node in merged.nodes] == [3, 1, 1]
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_one_shuffle_gathers_the_conversations_of_both_kinds(spark, vocabulary):
+    conversations = branching_conversations() | {-1: [("user", "like no other")]}
+    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
+    trees.collect()
+    plan = trees._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("partial_collect_list") == 1
+
+
 def test_markers_inside_texts_and_roles_come_back_unchanged(spark, vocabulary):
     draw = random.Random(3)
 
