@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from dialwright.llm.batches import offsets_of
-
 CODE_BITS = 64
 _SUBSTRINGS = 8
-_BUCKETS = 256
+_SUBSTRING_BITS = CODE_BITS // _SUBSTRINGS
+_TABLES, _BUCKETS = np.arange(_SUBSTRINGS), np.arange(1 << _SUBSTRING_BITS)
 _ROTATION_STEPS = 30
 
-# The Hamming distance between any two values of a substring.
-_DISTANCES = np.bitwise_count(np.c_[:_BUCKETS] ^ np.r_[:_BUCKETS]).astype(np.int8)
-
 
 class Coder(NamedTuple):
     """A centre and a rotation, after which the signs of a vector's components are its code."""
@@ -47,37 +44,48 @@ def fit_coder(sample: np.ndarray, seed: int) -> Coder:
 
 
 class MultiIndex:
-    """One hash table per byte of the codes (Norouzi, Punjani and Fleet, 2012)."""
+    """One hash table per byte of the codes (Norouzi, Punjani and Fleet, 2012).
+
+    A bucket is a bitmap of rows. Buckets within so many bits of each other are united once, when a
+    query first reaches that far, so a probe is one lookup per table however many buckets it covers.
+    Each of the nine reaches takes 256 bytes per row.
+    """
 
     def __init__(self, codes: np.ndarray) -> None:
-        buckets = (_substrings(codes) + _BUCKETS * np.arange(_SUBSTRINGS)).ravel()
-        self._size = len(codes)
-        self._rows = np.argsort(buckets, kind="stable") // _SUBSTRINGS
-        self._codes = codes[self._rows]
-        self._offsets = offsets_of(np.bincount(buckets, minlength=_BUCKETS * _SUBSTRINGS))
+        byte, bit = np.divmod(np.arange(len(codes))[:, None], 8)
+        tables = np.zeros((_SUBSTRINGS, len(_BUCKETS), len(codes) // 8 + 1), np.uint8)
+        np.bitwise_or.at(tables, (_TABLES, _substrings(codes), byte), np.uint8(128 >> bit))
+        self._codes = codes
+        self._tables_by_reach = [tables]
 
     def rings(self, code: np.uint64) -> Iterator[np.ndarray]:
         """The row numbers of all codes that differ in exactly 0, 1, 2 and more bits, in turn.
 
-        Each step probes one table one bit further out. By the pigeonhole principle, a code that no
-        probe up to step r has met differs in more than r bits.
+        By the pigeonhole principle, a code that differs in r bits has a byte that differs in at
+        most ``r // 8``, so the tables are probed only that far.
         """
-        bucket_distances = _DISTANCES[_substrings(code)[0]]
-        distances = np.full(self._size, CODE_BITS + 1, np.uint8)
         for radius in range(CODE_BITS + 1):
-            reach, table = divmod(radius, _SUBSTRINGS)
-            probed = np.flatnonzero(bucket_distances[table] == reach) + _BUCKETS * table
-            ends = self._offsets[probed + 1]
-            sizes = ends - self._offsets[probed]
-            entries = np.repeat(ends - sizes.cumsum(), sizes)
-            entries += np.arange(len(entries))
-            distances[self._rows[entries]] = np.bitwise_count(self._codes[entries] ^ code)
-            yield np.flatnonzero(distances == radius)
+            reach, step = divmod(radius, _SUBSTRINGS)
+            if not step:
+                rows = self._probe(code, reach)
+                distances = np.bitwise_count(self._codes.take(rows) ^ code)
+                due = np.flatnonzero(distances // _SUBSTRINGS == reach)
+                rows, distances = rows.take(due), distances.take(due)
+            yield rows.compress(distances == radius)
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """The ascending row numbers of all codes that differ in at most ``radius`` bits."""
         return np.sort(np.concatenate(list(islice(self.rings(code), radius + 1))))
 
+    def _probe(self, code: np.uint64, reach: int) -> np.ndarray:
+        """The rows that have a byte within ``reach`` bits of the code's byte in the same place."""
+        while len(self._tables_by_reach) <= reach:
+            nearer = self._tables_by_reach[-1]
+            flipped = (nearer[:, _BUCKETS ^ (1 << bit)] for bit in range(_SUBSTRING_BITS))
+            self._tables_by_reach.append(reduce(np.bitwise_or, flipped, nearer))
+        buckets = self._tables_by_reach[reach][_TABLES, _substrings(code)[0]]
+        return np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(buckets)).view(bool))
+
 
 def _substrings(codes: np.ndarray | np.uint64) -> np.ndarray:
     return np.ascontiguousarray(codes, "<u8").view(np.uint8).reshape(-1, _SUBSTRINGS)

@@ -7,6 +7,10 @@ exact product. Nothing that grows with the data is broadcast or collected.
 
 The radius is not tuned to a data set. The neighbours found so far bound the angle at which a better
 one can lie, and the search widens bit by bit until it has a set chance of a code at that angle.
+
+Shards are searched in waves that grow eightfold. A query takes its last neighbour so far into the
+next wave, where it narrows the radius and only better rows are reported. The candidates shuffled
+per query thus grow with the logarithm of the number of shards.
 """
 
 from __future__ import annotations
@@ -24,9 +28,16 @@ from pyspark.sql import functions as F
 from dialwright.llm.batches import arrow_schema, map_slabs
 from dialwright.llm.binary_codes import CODE_BITS, Coder, MultiIndex, fit_coder
 from dialwright.llm.sampling import bounded_sample
-from dialwright.sources.workspace import materialize, materialize_and_measure
+from dialwright.sources.sinks import write_table
+from dialwright.sources.workspace import (
+    materialize,
+    materialize_and_measure,
+    new_folder,
+    short_lived_folders,
+)
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -50,19 +61,21 @@ def build_index(vectors: DataFrame, *, sample_rows: int = 10_000, seed: int = 0)
         sample_rows: The rotation is learned from at most so many of them.
         seed: Chooses the rotation that learning starts from.
     """
-    usable, (size, width) = materialize_and_measure(
-        _usable(vectors), "vectors", F.count("*"), F.max(F.size("embedding"))
-    )
-    sample = bounded_sample(usable, "vec_id", sample_rows).toArrow()["embedding"]
-    coder = fit_coder(_matrix(sample, width) if len(sample) else np.zeros((1, width or 1)), seed)
+    spark = vectors.sparkSession
+    folder = new_folder(spark, "index")
+    with short_lived_folders(spark):
+        usable, (size, width) = materialize_and_measure(
+            _usable(vectors), "vectors", F.count("*"), F.max(F.size("embedding"))
+        )
+        drawn = bounded_sample(usable, "vec_id", sample_rows).toArrow()["embedding"]
+        coder = fit_coder(_matrix(drawn, width) if len(drawn) else np.zeros((1, width or 1)), seed)
 
-    def encode(slab: pa.RecordBatch) -> list:
-        codes = coder.codes(_matrix(slab["embedding"], width) - coder.centre)
-        return [*slab.columns, codes.view(np.int64)]
+        def encode(slab: pa.RecordBatch) -> list:
+            codes = coder.codes(_matrix(slab["embedding"], width) - coder.centre)
+            return [*slab.columns, codes.view(np.int64)]
 
-    columns = f"{usable.schema.toDDL()}, code bigint"
-    coded = materialize(map_slabs(usable, "embedding", encode, columns), "index")
-    return VectorIndex(coded, size, coder)
+        coded = map_slabs(usable, "embedding", encode, f"{usable.schema.toDDL()}, code bigint")
+        return VectorIndex(write_table(coded, folder), size, coder)
 
 
 def nearest_neighbours(
@@ -94,43 +107,72 @@ def nearest_neighbours(
     asked, (n_queries,) = materialize_and_measure(_usable(queries), "queries", F.count("*"))
     shards = max(math.ceil(index.size / shard_rows), 1)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(n_queries / block_rows), math.ceil(cores / shards))
-    coder, schema = index.coder, arrow_schema(_FOUND)
+    sharded = index.rows.withColumn("shard", _dealt(shards))
+
+    def search(wave: range, askers: DataFrame) -> DataFrame:
+        blocks = max(math.ceil(n_queries / block_rows), math.ceil(cores / len(wave)))
+        indexed = sharded.where(F.col("shard").between(wave[0], wave[-1]))
+        return _search_cells(
+            indexed.withColumn("block", _each_of(range(blocks))),
+            askers.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(wave)),
+            index.coder,
+            k,
+            recall,
+        )
+
+    wave = range(min(_WAVE_GROWTH, shards))
+    no_rival = F.lit(None).cast("struct<vec_id: bigint, score: double>")
+    best = _ranked(search(wave, asked.withColumn("rival", no_rival)), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)):
+        best = materialize(best, "neighbours")
+        rivals = best.where(F.col("rank") == k).select("query_id", F.struct("vec_id", "score"))
+        better = search(wave, asked.join(rivals.toDF("vec_id", "rival"), "vec_id", "left"))
+        best = _ranked(best.drop("rank").unionByName(better), k)
+    return best
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the exact neighbours that a search found; 1 if there are none."""
+    pair = ["query_id", "vec_id"]
+    hits = exact.select(*pair).join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
+    n_hits, n_exact = hits.agg(F.count("hit"), F.count("*")).first()
+    return n_hits / n_exact if n_exact else 1.0
+
+
+def _search_cells(
+    indexed: DataFrame, asked: DataFrame, coder: Coder, k: int, recall: float
+) -> DataFrame:
+    """Each query's best rows in each shard, as far as they beat the query's ``rival``."""
+    schema = arrow_schema(_FOUND)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return schema.empty_table()
-        searched = _Shard(shard, coder)
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], len(coder.centre))
         # Centring the rows shifts all of a query's products alike, so queries are not centred.
-        block_queries = zip(ids, vectors, coder.codes(vectors), strict=True)
-        found, scores = zip(*(searched.best(*q, k, recall) for q in block_queries), strict=True)
+        queries = zip(ids, vectors, coder.codes(vectors), block["rival"].to_pylist(), strict=True)
+        # A shard without any spread gives no finite bounds, and is then searched whole.
+        with np.errstate(all="ignore"):
+            searched = _Shard(shard, coder)
+            found, scores = zip(*(searched.best(*q, k, recall) for q in queries), strict=True)
         query_ids = np.repeat(ids, [len(rows) for rows in found])
         return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=schema)
 
-    def own(count: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(count))
+    cells = indexed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    return cells.applyInArrow(search, _FOUND)
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    indexed = index.rows.withColumn("shard", own(shards)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", own(blocks)).withColumn("shard", every(shards))
-    cells = indexed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        cells.applyInArrow(search, _FOUND)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def measure_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours that a search found; 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    hits = exact.select(*pair).join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
-    n_hits, n_exact = hits.agg(F.count("hit"), F.count("*")).first()
-    return n_hits / n_exact if n_exact else 1.0
+def _dealt(count: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.lit(count))
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -161,37 +203,64 @@ def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return ids[order], scores[order]
 
 
+def _radius_for(cosine: float, recall: float) -> int:
+    """The Hamming radius that holds a row with at least this cosine with the given chance."""
+    if recall == 1:
+        return CODE_BITS
+    flip = math.acos(min(max(cosine, -1), 1)) / math.pi
+    spread = math.sqrt(CODE_BITS * flip * (1 - flip))
+    return min(round(CODE_BITS * flip + NormalDist().inv_cdf(recall) * spread), CODE_BITS)
+
+
 class _Shard:
+    """Rows that are retrieved by code, screened in single precision, and scored in double."""
+
     def __init__(self, rows: pa.Table, coder: Coder) -> None:
         self._ids = rows["vec_id"].to_numpy()
         self._vectors = _matrix(rows["embedding"], len(coder.centre))
         self._tables = MultiIndex(rows["code"].to_numpy().view(np.uint64))
         self._centre = coder.centre
-        self._longest = np.linalg.norm(self._vectors - coder.centre, axis=1).max()
+        centred = self._vectors - coder.centre
+        self._longest = np.linalg.norm(centred, axis=1).max()
+        self._rough = (centred / self._longest).astype(np.float32)
+        # More than rounding can move a product, in either precision, so the screen loses no row.
+        offset = np.linalg.norm(coder.centre) / self._longest
+        self._slack = (len(coder.centre) + 2) * (2**-22 + offset * 2**-51)
 
     def best(
-        self, query_id: int, query: np.ndarray, code: np.uint64, k: int, recall: float
+        self,
+        query_id: int,
+        query: np.ndarray,
+        code: np.uint64,
+        rival: dict | None,
+        k: int,
+        recall: float,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of a query's best rows in this shard."""
-        ids, scores, needed = self._ids[:0], np.empty(0), CODE_BITS
-        for radius, ring in enumerate(self._tables.rings(code)):
-            rows = ring[self._ids[ring] != query_id]
+        """The ids and scores of a query's best rows here that beat a rival from another shard."""
+        length, shift = np.linalg.norm(query), query @ self._centre
+        direction = (query / length).astype(np.float32)
+
+        def bounds(scores: np.ndarray) -> tuple[float, int]:
+            """The least cosine, and the radius, at which a row can still join these."""
+            cosine = (scores[-1] - shift) / (length * self._longest) if len(scores) == k else np.nan
+            least = cosine - self._slack if math.isfinite(cosine) else -math.inf
+            return least, _radius_for(least, recall)
+
+        ids, scores = self._ids[:0], np.empty(0)
+        if rival:
+            # The rival holds every place until a better row takes it.
+            ids, scores = np.full(k, rival["vec_id"]), np.full(k, rival["score"])
+        least, needed = bounds(scores)
+        for radius, rows in enumerate(self._tables.rings(code)):
+            if len(rows):
+                rows = rows[~(self._rough.take(rows, 0) @ direction < least)]
+                rows = rows[self._ids[rows] != query_id]
             if len(rows):
                 # Unlike a matrix product, this gives copies of a vector exactly the same score.
                 products = np.einsum("rc,c->r", self._vectors.take(rows, 0), query)
                 ids, scores = _top(np.append(ids, self._ids[rows]), np.append(scores, products), k)
-                if len(ids) == k:
-                    needed = self._radius_for(query, scores[-1], recall)
+                least, needed = bounds(scores)
             if radius >= needed:
                 break
-        return ids, scores
-
-    def _radius_for(self, query: np.ndarray, score: float, recall: float) -> int:
-        """The Hamming radius that holds a row with at least this score with the given chance."""
-        with np.errstate(all="ignore"):
-            cosine = (score - query @ self._centre) / (np.linalg.norm(query) * self._longest)
-        if recall == 1 or not np.isfinite(cosine):
-            return CODE_BITS
-        flip = math.acos(min(max(cosine, -1), 1)) / math.pi
-        spread = math.sqrt(CODE_BITS * flip * (1 - flip))
-        return min(round(CODE_BITS * flip + NormalDist().inv_cdf(recall) * spread), CODE_BITS)
+        own = ids != rival["vec_id"] if rival else slice(None)
+        return ids[own], scores[own]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from dialwright.llm import queries
+from dialwright.llm import neighbours, queries
 from dialwright.llm.binary_codes import CODE_BITS, MultiIndex, fit_coder
 from dialwright.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from tests.llm.corpus import cluttered
@@ -58,25 +58,55 @@ def test_recall_on_sample_embeddings(spark, data_root):
     assert measure_recall(frame(spark, FOUND, found), frame(spark, FOUND, exact)) == recall
 
 
-def test_recall_across_shards_with_uneven_lengths_and_a_shifted_centre(spark):
+@pytest.mark.parametrize("shard_rows", [1000, 40])
+def test_recall_across_shards_with_uneven_lengths_and_a_shifted_centre(spark, shard_rows):
     random = np.random.default_rng(3)
     matrix = (random.normal(size=(3000, 24)) + 0.5) * random.lognormal(0, 0.3, size=(3000, 1))
     vectors = dict(enumerate(matrix.tolist()))
     rows = cluttered(spark, VECTORS, vectors.items())
     index = build_index(rows, sample_rows=500)
-    found = nearest_neighbours(index, rows.where("vec_id < 50"), 10, shard_rows=1000, block_rows=20)
+    asked = rows.where("vec_id < 50")
+    found = nearest_neighbours(index, asked, 10, shard_rows=shard_rows, block_rows=20)
     assert index.size == len(vectors)
     assert measure_recall(found, frame(spark, FOUND, brute_force(vectors, range(50), 10))) >= 0.9
 
 
-def test_among_many_copies_the_smallest_ids_win(spark):
+@pytest.mark.parametrize("shard_rows", [200, 8])
+def test_among_many_copies_the_smallest_ids_win(spark, shard_rows):
     matrix = np.random.default_rng(4).choice([-1.0, 1.0], size=(600, 16))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     rows = cluttered(spark, VECTORS, vectors.items())
     asked = rows.where("vec_id % 20 = 0")
-    found = nearest_neighbours(build_index(rows), asked, 5, recall=1, shard_rows=200).collect()
-    assert sorted(found) == brute_force(vectors, range(0, 600, 20), 5)
+    found = nearest_neighbours(build_index(rows), asked, 5, recall=1, shard_rows=shard_rows)
+    assert sorted(found.collect()) == brute_force(vectors, range(0, 600, 20), 5)
+
+
+def test_later_waves_report_only_rows_that_beat_the_earlier_ones(spark, monkeypatch):
+    candidates, ranked = [], neighbours._ranked
+
+    def counting(found, k):
+        candidates.append(found.count())
+        return ranked(found, k)
+
+    monkeypatch.setattr(neighbours, "_ranked", counting)
+    matrix = np.random.default_rng(5).normal(size=(2560, 8))
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    nearest_neighbours(build_index(rows), rows.where("vec_id < 10"), 5, shard_rows=20)
+    best_of_every_shard = 10 * 5 * 128
+    assert len(candidates) == 3
+    assert sum(candidates) < best_of_every_shard / 4
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e100, 1e-100])
+def test_differences_too_fine_for_single_precision_decide_the_order(spark, scale):
+    steps = np.random.default_rng(6).permutation(300) * 2.0**-40
+    matrix = np.c_[np.resize([1.0, -1.0], 300) + steps, np.resize([0.5, -0.5, 0.25], 300)] * scale
+    vectors = dict(enumerate([[scale, 0.0], *matrix.tolist()]))
+    rows = frame(spark, VECTORS, vectors.items())
+    asked = rows.where("vec_id = 0")
+    found = nearest_neighbours(build_index(rows), asked, 5, recall=1, shard_rows=10)
+    assert sorted(found.collect()) == brute_force(vectors, [0], 5)
 
 
 def test_unusable_vectors_take_no_part(spark):
