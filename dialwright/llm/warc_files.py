@@ -24,7 +24,7 @@ _COMPRESSION_LEVEL = 3
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
 _HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
-_RECORDS = "archive string, headers map<string, string>, payload binary"
+_RECORDS = "archive string, headers map<string, string>, http_header binary, payload binary"
 
 
 def write_records(records: DataFrame, folder: str) -> None:
@@ -55,7 +55,7 @@ def write_records(records: DataFrame, folder: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(archive, headers, payload)`` for all records of the ``.warc`` and ``.warc.gz`` files.
+    """``(archive, headers, http_header, payload)`` for the records of all ``.warc[.gz]`` files.
 
     Header names are in lower case. The payload of an HTTP message is its body, as it was stored.
     A task holds one file at a time. A damaged or cut-off file fails the job, by name.
@@ -67,7 +67,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for name, content in (row for b in batches for row in zip(*b.columns, strict=True)):
             for row in _records_of(name.as_py(), content.as_buffer()):
                 rows.append(row)
-                size += len(row["payload"]) + sum(map(len, row["headers"].values()))
+                parts = row["payload"], row["http_header"], *row["headers"].values()
+                size += sum(map(len, parts))
                 if size >= SLAB_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -107,6 +108,6 @@ def _read_record(stream: BinaryIO) -> dict:
     block = stream.read(length)
     if len(block) != length:
         raise EOFError("a record is cut off")
-    if headers.get("content-type", "").startswith("application/http"):
-        block = block[_HEADER_END.search(block).end() :]
-    return {"headers": headers, "payload": block}
+    is_http = headers.get("content-type", "").startswith("application/http")
+    body = _HEADER_END.search(block).end() if is_http else 0
+    return {"headers": headers, "http_header": block[:body], "payload": block[body:]}

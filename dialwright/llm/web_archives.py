@@ -2,8 +2,8 @@
 
 Only headers are shuffled to find repeats: they are reduced by payload digest to one original each,
 and the originals of repeated payloads are joined back. A payload that a third of all pages have
-costs one row per task in that shuffle. To deduplicate existing archives, give their responses to
-``write_archives`` and so to fresh headers.
+costs one row per task in that shuffle. ``write_archives`` starts from pages, and
+``deduplicate_archives`` from existing archives, such as those of several crawls.
 """
 
 from __future__ import annotations
@@ -50,28 +50,51 @@ def write_archives(
     for character, encoded in (("\r", "%0D"), ("\n", "%0A")):
         url = F.replace(url, F.lit(character), F.lit(encoded))
     captures = pages.select(
-        F.struct(F.col("page_id").cast("bigint").alias("page_id"), url.alias("url")).alias("page"),
+        _page(F.col("page_id"), url, F.lit(date)),
         F.sha1(payload).alias("digest"),
+        F.lit("application/http; msgtype=response").alias("content_type"),
+        F.format_string(_HTTP_HEADER, F.length(payload)).cast("binary").alias("http_header"),
         payload.alias("payload"),
     )
-    originals = (
-        captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max("page").alias("original"), F.count("*").alias("captures"))
-        .where(F.col("captures") > 1)
+    _write_captures(captures, folder, min_revisit_bytes)
+
+
+def deduplicate_archives(records: DataFrame, folder: str, min_revisit_bytes: int = 1000) -> None:
+    """Write the records of ``read_archives`` anew, with repeated payloads as revisits.
+
+    Every record keeps its page id, url, date and HTTP header, and gets a fresh WARC header. Of the
+    responses with one payload, that with the largest page id, then url, then date stays one, so no
+    payload has to move to another record. All others revisit it, the earlier revisits too. A
+    repeated record is written again, and no records give a folder without any.
+
+    Args:
+        records: Responses and revisits, from any writer.
+        folder: Where to write; it must not yet exist.
+        min_revisit_bytes: Smaller payloads are stored each time, unless they already had a revisit.
+
+    Raises:
+        ValueError: The response of some revisit is not among the records. Nothing is written.
+    """
+    revisits = resolve_revisits(records).where(F.col("record_type") == REVISIT)
+    if orphans := revisits.where(F.isnull("payload_sha1")).count():
+        raise ValueError(f"{orphans} revisit records have no response among these archives")
+    page = _page(F.col("page_id"), F.col("url"), F.col("date"))
+    kept = (page, "content_type", "http_header")
+    captures = (
+        records.where(F.col("record_type") == RESPONSE)
+        .select(*kept, F.sha1("payload").alias("digest"), "payload")
+        .union(revisits.select(*kept, "payload_sha1", F.lit(None)))
     )
-    # Addresses vary in length, so each counts as one narrow row per 100 bytes.
-    entries = F.ceil((F.octet_length("original.url") + 1) / 100)
-    resolved = attach(captures, originals.drop("captures"), ["digest"], entries=entries)
-    write_records(resolved.select(_record(date).alias("record")), folder)
+    _write_captures(captures, folder, min_revisit_bytes)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of some archives, one row each.
 
-    The columns are ``page_id`` (null in other writers' archives), ``url``, ``record_id``,
+    The columns are ``page_id`` (null in other writers' archives), ``url``, ``date``, ``record_id``,
     ``record_type``, ``payload_digest`` (as stated, without the algorithm's name),
-    ``refers_to_record``, ``archive`` and ``payload``, which is empty for a revisit.
+    ``refers_to_record``, ``archive``, ``content_type``, ``http_header`` and ``payload``, which is
+    empty for a revisit.
     """
     headers = F.col("headers")
     return (
@@ -79,11 +102,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select(
             headers["warc-page-id"].try_cast("bigint").alias("page_id"),
             headers["warc-target-uri"].alias("url"),
+            headers["warc-date"].alias("date"),
             headers["warc-record-id"].alias("record_id"),
             headers["warc-type"].alias("record_type"),
             F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
             headers["warc-refers-to"].alias("refers_to_record"),
             "archive",
+            headers["content-type"].alias("content_type"),
+            "http_header",
             "payload",
         )
         .where(F.col("record_type").isin(RESPONSE, REVISIT))
@@ -122,31 +148,56 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _record(date: str) -> Column:
-    """The bytes of a record, from ``page``, ``digest``, ``payload`` and ``original``."""
+def _page(page_id: Column, url: Column, date: Column) -> Column:
+    fields = page_id.cast("bigint").alias("page_id"), url.alias("url"), date.alias("date")
+    return F.struct(*fields).alias("page")
+
+
+def _write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int) -> None:
+    """Store one record per capture. A null ``payload`` is held by another with that ``digest``."""
+    is_held = F.isnotnull("payload")
+    needs_revisit = ~is_held | (F.length("payload") >= min_revisit_bytes)
+    originals = (
+        captures.select("digest", F.when(is_held, F.col("page")), needs_revisit)
+        .toDF("digest", "holder", "needs_revisit")
+        .groupBy("digest")
+        .agg(
+            F.max("holder").alias("original"),
+            ((F.count("*") > 1) & F.bool_or("needs_revisit")).alias("revisited"),
+        )
+        .where("revisited")
+    )
+    # Addresses vary in length, so each counts as one narrow row per 100 bytes.
+    entries = F.ceil((F.coalesce(F.octet_length("original.url"), F.lit(0)) + 1) / 100)
+    resolved = attach(captures, originals.drop("revisited"), ["digest"], entries=entries)
+    write_records(resolved.select(_record().alias("record")), folder)
+
+
+def _record() -> Column:
+    """The bytes of a record, from a capture and the ``original`` page with its payload."""
     page, original, digest = F.col("page"), F.col("original"), F.col("digest")
-    revisits = original.isNotNull() & (original != page)
+    revisits = original.isNotNull() & ((original != page) | F.isnull("payload"))
 
-    def record_id(capture: Column) -> Column:
-        name = F.sha1(F.concat(F.to_json(capture), digest, F.lit(date)))
+    def record_id(capture: Column, record_type: Column) -> Column:
+        name = F.sha1(F.concat(F.to_json(capture), digest, record_type))
         layout = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
         return F.regexp_replace(name, layout, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
-    http_header = F.format_string(_HTTP_HEADER, F.length("payload")).cast("binary")
+    http_header, record_type = F.col("http_header"), F.when(revisits, REVISIT).otherwise(RESPONSE)
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
-        "WARC-Type": F.when(revisits, REVISIT).otherwise(RESPONSE),
-        "WARC-Record-ID": record_id(page),
-        "WARC-Date": F.lit(date),
+        "WARC-Type": record_type,
+        "WARC-Record-ID": record_id(page, record_type),
+        "WARC-Date": page["date"],
         "WARC-Target-URI": page["url"],
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), digest),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisits, record_id(original)),
+        "WARC-Refers-To": F.when(revisits, record_id(original, F.lit(RESPONSE))),
         "WARC-Refers-To-Target-URI": F.when(revisits, original["url"]),
-        "WARC-Refers-To-Date": F.when(revisits, date),
+        "WARC-Refers-To-Date": F.when(revisits, original["date"]),
         "WARC-Truncated": F.when(revisits, "length"),
-        "Content-Type": F.lit("application/http; msgtype=response"),
+        "Content-Type": F.col("content_type"),
         "Content-Length": F.length(http_header) + F.length(body),
     }
     # A field whose value is null is left out.
