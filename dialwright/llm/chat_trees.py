@@ -4,6 +4,7 @@ Sorting conversations by their sequence of turns lists the leaves of their prefi
 Spark does that sort by range, which spreads even a first turn that all conversations share over
 all tasks. Each task then appends to a tree only the turns that differ from the conversation before.
 A conversation that opens like no other is a tree by itself, and stays out of the sort.
+One that is too large for a row is cut into parts first, so no task gathers more than a part of it.
 """
 
 from __future__ import annotations
@@ -28,20 +29,30 @@ from dialwright.llm.chat_template import (
     parse_turns,
     unescape,
 )
+from dialwright.operators.sequences import running_total, scan_in_slices
 from dialwright.operators.skew import attach
-from dialwright.sources.workspace import materialize, materialize_result
+from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 _TREES = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: int>>,
-    members array<struct<conv_id: bigint, leaf: int>>"""
-_CONVERSATIONS = """conv_id bigint, formatted string,
+    members array<struct<conv_id: bigint, part: bigint, leaf: int>>"""
+_CONVERSATIONS = """conv_id bigint, part bigint, formatted string,
     turns array<struct<role: string, text: string>>, loss_text string"""
 _ROWS_AT_ONCE = 256
+# What a turn weighs besides its role and text, so that empty turns fill a part too.
+_TURN_BYTES = 32
+
+# A conversation's id, and the number of the part if it is cut.
+_Name = tuple[int | None, int | None]
 
 
 def build_prefix_trees(
-    turns: DataFrame, vocabulary: Vocabulary, max_tokens: int = 8192, max_members: int = 1024
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    max_tokens: int = 8192,
+    max_members: int = 1024,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)`` as trees, one training sequence per row.
 
@@ -49,7 +60,7 @@ def build_prefix_trees(
     conversation, and a ``loss_mask`` over the assistant's texts. ``nodes`` has each turn's
     half-open token interval, the intervals of its ``ancestors``, which are all that it may attend
     to besides itself, and as ``weight`` the number of conversations through it. ``members`` has
-    each conversation's id and last node.
+    each conversation's id, ``part`` and last node.
 
     Turns go by number, null last, then by role and text; a repeated row is a further turn. A null
     role or text is empty, and rows without an id are one conversation. No rows give no trees.
@@ -60,7 +71,12 @@ def build_prefix_trees(
         max_tokens: A tree is continued in a new row rather than grow beyond this, and also where a
             task ends. A longer conversation is kept whole.
         max_members: Likewise for the number of conversations, which copies would leave unbounded.
+        part_bytes: A larger conversation is cut between turns into parts of about this size, by
+            default a million tokens. All are kept, each as a sequence with positions from 0.
+            Their numbers ascend from 0; ``part`` is null for a conversation that is whole.
     """
+    if min(max_tokens, max_members, part_bytes) < 1:
+        raise ValueError("max_tokens, max_members and part_bytes must be positive")
     schema = arrow_schema(_TREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,14 +84,15 @@ def build_prefix_trees(
         for some in batched(trees, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist([tree.as_row() for tree in some], schema)
 
-    return _depth_first(turns).mapInArrow(grow, _TREES)
+    return _depth_first(turns, part_bytes).mapInArrow(grow, _TREES)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each conversation as a model sees it from its last turn, through the attention intervals.
 
-    The columns are ``conv_id``, the ``formatted`` text, the ``turns`` parsed from that text, and
-    ``loss_text``, which is all text under the loss mask, unescaped.
+    The columns are ``conv_id``, ``part``, the ``formatted`` text, the ``turns`` parsed from that
+    text, and ``loss_text``, which is all text under the loss mask, unescaped. A conversation that
+    was cut has one row per part.
     """
     tokens = pa.concat_arrays([vocabulary.tokens, pa.array(MARKERS, pa.large_binary())])
 
@@ -90,7 +107,8 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 spans = [np.arange(at["start"], at["end"]) for at in [*leaf["ancestors"], leaf]]
                 seen = np.concatenate(spans)
                 formatted, learned = decode(ids[seen]), decode(ids[seen[mask[seen]]])
-                yield member["conv_id"], formatted, parse_turns(formatted), unescape(learned)
+                name = member["conv_id"], member["part"]
+                yield *name, formatted, parse_turns(formatted), unescape(learned)
 
     return map_slabs(
         trees.select("token_ids", "loss_mask", "nodes", "members"),
@@ -100,35 +118,61 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _depth_first(turns: DataFrame) -> DataFrame:
-    """One row per conversation, with its escaped roles and texts, beside those that begin alike."""
+def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each conversation or part, with its escaped roles and texts, beside those that begin alike."""
     # A key that is never null lets the joins below keep the partitioning of the grouping.
     key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
-    turn = F.struct(F.isnull("turn"), "turn", whole_text("role"), whole_text("text"))
-    grouped = turns.select(key, turn.alias("turn")).groupBy("key")
+    turn = F.struct(F.isnull("turn"), "turn", whole_text("role"), whole_text("text")).alias("turn")
+    rows = turns.select(key, F.lit(None).cast("bigint").alias("part"), turn)
 
     def digest(turn: Column) -> Column:
         return F.xxhash64(turn["role"], turn["text"])
 
+    outline = digest(F.min("turn")).alias("opening"), F.sum(_turn_size()).alias("size")
+    openings, (largest,) = materialize_and_measure(
+        rows.groupBy("key").agg(*outline), "openings", F.max("size")
+    )
+    if (largest or 0) > part_bytes:
+        rows = _cut_into_parts(rows, openings.where(F.col("size") > part_bytes), part_bytes)
+
     def with_common_openings() -> DataFrame:
-        openings = materialize(grouped.agg(digest(F.min("turn")).alias("opening")), "openings")
         common = openings.groupBy("opening").count().where(F.col("count") > 1)
         return attach(openings, common, ["opening"]).where(F.isnotnull("count")).select("key")
 
     sharing = materialize_result(turns.sparkSession, with_common_openings, "sharing")
-    conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    conversations = rows.groupBy("key").agg(
+        F.max("part").alias("part"), F.sort_array(F.collect_list("turn")).alias("turns")
+    )
     merging = conversations.join(sharing, "key", "semi")
     ordered = merging.withColumn("path", F.transform("turns", digest)).orderBy("path", "key")
     return (
         conversations.join(sharing, "key", "anti")
         .union(ordered.drop("path"))
         .select(
-            F.col("key").try_cast("bigint").alias("conv_id"),
+            F.substring_index("key", "/", 1).try_cast("bigint").alias("conv_id"),
+            "part",
             *(F.transform(f"turns.{name}", escape).alias(name) for name in ("role", "text")),
         )
     )
 
 
+def _turn_size() -> Column:
+    return F.octet_length("turn.role") + F.octet_length("turn.text").cast("bigint") + _TURN_BYTES
+
+
+def _cut_into_parts(rows: DataFrame, oversized: DataFrame, part_bytes: int) -> DataFrame:
+    """Number the parts of some conversations, and give all but the first a key of their own."""
+    marked = attach(rows, oversized.select("key", "size"), ["key"])
+    # Numbering the rows lets the copies of one turn spread over several slices too.
+    numbered = marked.where(F.isnotnull("size")).withColumn("copy", F.monotonically_increasing_id())
+    summed = scan_in_slices(
+        materialize(numbered, "turns"), ["key"], ["turn", "copy"], end=running_total(_turn_size())
+    )
+    part = F.call_function("div", F.col("end") - _turn_size(), F.lit(part_bytes))
+    parts = summed.select(F.concat_ws("/", "key", F.nullif(part, F.lit(0))), part, "turn")
+    return marked.where(F.isnull("size")).drop("size").union(parts)
+
+
 class _Turn(NamedTuple):
     ids: np.ndarray
     learned: bool
@@ -136,7 +180,7 @@ class _Turn(NamedTuple):
 
 def _tokenize(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[_Name, list[_Turn]]]:
     encoder = Encoder(vocabulary)
     marker_ids = {marker: [at] for at, marker in enumerate(MARKERS, len(vocabulary.tokens))}
 
@@ -152,8 +196,9 @@ def _tokenize(
             roles, texts = some["role"].flatten(), some["text"].flatten()
             turns = map(frame, *map(objects, (roles, encoder.encode(roles), encoder.encode(texts))))
             lengths = some["role"].value_lengths().to_pylist()
-            for conv_id, length in zip(some["conv_id"].to_pylist(), lengths, strict=True):
-                yield conv_id, list(islice(turns, length))
+            names = zip(some["conv_id"].to_pylist(), some["part"].to_pylist(), strict=True)
+            for name, length in zip(names, lengths, strict=True):
+                yield name, list(islice(turns, length))
 
 
 class _Tree:
@@ -161,7 +206,7 @@ class _Tree:
 
     def __init__(self) -> None:
         self.size = 0
-        self.members: list[tuple[int | None, int]] = []
+        self.members: list[tuple[*_Name, int]] = []
         self._turns: list[_Turn] = []
         self._nodes: list[dict] = []
         self._path: list[int] = []
@@ -172,7 +217,7 @@ class _Tree:
                 return depth
         return min(len(self._path), len(turns))
 
-    def add(self, conv_id: int | None, turns: list[_Turn], shared: int) -> None:
+    def add(self, name: _Name, turns: list[_Turn], shared: int) -> None:
         del self._path[shared:]
         for turn in turns[shared:]:
             start, self.size = self.size, self.size + len(turn.ids)
@@ -182,7 +227,7 @@ class _Tree:
             self._turns.append(turn)
         for node in self._path:
             self._nodes[node]["weight"] = self._nodes[node].get("weight", 0) + 1
-        self.members.append((conv_id, self._path[-1]))
+        self.members.append((*name, self._path[-1]))
 
     def _path_intervals(self) -> list[tuple[int, int]]:
         """The tokens of the latest path, with adjoining turns as one interval."""
@@ -210,16 +255,16 @@ class _Tree:
 
 
 def _merge(
-    conversations: Iterable[tuple[int | None, list[_Turn]]], max_tokens: int, max_members: int
+    conversations: Iterable[tuple[_Name, list[_Turn]]], max_tokens: int, max_members: int
 ) -> Iterator[_Tree]:
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for name, turns in conversations:
         shared = tree.shared_turns(turns)
         added = sum(len(turn.ids) for turn in turns[shared:])
         is_full = len(tree.members) >= max_members or (added and tree.size + added > max_tokens)
         if tree.members and (is_full or not shared):
             yield tree
             tree, shared = _Tree(), 0
-        tree.add(conv_id, turns, shared)
+        tree.add(name, turns, shared)
     if tree.members:
         yield tree

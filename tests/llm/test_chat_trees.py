@@ -107,6 +107,25 @@ def test_one_shuffle_gathers_the_conversations_of_both_kinds(spark, vocabulary):
     assert plan.count("partial_collect_list") == 1
 
 
+@pytest.mark.usefixtures("either_size")
+def test_huge_conversations_are_cut_into_bounded_parts_that_lose_nothing(spark, vocabulary):
+    draw = random.Random(4)
+    talk = [(draw.choice(["user", "assistant"]), prose(draw, at % 9)) for at in range(300)]
+    conversations = {1: talk, 2: talk[:2], None: [("user", "")] * 300}
+    rows = [(conv_id, at, *turn) for conv_id in (1, 2) for at, turn in enumerate(talk)][:302]
+    rows += [(None, 0, "user", None)] * 300
+    trees = build_prefix_trees(cluttered(spark, TURNS, rows), vocabulary, part_bytes=1000)
+    parts = sorted(read_conversations(trees, vocabulary).collect(), key=lambda row: row.part or 0)
+
+    assert max(len(part.formatted) for part in parts) < 1000
+    assert [part.conv_id for part in parts if part.part is None] == [2]
+    for conv_id, turns in conversations.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [tuple(turn) for part in own for turn in part.turns] == turns
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert "".join(part.loss_text for part in own) == learned
+
+
 def test_markers_inside_texts_and_roles_come_back_unchanged(spark, vocabulary):
     draw = random.Random(3)
 
