@@ -52,11 +52,14 @@ def map_slabs(
 
 
 def slabs(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``SLAB_BYTES`` bytes, or list items, in one column."""
+    """Runs of whole rows whose bytes, list items or sizes in one column fill ``SLAB_BYTES``."""
     for batch in batches:
-        values = batch[sized_by]
-        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        starts = offsets_of(length(values).fill_null(0).to_numpy())[:-1]
+        sizes = batch[sized_by]
+        if pa.types.is_list(sizes.type):
+            sizes = pc.list_value_length(sizes)
+        elif not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
+        starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
         firsts = np.flatnonzero(np.diff(starts // SLAB_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)

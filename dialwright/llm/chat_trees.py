@@ -10,7 +10,7 @@ One that is too large for a row is cut into parts first, so no task gathers more
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import arrow_schema, byte_view, map_slabs, objects, whole_text
+from dialwright.llm.batches import (
+    SLAB_BYTES,
+    arrow_schema,
+    byte_view,
+    map_slabs,
+    objects,
+    slabs,
+    whole_text,
+)
 from dialwright.llm.byte_bpe import Encoder, Vocabulary
 from dialwright.llm.chat_template import (
     ASSISTANT,
@@ -39,7 +47,7 @@ _TREES = """token_ids array<int>, position_ids array<int>, loss_mask array<boole
     members array<struct<conv_id: bigint, part: bigint, leaf: int>>"""
 _CONVERSATIONS = """conv_id bigint, part bigint, formatted string,
     turns array<struct<role: string, text: string>>, loss_text string"""
-_ROWS_AT_ONCE = 256
+_TOKENS_AT_ONCE = SLAB_BYTES // 8
 # What a turn weighs besides its role and text, so that empty turns fill a part too.
 _TURN_BYTES = 32
 
@@ -80,9 +88,14 @@ def build_prefix_trees(
     schema = arrow_schema(_TREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _merge(_tokenize(batches, vocabulary), max_tokens, max_members)
-        for some in batched(trees, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist([tree.as_row() for tree in some], schema)
+        rows, tokens = [], 0
+        for tree in _merge(_tokenize(batches, vocabulary), max_tokens, max_members):
+            rows.append(tree.as_row())
+            tokens += tree.size
+            if tokens >= _TOKENS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, tokens = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return _depth_first(turns, part_bytes).mapInArrow(grow, _TREES)
 
@@ -119,7 +132,7 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Each conversation or part, with its escaped roles and texts, beside those that begin alike."""
+    """Each conversation or part, with escaped roles and texts, beside those that begin alike."""
     # A key that is never null lets the joins below keep the partitioning of the grouping.
     key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
     turn = F.struct(F.isnull("turn"), "turn", whole_text("role"), whole_text("text")).alias("turn")
@@ -128,9 +141,9 @@ def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
     def digest(turn: Column) -> Column:
         return F.xxhash64(turn["role"], turn["text"])
 
-    outline = digest(F.min("turn")).alias("opening"), F.sum(_turn_size()).alias("size")
+    opening, size = digest(F.min("turn")).alias("opening"), F.sum(_turn_size()).alias("size")
     openings, (largest,) = materialize_and_measure(
-        rows.groupBy("key").agg(*outline), "openings", F.max("size")
+        rows.groupBy("key").agg(opening, size), "openings", F.max("size")
     )
     if (largest or 0) > part_bytes:
         rows = _cut_into_parts(rows, openings.where(F.col("size") > part_bytes), part_bytes)
@@ -141,7 +154,7 @@ def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
 
     sharing = materialize_result(turns.sparkSession, with_common_openings, "sharing")
     conversations = rows.groupBy("key").agg(
-        F.max("part").alias("part"), F.sort_array(F.collect_list("turn")).alias("turns")
+        F.max("part").alias("part"), size, F.sort_array(F.collect_list("turn")).alias("turns")
     )
     merging = conversations.join(sharing, "key", "semi")
     ordered = merging.withColumn("path", F.transform("turns", digest)).orderBy("path", "key")
@@ -151,6 +164,7 @@ def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
         .select(
             F.substring_index("key", "/", 1).try_cast("bigint").alias("conv_id"),
             "part",
+            "size",
             *(F.transform(f"turns.{name}", escape).alias(name) for name in ("role", "text")),
         )
     )
@@ -190,15 +204,12 @@ def _tokenize(
         ids = np.concatenate([*heading, text_ids, closing], dtype=np.int32)
         return _Turn(ids, role == ASSISTANT)
 
-    for batch in batches:
-        for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            some = batch.slice(first, _ROWS_AT_ONCE)
-            roles, texts = some["role"].flatten(), some["text"].flatten()
-            turns = map(frame, *map(objects, (roles, encoder.encode(roles), encoder.encode(texts))))
-            lengths = some["role"].value_lengths().to_pylist()
-            names = zip(some["conv_id"].to_pylist(), some["part"].to_pylist(), strict=True)
-            for name, length in zip(names, lengths, strict=True):
-                yield name, list(islice(turns, length))
+    for slab in slabs(batches, "size"):
+        roles, texts = slab["role"].flatten(), slab["text"].flatten()
+        turns = map(frame, *map(objects, (roles, encoder.encode(roles), encoder.encode(texts))))
+        names = zip(slab["conv_id"].to_pylist(), slab["part"].to_pylist(), strict=True)
+        for name, length in zip(names, slab["role"].value_lengths().to_pylist(), strict=True):
+            yield name, list(islice(turns, length))
 
 
 class _Tree:
