@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, count
@@ -36,10 +37,11 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Visible Latin-1 bytes stand for themselves; the others take the code points from 256 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_TO_CHARACTER = dict(zip((byte for byte in range(256) if byte not in _VISIBLE), count(256)))
-_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_STAND_INS = dict(zip((byte for byte in range(256) if byte not in _VISIBLE), count(256)))
+_BYTE_TO_CHARACTER = [_STAND_INS.get(byte, byte) for byte in range(256)]
+_CHARACTER_TO_BYTE = {character: byte for byte, character in enumerate(_BYTE_TO_CHARACTER)}
 
-_WORDS_PER_CALL = 1024
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 # The memory that a task spends on remembering encoded words, and what one entry adds to its bytes.
 _MEMO_BYTES, _MEMO_ENTRY_BYTES = 96 << 20, 140
 
@@ -65,7 +67,7 @@ class Vocabulary:
         """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         ranks = {
-            base64.b64decode(token).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(rank)
+            _as_characters(base64.b64decode(token)): int(rank)
             for token, rank in batched(file.read_bytes().split(), 2)
         }
         in_order = sorted(ranks, key=ranks.get)
@@ -91,6 +93,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._model = self._tokenizer.model
         data, offsets = byte_view(vocabulary.tokens)
         continues = (data & 0xC0) == 0x80
         self._token_bytes = np.diff(offsets)
@@ -102,10 +105,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         data, bounds = byte_view(texts)
-        # No match of the split pattern runs from a visible character into white space.
+        # No match of the split pattern runs from a visible character into white space, or from a
+        # letter or digit into anything else.
         cuts = np.zeros(len(data) + 1, bool)
         before, after = data[:-1], data[1:]
+        alphanumeric = np.frombuffer(data.tobytes().translate(_IS_ALPHANUMERIC), bool)
         cuts[1:-1] = (before > 0x20) & (before < 0x7F) & ((after == 0x20) | (after == 0x0A))
+        cuts[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (after < 0x80)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
 
@@ -126,15 +132,23 @@ class Encoder:
         """Each word's ids, as the bytes of 32-bit integers."""
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        for new in batched([word for word in words if word not in memo], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode([word.decode() for word in new], is_pretokenized=True)
-            ids = np.array(encoding.ids, np.int32)
-            word_edges = offsets_of([len(word) for word in new])
-            firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges)
-            memo.update(zip(new, objects(byte_strings(ids, 4 * firsts)), strict=True))
-            self._memo_bytes += word_edges[-1] + ids.nbytes + len(new) * _MEMO_ENTRY_BYTES
-        return pa.array([memo[word] for word in words], pa.large_binary())
+        known = self._memo.get
+        return pa.array([known(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        # A run of letters is one match of the split pattern, and splitting costs more than merging.
+        if text.removeprefix(" ").isalpha():
+            ids = [token.id for token in self._model.tokenize(_as_characters(word))]
+        else:
+            ids = self._tokenizer.encode(text).ids
+        packed = self._memo[word] = array("i", ids).tobytes()
+        self._memo_bytes += len(word) + len(packed) + _MEMO_ENTRY_BYTES
+        return packed
+
+
+def _as_characters(data: bytes) -> str:
+    return data.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 
 
 def encode_documents(

@@ -29,8 +29,11 @@ _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 
 def escape(text: Column) -> Column:
     """The text in a form that holds no marker."""
-    marker_starts = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in MARKERS)
-    return F.regexp_replace(text, "|".join([r"\\", *marker_starts]), r"$0\\")
+    # One test of a character class passes over all that cannot start a marker.
+    starts = re.escape("".join(sorted({"\\", *(marker[0] for marker in MARKERS)})))
+    marker_rests = (f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})" for marker in MARKERS)
+    needs_escape = "|".join([r"(?<=\\)", *marker_rests])
+    return F.regexp_replace(text, f"[{starts}](?:{needs_escape})", r"$0\\")
 
 
 def unescape(text: str) -> str:

@@ -10,7 +10,7 @@ One that is too large for a row is cut into parts first, so no task gathers more
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from dialwright.llm.batches import (
     byte_view,
     map_slabs,
     objects,
+    offsets_of,
     slabs,
     whole_text,
 )
@@ -109,26 +110,40 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     tokens = pa.concat_arrays([vocabulary.tokens, pa.array(MARKERS, pa.large_binary())])
 
-    def decode(ids: np.ndarray) -> str:
-        return byte_view(tokens.take(ids))[0].tobytes().decode()
-
-    def conversations(slab: pa.RecordBatch) -> Iterator[tuple]:
-        for ids, mask, nodes, members in zip(*slab.columns, strict=True):
-            ids, mask, nodes = np.asarray(ids.values), np.asarray(mask.values), nodes.as_py()
-            for member in members.as_py():
-                leaf = nodes[member["leaf"]]
-                spans = [np.arange(at["start"], at["end"]) for at in [*leaf["ancestors"], leaf]]
-                seen = np.concatenate(spans)
-                formatted, learned = decode(ids[seen]), decode(ids[seen[mask[seen]]])
-                name = member["conv_id"], member["part"]
-                yield *name, formatted, parse_turns(formatted), unescape(learned)
-
-    return map_slabs(
-        trees.select("token_ids", "loss_mask", "nodes", "members"),
-        "token_ids",
-        lambda slab: zip(*conversations(slab), strict=True),
-        _CONVERSATIONS,
+    def conversations(slab: pa.RecordBatch) -> list:
+        ids, members = slab["token_ids"].flatten(), slab["members"].flatten()
+        mask = np.asarray(slab["loss_mask"].flatten())
+        spans, offsets = _visible_spans(slab)
+        formatted = _decode_spans(tokens.take(ids), spans, offsets)
+        learned = _decode_spans(tokens.take(ids.filter(mask)), offsets_of(mask)[spans], offsets)
+        name = members.field("conv_id"), members.field("part")
+        return [*name, formatted, list(map(parse_turns, formatted)), list(map(unescape, learned))]
+
+    needed = trees.select("token_ids", "loss_mask", "nodes", "members")
+    return map_slabs(needed, "token_ids", conversations, _CONVERSATIONS)
+
+
+def _visible_spans(trees: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """What each member's last turn sees, as ragged intervals of all these trees' tokens."""
+    n_members = trees["members"].value_lengths().to_numpy()
+    first_token, first_node = (
+        np.repeat(offsets_of(trees[name].value_lengths().to_numpy())[:-1], n_members)
+        for name in ("token_ids", "nodes")
     )
+    leaf = first_node + trees["members"].flatten().field("leaf").to_numpy()
+    leaves = trees["nodes"].flatten().take(leaf)
+    ancestors = leaves.field("ancestors")
+    n_above = ancestors.value_lengths().to_numpy()
+    above, own = (np.c_[at.field("start"), at.field("end")] for at in (ancestors.flatten(), leaves))
+    spans = np.insert(above, np.cumsum(n_above), own, axis=0)
+    return spans + np.repeat(first_token, n_above + 1)[:, None], offsets_of(n_above + 1)
+
+
+def _decode_spans(tokens: pa.Array, spans: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """The text of each run of token intervals."""
+    data, ends = byte_view(tokens)
+    pieces = [data[start:end] for start, end in ends[spans].tolist()]
+    return [b"".join(pieces[first:end]).decode() for first, end in pairwise(offsets)]
 
 
 def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:

@@ -3,7 +3,9 @@
 import base64
 import os
 import random
+import sys
 from hashlib import sha256
+from itertools import batched, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +54,13 @@ def test_any_texts_encode_as_in_tiktoken(encoder, expected_ids, texts):
     assert found.to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_letter_and_every_ascii_neighbour_encodes_as_in_tiktoken(encoder, expected_ids):
+    letters = filter(str.isalpha, map(chr, range(sys.maxunicode + 1)))
+    texts = [" é" + "".join(some) for some in batched(letters, 8)]
+    texts += [f"a{chr(first)}{chr(second)}s" for first, second in product(range(128), repeat=2)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_forgetting_known_words_changes_nothing(encoder, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 0)
     for text in ("old words and new", "new words and old"):
