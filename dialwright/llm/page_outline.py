@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 # What the markup itself says about an element. A suspect is furniture unless it wraps the article.
 PLAIN, ARTICLE, MAIN, FURNITURE, _SUSPECT = "plain", "article", "main", "furniture", "suspect"
+# A header is a suspect that may also be the article's own.
+_HEADER = "header"
 
 
 def _names(text: str) -> frozenset[str]:
@@ -28,6 +30,8 @@ _BLOCKS = (_CONTAINERS | _GRIDS) | _names(
     "address blockquote caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup "
     "legend li p pre summary th"
 )
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_ENTRIES = _names("article div li section")
 _EMPTY = _names("area base col embed img input link meta param source track wbr")
 _UNSEEN = _names("audio button canvas datalist object select svg template video")
 # The open elements, besides a paragraph, that a start tag ends.
@@ -50,6 +54,9 @@ _FURNITURE_WORDS = _names(
     "subscribe toolbar topbar widget"
 )
 
+# The longest line that is taken for an author's name and a date.
+_BYLINE_CHARS = 60
+
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
@@ -83,6 +90,8 @@ class Element:
         texts: The text blocks directly in it.
         link_chars: How much of that text is in links.
         headline: Whether a top-level heading is directly in it.
+        first_block: How many text blocks of the page come before it.
+        entry: Whether it opens with a byline or a link and goes on, as comments and teasers do.
     """
 
     parent: int
@@ -93,6 +102,8 @@ class Element:
     texts: list[str] = field(default_factory=list)
     link_chars: int = 0
     headline: bool = False
+    first_block: int = 0
+    entry: bool = False
 
 
 class _Open(NamedTuple):
@@ -116,9 +127,13 @@ def read_page(html: str, use_markup: bool) -> tuple[list[Element], list[tuple[in
     reader.end_block()
 
     elements = reader.elements
-    cues = _settled_cues(elements) if use_markup else [PLAIN] * len(elements)
-    for element, cue in zip(elements, cues, strict=True):
+    parents = [element.parent for element in elements]
+    n_blocks = branch_totals(parents, (len(element.texts) for element in elements))
+    cues = _settled_cues(elements, parents) if use_markup else [PLAIN] * len(elements)
+    for element, cue, held in zip(elements, cues, n_blocks, strict=True):
         element.cue = cue
+        if held > 1 and element.label.partition(".")[0] in _ENTRIES:
+            element.entry = reader.opens_entry[element.first_block]
     return elements, reader.blocks
 
 
@@ -142,28 +157,37 @@ class _Reader:
     def __init__(self) -> None:
         self.elements = [Element(0, "body")]
         self.blocks: list[tuple[int, str]] = []
+        self.opens_entry: list[bool] = []
         self._stack = [_Open("", 0, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_depth = 0
+        self._link_depth = self._link_chars = 0
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].unseen:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(text)
             if self._link_depth:
-                self.elements[self._stack[-1].place].link_chars += len(" ".join(text.split()))
+                self._link_chars += len(" ".join(text.split()))
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append((self._stack[-1].place, text))
-            self.elements[self._stack[-1].place].texts.append(text)
+            tag, place, _ = self._stack[-1]
+            self.blocks.append((place, text))
+            self.elements[place].texts.append(text)
+            self.elements[place].link_chars += self._link_chars
+            is_byline = len(text) <= _BYLINE_CHARS and text[-1] not in ".!?"
+            is_link = 2 * self._link_chars > len(text)
+            self.opens_entry.append(is_link or (is_byline and tag not in _HEADINGS))
         self._pieces.clear()
+        self._link_chars = 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
             self.end_block()
         elif tag in _BLOCKS:
+            if tag in ("div", "p") and self._stack[-1].tag == "li":
+                self._give_item_an_element()
             self.end_block()
             while self._stack[-1].tag in ("p", *_ENDED_BY.get(tag, "").split()):
                 self._pop()
@@ -174,7 +198,9 @@ class _Reader:
             if not attributes.endswith("/"):
                 self._push(tag, self._stack[-1].place, True)
         elif tag == "a" and "href" in attributes.lower():
-            self._link_depth = len(self._stack)
+            # A headline often links to its own article; a logo links to the home page.
+            if not self._open_tags["h1"] or _attribute_values(attributes).get("href") == "/":
+                self._link_depth = len(self._stack)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -209,18 +235,27 @@ class _Reader:
         place = self._stack[-1].place
         around = self.elements[place]
         label, cue = _describe(tag, attributes) if attributes else (tag, _CUES.get(tag, PLAIN))
-        if tag == "header" and not around.in_content:
-            cue = FURNITURE
+        if tag == "header" and cue == PLAIN and not around.in_content:
+            cue = _HEADER
         around.style.append(label)
         is_layout = tag in _CONTAINERS or (tag in _GRIDS and not around.in_content)
         if is_layout or label != tag or cue != PLAIN:
-            in_content = around.in_content or cue in (ARTICLE, MAIN)
-            self.elements.append(Element(place, label, cue, in_content))
-            place = len(self.elements) - 1
+            place = self._add_element(place, label, cue)
         if tag == "h1":
             self.elements[place].headline = True
         return place
 
+    def _give_item_an_element(self) -> None:
+        """A list item that turns out to hold blocks of its own is layout, not just a line."""
+        outer, item = self._stack[-2:]
+        if item.place == outer.place:
+            self._stack[-1] = item._replace(place=self._add_element(item.place, item.tag, PLAIN))
+
+    def _add_element(self, parent: int, label: str, cue: str) -> int:
+        in_content = self.elements[parent].in_content or cue in (ARTICLE, MAIN)
+        self.elements.append(Element(parent, label, cue, in_content, first_block=len(self.blocks)))
+        return len(self.elements) - 1
+
 
 def _attribute_values(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -231,27 +266,31 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     values = _attribute_values(attributes)
     names = _DESCRIPTION.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     cue = _CUES.get(values.get("role", "").lower()) or _CUES.get(tag, PLAIN)
-    words = map(str.lower, _NAME_WORD.findall(names))
-    if cue in (PLAIN, ARTICLE) and not _FURNITURE_WORDS.isdisjoint(words):
-        cue = _SUSPECT
+    words = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    if cue in (PLAIN, ARTICLE) and words:
+        cue = _HEADER if words == {"header"} else _SUSPECT
     return ".".join([tag, *_DIGITS.sub("", names).split()]), cue
 
 
-def _settled_cues(elements: list[Element]) -> list[str]:
-    """Clear the suspects that wrap the content, and extend furniture to all that it holds."""
-    parents = [element.parent for element in elements]
+def _settled_cues(elements: list[Element], parents: list[int]) -> list[str]:
+    """Clear the suspects that wrap or head the content, and extend furniture to all it holds."""
     chars = branch_totals(parents, (sum(map(len, element.texts)) for element in elements))
     headlines = branch_totals(parents, (element.headline for element in elements))
     anchors = branch_totals(
         parents, (e.cue == MAIN or (e.headline and e.in_content) for e in elements)
     )
+    menus = branch_totals(parents, (element.cue == FURNITURE for element in elements))
+    last_headline = max((at for at, e in enumerate(elements) if e.headline), default=None)
+    titles = branch_totals(parents, (at == last_headline for at in range(len(elements))))
     cues = []
     for place, element in enumerate(elements):
         if place and cues[element.parent] == FURNITURE:
             cues.append(FURNITURE)
-        elif element.cue == _SUSPECT:
+        elif element.cue in (_SUSPECT, _HEADER):
             wraps_content = anchors[place] or (headlines[place] and 2 * chars[place] > chars[0])
-            cues.append(PLAIN if wraps_content else FURNITURE)
+            is_inner_header = element.cue == _HEADER and element.parent and not menus[place]
+            heads_content = is_inner_header and titles[place]
+            cues.append(PLAIN if wraps_content or heads_content else FURNITURE)
         else:
             cues.append(element.cue)
     return cues

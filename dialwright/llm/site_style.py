@@ -8,7 +8,8 @@ pages. Only hashes and counts are shuffled while the tree is built.
 
 Entropy cannot tell an article from a rotating advert or from reader comments, and knows nothing
 about a host with one page. What the markup declares (``nav``, ``class="ad"``, ``article``) and the
-share of link text therefore weigh on a node's importance as well.
+share of link text therefore weigh on a node's importance as well. Comments and teasers that declare
+nothing show in the merged tree as a style that repeats among siblings: a byline or link, then text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -42,11 +43,13 @@ _LEAST_SITE_PAGES = 4
 # Shares of a page's informative text: declared content is believed from the first, a branch is
 # never removed whole from the second, and it is taken as the main one from the third.
 _CREDIBLE_SHARE, _ESSENTIAL_SHARE, _DOMINANT_SHARE = 1 / 5, 1 / 3, 2 / 3
+# The share of a host's equally labelled siblings that must look like entries to make them a list.
+_LISTED_SHARE = 0.8
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINE = """host string, layout bigint, content bigint, nodes array<struct<
     node: bigint, parent: int, label: string, cue: string, headline: boolean, parent_node: bigint,
-    style: bigint, chars: bigint, link_chars: bigint,
+    style: bigint, chars: bigint, link_chars: bigint, entry: boolean,
     features: array<struct<feature: bigint, length: bigint>>>>"""
 _BLOCKS = """page_id bigint, url string, layout bigint,
     blocks array<struct<place: int, text: string>>"""
@@ -89,7 +92,8 @@ def site_style_tree(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     Besides ``host``, ``node``, ``parent_node`` and ``label``, a row has the number of ``pages``
     with the node, its number of ``styles``, its mean ``chars`` and ``link_chars``, and two
     importances from 0 to 1: ``presentation``, the entropy of its styles, and ``content``, one
-    minus the mean entropy with which its text blocks are spread over the host's pages.
+    minus the mean entropy with which its text blocks are spread over the host's pages. A node is
+    ``listed`` if it is one of a run of entries, such as comments or teasers.
     """
     return _merge(_outlines(_with_host(pages), use_markup))
 
@@ -144,19 +148,28 @@ def _merge(outlines: DataFrame) -> DataFrame:
         keep_first(outlines, ["layout", "content"], [F.xxhash64("nodes")]), "outlines"
     )
     nodes = distinct.select("host", F.inline("nodes"))
+    siblings = Window.partitionBy("host", "parent_node", "label")
+    entry_share = F.sum("entries").over(siblings) / F.sum("pages").over(siblings)
     identity, uses, pages = ["host", "node", "parent_node", "label"], F.col("uses"), F.sum("uses")
 
     style_entropy = F.try_divide(F.log(pages) - F.sum(uses * F.log(uses)) / pages, F.log(pages))
     looks = (
         nodes.groupBy(*identity, "style")
-        .agg(F.count("*").alias("uses"), *(F.sum(c).alias(c) for c in ("chars", "link_chars")))
+        .agg(
+            F.count("*").alias("uses"),
+            F.count_if("entry").alias("entries"),
+            *(F.sum(c).alias(c) for c in ("chars", "link_chars")),
+        )
         .groupBy(*identity)
         .agg(
             pages.alias("pages"),
             F.count("*").alias("styles"),
+            F.sum("entries").alias("entries"),
             *((F.sum(c) / pages).alias(c) for c in ("chars", "link_chars")),
             F.round(F.coalesce(style_entropy, F.lit(1.0)), 6).alias("presentation"),
         )
+        .withColumn("listed", (F.count("*").over(siblings) > 1) & (entry_share >= _LISTED_SHARE))
+        .drop("entries")
     )
     texts = (
         nodes.select("node", F.inline("features"))
@@ -176,7 +189,7 @@ def _merge(outlines: DataFrame) -> DataFrame:
 def _judge_layouts(outlines: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """``(layout, keep)``: for each node of a layout, whether the text directly in it stays."""
     shape = ["parent", "label", "cue", "headline"]
-    figures = ["styles", "presentation", "content", "chars", "link_chars"]
+    figures = ["styles", "presentation", "content", "chars", "link_chars", "listed"]
     nodes = (
         outlines.select("layout", F.posexplode("nodes").alias("place", "at"))
         .select("layout", "place", "at.node", *(f"at.{name}" for name in shape))
@@ -197,7 +210,7 @@ def _judge_layouts(outlines: DataFrame, tree: DataFrame, threshold: float) -> Da
 
 def _prune(nodes: list[SimpleNamespace], threshold: float) -> list[bool]:
     parents = [node.parent for node in nodes]
-    informative = _informative_chars(nodes, parents, threshold)
+    informative = _without_entries(nodes, parents, _informative_chars(nodes, parents, threshold))
     mass = branch_totals(parents, informative)
     main = _main_branch(nodes, parents, informative, mass)
     inside = with_descendants(parents, (node.place == main for node in nodes))
@@ -249,6 +262,29 @@ def _informative_chars(
     return chars
 
 
+def _without_entries(
+    nodes: list[SimpleNamespace], parents: list[int], informative: list[float]
+) -> list[float]:
+    """Give no weight to comments and teasers, nor to the caption of their list.
+
+    An entry stays if it has the headline, stands among the article's own paragraphs, or outweighs
+    all text outside the lists, as the posts of a forum do.
+    """
+    mass = branch_totals(parents, informative)
+    headlines = branch_totals(parents, (node.headline for node in nodes))
+    entries = [node.listed and not headlines[node.place] for node in nodes]
+    own = zip(informative, with_descendants(parents, entries), strict=True)
+    besides = branch_totals(parents, (size * (not in_entry) for size, in_entry in own))
+    minor = [entries[n.place] and informative[n.parent] < mass[n.place] < besides[0] for n in nodes]
+    captions = {
+        parent
+        for place, parent in enumerate(parents)
+        if minor[place] and besides[parent] < mass[place] and not headlines[parent]
+    }
+    removed = with_descendants(parents, minor)
+    return [0.0 if removed[at] or at in captions else size for at, size in enumerate(informative)]
+
+
 def _main_branch(
     nodes: list[SimpleNamespace], parents: list[int], informative: list[float], mass: list[float]
 ) -> int:

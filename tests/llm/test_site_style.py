@@ -38,6 +38,21 @@ DECLARED_LAYOUTS = {
         <div class=sidebar>VARIED</div></div><form><label>VARIED</label><input></form>""",
     "wrapped": "<form id=all><div class=menu>VARIED</div><div>ARTICLE</div></form>",
 }
+# Comments and teasers change from page to page, and nothing in the markup names them.
+UNNAMED_LISTS = {
+    "boxes": "<div class=c>ARTICLE</div><div class=q><h3>Your say</h3>"
+    + "<div class=k><div class=u>NAME wrote:</div><p>VARIED VARIED</p></div>" * 7,
+    "items": "<div class=c>ARTICLE</div><ol>"
+    + "<li><a href=/u>NAME</a> 3 days ago<p>VARIED VARIED</p><a href=#>Reply</a></li>" * 7,
+    "inside": "<article>ARTICLE<div><h3>NAME</h3>" + "<div><b>NAME</b><p>VARIED</div>" * 3,
+    "teasers": "<table><tr><td>ARTICLE<td>" + "<div><a href=/t>NAME</a><p>VARIED VARIED</div>" * 4,
+}
+HEADLINE_LAYOUTS = {
+    "class": "<div class=post><div class=post-header><h1>TITLE</h1></div><div>LINES</div></div>",
+    "tag": "<header><h1>Our site</h1></header><div><header><h1>TITLE</h1></header>LINES</div>",
+    "link": "<div class=l><h1><a href=/>Our site</a></h1></div>"
+    "<div><h1 class=t><a href=/story>TITLE</a></h1>LINES</div>",
+}
 
 
 def sites(layouts, size):
@@ -46,8 +61,10 @@ def sites(layouts, size):
     for host, layout in layouts.items():
         for _ in range(size):
             title, lines = prose(draw, 4), [prose(draw, 25) for _ in range(draw.randint(1, 5))]
-            article = f"<h1>{title}</h1>" + "".join(f"<p>{line}</p>" for line in lines)
-            body = re.sub("VARIED", lambda _: prose(draw, 8), layout).replace("ARTICLE", article)
+            body = re.sub("VARIED", lambda _: prose(draw, 8), layout)
+            body = re.sub("NAME", lambda _: prose(draw, 2), body)
+            body = body.replace("ARTICLE", "<h1>TITLE</h1>LINES").replace("TITLE", title)
+            body = body.replace("LINES", "".join(f"<p>{line}</p>" for line in lines))
             texts[len(rows)] = "\n".join([title, *lines])
             rows.append((len(rows), f"https://{host}.example/{len(rows)}", f"<body>{body}"))
     return rows, texts
@@ -71,6 +88,25 @@ def test_declared_furniture_goes_even_if_it_varies(spark, size):
     assert extract(spark, rows) == texts
 
 
+@pytest.mark.parametrize("size", [1, 12])
+def test_unnamed_comments_and_teasers_go_and_headlines_stay(spark, size):
+    rows, texts = sites(UNNAMED_LISTS | HEADLINE_LAYOUTS, size)
+    assert extract(spark, rows) == texts
+
+
+def test_lists_that_are_the_article_stay(spark):
+    layouts = {
+        "forum": "<h1>NAME</h1><div>" + "<div class=k><b>NAME</b><p>VARIED VARIED</div>" * 5,
+        "interview": "<div>ARTICLE" + "<div class=k><b>NAME</b><p>VARIED</div>" * 5,
+        "chapters": "<div>ARTICLE<div>" + "<section><h2>NAME</h2><p>VARIED</section>" * 5,
+        "figures": "<div>ARTICLE<table>" + "<tr><td>NAME<td>VARIED" * 5,
+        "steps": "<div>ARTICLE<ol>" + "<li><p>VARIED.<p>VARIED." * 5,
+    }
+    rows, _ = sites(layouts, 6)
+    whole = {at: "\n".join(filter(None, re.split("<[^>]*>", page))) for at, _, page in rows}
+    assert extract(spark, rows) == whole
+
+
 def test_an_article_under_many_addresses_is_no_template(spark):
     rows, texts = sites(BARE_LAYOUTS, 6)
     copies = [(number, f"http://DIVS.example:80/{number}", rows[0][2]) for number in range(50, 200)]
