@@ -10,6 +10,10 @@
    connected components.
 
 No step drops a link. Shingles are compared by 64-bit hashes.
+
+Counting the links in a family of near copies takes all pairs of its groups. Where only components
+are wanted, a huge family is first connected through one hub group, and its groups then meet only
+those outside it.
 """
 
 from __future__ import annotations
@@ -25,23 +29,36 @@ from pyspark.sql import functions as F
 
 from dialwright.llm.batches import arrow_schema, objects, slabs
 from dialwright.llm.shingle_profiles import shingle_profiles
-from dialwright.llm.token_groups import GROUP_COLUMNS, Group, Member, form_groups, links_between
+from dialwright.llm.token_groups import (
+    GROUP_COLUMNS,
+    NO_FAMILY,
+    Group,
+    Member,
+    form_groups,
+    links_between,
+)
 from dialwright.operators.graph import connected_components
 from dialwright.operators.ranking import keep_first
 from dialwright.operators.skew import attach
-from dialwright.sources.workspace import materialize, materialize_result
+from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 _LINKS = "node bigint, neighbour bigint, n_links bigint"
 _GROUPS_AT_ONCE = 128
+# Hubs are tried where one token brings more sets than the first number together, and what they
+# connect is a family above the second. Both choose between exact ways, and change no result.
+_CROWD_SETS, _FAMILY_SETS = 16_384, 512
 
 
-def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, width: int = 5, threshold: float = 0.75, *, count_links: bool = True
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each row of ``(doc_id, text)``.
 
     A document's set is its distinct runs of ``width`` words, split at ASCII white space and with
     A-Z in lower case; a shorter text is one shingle. Two documents are linked if the intersection
     of their sets is at least ``threshold`` of the union. ``component_id`` is the smallest id that
-    links lead to, and ``n_links`` the number of documents that this one is linked with.
+    links lead to, and ``n_links`` the number of documents that this one is linked with. Without
+    ``count_links`` that column is left out, and huge families of near copies cost far less.
 
     A null text, or one without words, is linked with nothing. Texts of any length count whole.
     Every row is a document, so a repeated row is linked with its repeats. A null id names no
@@ -55,12 +72,11 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
 
     def label_linked_sets() -> DataFrame:
         sets = _distinct_sets(profiles.where(shares_enough))
-        groups = _token_groups(sets, share)
-        links = _open_groups(groups, _meeting_groups(groups, share), share)
-        return _label_sets(sets, materialize(links, "links"))
+        find_links = _all_links if count_links else _connecting_links
+        return _label_sets(sets, materialize(find_links(sets, share), "links"))
 
     labels = materialize_result(documents.sparkSession, label_linked_sets, "labels")
-    return (
+    labelled = (
         attach(profiles.where(shares_enough), labels, ["digest"])
         .unionByName(profiles.where(~shares_enough), allowMissingColumns=True)
         .select(
@@ -70,6 +86,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
     )
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -80,7 +97,7 @@ def drop_near_duplicates(
     Of several rows under that id one stays, chosen by its text. Rows without an id cannot be told
     apart, and all stay.
     """
-    components = jaccard_components(documents, width, threshold)
+    components = jaccard_components(documents, width, threshold, count_links=False)
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     # The texts are shuffled once, for both the removal of repeats and the join.
@@ -100,42 +117,91 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
+def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    groups = _token_groups(sets.withColumn("family", F.lit(NO_FAMILY)), threshold)
+    return _open_groups(groups, _meetings(groups, _telling_postings(groups), threshold), threshold)
+
+
+def _connecting_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``_all_links``, but for links between sets that are connected without them."""
+    groups = _token_groups(sets.withColumn("family", F.lit(NO_FAMILY)), threshold)
+    postings = _telling_postings(groups)
+    spokes, (n_spokes,) = materialize_and_measure(_hub_meetings(postings), "spokes", F.count("*"))
+    if not n_spokes:
+        return _open_groups(groups, _meetings(groups, postings, threshold), threshold)
+
+    known = materialize(_open_groups(groups, spokes, threshold), "links")
+    families, (n_members,) = materialize_and_measure(_families(known), "families", F.count("*"))
+    if n_members:
+        placed = sets.join(families, "node", "left").fillna({"family": NO_FAMILY})
+        groups = _token_groups(placed, threshold)
+        postings = _telling_postings(groups)
+    return known.union(_open_groups(groups, _meetings(groups, postings, threshold), threshold))
+
+
+def _hub_meetings(postings: DataFrame) -> DataFrame:
+    """Each group in a crowd, paired with itself and with the largest group of its largest crowd."""
+    hub = F.max_by("group", F.struct("members", "group")).alias("hub")
+    crowds = postings.groupBy("token").agg(F.sum("members").alias("crowd"), hub)
+    return (
+        postings.join(crowds.where(F.col("crowd") > _CROWD_SETS), "token")
+        .groupBy(F.col("group").alias("first"))
+        .agg(F.max_by("hub", F.struct("crowd", "hub")).alias("hub"))
+        .select("first", F.explode(F.array_distinct(F.array("first", "hub"))).alias("second"))
+    )
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """``(node, family)`` for the large components of some links."""
+    members = connected_components(links.select("node", "neighbour"))
+    large = members.groupBy("component").count().where(F.col("count") > _FAMILY_SETS)
+    placed = attach(members, large, ["component"]).where(F.isnotnull("count"))
+    return placed.select("node", F.col("component").alias("family"))
+
+
 def _token_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     schema = arrow_schema(GROUP_COLUMNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
-            Member(*figures, np.frombuffer(shared, np.int64))
+            Member(*figures, np.frombuffer(shared, np.int64), family)
             for slab in slabs(batches, "shared")
-            for *figures, shared in zip(*map(objects, slab.columns), strict=True)
+            for *figures, shared, family in zip(*map(objects, slab.columns), strict=True)
         )
         for rows in batched(form_groups(members, threshold), _GROUPS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     # A sort by range spreads a huge family of near copies over as many tasks as it fills.
     neighbours = sets.where(F.col("shared").isNotNull()).orderBy(
-        "first_key", "second_key", "n_shingles", "node"
+        "family", "first_key", "second_key", "n_shingles", "node"
     )
-    members = neighbours.select("node", "n_shingles", "copies", "shared")
+    members = neighbours.select("node", "n_shingles", "copies", "shared", "family")
     return materialize(members.mapInArrow(cut, GROUP_COLUMNS), "groups")
 
 
-def _meeting_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(first, second)``: once each, the pairs of groups that can hold a link."""
-    postings = _telling_postings(groups)
+def _meetings(groups: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(first, second)``: once each, the pairs of groups that can hold a link.
+
+    Groups of one family are never paired: a posting looks up only the other families of its token.
+    """
+    is_single = F.col("family") == NO_FAMILY
+    indexed = postings.where("indexed").withColumnRenamed("family", "sought")
+    seeking = postings.join(indexed.select("token", "sought").distinct(), "token").where(
+        is_single | (F.col("family") != F.col("sought"))
+    )
     larger, smaller = F.col("larger.group"), F.col("smaller.group")
     sizes_fit = (F.col("smaller.least") <= F.col("larger.most")) & (
         F.col("smaller.most") * threshold.denominator >= F.col("larger.least") * threshold.numerator
     )
     across = (
-        postings.alias("larger")
+        seeking.alias("larger")
         .hint("merge")
-        .join(postings.where("indexed").alias("smaller"), "token")
+        .join(indexed.alias("smaller"), ["token", "sought"])
         .where((larger != smaller) & sizes_fit)
         .select(F.least(larger, smaller), F.greatest(larger, smaller))
         .toDF("first", "second")
     )
-    within = groups.where(F.size("content.nodes") > 1).select("group", "group")
+    within = groups.where(is_single & (F.size("content.nodes") > 1)).select("group", "group")
     return across.distinct().union(within)
 
 
@@ -146,6 +212,8 @@ def _telling_postings(groups: DataFrame) -> DataFrame:
     """
     postings = groups.select(
         "group",
+        "family",
+        F.size("content.sizes").alias("members"),
         F.array_min("content.sizes").alias("least"),
         F.array_max("content.sizes").alias("most"),
         F.inline(F.arrays_zip("prefix", "indexed")).alias("token", "indexed"),

@@ -14,10 +14,12 @@ from dialwright.llm.batches import sorted_distinct
 
 # A group is continued in a new one rather than exceed so many members, or members times tokens.
 _MOST_MEMBERS, _MOST_CELLS = 512, 1 << 21
+NO_FAMILY = -1
 
-GROUP_COLUMNS = """group bigint, prefix array<bigint>, indexed array<boolean>, content struct<
-    nodes: array<bigint>, sizes: array<bigint>, copies: array<bigint>,
-    union: array<bigint>, matrix: binary>"""
+GROUP_COLUMNS = """group bigint, family bigint, prefix array<bigint>, indexed array<boolean>,
+    content struct<
+        nodes: array<bigint>, sizes: array<bigint>, copies: array<bigint>,
+        union: array<bigint>, matrix: binary>"""
 
 
 class Member(NamedTuple):
@@ -28,12 +30,14 @@ class Member(NamedTuple):
         size: How many shingles it has.
         copies: How many documents it stands for.
         shared: Those of its shingles that occur elsewhere too, rarest first.
+        family: Names the sets that it is known to be connected with. A group has only one family.
     """
 
     node: int
     size: int
     copies: int
     shared: np.ndarray
+    family: int = NO_FAMILY
 
 
 def form_groups(members: Iterable[Member], threshold: Fraction) -> Iterator[dict]:
@@ -50,7 +54,7 @@ def form_groups(members: Iterable[Member], threshold: Fraction) -> Iterator[dict
         added = len(tokens - union)
         cells = (len(group) + 1) * (len(union) + added)
         is_full = len(group) >= _MOST_MEMBERS or cells > _MOST_CELLS
-        if group and (is_full or 2 * added > len(tokens)):
+        if group and (is_full or 2 * added > len(tokens) or member.family != group[0].family):
             yield _group_row(group, threshold)
             group, union = [], set()
         group.append(member)
@@ -65,13 +69,14 @@ def _group_row(group: list[Member], threshold: Fraction) -> dict:
         parts = [m.shared[: max(end, 0)] for m, end in zip(group, ends, strict=True)]
         return sorted_distinct(np.concatenate(parts))
 
-    nodes, sizes, copies, shared = zip(*group, strict=True)
+    nodes, sizes, copies, shared, families = zip(*group, strict=True)
     union, columns = np.unique(np.concatenate(shared), return_inverse=True)
     matrix = np.zeros((len(group), len(union)), bool)
     matrix[np.repeat(np.arange(len(group)), [len(tokens) for tokens in shared]), columns] = True
     prefix = prefixes(threshold)
     return {
         "group": nodes[0],
+        "family": families[0],
         "prefix": prefix,
         "indexed": np.isin(prefix, prefixes(2 * threshold / (1 + threshold)), assume_unique=True),
         "content": (nodes, sizes, copies, union, np.packbits(matrix, axis=1).tobytes()),

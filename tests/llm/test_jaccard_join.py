@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dialwright.llm import queries, queries_sql, token_groups
+from dialwright.llm import jaccard_join, queries, queries_sql, token_groups
 from dialwright.llm.batches import arrow_schema
 from dialwright.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from dialwright.llm.shingle_profiles import shingle_profiles
@@ -80,6 +80,37 @@ def test_families_that_fill_many_groups_lose_no_link(spark, monkeypatch):
     assert components(documents(spark, rows), 3, 0.8) == all_pairs(rows, 3, Fraction(4, 5))
 
 
+@pytest.fixture
+def small_families_are_huge(monkeypatch):
+    monkeypatch.setattr(token_groups, "_MOST_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_CROWD_SETS", 4)
+    monkeypatch.setattr(jaccard_join, "_FAMILY_SETS", 2)
+
+
+@pytest.mark.usefixtures("small_families_are_huge")
+def test_connecting_families_through_hubs_changes_no_component(spark):
+    rows = tangled_rows()
+    found = jaccard_components(documents(spark, rows), 3, 0.8, count_links=False).collect()
+    expected = all_pairs(rows, 3, Fraction(4, 5)).elements()
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in expected)
+
+
+@pytest.mark.usefixtures("small_families_are_huge")
+def test_deduplicating_a_family_opens_few_pairs_of_its_groups(spark, monkeypatch):
+    opened, open_groups = [], jaccard_join._open_groups
+
+    def counting(groups, pairs, threshold):
+        opened.append(pairs.count())
+        return open_groups(groups, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", counting)
+    form = prose(random.Random(4), 80)
+    rows = [(at, f"from{at // 20} {form} to{at % 20}") for at in range(400)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    n_groups = len(rows) // 4
+    assert n_groups < sum(opened) < 4 * n_groups
+
+
 def test_sample_documents_match_sql(spark, sample_dir):
     found = queries.near_duplicate_components(spark, sample_dir)
     assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_COMPONENTS, connect(sample_dir))
