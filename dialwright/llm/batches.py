@@ -89,6 +89,15 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Non-null vectors as rows of doubles, cut or filled up with zeros to one width."""
+    vectors = pc.list_slice(vectors, 0, width)
+    present = np.arange(width) < np.asarray(pc.list_value_length(vectors))[:, None]
+    matrix = np.zeros(present.shape)
+    matrix[present] = np.asarray(pc.list_flatten(vectors))
+    return matrix
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Parallel arrays as one Arrow column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

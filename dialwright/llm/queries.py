@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 
 from dialwright.llm.byte_bpe import Vocabulary, encode_documents
 from dialwright.llm.byte_network import Network
+from dialwright.llm.hard_negatives import MiningRule, mine_hard_negatives
 from dialwright.llm.jaccard_join import jaccard_components
+from dialwright.llm.lexical_search import Bm25, search_documents
 from dialwright.llm.license_scan import scan_licenses
 from dialwright.llm.mixing import Recipe, plan_mix
 from dialwright.llm.neighbours import build_index, nearest_neighbours
 from dialwright.llm.quality import ACCEPTED_FROM, fit_quality_model, score_documents
 from dialwright.llm.site_style import extract_main_text
+from dialwright.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, score_toxicity
 from dialwright.llm.web_archives import read_archives, resolve_revisits, write_archives
 from dialwright.sources.workspace import new_folder
 
 MIX = Recipe(weights=(1, 2, 3), share=1.0, max_repeats=3)
 QUERY_ID_STEP, NEIGHBOURS = 20, 20
+SEARCH_RESULTS, SEARCH_SCORING = 50, Bm25(k1_tenths=20, b_percent=50)
+ANCHOR_ID_STEP = 50
+MINING = MiningRule(positives=5, negatives=3, least_percent=50, most_percent=95, scale=256)
+# Into how many folds each classifier's labels are dealt, and which of them is held out.
+QUALITY_FOLDS, TOXICITY_FOLDS = (4, 2), (3, 1)
 # The pages carry no time of capture.
 CAPTURED_AT = datetime(2026, 3, 18)
 
@@ -80,23 +88,49 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, sf_dir: str) -> Network:
     """The classifier, fitted on the folder's labels but for a held-out quarter."""
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~_held_out())
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~_is_in_fold(*QUALITY_FOLDS))
     return fit_quality_model(read_corpus_table(spark, sf_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was kept from the model."""
     documents = read_corpus_table(spark, sf_dir, "documents")
-    return score_documents(documents, quality_model(spark, sf_dir)).select(
-        "doc_id",
-        _held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= ACCEPTED_FROM).cast("int").alias("predicted"),
-    )
+    scores = score_documents(documents, quality_model(spark, sf_dir))
+    return _verdicts(scores, _is_in_fold(*QUALITY_FOLDS), ACCEPTED_FROM)
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The dictionaries and their calibration, from the folder's labels but for a held-out third."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~_is_in_fold(*TOXICITY_FOLDS))
+    return fit_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    scores = score_toxicity(documents, toxicity_model(spark, sf_dir))
+    return _verdicts(scores, _is_in_fold(*TOXICITY_FOLDS), TOXIC_FROM)
+
+
+def _is_in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _verdicts(scores: DataFrame, held_out: Column, positive_from: float) -> DataFrame:
+    predicted = (F.col("score") >= positive_from).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    documents, items = (read_corpus_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
+    return search_documents(documents, items, SEARCH_RESULTS, SEARCH_SCORING)
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives of every fiftieth id among all embeddings, each with its hard negatives."""
+    anchors = embeddings.where(F.col("vec_id") % ANCHOR_ID_STEP == 0)
+    return mine_hard_negatives(embeddings, anchors, MINING)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bounded samples to fit models on."""
+"""The labels, and the bounded samples, that models are fitted on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
+    """``doc_id`` and a label, once per id that has only 0 or only 1; other values are ignored."""
+    return (
+        labels.where(F.col("doc_id").isNotNull() & F.col(name).isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min(name).cast("int").alias(name), F.max(name).alias("highest"))
+        .where(F.col(name) == F.col("highest"))
+        .drop("highest")
+    )
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of their unique key and so the same on every run."""
     lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
