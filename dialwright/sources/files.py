@@ -38,6 +38,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder, but for hidden ones."""
+    names = (name for name in list_names(spark, folder) if not name.startswith(("_", ".")))
+    return [name for name in names if not is_file(spark, f"{folder}/{name}")]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small UTF-8 file, such as a marker."""
     file_system, location = locate(spark, path)

@@ -1,9 +1,14 @@
-"""Storing results as CSV, Parquet or text, whole or one partition at a time."""
+"""Storing results as CSV, Parquet or text, whole or one partition at a time.
+
+Either way, a write that fails leaves what was stored before: a whole output is staged beside the
+old one, and Spark replaces partitions only when its job commits.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from dialwright.functions.lookups import column
 from dialwright.sources import files
+from dialwright.sources.staging import staged
 
 _SCHEMA_FILE = "_schema.json"
 _TASK_BYTES = 128 << 20
-_OUTPUT_FILES = ("part-", ".part-", "_", "._")
 
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,8 +38,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     # Cast to text, a timestamp looks like the CRM's own, with a fraction only if it has one.
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     readable = rows.withColumns({name: column(name).cast("string") for name in times})
-    _replacing_writer(readable, path).options(**_CSV_WRITING).csv(path)
-    files.write_text(spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
+    with _replacing(spark, path) as folder:
+        readable.write.mode("append").options(**_CSV_WRITING).csv(folder)
+        files.write_text(spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
     return read_stored_csv(spark, path)
 
 
@@ -51,7 +57,8 @@ def read_stored_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return it as stored."""
-    _replacing_writer(rows, path).parquet(path)
+    with _replacing(rows.sparkSession, path) as folder:
+        rows.write.mode("append").parquet(folder)
     return read_stored_table(rows.sparkSession, path, rows.schema)
 
 
@@ -87,12 +94,9 @@ def spread_by(rows: DataFrame, columns: Sequence[str], size_bytes: int) -> DataF
     return rows.repartitionByRange(max(size_bytes // _TASK_BYTES + 1, cores), *columns)
 
 
-def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output, but not a mistyped path that holds anything else."""
-    for name in files.list_names(rows.sparkSession, path):
-        if not name.startswith(_OUTPUT_FILES):
-            raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
-    return rows.write.mode("overwrite")
+def _replacing(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """Where to write an output. With nothing there to lose, Spark's own commit is enough."""
+    return staged(spark, path) if files.list_names(spark, path) else nullcontext(path)
 
 
 def _partition_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
