@@ -9,13 +9,15 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from dialwright.functions.dates import format_pattern
+from dialwright.functions.character_sets import UTF_8, CharacterSet
+from dialwright.functions.date_formats import COMMON_FORMATS, DateFormat
 from dialwright.jobs.account_merge import merge_duplicate_accounts
 from dialwright.jobs.accounts import AccountExports, build_master
 from dialwright.jobs.call_sheets import make_call_sheet
 from dialwright.jobs.compensation import ReconciliationError, reconcile_payroll, state_commissions
 from dialwright.jobs.daily_run import DailyOptions, run_daily_operations
 from dialwright.jobs.leads import rank_leads
+from dialwright.jobs.office_logs import OFFICE_FORMATS, import_office_logs
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
 from dialwright.periods import period_days
 from dialwright.session import build_session
@@ -23,6 +25,7 @@ from dialwright.sources.commission_plans import PlanError
 from dialwright.sources.csv_files import BrokenExportError
 from dialwright.sources.exports import CsvOptions, MissingColumnsError
 from dialwright.sources.settings import SettingsError, read_settings_file
+from dialwright.sources.staging import restore_previous
 
 _INPUT_ERRORS = (
     BrokenExportError,
@@ -103,8 +106,26 @@ def _daily_run(spark: SparkSession, options: Namespace) -> None:
     run_daily_operations(spark, *folders, options.date, period, daily).show(truncate=False)
 
 
+def _import_offices(spark: SparkSession, options: Namespace) -> None:
+    """Combine the offices' call and activity exports, each in whichever date format fits it."""
+    candidates = options.date_format or (COMMON_FORMATS if options.guess_dates else OFFICE_FORMATS)
+    logs = import_office_logs(spark, options.exports, options.output, candidates, _csv(options))
+    logs.report.orderBy("dataset", "office").show(logs.report.count(), truncate=False)
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Bring back what an output was before it was last replaced."""
+    restore_previous(spark, options.output)
+
+
 def _csv(options: Namespace) -> CsvOptions:
-    return CsvOptions(options.text_ids, not options.single_line, options.date_format)
+    return CsvOptions(
+        text_ids=options.text_ids,
+        multi_line=not options.single_line,
+        date_formats=options.date_format,
+        guess_dates_from=COMMON_FORMATS if options.guess_dates else (),
+        encoding=options.encoding,
+    )
 
 
 def _accepted_by(parse: Callable[[str], object]) -> Callable[[str], str]:
@@ -143,8 +164,17 @@ def _parser() -> ArgumentParser:
                 "--date-format",
                 action="append",
                 default=[],
-                type=_accepted_by(format_pattern),
-                help="a further valid format, such as MM/DD/YYYY; may be repeated",
+                type=_accepted_by(DateFormat.named),
+                help="a further valid format, such as 'MM/DD/YYYY HH:mm'; may be repeated",
+            )
+            command.add_argument(
+                "--guess-dates", action="store_true", help="find each date column's format"
+            )
+            command.add_argument(
+                "--encoding",
+                default=UTF_8,
+                type=_accepted_by(CharacterSet.named),
+                help="of CSV files, such as cp1252; default: %(default)s",
             )
         return command
 
@@ -154,6 +184,8 @@ def _parser() -> ArgumentParser:
     master.add_argument("--fill-counts", **fill_counts)
 
     add("merge-accounts", _merge_accounts, "exports", csv=False)
+    add("import-offices", _import_offices, "exports")
+    add("restore", _restore, csv=False)
 
     sheet = add("call-sheet", _call_sheet, "prospects")
     sheet.add_argument("--settings", **settings)

@@ -37,6 +37,8 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_IN_QUOTES}"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
+# A field that ends outside quotes, even if text follows its closing quote.
+_ENDED_FIELD = f'(?:{_QUOTED}|(?!"))[^,]*+'
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
 
 
@@ -71,17 +73,16 @@ def is_record(text: Column, width: int) -> Column:
 
 
 def opens_quote(line: Column) -> Column:
-    """Whether a line can start a record and end inside a quoted field."""
-    return _has_odd_quotes(line) & line.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+    """Whether a line ends inside a quoted field, if it starts a record.
 
-
-def closes_quote(line: Column) -> Column:
-    """Whether a line can start inside a quoted field and end its record."""
-    return _has_odd_quotes(line) & line.rlike(rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z')
+    A quote opens a field only as its first character; anywhere else, as in ``5" pipe``, it is text.
+    """
+    return line.contains('"') & line.rlike(rf'\A(?:{_ENDED_FIELD},)*+"{_IN_QUOTES}\z')
 
 
-def _has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def closes_quote(line: Column) -> Column:
+    """Whether a line ends its record, if it starts inside a quoted field."""
+    return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line))
 
 
 def fields(record: Column) -> Column:

@@ -5,8 +5,6 @@ Nothing here depends on the session time zone or on the clock.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -17,18 +15,6 @@ SECONDS_PER_DAY = 86_400
 # Spark's casts know the calendar, but accept many more shapes than this one.
 _DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
-# The other ways in which reps commonly type a day.
-DECLARED_FORMATS = ("MM/DD/YYYY", "DD.MM.YYYY")
-
-# What the letters of a declared format stand for.
-_FORMAT_PARTS = {
-    "YYYY": r"(?<year>(?!0000)\d{4})",
-    "MM": r"(?<month>\d\d)",
-    "M": r"(?<month>\d\d?)",
-    "DD": r"(?<day>\d\d)",
-    "D": r"(?<day>\d\d?)",
-}
-
 
 def is_date_text(text: Column) -> Column:
     """Whether text is a real ``YYYY-MM-DD``, with or without a space or T and ``HH:MM:SS``.
@@ -48,26 +34,6 @@ def parse_date_text(text: Column) -> Column:
     return F.when(text.rlike(_DATE_SHAPE), text.try_cast("timestamp_ntz"))
 
 
-def format_pattern(format_name: str) -> str:
-    """The pattern of a format such as ``DD.MM.YYYY``. In ``M/D/YYYY`` a zero may be left out."""
-    parts = re.split(f"({'|'.join(_FORMAT_PARTS)})", format_name)
-    if sorted(letters[0] for letters in parts[1::2]) != ["D", "M", "Y"]:
-        raise ValueError(f"a date format needs YYYY, MM or M, and DD or D, not {format_name!r}")
-    return rf"\A{''.join(_FORMAT_PARTS.get(part, re.escape(part)) for part in parts)}\z"
-
-
-def parse_declared_format(text: Column, format_name: str) -> Column:
-    """The day that text names in a declared format, or null if it names none."""
-    pattern = format_pattern(format_name)
-    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), reordered.try_cast("date"))
-
-
-def as_date_text(text: Column, formats: Sequence[str]) -> Column:
-    """A day in the first format that fits, rewritten as ``YYYY-MM-DD``; other text as it is."""
-    return F.coalesce(*(parse_declared_format(text, name).cast("string") for name in formats), text)
-
-
 def moment(value: date) -> Column:
     """A time, or a day's midnight, as a zone-less literal; ``lit`` would apply the local zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

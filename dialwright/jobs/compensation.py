@@ -74,11 +74,11 @@ def state_commissions(
         PlanError: The plan is missing or unreadable, or a rule in use lacks its rate or a weight.
     """
     rules = read_plan(spark, plan_path, plan_name)
-    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False)
+    days = period_days(period) if period else ()
+    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False, days=days)
     require_columns(sales_log, _PAY_COLUMNS, SALES_LOG.name)
     if loaded_before is not None:
         sales_log = sales_log.where(F.col("loaded_at") < moment(loaded_before))
-    days = period_days(period) if period else ()
     rule = F.col("rule")
     revenue, (rows, total, unusable, unlisted) = materialize_and_measure(
         compensation.with_rule(compensation.monthly_revenue(sales_log, *days), rules),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -27,7 +28,8 @@ def report_day(
     spark: SparkSession, log_path: str, report_date: date, csv: CsvOptions = DEFAULT_CSV
 ) -> DataFrame:
     """One day's figures and breakdowns, as one row."""
-    return daily_report.daily_report(_read_log(spark, log_path, csv), report_date)
+    sales_log = _read_log(spark, log_path, csv, (report_date, report_date))
+    return daily_report.daily_report(sales_log, report_date)
 
 
 def store_report_texts(
@@ -41,11 +43,11 @@ def store_report_texts(
 
     A rerun replaces only the days that it covers. Returns those days with their text.
     """
-    sales_log = _read_log(spark, log_path, csv)
     if report_date is None:
-        reports = daily_report.daily_reports(daily_report.report_lines(dated_calls(sales_log)))
+        calls = dated_calls(_read_log(spark, log_path, csv))
+        reports = daily_report.daily_reports(daily_report.report_lines(calls))
     else:
-        reports = daily_report.daily_report(sales_log, report_date)
+        reports = report_day(spark, log_path, report_date, csv)
     texts, (size,) = materialize_and_measure(
         daily_report.report_texts(reports), "reports", F.sum(F.octet_length("report_text"))
     )
@@ -69,7 +71,7 @@ def backfill_daily_reports(
     call completes it; once it has finished, that call starts a new run, which takes in late rows.
     Returns the stored figures of the range.
     """
-    sales_log = _read_log(spark, log_path, csv)
+    sales_log = _read_log(spark, log_path, csv, (first_day, last_day))
     journal = f"{output_path}/_runs/{first_day}_{last_day}"
     run, next_day = _next_step(files.list_names(spark, journal), first_day, last_day)
     for days in batched(days_from(next_day, last_day), days_per_commit):
@@ -107,8 +109,10 @@ def store_daily_reach(spark: SparkSession, log_path: str, output_path: str) -> D
     return sinks.write_table(estimates.daily_reach(_read_log(spark, log_path)), output_path)
 
 
-def _read_log(spark: SparkSession, log_path: str, csv: CsvOptions = DEFAULT_CSV) -> DataFrame:
+def _read_log(
+    spark: SparkSession, log_path: str, csv: CsvOptions = DEFAULT_CSV, days: Sequence[date] = ()
+) -> DataFrame:
     """The sales log, checked for what reports need. Revenue and campaigns are optional."""
-    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False)
+    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False, days=days)
     require_columns(sales_log, ["outcome"], SALES_LOG.name)
     return sales_log

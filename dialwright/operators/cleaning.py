@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dialwright.functions.dates import as_date_text, is_date_text, parse_date_text
+from dialwright.functions.date_formats import as_date_text, parse_declared_format
+from dialwright.functions.dates import is_date_text, parse_date_text
 from dialwright.functions.numbers import finite, parse_number_text, whole_number
 from dialwright.periods import ONE_DAY
 
+log = logging.getLogger(__name__)
+
 
 def _is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StringType)
@@ -42,13 +47,73 @@ def number_in(rows: DataFrame, name: str) -> Column:
     return parse_number_text(value) if _is_text(rows, name) else finite(value.cast("double"))
 
 
-def coerce_dates(rows: DataFrame, names: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
+class FormatVote(NamedTuple):
+    """The date format that fits most values of a column.
+
+    Attributes:
+        winner: That format.
+        is_tied: Whether a later candidate fits as many, as when no day is above the twelfth.
+        rows: The number of rows.
+        misfits: How many of them have a value that does not fit the winner.
+    """
+
+    winner: str
+    is_tied: bool
+    rows: int
+    misfits: int
+
+
+def vote_on_formats(
+    rows: DataFrame, names: Sequence[str], candidates: Sequence[str]
+) -> list[FormatVote]:
+    """Find the date format of each of some text columns, in one pass without a shuffle of rows.
+
+    Every value votes, so the result depends neither on the order of the rows nor on a typing error
+    in the first. A tie goes to the earlier candidate, with a warning if any value fits.
+    """
+
+    def tallies(name: str) -> Column:
+        text = F.col(name).cast("string")
+        fitting = (F.count(parse_declared_format(text, each)) for each in candidates)
+        return F.array(F.count(text), *fitting)
+
+    n_rows, *counted = rows.agg(F.count("*"), *map(tallies, names)).first()
+    votes = []
+    for name, (present, *fitting) in zip(names, counted, strict=True):
+        most = max(fitting)
+        winner, *rivals = (each for each, n in zip(candidates, fitting, strict=True) if n == most)
+        if most and rivals:
+            log.warning("%s is read as %s, but %s fits as well", name, winner, rivals[0])
+        votes.append(FormatVote(winner, bool(rivals), n_rows, present - most))
+    return votes
+
+
+def formats_by_column(
+    rows: DataFrame, names: Sequence[str], declared: Sequence[str], candidates: Sequence[str]
+) -> dict[str, Sequence[str]]:
+    """For those of the columns that hold text: the declared formats, then any that wins a vote."""
+    texts = [name for name in names if name in rows.columns and _is_text(rows, name)]
+    if not texts or not candidates:
+        return dict.fromkeys(texts, declared)
+    votes = vote_on_formats(rows, texts, candidates)
+    return {name: (*declared, vote.winner) for name, vote in zip(texts, votes, strict=True)}
+
+
+def coerce_dates(
+    rows: DataFrame,
+    names: Sequence[str],
+    formats: Sequence[str] = (),
+    guess_from: Sequence[str] = (),
+) -> DataFrame:
     """Parse those of the columns that exist. A row with an invalid date stays, with null.
 
-    Days in the declared ``formats``, such as ``MM/DD/YYYY``, are valid too.
+    Values in the declared ``formats``, such as ``MM/DD/YYYY HH:mm``, are valid too. So are those in
+    whichever format of ``guess_from`` fits most of their column, which costs a pass over the rows.
     """
-    present = [name for name in names if name in rows.columns]
-    return rows.withColumns({name: timestamp_in(rows, name, formats) for name in present})
+    valid = formats_by_column(rows, names, formats, guess_from)
+    present = (name for name in names if name in rows.columns)
+    parsed = {name: timestamp_in(rows, name, valid.get(name, ())) for name in present}
+    return rows.withColumns(parsed)
 
 
 def coerce_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from dialwright.functions.dates import period_of
 from dialwright.functions.numbers import MONEY
 from dialwright.operators.cleaning import having, validly_dated, with_optional_columns
 from dialwright.plans.master import CHANNELS
+from dialwright.sources.schemas import CALL_DAY
 
 
 def dated_calls(
@@ -18,8 +19,12 @@ def dated_calls(
 ) -> DataFrame:
     """The validly dated calls of some days, with ``call_time``, ``report_date`` and ``period``.
 
-    A log may lack revenue or campaigns, which then count as null throughout.
+    A log may lack revenue or campaigns, which then count as null throughout. Of one that is stored
+    by ``call_day``, only the partitions of those days are opened.
     """
+    if (CALL_DAY, "date") in sales_log.dtypes and (first_day or last_day):
+        days = (F.lit(day.isoformat()) for day in (first_day or date.min, last_day or date.max))
+        sales_log = sales_log.where(F.col(CALL_DAY).between(*(day.cast("date") for day in days)))
     complete = with_optional_columns(sales_log, {"revenue": MONEY, "campaign_type": "string"})
     call_date = F.col("call_date")
     return validly_dated(complete, "call_date", "call_time", first_day, last_day).withColumns(

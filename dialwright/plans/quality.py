@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import is_converted
-from dialwright.functions.dates import DECLARED_FORMATS, parse_declared_format
+from dialwright.functions.date_formats import DECLARED_FORMATS, parse_declared_format
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import column
 from dialwright.operators.cleaning import having, is_invalid_date, timestamp_in

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dialwright.functions.calls import summed_figures
 from dialwright.functions.commission import REVENUE_TYPES, revenue_sums, total_commission
-from dialwright.functions.dates import DECLARED_FORMATS, period_of
+from dialwright.functions.date_formats import DECLARED_FORMATS
+from dialwright.functions.dates import period_of
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import column
 from dialwright.functions.numbers import MONEY, sum_money

@@ -3,6 +3,10 @@
 Spark's CSV source gives a whole file to one task if a field may hold a line break, lets an open
 quote swallow the rest of the file, and cuts off surplus fields. So files are read as lines, which
 split anywhere, and only the lines of a record that spans several are brought together.
+
+Whether a line starts inside a quoted field depends on all lines before it. But each line maps the
+two possible states at its start to a state at its end, and such maps compose, so a prefix scan over
+the few lines that change anything gives every line the state that a sequential reader would have.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions import csv_text
+from dialwright.functions.character_sets import CharacterSet
 from dialwright.operators.sequences import (
     following,
     position,
+    previous,
     running_total,
     scan_groups,
     scan_in_slices,
@@ -28,7 +34,7 @@ from dialwright.sources.file_order import PLACE, number_in_file_order, with_spli
 from dialwright.sources.workspace import materialize_and_measure, materialize_result
 
 # A quote that is not closed within so many lines is reported as left open.
-MAX_RECORD_LINES = 100_000
+MAX_RECORD_LINES, MAX_HEADER_LINES = 100_000, 1_000
 
 
 class BrokenExportError(ValueError):
@@ -42,19 +48,36 @@ class CsvFiles:
     Attributes:
         lines: The ``_text`` of each line, with its ``_file`` and the ``_split`` that it starts in.
         header: The column names as they are written.
+        character_set: What the lines were decoded from.
     """
 
     lines: DataFrame
     header: list[str]
+    character_set: CharacterSet
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> CsvFiles:
+    def at(
+        cls, spark: SparkSession, path: str | list[str], character_set: CharacterSet
+    ) -> CsvFiles:
         """Find the files and read the header of one of them."""
-        lines = with_splits(spark.read.text(path, lineSep="\n")).withColumnRenamed("value", "_text")
-        lines = lines.select("_text", "_file", "_split")
-        first = lines.where((F.col("_split") == 0) & ~_is_blank()).first()
+        text = character_set.decode(F.col("value")).alias("_text")
+        lines = with_splits(spark.read.text(path, lineSep="\n")).select(text, "_file", "_split")
+        starts = lines.where(F.col("_split") == 0).withColumns(
+            {
+                "garbled": character_set.is_garbled(F.col("_text")),
+                "goes_on": csv_text.opens_quote(F.col("_text")),
+            }
+        )
+        first = starts.where(~_is_blank()).first()
+        if first is None:
+            return cls(lines, [], character_set)
+        if first.garbled:
+            raise BrokenExportError(f"{first['_file']}: its header is not {character_set.name}")
+        own = starts.where(F.col("_file") == first["_file"])
+        head = own.take(MAX_HEADER_LINES) if first.goes_on else [first]
         try:
-            return cls(lines, next(csv.reader([first["_text"] if first else ""], strict=True)))
+            texts = (f"{line['_text']}\n" for line in head[head.index(first) :])
+            return cls(lines, next(csv.reader(texts, strict=True)), character_set)
         except csv.Error as error:
             raise BrokenExportError(f"{first['_file']} has a broken header: {error}") from error
 
@@ -82,10 +105,15 @@ class CsvFiles:
 
         text = F.rtrim("_text", F.lit("\r"))
         values = F.transform(csv_text.fields(text), csv_text.null_if_null_word)
+        complaint = F.when(
+            self.character_set.is_garbled(text), f"has bytes that are not {self.character_set.name}"
+        ).when(~csv_text.is_record(text, len(names)), "has a broken quote or surplus fields")
+        sample = F.make_valid_utf8(text).substr(1, 80)
+        fault = F.concat(F.lit("a record "), complaint, F.lit(": "), sample)
         return lines.where(~_is_blank()).select(
             *lines.drop("_text").columns,
             text.rlike(rf"(?iu)\A{header}\z").alias("_is_header"),
-            F.when(~csv_text.is_record(text, len(names)), text.substr(1, 80)).alias("_fault"),
+            F.when(complaint.isNotNull(), fault).alias("_fault"),
             F.inline(F.transform(F.array(values), by_name)),
         )
 
@@ -94,14 +122,13 @@ def check(records: DataFrame, conditions: Sequence[Column]) -> tuple[DataFrame,
     """The records without their headers, and how many meet each condition, from one pass.
 
     Raises:
-        BrokenExportError: A file has another header, a quote that is left open or followed by
-            text, or a record with surplus fields. The file is named.
+        BrokenExportError: A file has another header, bytes that cannot be decoded, a quote that is
+            left open or followed by text, or a record with surplus fields. The file is named.
     """
     is_data = ~F.col("_is_header")
     counts = {f"_{at}": F.count_if(is_data & each) for at, each in enumerate(conditions)}
-    fault = F.when(F.bool_and(is_data), "its CSV header does not conform to the others").otherwise(
-        F.concat(F.lit("a record has a broken quote or surplus fields: "), F.min("_fault"))
-    )
+    headless = F.when(F.bool_and(is_data), "its CSV header does not conform to the others")
+    fault = F.coalesce(headless, F.min("_fault"))
     complaint, *totals = (
         records.groupBy("_file")
         .agg(fault.alias("_fault"), *(count.alias(name) for name, count in counts.items()))
@@ -114,23 +141,41 @@ def check(records: DataFrame, conditions: Sequence[Column]) -> tuple[DataFrame,
 
 
 def _is_blank() -> Column:
-    return F.col("_text").isin("", "\r")
+    return F.col("_text").rlike(r"\A[ \t\r]*+\z")
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Join each line that opens a quote with those up to the line that closes it."""
-    key, text, line = ["_file", PLACE], F.col("_text"), F.col(PLACE)
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has several; null if it never ends.
+
+    A line that opens a quote but closes none leaves the state inside, whatever it was, and one that
+    only closes leaves it outside. One that could do either swaps the state. So the state before a
+    line is that which was last set, swapped as often as has happened since.
+    """
+    text, line = F.col("_text"), F.col(PLACE)
+    effects = csv_text.opens_quote(text).alias("opens"), csv_text.closes_quote(text).alias("closes")
+    opens, closes = F.col("opens"), F.col("closes")
     edges, (n_edges,) = materialize_and_measure(
-        lines.where(csv_text.opens_quote(text) | csv_text.closes_quote(text)).select(key),
-        "quotes",
-        F.count("*"),
+        lines.select("_file", line, *effects).where(opens | closes), "quotes", F.count("*")
     )
     by_file = HotKeys.of(edges, ["_file"], at_most=n_edges)
+
+    swap = (opens & closes).cast("int")
+    counted = scan_groups(edges, by_file, [PLACE], swaps=running_total(swap))
+    setting = F.when(opens != closes, opens.cast("int") - F.col("swaps"))
+    carried = scan_groups(counted, by_file, [PLACE], last_set=previous(setting))
+    was_inside = F.pmod(F.coalesce("last_set", F.lit(0)) + F.col("swaps") - swap, F.lit(2)) == 1
+    changes = carried.where(F.when(was_inside, closes).otherwise(opens))
+    paired = scan_groups(changes, by_file, [PLACE], last=following(line))
+    return paired.where(~was_inside).select("_file", line.alias("first"), "last")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. A line whose quote is never closed stays alone, and broken."""
+    key, text, line = ["_file", PLACE], F.col("_text"), F.col(PLACE)
     spans = (
-        scan_groups(edges, by_file, [PLACE], place=position(), last=following(line))
-        .where((F.col("place") % 2 == 1) & (F.col("last") - line < MAX_RECORD_LINES))
-        .select("_file", line.alias("first"), F.explode(F.sequence(line, "last")))
-        .toDF("_file", "first", PLACE)
+        _quoted_spans(lines)
+        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
+        .select("_file", "first", F.explode(F.sequence("first", "last")).alias(PLACE))
     )
     marked = attach(lines.select(*key, text), spans, key)
     parts = F.sort_array(F.collect_list(F.struct(line, text)))["_text"]

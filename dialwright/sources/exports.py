@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.functions.dates import as_date_text, is_date_text
+from dialwright.functions.character_sets import UTF_8, CharacterSet
+from dialwright.functions.date_formats import as_date_text, may_be_dated
+from dialwright.functions.dates import is_date_text
 from dialwright.functions.lookups import column
 from dialwright.functions.numbers import MONEY, finite, parse_number_text
+from dialwright.operators.cleaning import formats_by_column
 from dialwright.sources import csv_files, files
 from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
 from dialwright.sources.schemas import DATE_TEXTS, RECORD_IDS, Export
-from dialwright.sources.sinks import is_stored_csv, read_stored_csv
+from dialwright.sources.sinks import empty_table, is_stored_csv, read_stored_csv
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +38,18 @@ class CsvOptions:
     Attributes:
         text_ids: Keep CSV record ids as text, and sort them so, even if all are whole numbers.
         multi_line: Pass False if no CSV field has a line break, to save the pass that looks.
-        date_formats: Further valid ways of typing a day, such as ``MM/DD/YYYY``. They hold for
-            date text in Parquet too.
+        date_formats: Further valid ways of typing a date, such as ``MM/DD/YYYY HH:mm``. They hold
+            for date text in Parquet too.
+        guess_dates_from: Formats of which one more is valid in each date column: that which fits
+            most of its values. Finding it costs a pass over the export.
+        encoding: The character set of CSV files: UTF-8, or a single-byte one such as ``cp1252``.
     """
 
     text_ids: bool = False
     multi_line: bool = True
     date_formats: Sequence[str] = ()
+    guess_dates_from: Sequence[str] = ()
+    encoding: str = UTF_8
 
 
 DEFAULT_CSV = CsvOptions()
@@ -74,14 +83,25 @@ def read_export(
     csv: CsvOptions = DEFAULT_CSV,
     *,
     order_matters: bool = True,
+    days: Sequence[date] = (),
+    raw_dates: bool = False,
 ) -> DataFrame:
     """Read an export from a file or a folder of files, and check its columns.
 
     Known columns are matched whatever their case, so ``Account_ID`` is ``account_id``. NaN and
     infinity become null. In CSV, an id column is text unless all its values are whole numbers, and
     unreadable dates and amounts of money are counted in a warning. An export without ``src_order``
-    is numbered in file order; a job that only aggregates can save that with
-    ``order_matters=False``.
+    is numbered in file order.
+
+    Args:
+        spark: The session.
+        path: Parquet or headed CSV.
+        export: What kind of export it is.
+        csv: What the export cannot say about itself.
+        order_matters: A job that only aggregates can pass False, to save the numbering.
+        days: The first and last day that the caller will filter a log by. Rewriting dates hides
+            that filter from the scan, so the scan is given one on their stored spellings instead.
+        raw_dates: Leave date text exactly as it is, for a caller that judges it by itself.
 
     Raises:
         FileNotFoundError: Nothing is at the path.
@@ -91,16 +111,33 @@ def read_export(
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the {export.name} export is missing: {path}")
     ordered = order_matters and "src_order" in export.columns
+    dates = () if raw_dates else DATE_TEXTS
     stored = is_stored_csv(spark, path)
     if _is_csv(spark, path) and not stored:
-        return _read_csv(csv_files.CsvFiles.at(spark, path), export, csv, ordered)
+        source = csv_files.CsvFiles.at(spark, path, CharacterSet.named(csv.encoding))
+        return _read_csv(source, export, csv, ordered, dates)
 
     scan = read_stored_csv(spark, path) if stored else spark.read.parquet(path)
     rows = with_known_names(scan, export)
     require_columns(rows, export.required, export.name)
     if ordered and "src_order" not in rows.columns:
         rows = number_in_file_order(with_splits(rows)).select(_place(), *map(column, rows.columns))
-    return _with_declared_dates(without_non_finite(rows), csv.date_formats)
+    formats = _date_formats(rows, dates, csv)
+    if days and formats.get(export.dated_by):
+        rows = rows.where(may_be_dated(F.col(export.dated_by), formats[export.dated_by], *days))
+    return _with_declared_dates(without_non_finite(rows), formats)
+
+
+def read_export_files(spark: SparkSession, paths: Sequence[str], export: Export) -> DataFrame:
+    """Some of an export's Parquet or CSV files, checked as by ``read_export`` but unnumbered."""
+    if not paths:
+        return empty_table(spark, export.schema)
+    if _is_csv(spark, paths[0]):
+        source = csv_files.CsvFiles.at(spark, list(paths), CharacterSet(UTF_8))
+        return _read_csv(source, export, DEFAULT_CSV, False, DATE_TEXTS)
+    rows = with_known_names(spark.read.parquet(*paths), export)
+    require_columns(rows, export.required, export.name)
+    return without_non_finite(rows)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], label: str) -> None:
@@ -146,30 +183,36 @@ def _place() -> Column:
     return F.col(PLACE).alias("src_order")
 
 
-def _with_declared_dates(rows: DataFrame, formats: Sequence[str]) -> DataFrame:
-    if not formats:
-        return rows
-    dates = (name for name, kind in rows.dtypes if kind == "string" and name.lower() in DATE_TEXTS)
-    return rows.withColumns({name: as_date_text(F.col(name), formats) for name in dates})
+def _date_formats(
+    rows: DataFrame, dates: Sequence[str], csv: CsvOptions
+) -> dict[str, Sequence[str]]:
+    names = [name for name in rows.columns if name.lower() in dates]
+    return formats_by_column(rows, names, csv.date_formats, csv.guess_dates_from)
+
+
+def _with_declared_dates(rows: DataFrame, formats: Mapping[str, Sequence[str]]) -> DataFrame:
+    dates = {name: as_date_text(F.col(name), own) for name, own in formats.items() if own}
+    return rows.withColumns(dates) if dates else rows
 
 
 def _read_csv(
-    source: csv_files.CsvFiles, export: Export, csv: CsvOptions, ordered: bool
+    source: csv_files.CsvFiles, export: Export, csv: CsvOptions, ordered: bool, dates: Sequence[str]
 ) -> DataFrame:
     names = _known_names(source.header, export)
     _require(names, export.required, export.name)
     numbered = ordered and "src_order" not in names
     records = source.records(names, multi_line=csv.multi_line, numbered=numbered)
+    formats = _date_formats(records, dates, csv)
 
     types = {name: export.columns.get(name, "string") for name in names}
     ids = [name for name in names if name in RECORD_IDS and name in export.columns]
     readable = {
         **{name: F.col(name).rlike(_NUMERIC_ID) for name in ids},
-        **{name: is_date_text(F.col(name)) for name in names if name.lower() in DATE_TEXTS},
+        **{name: is_date_text(F.col(name)) for name in formats},
         **{name: F.col(name).try_cast(MONEY).isNotNull() for name in names if types[name] == MONEY},
     }
     rows, counts = csv_files.check(
-        _with_declared_dates(records, csv.date_formats),
+        _with_declared_dates(records, formats),
         [F.col(name).isNotNull() & ~fits for name, fits in readable.items()],
     )
     unreadable = dict(zip(readable, counts, strict=True))

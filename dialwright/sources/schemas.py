@@ -14,6 +14,8 @@ from dialwright.functions.numbers import MONEY
 EXPORT_ORDER = ("src_order",)
 RECORD_IDS = ("account_id", "parent_account_id", "contact_id", "activity_id", "opportunity_id")
 DATE_TEXTS = ("created_date", "last_activity_date", "activity_date", "last_contact", "call_date")
+# The date column that a stored sales log may be partitioned by: the day of each row's call_date.
+CALL_DAY = "call_day"
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,7 @@ class Export:
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -76,6 +79,7 @@ ACTIVITIES = Export(
         "loaded_at": "timestamp_ntz",
     },
     required=("activity_id", "account_id", "activity_type", "activity_date"),
+    dated_by="activity_date",
 )
 
 PROSPECTS = Export(
@@ -132,6 +136,7 @@ SALES_LOG = Export(
     },
     required=("call_date", "rep_name"),
     aliases={"date": "call_date"},
+    dated_by="call_date",
 )
 
 OPPORTUNITIES = Export(

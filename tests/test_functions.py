@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dialwright.functions import dates, numbers
+from dialwright.functions import date_formats, dates, numbers
 from tests.tables import frame
 
 
@@ -64,7 +64,7 @@ def test_date_text_must_have_the_exact_shape(spark):
 
 def test_declared_formats_never_roll_over(spark):
     texts = ["03/04/2026", "02/30/2026", "3/4/2026", "2026-03-04"]
-    parsed = evaluate(spark, "string", texts, dates.parse_declared_format, "MM/DD/YYYY")
+    parsed = evaluate(spark, "string", texts, date_formats.parse_declared_format, "MM/DD/YYYY")
     assert parsed == [date(2026, 3, 4), None, None, None]
 
 
