@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -13,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialwright.functions.dates import moment, month_of
+from dialwright.functions.dates import period_of
 from dialwright.plans import account_changes, master, quality
+from dialwright.sources.deliveries import Delivery
 from dialwright.sources.exports import (
     DEFAULT_CSV,
     CsvOptions,
     read_export,
+    read_export_files,
+    require_columns,
     table_path,
     with_known_names,
 )
-from dialwright.sources.incremental import KeyedTable
+from dialwright.sources.incremental import KeyedTable, stored_schema
 from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, CONTACTS, LEADS
 from dialwright.sources.sinks import write_csv, write_table
 from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
@@ -172,28 +174,31 @@ def store_owner_history(
 def merge_activity_loads(spark: SparkSession, activities_path: str, output_path: str) -> DataFrame:
     """Merge each new load of activities into the stored summary, and return that summary.
 
-    A load is what has arrived in one calendar month of ``loaded_at`` since that month was last
-    merged, so the running month can be merged at any time. What was merged before is filtered out
-    at the scan, and the new loads are summed in one pass. Each rewrites only the accounts that it
-    touches and is committed under its latest arrival time, so a run that stops goes on with the
-    first load not yet merged.
+    A load is what the files not yet merged hold of one calendar month of ``loaded_at``, so a month
+    can be merged at any time and in any order of arrival. Merged files are not read again, and
+    rows that return in rewritten or moved files count once. Each load rewrites only the accounts
+    that it touches and is committed by itself, so a run that stops goes on with the next load.
     """
-    activities = read_export(spark, activities_path, ACTIVITIES)
-    schema = master.activity_summary(activities).schema
-    table = KeyedTable(spark, output_path, schema, ["account_id"])
-    loaded_at = F.col("loaded_at")
-    merged = {at.date().replace(day=1): at for at in map(datetime.fromisoformat, table.labels)}
-    for month, latest in merged.items():
-        activities = activities.where(~loaded_at.between(moment(month), moment(latest)))
-
     with short_lived_folders(spark):
-        by_month = activities.withColumn("load", month_of(loaded_at))
-        summed = master.activity_summary(by_month, "load", latest=F.max(loaded_at))
-        loads = materialize(summed.sortWithinPartitions("load"), "loads")
-        # One row per calendar month.
-        for month, latest in sorted(loads.groupBy("load").agg(F.max("latest")).collect()):
-            load = loads.where(F.col("load") == month).select(*schema.names)
+        delivery = Delivery.find(spark, activities_path, output_path)
+        activities = read_export_files(spark, delivery.paths, ACTIVITIES)
+        require_columns(activities, ["loaded_at"], ACTIVITIES.name)
+        schema = stored_schema(spark, output_path) or master.activity_summary(activities).schema
+        table = KeyedTable(spark, output_path, schema, ["account_id"])
+        if not delivery.paths:
+            return table.read()
+
+        arrival = F.replace(period_of(F.col("loaded_at")), F.lit("-"))
+        by_month = activities.select(*ACTIVITIES.required, "loaded_at").withColumn(
+            "month", F.coalesce(arrival, F.lit("undated"))
+        )
+        loads, (months,) = materialize_and_measure(
+            by_month.sortWithinPartitions("month"), "loads", F.collect_set("month")
+        )
+        for month in sorted(each for each in months if not table.has(delivery.label(each))):
+            rows = loads.where(F.col("month") == month).drop("month")
+            load = master.activity_summary(delivery.uncounted(rows, month, table.labels))
             touched = table.read().join(load, "account_id", "left_semi")
-            label = f"{latest:%Y%m%dT%H%M%S.%f}"
-            table.upsert(label, master.combine_summaries(load.unionByName(touched)))
+            table.upsert(delivery.label(month), master.combine_summaries(load.unionByName(touched)))
+        delivery.record()
     return table.read()

@@ -162,3 +162,11 @@ class KeyedTable(_IncrementalTable):
     def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self._keys, "left_anti")
         return changes.where(~F.col(_REMOVED)).drop(_REMOVED).unionByName(untouched)
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns of a keyed table, or None if it has no increment yet."""
+    versions = len(files.list_names(spark, f"{path}/_commits"))
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path}/version={versions - 1}").drop(_REMOVED).schema
