@@ -7,9 +7,11 @@ steps were drawn by lot, or failing that from the logs.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialwright.functions.dates import moment, month_of
@@ -25,11 +27,10 @@ from dialwright.models.training import fit_model, traits
 from dialwright.operators.cleaning import having
 from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.periods import ONE_DAY
-from dialwright.plans.master import CHANNELS
+from dialwright.plans.experiments import NO_STEP, STEPS, finished_trials, gain_of_advice
 from dialwright.sources.workspace import materialize
 
-STEPS = tuple(CHANNELS.values())
-NO_STEP = "Wait"
+log = logging.getLogger(__name__)
 
 # How long the experiment waits for a sale.
 EXPERIMENT_DAYS = 14
@@ -40,6 +41,40 @@ TRIAL_DAYS, STEP_DAYS = 28, 7
 _MODERATORS = ("log_company_size", "no_company_size", "past_rate", "recent_activity", "silence")
 
 
+@dataclass(frozen=True)
+class MeasuredAdvice:
+    """Each account's advice, and its ``gain_of_advice`` in trials that it has not seen."""
+
+    advice: DataFrame
+    held_out: Row
+
+
+def advise_and_measure(
+    accounts: DataFrame,
+    activities: DataFrame,
+    sales_log: DataFrame,
+    experiment: DataFrame,
+    cut_off: date,
+) -> MeasuredAdvice:
+    """``steps_from_experiment`` as of a past day, measured on the trials assigned since."""
+    learned = steps_from_experiment(accounts, activities, sales_log, experiment, cut_off)
+    advice = materialize(learned, "advice")
+    later = finished_trials(experiment.where(F.col("assigned_at") >= moment(cut_off)))
+    held_out = gain_of_advice(later, advice).first()
+    log.info(
+        "In %(trials)d held-out trials the advice gained %(gain_over_waiting)s over waiting "
+        "(%(promised_gain)s expected) and %(gain_over_best_step)s over the best single step",
+        held_out.asDict(),
+    )
+    return MeasuredAdvice(advice, held_out)
+
+
+def waiting_where_nothing_helps(advice: DataFrame) -> DataFrame:
+    """Advise waiting, with an uplift of 0, for the accounts whose best step does no good."""
+    step = F.when(F.col("uplift") > 0, F.col("next_action")).otherwise(NO_STEP)
+    return advice.withColumns({"next_action": step, "uplift": F.greatest("uplift", F.lit(0.0))})
+
+
 def steps_from_experiment(
     accounts: DataFrame,
     activities: DataFrame,
@@ -49,19 +84,15 @@ def steps_from_experiment(
 ) -> DataFrame:
     """Each account's best step as ``today`` begins, from all trials that had ended by then.
 
-    ``uplift`` is the chance to convert after that step less the chance without any; where no step
-    helps, the advice is to wait. Steps were drawn by lot, so the uplift is their effect. A trial
-    is described by what was known as its month began, and one delivered twice counts once.
+    Of equally good steps the first of ``STEPS`` is advised. ``uplift`` is the chance to convert
+    after that step less the chance without any, and is negative where every step does harm. Steps
+    were drawn by lot, so the uplift is their effect. A trial is described by what was known as its
+    month began, and one delivered twice counts once.
     """
-    step = F.initcap(F.trim("step"))
     ended = F.col("assigned_at") < moment(today - EXPERIMENT_DAYS * ONE_DAY)
+    cut_off = month_of(F.col("assigned_at"))
     outcomes = materialize(
-        having(experiment, "account_id", "converted")
-        .where(ended & step.isin(NO_STEP, *STEPS))
-        .withColumns({"step": step, "cut_off": month_of(F.col("assigned_at"))})
-        .select("trial_id", "account_id", "cut_off", "step", "converted")
-        .distinct(),
-        "trials",
+        finished_trials(experiment.where(ended)).withColumn("cut_off", cut_off), "trials"
     )
     months = months_of(outcomes, "cut_off")
     horizons = [Horizon(day, day, day) for day in (*months, today)]
@@ -109,15 +140,12 @@ def _advice(trials: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(*(_chance_after(step) for step in (NO_STEP, *STEPS)))
     )
-    offers = (
-        F.struct(F.col(_chance(step)).alias("chance"), F.lit(step).alias("step")) for step in STEPS
-    )
-    best = F.greatest(*offers)
-    uplift = best["chance"] - F.col(_chance(NO_STEP))
+    best = F.greatest(*map(_chance, STEPS))
+    likeliest = F.coalesce(*(F.when(F.col(_chance(step)) == best, step) for step in STEPS))
     return chances.select(
         "account_id",
-        F.when(uplift > 0, best["step"]).otherwise(NO_STEP).alias("next_action"),
-        F.greatest(uplift, F.lit(0.0)).alias("uplift"),
+        likeliest.alias("next_action"),
+        (best - F.col(_chance(NO_STEP))).alias("uplift"),
         *map(_chance, (NO_STEP, *STEPS)),
     )
 

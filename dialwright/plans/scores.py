@@ -52,19 +52,22 @@ def sheet_scores(
     return with_tier(with_engagement(valued, moment(as_of)), settings)
 
 
-def lead_scores(leads: DataFrame, as_of: datetime, *, null_as_zero: bool = False) -> DataFrame:
+def lead_scores(
+    leads: DataFrame, as_of: datetime | Column, *, null_as_zero: bool = False
+) -> DataFrame:
     """Add the lead model's four scores and ``next_action``, leaving the inputs as they are.
 
     No column is required, and an absent number counts as 0. A number that is left blank or is not
     numeric earns full marks for its term, which favours incomplete records; ``null_as_zero`` counts
-    it as 0 instead.
+    it as 0 instead. ``as_of`` may be a column, to score each lead at a time of its own.
     """
+    now = as_of if isinstance(as_of, Column) else moment(as_of)
     numbers = {name: number_in(leads, name) for name in (*SCORING_NUMBERS, *CHANNELS)}
     if null_as_zero:
         numbers = {name: F.coalesce(value, F.lit(0.0)) for name, value in numbers.items()}
     inputs = {
         **numbers,
-        "days": days_since(timestamp_in(leads, "last_contact"), moment(as_of)),
+        "days": days_since(timestamp_in(leads, "last_contact"), now),
         "campaign": F.col("campaign_type") if "campaign_type" in leads.columns else F.lit(""),
     }
     parsed = {name: F.col(f"_{name}") for name in inputs}

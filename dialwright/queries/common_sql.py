@@ -140,7 +140,7 @@ def sheet_scores(source: str, as_of: str = AS_OF) -> str:
     """
 
 
-def lead_scores(source: str, channels_used: str = "0") -> str:
+def lead_scores(source: str, channels_used: str = "0", as_of: str = AS_OF) -> str:
     """Typed leads with the lead model's scores, rank and next action."""
     blend = f"{_RECENCY} * 0.5e0 + {_FREQUENCY} * 0.3e0 + ({channels_used}) * 0.5e0"
     engagement = round_exact(f"least(10e0, {blend})", 2)
@@ -158,5 +158,6 @@ def lead_scores(source: str, channels_used: str = "0") -> str:
             {_LIFETIME_VALUE} AS ltv_score,
             {_CAMPAIGN_VALUE} + CASE WHEN revenue_potential > 5000 THEN 1 ELSE 0 END AS fit_score
         FROM (
-            SELECT *, coalesce({days_since("last_contact")}, 999) AS days_since FROM ({source})))
+            SELECT *, coalesce({days_since("last_contact", as_of)}, 999) AS days_since
+            FROM ({source})))
     """

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dialwright.jobs import leads as jobs
 from dialwright.jobs.accounts import AccountExports
 from dialwright.operators.ranking import with_dense_rank
-from dialwright.plans import leads, scores
+from dialwright.plans import experiments, leads, scores
 from dialwright.plans.leads import RANKING_COLUMNS
 from dialwright.queries.parameters import AS_OF
-from dialwright.sources.exports import read_table, table_path
-from dialwright.sources.schemas import PROSPECTS
+from dialwright.sources.exports import read_table, read_tables, table_path
+from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, OUTREACH_TRIALS, PROSPECTS
 from dialwright.sources.workspace import new_folder
 
 
@@ -60,6 +60,13 @@ def next_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("src_order", "engagement_score", "ltv_score", "next_action")
 
 
+def next_action_trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the advice that accounts had when a step was drawn for them, which step raised sales."""
+    trials = experiments.finished_trials(read_table(spark, data_dir, OUTREACH_TRIALS))
+    history = read_tables(spark, data_dir, ACCOUNTS, ACTIVITIES)
+    return experiments.results_by_advice(experiments.with_advice_at_the_time(trials, *history))
+
+
 def priority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's rank; equal scores share one."""
     scored = _scored(spark, data_dir).select("src_order", "priority_score")

@@ -1,7 +1,15 @@
 """The results of ``queries.leads`` in DuckDB SQL."""
 
 from dialwright.queries.accounts_sql import ACCOUNT_MASTER
-from dialwright.queries.common_sql import TYPED_PROSPECTS, lead_scores, round_exact, sheet_scores
+from dialwright.queries.common_sql import (
+    DATED_ACTIVITIES,
+    KNOWN_ACCOUNTS,
+    TYPED_PROSPECTS,
+    lead_scores,
+    round_exact,
+    sheet_scores,
+    whole,
+)
 
 CHANNELS_USED = " + ".join(
     f"CASE WHEN {name} > 0 THEN 1 ELSE 0 END" for name in ("calls", "emails", "meetings")
@@ -43,3 +51,26 @@ ENGAGEMENT_SCORES = f"SELECT src_order, engagement_score FROM ({_SCORED})"
 FIT_SCORES = f"SELECT src_order, campaign_type, fit_score FROM ({_SCORED})"
 NEXT_ACTIONS = f"SELECT src_order, engagement_score, ltv_score, next_action FROM ({_SCORED})"
 PRIORITY_RANKS = f"SELECT src_order, priority_score, priority_rank FROM ({_SCORED})"
+
+_TRIALS_AS_LEADS = f"""
+SELECT trial_id, assigned_at, step, converted, campaign_type, historical_conversion_rate,
+    {whole("company_size")} AS company_size, {whole("revenue_potential")} AS revenue_potential,
+    count(activity_id) AS total_interactions, max(activity_time) AS last_contact,
+    count(*) FILTER (activity_type = 'Call') AS calls,
+    count(*) FILTER (activity_type = 'Email') AS emails,
+    count(*) FILTER (activity_type = 'Meeting') AS meetings
+FROM (SELECT DISTINCT * FROM outreach_trials) t JOIN ({KNOWN_ACCOUNTS}) USING (account_id)
+LEFT JOIN ({DATED_ACTIVITIES}) a ON a.account_id = t.account_id AND activity_time < assigned_at
+WHERE converted IS NOT NULL AND step IN ('Wait', 'Call', 'Email', 'Meeting')
+GROUP BY ALL
+"""
+
+TRIAL_RESULTS = f"""
+SELECT *, converted_share
+    - max(converted_share) FILTER (step = 'Wait') OVER (PARTITION BY next_action) AS uplift
+FROM (
+    SELECT next_action, step, count(*) AS trials, count(*) FILTER (converted) AS conversions,
+        conversions / trials AS converted_share
+    FROM ({lead_scores(_TRIALS_AS_LEADS, CHANNELS_USED, "assigned_at")})
+    GROUP BY next_action, step)
+"""

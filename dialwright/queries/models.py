@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialwright.models import account_forecasts
 from dialwright.models.coaching import coaching_advice
 from dialwright.models.deal_forecast import forecast_open_deals
-from dialwright.models.next_step import steps_from_experiment, steps_from_logs
+from dialwright.models.next_step import advise_and_measure, steps_from_logs
 from dialwright.models.revenue_forecast import forecast_revenue
 from dialwright.models.score_weights import fitted_weights
 from dialwright.models.segments import segments
@@ -66,12 +66,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a call, an email or a meeting would most raise each account's chance to convert.
 
-    It is learned from the outreach experiment if the folder has one, and otherwise from the logs.
+    It is learned from the outreach experiment as last month began, and measured on the trials
+    since. A folder without an experiment gets advice from its logs alone.
     """
     history = _history(spark, data_dir)
-    if files.exists(spark, table_path(data_dir, OUTREACH_TRIALS)):
-        return steps_from_experiment(*history, read_table(spark, data_dir, OUTREACH_TRIALS), TODAY)
-    return steps_from_logs(*history, TODAY)
+    if not files.exists(spark, table_path(data_dir, OUTREACH_TRIALS)):
+        return steps_from_logs(*history, LAST_MONTH)
+    experiment = read_table(spark, data_dir, OUTREACH_TRIALS)
+    return advise_and_measure(*history, experiment, LAST_MONTH).advice
 
 
 def rep_coaching_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,7 +241,8 @@ def test_next_step_finds_that_large_accounts_want_meetings_and_small_ones_emails
 def test_advice_from_early_trials_beats_any_single_step_in_later_ones(spark, large_dir):
     exports = ACCOUNTS, ACTIVITIES, SALES_LOG, OUTREACH_TRIALS
     *history, trials = read_tables(spark, large_dir, *exports)
-    advice = next_step.steps_from_experiment(*history, trials, date(2026, 1, 1))
+    learned = next_step.steps_from_experiment(*history, trials, date(2026, 1, 1))
+    advice = next_step.waiting_where_nothing_helps(learned)
     later = trials.where("assigned_at >= '2026-01-01' AND converted IS NOT NULL")
     rows = later.join(advice, "account_id").toPandas()
     best_single_step = max(rows.converted[rows.step == step].mean() for step in next_step.STEPS)
@@ -264,7 +265,9 @@ def test_where_every_step_does_harm_the_advice_is_to_wait(spark):
         export_frame(spark, OUTREACH_TRIALS, trials),
         TODAY,
     )
-    assert values(advice, "next_action", "uplift") == [(next_step.NO_STEP, 0)]
+    assert advice.first().next_action in next_step.STEPS and advice.first().uplift < 0
+    cautious = next_step.waiting_where_nothing_helps(advice)
+    assert values(cautious, "next_action", "uplift") == [(next_step.NO_STEP, 0)]
 
 
 def test_the_strongest_habits_of_early_months_hold_in_later_ones(spark, large_dir):
