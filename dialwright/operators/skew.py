@@ -164,20 +164,22 @@ def attach(
     return join_lookup(rows, stored, HotKeys.of(rows if keys_from is None else keys_from, keys))
 
 
-def join_salted(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
-    """Inner-join two tables that may both repeat a key.
+def join_salted(
+    left: DataFrame, right: DataFrame, hot: HotKeys, also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Inner-join two tables that may both repeat a key, on that key and any further columns.
 
     The left rows of a hot key are spread over as many tasks as they fill, each of which gets its
     right rows. Both sides are always shuffled, as the planner underestimates an exploded table.
     """
-    keys = list(hot.keys)
+    keys = [*hot.keys, *also_on]
     if not hot:
         return left.hint("merge").join(right, keys)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.coalesce(F.ceil(_LOAD), F.lit(1)), F.lit(tasks))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = join_null_safe(rows, F.broadcast(hot.values), keys, "left")
+        marked = join_null_safe(rows, F.broadcast(hot.values), hot.keys, "left")
         return marked.withColumn("_salt", salt).drop(_LOAD)
 
     spread = salted(left, F.pmod(F.hash(*left.columns), salts))
