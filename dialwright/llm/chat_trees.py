@@ -1,33 +1,27 @@
 """Conversations as prefix trees, so that training pays once for the turns that they share.
 
-Sorting conversations by their sequence of turns lists the leaves of their prefix tree depth-first.
-Spark does that sort by range, which spreads even a first turn that all conversations share over
-all tasks. Each task then appends to a tree only the turns that differ from the conversation before.
-A conversation that opens like no other is a tree by itself, and stays out of the sort.
-One that is too large for a row is cut into parts first, so no task gathers more than a part of it.
+A turn is a node, named by a hash of the whole path to it, so conversations that begin alike meet
+in the same nodes wherever their rows lie. All trees are one table with a row per node. Nothing ever
+gathers a conversation or a tree: positions and hashes are running totals, and a node's place in its
+tree's depth-first order follows from the sizes of the branches before it. Neither the size of a
+turn, a conversation or a tree, nor the partitioning, changes any result.
+
+Of a node's branches the largest comes first. A path that turns into another has at most half the
+tokens left below it, so a node's ancestors are at most 64 intervals, however deep it lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import (
-    SLAB_BYTES,
-    arrow_schema,
-    byte_view,
-    map_slabs,
-    objects,
-    offsets_of,
-    slabs,
-    whole_text,
-)
+from dialwright.llm.batches import lists, objects, offsets_of, slabs, whole_text
 from dialwright.llm.byte_bpe import Encoder, Vocabulary
 from dialwright.llm.chat_template import (
     ASSISTANT,
@@ -35,262 +29,220 @@ from dialwright.llm.chat_template import (
     OTHER_ROLE_MARKERS,
     ROLE_MARKERS,
     escape,
-    parse_turns,
-    unescape,
 )
-from dialwright.operators.sequences import running_total, scan_in_slices
-from dialwright.operators.skew import attach
-from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
-
-_TREES = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<
-        start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: int>>,
-    members array<struct<conv_id: bigint, part: bigint, leaf: int>>"""
-_CONVERSATIONS = """conv_id bigint, part bigint, formatted string,
-    turns array<struct<role: string, text: string>>, loss_text string"""
-_TOKENS_AT_ONCE = SLAB_BYTES // 8
-# What a turn weighs besides its role and text, so that empty turns fill a part too.
-_TURN_BYTES = 32
-
-# A conversation's id, and the number of the part if it is cut.
-_Name = tuple[int | None, int | None]
-
-
-def build_prefix_trees(
-    turns: DataFrame,
-    vocabulary: Vocabulary,
-    max_tokens: int = 8192,
-    max_members: int = 1024,
-    part_bytes: int = 4 << 20,
-) -> DataFrame:
-    """Format rows of ``(conv_id, turn, role, text)`` as trees, one training sequence per row.
-
-    A row has the ``token_ids`` of its turns depth-first, ``position_ids`` that count along each
-    conversation, and a ``loss_mask`` over the assistant's texts. ``nodes`` has each turn's
-    half-open token interval, the intervals of its ``ancestors``, which are all that it may attend
-    to besides itself, and as ``weight`` the number of conversations through it. ``members`` has
-    each conversation's id, ``part`` and last node.
-
-    Turns go by number, null last, then by role and text; a repeated row is a further turn. A null
-    role or text is empty, and rows without an id are one conversation. No rows give no trees.
-
-    Args:
-        turns: One row per turn.
-        vocabulary: Encodes the texts; the template's markers get the ids after its last.
-        max_tokens: A tree is continued in a new row rather than grow beyond this, and also where a
-            task ends. A longer conversation is kept whole.
-        max_members: Likewise for the number of conversations, which copies would leave unbounded.
-        part_bytes: A larger conversation is cut between turns into parts of about this size, by
-            default a million tokens. All are kept, each as a sequence with positions from 0.
-            Their numbers ascend from 0; ``part`` is null for a conversation that is whole.
+from dialwright.operators.sequences import following, position, previous, running_total, scan_groups
+from dialwright.operators.skew import HotKeys, attach
+from dialwright.sources.workspace import materialize, materialize_result
+
+_NO_ID = -(2**63)
+_SAID = ["role", "text"]
+
+
+@dataclass(frozen=True)
+class PrefixTrees:
+    """Trees of turns. Each ``tree`` is one sequence of tokens, and intervals in it are half-open.
+
+    Attributes:
+        nodes: One row per distinct path, with its ``tree``, ``node`` and ``parent``; the ``start``
+            of its last turn in the tree; that turn's ``token_ids``, their ``position_ids`` along
+            the path and their ``loss_mask``; the intervals of its ``ancestors``, which are all that
+            it may attend to besides itself; the number of conversations through it as ``weight``;
+            and the smallest of their ids as ``conv_id``.
+        members: One row per conversation, with its ``conv_id``, ``tree`` and last ``node``, and the
+            intervals that it ``spans``.
     """
-    if min(max_tokens, max_members, part_bytes) < 1:
-        raise ValueError("max_tokens, max_members and part_bytes must be positive")
-    schema = arrow_schema(_TREES)
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, tokens = [], 0
-        for tree in _merge(_tokenize(batches, vocabulary), max_tokens, max_members):
-            rows.append(tree.as_row())
-            tokens += tree.size
-            if tokens >= _TOKENS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, tokens = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return _depth_first(turns, part_bytes).mapInArrow(grow, _TREES)
+    nodes: DataFrame
+    members: DataFrame
 
 
-def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each conversation as a model sees it from its last turn, through the attention intervals.
+def build_prefix_trees(turns: DataFrame, vocabulary: Vocabulary) -> PrefixTrees:
+    """Format and merge rows of ``(conv_id, turn, role, text)``.
 
-    The columns are ``conv_id``, ``part``, the ``formatted`` text, the ``turns`` parsed from that
-    text, and ``loss_text``, which is all text under the loss mask, unescaped. A conversation that
-    was cut has one row per part.
+    The loss mask covers the assistant's texts. The template's markers get the ids after the last of
+    the vocabulary. Turns go by number, null last, then by role and text; a repeated row is a
+    further turn. A null role or text is empty, a text of any length is one node, and rows without
+    an id are one conversation. No rows give no trees.
     """
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array(MARKERS, pa.large_binary())])
-
-    def conversations(slab: pa.RecordBatch) -> list:
-        ids, members = slab["token_ids"].flatten(), slab["members"].flatten()
-        mask = np.asarray(slab["loss_mask"].flatten())
-        spans, offsets = _visible_spans(slab)
-        formatted = _decode_spans(tokens.take(ids), spans, offsets)
-        learned = _decode_spans(tokens.take(ids.filter(mask)), offsets_of(mask)[spans], offsets)
-        name = members.field("conv_id"), members.field("part")
-        return [*name, formatted, list(map(parse_turns, formatted)), list(map(unescape, learned))]
-
-    needed = trees.select("token_ids", "loss_mask", "nodes", "members")
-    return map_slabs(needed, "token_ids", conversations, _CONVERSATIONS)
-
-
-def _visible_spans(trees: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """What each member's last turn sees, as ragged intervals of all these trees' tokens."""
-    n_members = trees["members"].value_lengths().to_numpy()
-    first_token, first_node = (
-        np.repeat(offsets_of(trees[name].value_lengths().to_numpy())[:-1], n_members)
-        for name in ("token_ids", "nodes")
+    spark = turns.sparkSession
+    steps = materialize_result(spark, partial(_steps, turns, vocabulary), "steps")
+    layout = materialize_result(spark, partial(_layout, steps), "layout")
+    # Only the turns of conversations that open like another have a layout; the rest stay straight.
+    placed = attach(steps, layout, ["key", "position"], entries=F.size("runs")).withColumns(
+        {"runs": F.coalesce("runs", _straight()), "conv_id": F.nullif("key", F.lit(_NO_ID))}
     )
-    leaf = first_node + trees["members"].flatten().field("leaf").to_numpy()
-    leaves = trees["nodes"].flatten().take(leaf)
-    ancestors = leaves.field("ancestors")
-    n_above = ancestors.value_lengths().to_numpy()
-    above, own = (np.c_[at.field("start"), at.field("end")] for at in (ancestors.flatten(), leaves))
-    spans = np.insert(above, np.cumsum(n_above), own, axis=0)
-    return spans + np.repeat(first_token, n_above + 1)[:, None], offsets_of(n_above + 1)
-
-
-def _decode_spans(tokens: pa.Array, spans: np.ndarray, offsets: np.ndarray) -> list[str]:
-    """The text of each run of token intervals."""
-    data, ends = byte_view(tokens)
-    pieces = [data[start:end] for start, end in ends[spans].tolist()]
-    return [b"".join(pieces[first:end]).decode() for first, end in pairwise(offsets)]
-
-
-def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Each conversation or part, with escaped roles and texts, beside those that begin alike."""
-    # A key that is never null lets the joins below keep the partitioning of the grouping.
-    key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
-    turn = F.struct(F.isnull("turn"), "turn", whole_text("role"), whole_text("text")).alias("turn")
-    rows = turns.select(key, F.lit(None).cast("bigint").alias("part"), turn)
-
-    def digest(turn: Column) -> Column:
-        return F.xxhash64(turn["role"], turn["text"])
-
-    opening, size = digest(F.min("turn")).alias("opening"), F.sum(_turn_size()).alias("size")
-    openings, (largest,) = materialize_and_measure(
-        rows.groupBy("key").agg(opening, size), "openings", F.max("size")
+    first, size = F.col("position"), F.col("size")
+    own_run = F.element_at(F.filter("runs", lambda run: run["position"] <= first), -1)
+    marker = F.array(F.lit(False))
+    nodes = placed.where(F.coalesce("owner", "key") == F.col("key")).select(
+        "tree",
+        "node",
+        "parent",
+        (first + own_run["shift"]).alias("start"),
+        "token_ids",
+        F.sequence(first, first + size - 1).alias("position_ids"),
+        F.concat(marker, F.array_repeat("learned", size - 2), marker).alias("loss_mask"),
+        _intervals_before(first).alias("ancestors"),
+        F.coalesce("weight", F.lit(1)).alias("weight"),
+        "conv_id",
     )
-    if (largest or 0) > part_bytes:
-        rows = _cut_into_parts(rows, openings.where(F.col("size") > part_bytes), part_bytes)
+    spans = _intervals_before(first + size).alias("spans")
+    return PrefixTrees(nodes, placed.where("is_last").select("conv_id", "tree", "node", spans))
 
-    def with_common_openings() -> DataFrame:
-        common = openings.groupBy("opening").count().where(F.col("count") > 1)
-        return attach(openings, common, ["opening"]).where(F.isnotnull("count")).select("key")
 
-    sharing = materialize_result(turns.sparkSession, with_common_openings, "sharing")
-    conversations = rows.groupBy("key").agg(
-        F.max("part").alias("part"), size, F.sort_array(F.collect_list("turn")).alias("turns")
-    )
-    merging = conversations.join(sharing, "key", "semi")
-    ordered = merging.withColumn("path", F.transform("turns", digest)).orderBy("path", "key")
+def pack_trees(trees: PrefixTrees, row_tokens: int = 8192) -> DataFrame:
+    """Each ``tree``'s tokens depth-first, in rows of ``row_tokens`` that begin at their ``start``.
+
+    A row has ``token_ids``, ``position_ids`` and ``loss_mask``, and the ``nodes`` that reach into
+    it. Only storage is cut: a node's ``start``, ``end`` and ``ancestors`` count from the beginning
+    of the tree, and may lie in other rows.
+    """
+    if row_tokens < 1:
+        raise ValueError("row_tokens must be positive")
+    start, end, row_start = F.col("start"), F.col("start") + F.size("token_ids"), F.col("row_start")
+    arrays = ("token_ids", "position_ids", "loss_mask")
+
+    def piece_in(row: Column) -> Column:
+        since, until = F.greatest(start, row), F.least(end, row + row_tokens)
+        bounds = (since - start + 1).cast("int"), (until - since).cast("int")
+        sliced = (F.slice(name, *bounds).alias(name) for name in arrays)
+        return F.struct(row.alias("row_start"), *sliced)
+
+    rows = F.sequence(start - start % row_tokens, end - 1, F.lit(row_tokens).cast("bigint"))
+    node = F.struct(start, end.alias("end"), "ancestors", "weight").alias("node")
+    pieces = trees.nodes.select("tree", node, F.inline(F.transform(rows, piece_in)))
+    in_order = F.sort_array(F.collect_list(F.struct("node", *arrays))).alias("pieces")
+    joined = (F.flatten(f"pieces.{name}").alias(name) for name in arrays)
     return (
-        conversations.join(sharing, "key", "anti")
-        .union(ordered.drop("path"))
-        .select(
-            F.substring_index("key", "/", 1).try_cast("bigint").alias("conv_id"),
-            "part",
-            "size",
-            *(F.transform(f"turns.{name}", escape).alias(name) for name in ("role", "text")),
-        )
+        pieces.groupBy("tree", row_start.alias("start"))
+        .agg(in_order)
+        .select("tree", "start", *joined, F.col("pieces.node").alias("nodes"))
     )
 
 
-def _turn_size() -> Column:
-    return F.octet_length("turn.role") + F.octet_length("turn.text").cast("bigint") + _TURN_BYTES
-
-
-def _cut_into_parts(rows: DataFrame, oversized: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the parts of some conversations, and give all but the first a key of their own."""
-    marked = attach(rows, oversized.select("key", "size"), ["key"])
-    # Numbering the rows lets the copies of one turn spread over several slices too.
-    numbered = marked.where(F.isnotnull("size")).withColumn("copy", F.monotonically_increasing_id())
-    summed = scan_in_slices(
-        materialize(numbered, "turns"), ["key"], ["turn", "copy"], end=running_total(_turn_size())
+def _steps(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each turn of each conversation ``key``: its tokens, their ``position``, and its node."""
+    key = F.coalesce(F.col("conv_id").cast("bigint"), F.lit(_NO_ID)).alias("key")
+    rows = turns.select(key, F.isnull("turn").alias("late"), "turn", *map(whole_text, _SAID))
+    hot = HotKeys.of(rows, ["key"])
+    if hot:
+        # Numbering the rows lets the copies of one turn spread over several slices too.
+        rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()), "turns")
+
+    # A path's hash is two sums over its turns, which unlike a chain of hashes can be scanned.
+    terms = {name: F.xxhash64(F.lit(name), "depth", *_SAID).cast("decimal(20,0)") for name in "ab"}
+    encoded = scan_groups(rows, hot, rows.columns[1:], depth=position()).select(
+        "key",
+        "depth",
+        _framed(vocabulary).alias("token_ids"),
+        (F.col("role") == ASSISTANT).alias("learned"),
+        *(term.alias(name) for name, term in terms.items()),
+    )
+    a, b, size, is_root = F.col("a"), F.col("b"), F.size("token_ids"), F.col("depth") == 1
+    summed = scan_groups(
+        materialize(encoded, "turns") if hot else encoded,
+        hot,
+        ["depth"],
+        end=running_total(size),
+        sum_a=running_total(a),
+        sum_b=running_total(b),
+        root=previous(F.when(is_root, _path_name(a, b))),
+        next_depth=following(F.col("depth")),
+    )
+    node = _path_name(F.col("sum_a"), F.col("sum_b"))
+    return summed.select(
+        "key",
+        F.coalesce("root", node).alias("tree"),
+        node.alias("node"),
+        F.when(~is_root, _path_name(F.col("sum_a") - a, F.col("sum_b") - b)).alias("parent"),
+        (F.col("end") - size).alias("position"),
+        size.alias("size"),
+        F.isnull("next_depth").alias("is_last"),
+        "learned",
+        "token_ids",
     )
-    part = F.call_function("div", F.col("end") - _turn_size(), F.lit(part_bytes))
-    parts = summed.select(F.concat_ws("/", "key", F.nullif(part, F.lit(0))), part, "turn")
-    return marked.where(F.isnull("size")).drop("size").union(parts)
 
 
-class _Turn(NamedTuple):
-    ids: np.ndarray
-    learned: bool
+def _path_name(*sums: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(",", *sums)))
 
 
-def _tokenize(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[_Name, list[_Turn]]]:
-    encoder = Encoder(vocabulary)
+def _framed(vocabulary: Vocabulary) -> Column:
+    """The token ids of a turn's escaped text, between the markers of its role."""
     marker_ids = {marker: [at] for at, marker in enumerate(MARKERS, len(vocabulary.tokens))}
 
-    def frame(role: str, role_ids: np.ndarray, text_ids: np.ndarray) -> _Turn:
+    def frame(role: str, role_ids: np.ndarray, text_ids: np.ndarray) -> np.ndarray:
         opening, *says, closing = map(marker_ids.get, ROLE_MARKERS.get(role, OTHER_ROLE_MARKERS))
         heading = [opening, role_ids, *says] if says else [opening]
-        ids = np.concatenate([*heading, text_ids, closing], dtype=np.int32)
-        return _Turn(ids, role == ASSISTANT)
-
-    for slab in slabs(batches, "size"):
-        roles, texts = slab["role"].flatten(), slab["text"].flatten()
-        turns = map(frame, *map(objects, (roles, encoder.encode(roles), encoder.encode(texts))))
-        names = zip(slab["conv_id"].to_pylist(), slab["part"].to_pylist(), strict=True)
-        for name, length in zip(names, slab["role"].value_lengths().to_pylist(), strict=True):
-            yield name, list(islice(turns, length))
-
-
-class _Tree:
-    """A prefix tree that grows only along its latest path, so its nodes stay depth-first."""
-
-    def __init__(self) -> None:
-        self.size = 0
-        self.members: list[tuple[*_Name, int]] = []
-        self._turns: list[_Turn] = []
-        self._nodes: list[dict] = []
-        self._path: list[int] = []
-
-    def shared_turns(self, turns: list[_Turn]) -> int:
-        for depth, (node, turn) in enumerate(zip(self._path, turns, strict=False)):
-            if not np.array_equal(self._turns[node].ids, turn.ids):
-                return depth
-        return min(len(self._path), len(turns))
-
-    def add(self, name: _Name, turns: list[_Turn], shared: int) -> None:
-        del self._path[shared:]
-        for turn in turns[shared:]:
-            start, self.size = self.size, self.size + len(turn.ids)
-            ancestors = self._path_intervals()
-            self._path.append(len(self._nodes))
-            self._nodes.append({"start": start, "end": self.size, "ancestors": ancestors})
-            self._turns.append(turn)
-        for node in self._path:
-            self._nodes[node]["weight"] = self._nodes[node].get("weight", 0) + 1
-        self.members.append((*name, self._path[-1]))
-
-    def _path_intervals(self) -> list[tuple[int, int]]:
-        """The tokens of the latest path, with adjoining turns as one interval."""
-        if not self._path:
-            return []
-        last = self._nodes[self._path[-1]]
-        above = last["ancestors"]
-        if above and above[-1][1] == last["start"]:
-            return [*above[:-1], (above[-1][0], last["end"])]
-        return [*above, (last["start"], last["end"])]
-
-    def as_row(self) -> dict:
-        positions, mask = np.arange(self.size, dtype=np.int32), np.zeros(self.size, bool)
-        for turn, node in zip(self._turns, self._nodes, strict=True):
-            start, end = node["start"], node["end"]
-            positions[start:end] += sum(to - since for since, to in node["ancestors"]) - start
-            mask[start + 1 : end - 1] = turn.learned
-        return {
-            "token_ids": np.concatenate([turn.ids for turn in self._turns]),
-            "position_ids": positions,
-            "loss_mask": mask,
-            "nodes": self._nodes,
-            "members": self.members,
-        }
-
-
-def _merge(
-    conversations: Iterable[tuple[_Name, list[_Turn]]], max_tokens: int, max_members: int
-) -> Iterator[_Tree]:
-    tree = _Tree()
-    for name, turns in conversations:
-        shared = tree.shared_turns(turns)
-        added = sum(len(turn.ids) for turn in turns[shared:])
-        is_full = len(tree.members) >= max_members or (added and tree.size + added > max_tokens)
-        if tree.members and (is_full or not shared):
-            yield tree
-            tree, shared = _Tree(), 0
-        tree.add(name, turns, shared)
-    if tree.members:
-        yield tree
+        return np.concatenate([*heading, text_ids, closing], dtype=np.int32)
+
+    @F.arrow_udf("array<int>")
+    def framed_turns(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for slab in slabs((pa.record_batch(list(said), _SAID) for said in batches), "text"):
+            ids = map(encoder.encode, slab.columns)
+            framed = list(map(frame, *map(objects, (slab["role"], *ids))))
+            yield lists(np.concatenate(framed), offsets_of(list(map(len, framed))))
+
+    return framed_turns(*(escape(F.col(name)) for name in _SAID))
+
+
+def _layout(steps: DataFrame) -> DataFrame:
+    """For the steps in trees of several conversations: ``owner``, ``weight`` and ``runs``.
+
+    A node's owner is the smallest key through it. A run is a stretch of a conversation whose tokens
+    are consecutive in the tree: from its ``position`` on they stand ``shift`` places later there.
+    """
+    first, size = F.col("position"), F.col("size")
+    paths = steps.select("key", "tree", "node", "parent", first, size)
+    common = paths.where(first == 0).groupBy("tree").count().where(F.col("count") > 1)
+    paths = materialize(attach(paths, common, ["tree"]).where(F.isnotnull("count")), "paths")
+    through = F.min("key").alias("owner"), F.count("*").alias("weight")
+    nodes = materialize(paths.groupBy("node", "parent", first, size).agg(*through), "nodes")
+
+    # A conversation owns the end of its path, if anything. A branch is what its conversations own
+    # from the branch's first node on, so its size needs no walk through the tree.
+    owners = nodes.groupBy(F.col("owner").alias("key")).agg(
+        F.sum(size).alias("owned"), F.max(first + size).alias("length")
+    )
+    branches = (
+        attach(paths.where(first > 0), owners, ["key"])
+        .groupBy("node", "parent")
+        .agg(F.sum(F.least("owned", F.col("length") - first)).alias("below"))
+        .withColumn("negated", -F.col("below"))
+    )
+    siblings, below = HotKeys.of(nodes.where(first > 0), ["parent"]), F.col("below")
+    ordered = scan_groups(branches, siblings, ["negated", "node"], end=running_total(below))
+    skips = ordered.select("node", (F.col("end") - below).alias("skipped"))
+    described = nodes.select("node", "owner", "weight").join(skips, "node", "left")
+    placed = materialize(attach(paths.select("key", "node", first), described, ["node"]), "paths")
+
+    def run(jump: Column, place: Column) -> Column:
+        so_far = F.slice("jumps.skipped", 1, place + 1)
+        shift = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, more: total + more)
+        return F.struct(jump["position"].alias("position"), shift.alias("shift"))
+
+    bends = (
+        placed.where(F.col("skipped") > 0)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct(first, "skipped"))).alias("jumps"))
+        .select("key", F.transform("jumps", run).alias("bends"))
+    )
+    runs = F.concat(_straight(), F.coalesce("bends", F.array())).alias("runs")
+    with_bends = attach(placed, bends, ["key"], entries=F.size("bends"))
+    return with_bends.select("key", first, "owner", "weight", runs)
+
+
+def _straight() -> Column:
+    zero = F.lit(0).cast("bigint")
+    return F.array(F.struct(zero.alias("position"), zero.alias("shift")))
+
+
+def _intervals_before(end: Column) -> Column:
+    """Where in its tree the tokens of a conversation stand, up to a position."""
+
+    def interval(run: Column, place: Column) -> Column:
+        since, until = run["position"], F.least(F.get("runs", place + 1)["position"], end)
+        return F.struct((since + run["shift"]).alias("start"), (until + run["shift"]).alias("end"))
+
+    return F.transform(F.filter("runs", lambda run: run["position"] < end), interval)

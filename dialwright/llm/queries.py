@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dialwright.llm.byte_bpe import Vocabulary, encode_documents
 from dialwright.llm.byte_network import Network
+from dialwright.llm.chat_reading import conversation_digests, read_turns
+from dialwright.llm.chat_trees import build_prefix_trees
 from dialwright.llm.hard_negatives import MiningRule, mine_hard_negatives
 from dialwright.llm.jaccard_join import jaccard_components
 from dialwright.llm.lexical_search import Bm25, search_documents
@@ -43,6 +45,12 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def conversation_round_trips(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss text, as read back from the prefix trees."""
+    vocabulary = Vocabulary.from_ranks()
+    return conversation_digests(read_turns(build_prefix_trees(turns, vocabulary), vocabulary))
+
+
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
     documents = read_corpus_table(spark, sf_dir, "documents")

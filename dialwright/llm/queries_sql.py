@@ -136,3 +136,25 @@ FROM positives p JOIN scored n USING (anchor_id)
 WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
 QUALIFY rank <= 3
 """
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '')
+               AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
+
+NEXT_TEXTS = """
+SELECT *, coalesce(lead(text) OVER by_id, first_value(text) OVER by_id) AS next_text
+FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+WINDOW by_id AS (ORDER BY doc_id DESC)
+"""

@@ -1,12 +1,17 @@
 """Prefix trees against a plain trie, and read back. All chat turns are made up for the tests."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from dialwright.llm.chat_template import MARKERS
-from dialwright.llm.chat_trees import build_prefix_trees, read_conversations
+from dialwright.llm import queries, queries_sql
+from dialwright.llm.chat_reading import read_turns
+from dialwright.llm.chat_template import MARKERS, parse_turns
+from dialwright.llm.chat_trees import build_prefix_trees, pack_trees
+from tests.compare import assert_matches_sql, connect
 from tests.llm.corpus import ODD_TEXTS, cluttered, prose
 
 TURNS = "conv_id bigint, turn int, role string, text string"
@@ -29,101 +34,93 @@ def as_rows(spark, conversations):
         for at, turn in enumerate(turns)
     ]
     random.Random(2).shuffle(rows)
-    return cluttered(spark, TURNS, rows)
+    return cluttered(spark, TURNS, rows).repartition(5)
 
 
-def assert_reads_back(trees, vocabulary, conversations):
-    found = read_conversations(trees, vocabulary).collect()
-    assert len(found) == len(conversations)
-    for row in found:
-        turns = conversations[row.conv_id]
-        assert list(map(tuple, row.turns)) == turns
-        assert row.loss_text == "".join(text for role, text in turns if role == "assistant")
+def by_tree(rows):
+    trees = defaultdict(list)
+    for row in sorted(rows.collect(), key=lambda row: row.start):
+        trees[bytes(row.tree)].append(row)
+    return trees
 
 
-def test_shared_turns_are_stored_once_and_see_only_their_ancestors(spark, vocabulary):
-    conversations = branching_conversations()
-    prefixes = Counter(
-        tuple(turns[: at + 1]) for turns in conversations.values() for at in range(len(turns))
-    )
-    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary).collect()
-    tokens = [*vocabulary.tokens.to_pylist(), *map(str.encode, MARKERS)]
-    frames = dict(system="[SYSTEM]{}[/SYSTEM]", user="[INST]{}[/INST]", assistant="[ANSWER]{}</s>")
-
-    found = []
-    for tree in trees:
-        assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-        last_seen = []
-        for node in tree.nodes:
-            above = [at for span in node.ancestors for at in range(*span)]
-            # Depth-first: a turn hangs from the path to the turn before it.
-            assert above == last_seen[: len(above)]
-            last_seen = [*above, *range(node.start, node.end)]
-            assert [tree.position_ids[at] for at in last_seen] == list(range(len(last_seen)))
-            text = b"".join(tokens[tree.token_ids[at]] for at in last_seen).decode()
-            found.append((text, node.weight))
-    assert len(trees) == 2
-    assert sorted(found) == sorted(
-        ("".join(frames[role].format(text) for role, text in prefix), count)
-        for prefix, count in prefixes.items()
-    )
-
-
-@pytest.mark.usefixtures("everything_is_large")
-def test_a_common_first_turn_is_spread_over_bounded_trees(spark, vocabulary):
-    conversations = branching_conversations()
-    conversations |= dict.fromkeys(range(200, 300), conversations[0])
-    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary, 60, 10)
-    assert all(len(tree.token_ids) <= 60 and len(tree.members) <= 10 for tree in trees.collect())
-    assert_reads_back(trees, vocabulary, conversations)
+def joined(rows, name):
+    return [value for row in rows for value in row[name]]
 
 
-@pytest.mark.usefixtures("either_size")
-def test_conversations_with_their_own_opening_are_trees_by_themselves(spark, vocabulary):
-    conversations = {at: [("user", f"question {at}"), ("assistant", "yes")] for at in range(40)}
-    conversations |= {at: [("user", "hello"), ("assistant", f"hi {at}")] for at in (None, 50, 51)}
-    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
-    members = [{member.conv_id for member in tree.members} for tree in trees.collect()]
-    assert all({at} in members for at in range(40))
-    assert_reads_back(trees, vocabulary, conversations)
+def assert_is_their_trie(trees, vocabulary, conversations):
+    """Every prefix is stored once, depth-first, and sees exactly its own tokens in order."""
+    tokens, found = [*vocabulary.tokens.to_pylist(), *map(str.encode, MARKERS)], []
+    laid_out = by_tree(trees.nodes)
+    for nodes in laid_out.values():
+        ids, positions = joined(nodes, "token_ids"), joined(nodes, "position_ids")
+        owners = [node.node for node in nodes for _ in node.token_ids]
+        last_seen = [-1]
+        for node in nodes:
+            above = [at for span in node.ancestors for at in range(*span)]
+            assert node.start == last_seen[-1] + 1 and above == last_seen[: len(above)]
+            assert node.parent == (owners[above[-1]] if above else None)
+            assert len(node.ancestors) <= math.log2(len(ids))
+            last_seen = [*above, *range(node.start, node.start + len(node.token_ids))]
+            assert [positions[at] for at in last_seen] == list(range(len(last_seen)))
+            text = b"".join(tokens[ids[at]] for at in last_seen).decode()
+            found.append((tuple(parse_turns(text)), node.weight))
+
+    paths = conversations.values()
+    prefixes = Counter(tuple(turns[: at + 1]) for turns in paths for at in range(len(turns)))
+    assert sorted(found) == sorted(prefixes.items())
+    assert len(laid_out) == len({turns[0] for turns in paths})
 
 
-def test_a_common_opening_is_merged_whatever_its_number_and_ties(spark, vocabulary):
-    rows = [(at, 0, "user", f"question {at}") for at in range(40)]
-    rows += [(None, 7, "user", "a"), (50, None, "user", "a")]
-    rows += [(51, 1, "user", text) for text in "cab"]
-    trees = build_prefix_trees(cluttered(spark, TURNS, rows), vocabulary).collect()
-    (merged,) = (tree for tree in trees if len(tree.members) > 1)
-    assert {member.conv_id for member in merged.members} == {None, 50, 51}
-    assert [node.weight for node in merged.nodes] == [3, 1, 1]
+def assert_reads_back(trees, vocabulary, conversations):
+    found = defaultdict(list)
+    for turn in sorted(read_turns(trees, vocabulary).collect(), key=lambda turn: turn.position):
+        found[turn.conv_id].append((turn.role, turn.text))
+        assert turn.loss_text == (turn.text if turn.role == "assistant" else "")
+    assert found == conversations
 
 
-@pytest.mark.usefixtures("everything_is_large")
-def test_one_shuffle_gathers_the_conversations_of_both_kinds(spark, vocabulary):
-    conversations = branching_conversations() | {-1: [("user", "like no other")]}
-    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
-    trees.collect()
-    plan = trees._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("partial_collect_list") == 1
+def check(rows, vocabulary, conversations):
+    trees = build_prefix_trees(rows, vocabulary)
+    assert_is_their_trie(trees, vocabulary, conversations)
+    assert_reads_back(trees, vocabulary, conversations)
+    return trees
 
 
 @pytest.mark.usefixtures("either_size")
-def test_huge_conversations_are_cut_into_bounded_parts_that_lose_nothing(spark, vocabulary):
-    draw = random.Random(4)
-    talk = [(draw.choice(["user", "assistant"]), prose(draw, at % 9)) for at in range(300)]
-    conversations = {1: talk, 2: talk[:2], None: [("user", "")] * 300}
-    rows = [(conv_id, at, *turn) for conv_id in (1, 2) for at, turn in enumerate(talk)][:302]
-    rows += [(None, 0, "user", None)] * 300
-    trees = build_prefix_trees(cluttered(spark, TURNS, rows), vocabulary, part_bytes=1000)
-    parts = sorted(read_conversations(trees, vocabulary).collect(), key=lambda row: row.part or 0)
-
-    assert max(len(part.formatted) for part in parts) < 1000
-    assert [part.conv_id for part in parts if part.part is None] == [2]
-    for conv_id, turns in conversations.items():
-        own = [part for part in parts if part.conv_id == conv_id]
-        assert [tuple(turn) for part in own for turn in part.turns] == turns
-        learned = "".join(text for role, text in turns if role == "assistant")
-        assert "".join(part.loss_text for part in own) == learned
+def test_shared_turns_are_stored_once_whatever_their_size_and_number(spark, vocabulary):
+    draw, conversations = random.Random(4), branching_conversations()
+    prompt = ("system", prose(draw, 4000))
+    conversations |= dict.fromkeys([*range(200, 300), None], conversations[0])
+    conversations |= {at: [prompt, ("user", str(at)), ("assistant", "ok")] for at in range(-20, 0)}
+    conversations |= {at: [("user", f"only {at}"), ("assistant", "yes")] for at in range(400, 440)}
+    conversations[500] = [("user", prose(draw, at % 9)) for at in range(150)]
+    conversations[501] = [*conversations[500][:99], ("assistant", "enough")]
+    trees = check(as_rows(spark, conversations), vocabulary, conversations)
+    assert [node.weight for node in trees.nodes.where("size(token_ids) > 9000").collect()] == [20]
+
+
+def test_an_answer_sees_all_of_a_huge_question(spark, vocabulary):
+    rows = as_rows(spark, {1: [("user", "internationalization " * 250_000), ("assistant", "no")]})
+    nodes = build_prefix_trees(rows, vocabulary).nodes.withColumn("size", F.size("token_ids"))
+    summary = nodes.select("size", F.col("position_ids")[0], "ancestors")
+    answer, (question_size, *_) = sorted(summary.collect())
+    assert question_size >= 250_000 and answer[1:] == (question_size, [(0, question_size)])
+
+
+def test_packing_cuts_only_storage(spark, vocabulary):
+    conversations = branching_conversations()
+    conversations[-1] = [*conversations[0], ("assistant", prose(random.Random(5), 80))]
+    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
+    packed = by_tree(pack_trees(trees, 60))
+    for tree, nodes in by_tree(trees.nodes).items():
+        rows = packed[tree]
+        assert [row.start for row in rows] == list(range(0, len(joined(nodes, "token_ids")), 60))
+        assert all(len(row.token_ids) == 60 for row in rows[:-1])
+        for name in ("token_ids", "position_ids", "loss_mask"):
+            assert joined(rows, name) == joined(nodes, name)
+        described = {node.start: (node.ancestors, node.weight) for node in joined(rows, "nodes")}
+        assert described == {node.start: (node.ancestors, node.weight) for node in nodes}
 
 
 def test_markers_inside_texts_and_roles_come_back_unchanged(spark, vocabulary):
@@ -138,26 +135,32 @@ def test_markers_inside_texts_and_roles_come_back_unchanged(spark, vocabulary):
         for conv_id in range(200)
     }
     conversations[-1] = [("assistant", text or "") for text in [*ODD_TEXTS, prose(draw, 20_000)]]
-    trees = build_prefix_trees(as_rows(spark, conversations), vocabulary)
-    assert_reads_back(trees, vocabulary, conversations)
+    check(as_rows(spark, conversations), vocabulary, conversations)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark, vocabulary):
     rows = [
         (1, None, "user", "last"),
         (1, 5, "user", "b"),
-        (1, 5, "user", "a"),
-        (1, 5, "user", "a"),
+        *[(1, 5, "user", "a")] * 40,
         (1, -2, None, None),
+        (2, None, "", ""),
         (None, 0, "assistant", "whose?"),
     ]
     expected = {
-        1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],
+        1: [("", ""), *[("user", "a")] * 40, ("user", "b"), ("user", "last")],
+        2: [("", "")],
         None: [("assistant", "whose?")],
     }
-    trees = build_prefix_trees(cluttered(spark, TURNS, rows), vocabulary)
-    assert_reads_back(trees, vocabulary, expected)
+    check(cluttered(spark, TURNS, rows), vocabulary, expected)
 
 
 def test_no_turns_give_no_trees(spark, vocabulary):
-    assert_reads_back(build_prefix_trees(as_rows(spark, {}), vocabulary), vocabulary, {})
+    check(as_rows(spark, {}), vocabulary, {})
+
+
+def test_digests_of_the_sample_conversations_match_their_sql(spark, sample_dir):
+    turns = queries.read_corpus_table(spark, sample_dir, "conversations")
+    digests = queries.conversation_round_trips(turns).drop("formatted_chars")
+    assert_matches_sql(digests, queries_sql.CONVERSATION_DIGESTS, connect(sample_dir))
