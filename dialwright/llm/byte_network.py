@@ -23,6 +23,8 @@ _ECHO_BYTES, _ECHO_REACH = 6, 24
 _PADDING, _SYMBOLS = 256, 257
 # Few enough for the filter responses to stay in the processor's cache.
 _CHUNKS_AT_ONCE = 32
+# The slopes at a chunk take many times its size, so long texts are traced back in runs of chunks.
+_CHUNKS_TRACED = 2048
 
 _TEXTS_PER_CLASS = 12
 _LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.05
@@ -109,8 +111,12 @@ def gradients(
             for windows in _windows(texts, starts, ends)
         ]
     )
-    inputs = _symbol_vectors(network)[peaks].reshape(len(peaks), _FILTERS, -1)
-    pooled = np.einsum("cfw,wf->cf", inputs, network.filters)
+    runs = [slice(first, first + _CHUNKS_TRACED) for first in range(0, len(peaks), _CHUNKS_TRACED)]
+
+    def inputs(run: slice) -> np.ndarray:
+        return _symbol_vectors(network)[peaks[run]].reshape(len(peaks[run]), _FILTERS, -1)
+
+    pooled = np.concatenate([np.einsum("cfw,wf->cf", inputs(run), network.filters) for run in runs])
     features, chunks, summary, probability = _head(network, pooled, offsets)
 
     counts = np.diff(offsets)
@@ -122,12 +128,17 @@ def gradients(
     at_chunks = (at_mean / counts[:, None])[owner] + at_maximum[owner] * is_maximum
     at_hidden = at_chunks * (1 - chunks**2)
     at_pooled = (at_hidden @ network.hidden.T) * (features > 0)
-    at_inputs = (at_pooled[:, :, None] * network.filters.T).reshape(-1, _CHANNELS)
-    at_symbols = np.stack([np.bincount(peaks.ravel(), at, 2 * _SYMBOLS) for at in at_inputs.T], 1)
+
+    def at_symbols_of(run: slice) -> np.ndarray:
+        at_inputs = (at_pooled[run, :, None] * network.filters.T).reshape(-1, _CHANNELS)
+        symbols = peaks[run].ravel()
+        return np.stack([np.bincount(symbols, at, 2 * _SYMBOLS) for at in at_inputs.T], 1)
+
+    at_symbols = sum(map(at_symbols_of, runs))
     return Network(
         embedding=at_symbols[:_SYMBOLS] + at_symbols[_SYMBOLS:],
         echo=at_symbols[_SYMBOLS:].sum(axis=0),
-        filters=np.einsum("cfw,cf->wf", inputs, at_pooled),
+        filters=sum(np.einsum("cfw,cf->wf", inputs(run), at_pooled[run]) for run in runs),
         filter_bias=at_pooled.sum(axis=0),
         hidden=features.T @ at_hidden,
         hidden_bias=at_hidden.sum(axis=0),

@@ -6,6 +6,8 @@ with the tasks, which score all documents whole where they lie; no text is shuff
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,10 @@ from pyspark.sql import functions as F
 
 from dialwright.llm.batches import id_and_text, slabs, whole_text
 from dialwright.llm.byte_network import Network, predict, train
-from dialwright.llm.sampling import bounded_sample
+from dialwright.llm.sampling import agreed_labels, bounded_sample
+from dialwright.sources.workspace import materialize_and_measure, short_lived_folders
+
+log = logging.getLogger(__name__)
 
 ACCEPTED_FROM = 0.7
 
@@ -23,7 +28,7 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 4000,
-    max_example_bytes: int = 16384,
+    max_sample_bytes: int = 64 << 20,
     steps: int = 300,
     seed: int = 0,
 ) -> Network:
@@ -31,34 +36,40 @@ def fit_quality_model(
 
     Other labels, null ids, and ids with both labels or without a document teach nothing. Of
     several texts under one id the first in code point order counts. If only one label is left,
-    every text gets it as its score; if none is, every text gets 1.
+    every text gets it as its score; if none is, every text gets 1. Both log a warning.
 
     Args:
         documents: The texts.
         labels: What to learn from; leave held-out rows out.
         max_examples: At most so many labelled documents are drawn, by a hash of their id.
-        max_example_bytes: Longer documents are no examples. They are scored whole like all others.
+        max_sample_bytes: The drawing also ends once their texts reach this size. Every text drawn
+            is learned from whole, so a document's own length never keeps it out.
         steps: The number of gradient steps.
         seed: Chooses the first weights and the batches.
     """
-    agreed = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-    )
-    examples = (
-        id_and_text(documents)
-        .join(F.broadcast(bounded_sample(agreed, "doc_id", max_examples)), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.min("text").alias("text"))
-        .where(F.octet_length("text") <= max_example_bytes)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    drawn = bounded_sample(agreed_labels(labels, "quality"), "doc_id", max_examples)
+    texts = id_and_text(documents).join(F.broadcast(drawn), "doc_id")
+    with short_lived_folders(documents.sparkSession):
+        stored, (size,) = materialize_and_measure(
+            texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")),
+            "examples",
+            F.sum(F.octet_length("text")),
+        )
+        if (size or 0) > max_sample_bytes:
+            stored = _drawn_until(stored, max_sample_bytes)
+        examples = stored.toArrow().sort_by("doc_id")
+    if len(examples["quality"].unique()) < 2:
+        log.warning("quality needs texts of both labels to learn from; all will score alike")
     return train(examples["text"].combine_chunks(), examples["quality"].to_numpy(), steps, seed)
 
 
+def _drawn_until(examples: DataFrame, budget: int) -> DataFrame:
+    """Of a bounded number of examples, the first by a hash of their id that fill so many bytes."""
+    lot = F.xxhash64("doc_id")
+    lots, sizes = examples.select(lot.alias("lot"), F.octet_length("text")).toArrow().sort_by("lot")
+    return examples.where(lot <= lots[np.searchsorted(np.cumsum(sizes), budget)].as_py())
+
+
 def score_documents(documents: DataFrame, model: Network) -> DataFrame:
     """``(doc_id, score)`` for each row of ``(doc_id, text)``: the chance of label 1.
 

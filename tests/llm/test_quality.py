@@ -1,5 +1,6 @@
 """The byte network's arithmetic, and the classifier's accuracy on held-out documents."""
 
+import math
 import random
 import zlib
 
@@ -74,7 +75,53 @@ def test_the_sample_is_bounded_and_the_same_on_every_run(spark):
     assert sample == fit_quality_model(texts, labels.repartition(7), max_examples=30)
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.usefixtures("examples_only")
+def test_the_byte_budget_ends_the_drawing_but_prefers_no_length(spark):
+    texts = documents(spark, [(at, "x" * (20_000 if at % 2 else 10)) for at in range(400)])
+    labels = cluttered(spark, LABELS, [(at, at % 2) for at in range(400)])
+    sample = fit_quality_model(texts, labels, max_sample_bytes=1_000_000)
+    assert 1_000_000 <= sum(len(text) for text, _ in sample) < 1_020_000
+    assert 0.35 < np.mean([label for _, label in sample]) < 0.65
+
+
+def test_a_class_of_long_texts_is_learned(spark):
+    draw = random.Random(5)
+    rows = [(at, prose(draw, 2600) if at % 2 else junk(draw, 50)) for at in range(40)]
+    assert all(len(text) > 16_384 for _, text in rows[1::2])
+    labels = cluttered(spark, LABELS, [(at, at % 2) for at in range(30)])
+    fitted = fit_quality_model(documents(spark, rows), labels, steps=25)
+    kept = keep_good_documents(documents(spark, rows[30:]), fitted)
+    assert [row.doc_id for row in kept.collect()] == list(range(31, 40, 2))
+
+
+def test_the_network_matches_a_forward_pass_in_loops(model):
+    def describe(chunk):
+        def run(end):
+            return (bytes(5) + chunk)[end : end + 6]
+
+        vectors = [model.embedding[256]] * 256
+        for at, byte in enumerate(chunk):
+            echoes = any(run(at) == run(earlier) for earlier in range(max(at - 24, 0), at))
+            vectors[at] = model.embedding[byte] + echoes * model.echo
+        responses = [np.concatenate(vectors[at : at + 4]) @ model.filters for at in range(253)]
+        features = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+        return np.tanh(features @ model.hidden + model.hidden_bias)
+
+    def chance(data):
+        last = max(len(data) - 256, 0)
+        chunks = [describe(data[at : at + 256]) for at in [*range(0, last, 232), last]]
+        summary = np.concatenate([np.mean(chunks, axis=0), np.max(chunks, axis=0)])
+        return 1 / (1 + math.exp(-summary @ model.output - model.output_bias[0]))
+
+    draw = random.Random(6)
+    texts = ["", "é", "again and " * 3, prose(draw, 150), prose(draw, 60) + junk(draw, 9)]
+    expected = [chance(text.encode()) for text in texts]
+    assert byte_network.predict(model, pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+
+
+@pytest.mark.parametrize("chunks_traced", [2, 2048])
+def test_gradients_match_finite_differences(monkeypatch, chunks_traced):
+    monkeypatch.setattr(byte_network, "_CHUNKS_TRACED", chunks_traced)
     draw, random_weights = random.Random(2), np.random.default_rng(2)
     start = byte_network.initial_network(random_weights)
     network = byte_network.Network(*(values.astype(float) for values in start))
@@ -117,10 +164,11 @@ def test_rejected_documents_go_and_the_others_keep_their_columns(spark, model):
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1), ([(1, 1)], 1), ([(1, 0)], 0)])
-def test_without_both_labels_all_texts_score_alike(spark, labels, score):
+def test_without_both_labels_all_texts_score_alike(spark, caplog, labels, score):
     texts = documents(spark, [(1, "a text"), (2, None)])
     fitted = fit_quality_model(texts, cluttered(spark, LABELS, labels))
     assert [row.score for row in score_documents(texts, fitted).collect()] == [score, score]
+    assert "both labels" in caplog.text
 
 
 def test_no_documents_give_no_rows(spark, model):
