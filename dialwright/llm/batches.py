@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text, so a batch is taken in slabs of this size.
 SLAB_BYTES = 2 << 20
+# Vectors are filled up to one width, so a single far longer one would inflate all the others.
+MAX_WIDTH = 16_384
 
 
 def whole_text(name: str) -> Column:
@@ -30,6 +32,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), whole_text("text"))
 
 
+def bit_for(number: Column) -> Column:
+    """The 64-bit word whose only set bit is that of a number modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a column list such as ``"doc_id bigint, text string"``."""
     return to_arrow_schema(StructType.fromDDL(columns))

@@ -1,7 +1,9 @@
 """WARC 1.1 files, written and read by the executors through Spark's own file sources.
 
 Each record is a gzip member of its own, as archive tools expect of ``.warc.gz``. Spark's commit
-protocol keeps the files of failed or repeated tasks out of the folder.
+protocol keeps the files of failed or repeated tasks out of the folder. The files stay under the
+names that they are committed with, ``part-*.txt``: renaming millions of them would be work for the
+driver alone, and a copy of each on an object store.
 """
 
 from __future__ import annotations
@@ -10,28 +12,31 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialwright.llm.batches import SLAB_BYTES, arrow_schema, map_slabs, objects
-from dialwright.sources.files import list_names, locate
 
 _SLABS_PER_FILE = 16
 _COMPRESSION_LEVEL = 3
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
+# The names of archives, by their ending.
+_ARCHIVE_NAMES = {".txt": "part-*.txt", ".warc": "*.warc", ".warc.gz": "*.warc.gz"}
+_PIECE_END = "\r\n"
 _HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 _RECORDS = "archive string, headers map<string, string>, http_header binary, payload binary"
 
 
 def write_records(records: DataFrame, folder: str) -> None:
-    """Store a binary column ``record`` of whole WARC records in a folder that must not yet exist.
-
-    A file holds about 32 MB of records, so that it can be read in one piece.
-    """
+    """Add a binary column ``record`` of whole WARC records to a folder, about 32 MB to a file."""
 
     def compress(slab: pa.RecordBatch) -> list:
         members = b"".join(map(_gzip_member, objects(slab["record"])))
@@ -42,30 +47,24 @@ def write_records(records: DataFrame, folder: str) -> None:
         return [[members[:-1]]]
 
     members = map_slabs(records.select("record"), "record", compress, "members binary")
-    writer = members.select(members["members"].cast("string")).write.mode("errorifexists")
+    writer = members.select(members["members"].cast("string")).write.mode("append")
     writer.option("maxRecordsPerFile", _SLABS_PER_FILE).text(folder, "none", lineSep="\0")
 
-    spark = records.sparkSession
-    for name in list_names(spark, folder):
-        if name.startswith("part-"):
-            file_system, part = locate(spark, f"{folder}/{name}")
-            _, archive = locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            if not file_system.rename(part, archive):
-                raise OSError(f"could not rename {name} in {folder}")
-
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(archive, headers, http_header, payload)`` for the records of all ``.warc[.gz]`` files.
+    """``(archive, headers, http_header, payload)`` for the records of all archives at a path.
 
-    Header names are in lower case. The payload of an HTTP message is its body, as it was stored.
-    A task holds one file at a time. A damaged or cut-off file fails the job, by name.
+    Those are the files of ``write_records``, and any named ``.warc`` or ``.warc.gz``. Header names
+    are in lower case. The payload of an HTTP message is its body, as it was stored. A file of any
+    size is streamed through one task. A damaged or cut-off file fails the job, by name.
     """
     schema = arrow_schema(_RECORDS)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for name, content in (row for b in batches for row in zip(*b.columns, strict=True)):
-            for row in _records_of(name.as_py(), content.as_buffer()):
+        pieces = (row for b in batches for row in zip(*map(objects, b.columns), strict=True))
+        for (name, file_size), own in groupby(pieces, itemgetter(0, 1)):
+            for row in _records_of(name, _Rejoined(map(itemgetter(2), own), file_size)):
                 rows.append(row)
                 parts = row["payload"], row["http_header"], *row["headers"].values()
                 size += sum(map(len, parts))
@@ -74,16 +73,44 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("path", "content").mapInArrow(parse, _RECORDS)
+    scans = (_pieces(spark, path, ending, names) for ending, names in _ARCHIVE_NAMES.items())
+    return reduce(DataFrame.union, scans).mapInArrow(parse, _RECORDS)
+
+
+def _pieces(spark: SparkSession, path: str, ending: str, names: str) -> DataFrame:
+    """The path, size and bytes of some files, each in order and cut at every ``_PIECE_END``."""
+    # This codec leaves the bytes as they are, and keeps Spark from splitting the file. The name of
+    # its setting differs between builds of Hadoop.
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.PassthroughCodec")
+    whole_and_raw = {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: ending}
+    lines = spark.read.options(**whole_and_raw).text(path, lineSep=_PIECE_END, pathGlobFilter=names)
+    return lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+
+
+class _Rejoined(io.RawIOBase):
+    """The stream of a file's ``_pieces``. Its size tells whether the last had its end."""
+
+    def __init__(self, pieces: Iterable[bytes], size: int) -> None:
+        self._pieces = (piece + _PIECE_END.encode() for piece in pieces)
+        self._pending, self._left = memoryview(b""), size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._pending = self._pending or memoryview(next(self._pieces, b""))
+        count = min(len(buffer), len(self._pending), self._left)
+        buffer[:count], self._pending = self._pending[:count], self._pending[count:]
+        self._left -= count
+        return count
 
 
 def _gzip_member(record: bytes) -> bytes:
     return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP_FORMAT)
 
 
-def _records_of(name: str, content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _records_of(name: str, content: io.RawIOBase) -> Iterator[dict]:
+    stream = io.BufferedReader(content)
     if stream.peek(2).startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     try:

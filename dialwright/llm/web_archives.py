@@ -1,21 +1,30 @@
 """Web archives that hold each payload once, and revisit records in place of its repeats.
 
 Only headers are shuffled to find repeats: they are reduced by payload digest to one original each,
-and the originals of repeated payloads are joined back. A payload that a third of all pages have
-costs one row per task in that shuffle. ``write_archives`` starts from pages, and
-``deduplicate_archives`` from existing archives, such as those of several crawls.
+so a payload that a third of all pages have costs one row per task. Payloads stay in the files that
+they were first staged in. A revisit is written from its header alone, so all that a payload needs
+to learn is one bit, whether to stay out, and that is sent to it by file and row.
+
+``write_archives`` starts from pages, and ``deduplicate_archives`` from existing archives, such as
+those of several crawls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialwright.llm.batches import bit_for
 from dialwright.llm.warc_files import read_records, write_records
-from dialwright.operators.skew import attach
-from dialwright.sources.workspace import materialize
+from dialwright.operators.sequences import running_total, scan_groups
+from dialwright.operators.skew import HotKeys, attach
+from dialwright.sources import files
+from dialwright.sources.staging import staged
+from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -24,6 +33,10 @@ _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _NO_URL = "about:blank"
+_HEADERS = """page_id url date record_id record_type payload_digest refers_to_record archive
+    content_type http_header""".split()
+# Verdicts are broadcast in waves of so many 64-bit words, plus at most those of one file.
+_WAVE_WORDS = 1 << 18
 
 
 def write_archives(
@@ -31,11 +44,12 @@ def write_archives(
 ) -> None:
     """Write one WARC record for each row of ``(page_id, url, html)``.
 
-    The payload is the whole html in UTF-8, or as it is if it is binary; null is empty. Among pages
-    with equal payloads, that with the largest id is the response and the others revisit it. A null
-    id is the smallest, and equal ids go by url. A null url is written as ``about:blank``, and line
-    breaks in a url are percent-encoded. A repeated row gives the same record again. Records get
-    ids that follow from their content, so reruns agree. No pages give a folder without records.
+    The payload is the whole html in UTF-8, however long, or as it is if it is binary; null is
+    empty. Among pages with equal payloads, that with the largest id is the response and the others
+    revisit it. A null id is the smallest, and equal ids go by url. A null url is written as
+    ``about:blank``, and line breaks in a url are percent-encoded. A repeated row gives the same
+    record again. Records get ids that follow from their content, so reruns agree. No pages give a
+    folder without records. The folder appears only once it is complete.
 
     Args:
         pages: The pages.
@@ -122,13 +136,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     In place of the payload come ``payload_bytes`` and ``payload_sha1``, measured on the stored
     payload, and for a revisit the page id that it ``refers_to`` and the ``original_archive``. A
     revisit that names no record gets the response with its digest and the largest page id. If its
-    response is not among the records, these four are null.
+    response is not among the records, these four are null. Further columns are ignored.
     """
     measured = {
         "payload_bytes": F.length("payload").cast("bigint"),
         "payload_sha1": F.sha1("payload"),
     }
-    headers = materialize(records.withColumns(measured).drop("payload"), "headers")
+    headers = materialize(records.withColumns(measured).select(*_HEADERS, *measured), "headers")
     responses = headers.where(F.col("record_type") == RESPONSE)
     revisits = headers.where(F.col("record_type") == REVISIT).drop(*measured)
 
@@ -155,10 +169,24 @@ def _page(page_id: Column, url: Column, date: Column) -> Column:
 
 def _write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int) -> None:
     """Store one record per capture. A null ``payload`` is held by another with that ``digest``."""
-    is_held = F.isnotnull("payload")
-    needs_revisit = ~is_held | (F.length("payload") >= min_revisit_bytes)
+    spark = captures.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    with short_lived_folders(spark), staged(spark, folder) as archives:
+        stored = materialize(captures.withColumn("size", F.length("payload")), "captures")
+        located = stored.selectExpr("*", "_metadata.file_name file", "_metadata.row_index row")
+        revisits = materialize(_revisits(located.drop("payload"), min_revisit_bytes), "revisits")
+        write_records(revisits.select(_record(REVISIT)), archives)
+        for responses in _all_but(located, revisits):
+            write_records(responses.select(_record(RESPONSE)), archives)
+
+
+def _revisits(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The captures that become revisits, each with the ``original`` page that has its payload."""
+    is_held = F.isnotnull("size")
+    needs_revisit = ~is_held | (F.col("size") >= min_revisit_bytes)
     originals = (
-        captures.select("digest", F.when(is_held, F.col("page")), needs_revisit)
+        headers.select("digest", F.when(is_held, F.col("page")), needs_revisit)
         .toDF("digest", "holder", "needs_revisit")
         .groupBy("digest")
         .agg(
@@ -169,38 +197,63 @@ def _write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int) ->
     )
     # Addresses vary in length, so each counts as one narrow row per 100 bytes.
     entries = F.ceil((F.coalesce(F.octet_length("original.url"), F.lit(0)) + 1) / 100)
-    resolved = attach(captures, originals.drop("revisited"), ["digest"], entries=entries)
-    write_records(resolved.select(_record().alias("record")), folder)
+    resolved = attach(headers, originals.drop("revisited"), ["digest"], entries=entries)
+    original = F.col("original")
+    return resolved.where(original.isNotNull() & ((original != F.col("page")) | ~is_held))
 
 
-def _record() -> Column:
-    """The bytes of a record, from a capture and the ``original`` page with its payload."""
+def _all_but(located: DataFrame, excluded: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows that are not at some ``(file, row)``, in waves, and without moving any.
+
+    The excluded rows become a bitmap. Each wave reads one range of the files and is sent the part
+    of the bitmap for those, so that no broadcast grows with the crawl.
+    """
+    word, bit, file = F.shiftright("row", 6).alias("word"), bit_for(F.col("row")), F.col("file")
+    bitmap, (n_words,) = materialize_and_measure(
+        excluded.groupBy(file, word).agg(F.bit_or(bit).alias("bits")), "verdicts", F.count("*")
+    )
+    together, words = HotKeys.of(bitmap, [], at_most=n_words), F.col("count")
+    sized = scan_groups(bitmap.groupBy(file).count(), together, ["file"], end=running_total(words))
+    waves = sized.groupBy(F.floor((F.col("end") - words) / _WAVE_WORDS)).agg(F.min(file))
+    firsts = sorted(first for _, first in waves.collect())
+    for first, end in pairwise(["", *firsts[1:], None]):
+        in_wave = (file >= first) & (file < end) if end else file >= first
+        rows = located.where(in_wave).select("*", word)
+        marked = rows.join(F.broadcast(bitmap.where(in_wave)), ["file", "word"], "left")
+        yield marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
+
+
+def _record(record_type: str) -> Column:
+    """The bytes of a capture's record. A revisit needs its ``original``, a response its payload."""
     page, original, digest = F.col("page"), F.col("original"), F.col("digest")
-    revisits = original.isNotNull() & ((original != page) | F.isnull("payload"))
 
-    def record_id(capture: Column, record_type: Column) -> Column:
-        name = F.sha1(F.concat(F.to_json(capture), digest, record_type))
+    def record_id(capture: Column, its_type: str) -> Column:
+        name = F.sha1(F.concat(F.to_json(capture), digest, F.lit(its_type)))
         layout = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
         return F.regexp_replace(name, layout, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
-    http_header, record_type = F.col("http_header"), F.when(revisits, REVISIT).otherwise(RESPONSE)
-    body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
+    reference = {
+        "WARC-Profile": F.lit(_REVISIT_PROFILE),
+        "WARC-Refers-To": record_id(original, RESPONSE),
+        "WARC-Refers-To-Target-URI": original["url"],
+        "WARC-Refers-To-Date": original["date"],
+        "WARC-Truncated": F.lit("length"),
+    }
+    http_header = F.col("http_header")
+    body = F.lit(b"") if record_type == REVISIT else F.col("payload")
     fields = {
-        "WARC-Type": record_type,
+        "WARC-Type": F.lit(record_type),
         "WARC-Record-ID": record_id(page, record_type),
         "WARC-Date": page["date"],
         "WARC-Target-URI": page["url"],
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), digest),
-        "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisits, record_id(original, F.lit(RESPONSE))),
-        "WARC-Refers-To-Target-URI": F.when(revisits, original["url"]),
-        "WARC-Refers-To-Date": F.when(revisits, original["date"]),
-        "WARC-Truncated": F.when(revisits, "length"),
+        **(reference if record_type == REVISIT else {}),
         "Content-Type": F.col("content_type"),
         "Content-Length": F.length(http_header) + F.length(body),
     }
     # A field whose value is null is left out.
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header, blank_line = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(b"\r\n\r\n")
-    return F.concat(header.cast("binary"), blank_line, http_header, body, blank_line)
+    parts = header.cast("binary"), blank_line, http_header, body, blank_line
+    return F.concat(*parts).alias("record")

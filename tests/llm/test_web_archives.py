@@ -1,6 +1,7 @@
 """Archives read back with and without Spark. All pages and records are made up for the tests."""
 
 import gzip
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -8,8 +9,9 @@ from hashlib import sha1
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from dialwright.llm import queries, queries_sql
+from dialwright.llm import queries, queries_sql, web_archives
 from dialwright.llm.web_archives import read_archives, resolve_revisits, write_archives
 from tests.compare import assert_matches_sql, connect
 from tests.llm.corpus import ODD_TEXTS, cluttered
@@ -29,7 +31,7 @@ ODD_PAGES = [
 
 
 def plain_records(folder):
-    for archive in folder.glob("*.warc.gz"):
+    for archive in folder.glob("part-*"):
         data = gzip.decompress(archive.read_bytes())
         while data:
             head, _, data = data.partition(b"\r\n\r\n")
@@ -111,5 +113,46 @@ def test_a_cut_off_archive_fails_by_name(spark, tmp_path):
 def test_no_pages_give_no_records_and_a_folder_is_never_replaced(spark, tmp_path):
     write_archives(cluttered(spark, PAGES, []), f"{tmp_path}/out", NOON)
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/out")).collect() == []
-    with pytest.raises(PySparkException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_archives(cluttered(spark, PAGES, []), f"{tmp_path}/out", NOON)
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_verdicts_reach_the_payloads_without_moving_them(spark, tmp_path, monkeypatch, plans_run):
+    monkeypatch.setattr(web_archives, "_WAVE_WORDS", 3)
+    draw = random.Random(1)
+    pages = [(at, None, f"{draw.randrange(150):5}" * draw.choice([199, 200])) for at in range(600)]
+    for part in range(6):
+        cluttered(spark, PAGES, pages[part::6]).write.mode("append").parquet(f"{tmp_path}/pages")
+    write_archives(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/out", NOON)
+    clashing = dict.fromkeys(["refers_to", "wanted", "source", "payload_sha1"], F.lit("extra"))
+    found = resolve_revisits(read_archives(spark, f"{tmp_path}/out").withColumns(clashing))
+
+    def original(page_id, html):
+        last = max(other for other, _, its in pages if its == html)
+        return last if len(html) >= 1000 and last != page_id else None
+
+    assert sorted(found.select("page_id", "payload_bytes", "refers_to").collect()) == [
+        (page_id, len(html), original(page_id, html)) for page_id, _, html in pages
+    ]
+    plans = plans_run()
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    assert exchanged and not any(re.search(r"\b(payload|html)#", names) for names in exchanged)
+    assert sum("bits#" in plan and "payload#" in plan for plan in plans) > 1
+
+
+@pytest.mark.parametrize(("name", "pack"), [("big.warc", bytes), ("big.warc.gz", gzip.compress)])
+def test_an_archive_larger_than_a_split_is_streamed_in_pieces(spark, tmp_path, name, pack):
+    draw = random.Random(2)
+    bodies = ["".join(draw.choices("\r\n\0abcdefgh", k=draw.randrange(3000))) for _ in range(900)]
+    records = "".join(foreign_record("response", body) for body in bodies)
+    (tmp_path / name).write_bytes(pack(records.encode()))
+    limits = "spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"
+    try:
+        for limit in limits:
+            spark.conf.set(limit, "10000")
+        found = read_archives(spark, str(tmp_path)).collect()
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert [row.payload.decode() for row in found] == bodies
