@@ -18,6 +18,8 @@ from typing import NamedTuple
 PLAIN, ARTICLE, MAIN, FURNITURE, _SUSPECT = "plain", "article", "main", "furniture", "suspect"
 # A header is a suspect that may also be the article's own.
 _HEADER = "header"
+# A part of the article whose name only resembles that of furniture, as "side-effects" does.
+DOUBTED = "doubted"
 
 
 def _names(text: str) -> frozenset[str]:
@@ -45,14 +47,21 @@ _CUES = {
     **dict.fromkeys(_names("aside dialog footer menu nav"), FURNITURE),
     **dict.fromkeys(_names("alert banner complementary contentinfo navigation search"), FURNITURE),
 }
-# Words in a class or id that are customary for the parts around an article.
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
+# Words in a class or id that are customary for the parts around an article: first those of the
+# trade, then everyday ones that an article may well be about, and last words for page components.
+_TRADE_WORDS = _names(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments footer gdpr login "
+    "masthead nav navbar newsletter pager pagination popup promo sidebar signup sponsored "
     "subscribe toolbar topbar widget"
 )
+_FURNITURE_WORDS = _TRADE_WORDS | _names(
+    "advertising alert aside banner consent cookie cookies copyright disclaimer foot header menu "
+    "modal navigation notice recommended related replies reply share sharing side social sponsor"
+)
+_COMPONENT_WORDS = _names(
+    "area articles bar block box button buttons container form icons item items links list panel "
+    "posts slot stories tools wrap wrapper"
+)
 
 # The longest line that is taken for an author's name and a date.
 _BYLINE_CHARS = 60
@@ -92,6 +101,7 @@ class Element:
         headline: Whether a top-level heading is directly in it.
         first_block: How many text blocks of the page come before it.
         entry: Whether it opens with a byline or a link and goes on, as comments and teasers do.
+        hinted: Whether its cue rests on no more than an ambiguous word in its name.
     """
 
     parent: int
@@ -104,6 +114,7 @@ class Element:
     headline: bool = False
     first_block: int = 0
     entry: bool = False
+    hinted: bool = False
 
 
 class _Open(NamedTuple):
@@ -234,13 +245,14 @@ class _Reader:
         """The place of the element that gets this block's text, which may be a new one."""
         place = self._stack[-1].place
         around = self.elements[place]
-        label, cue = _describe(tag, attributes) if attributes else (tag, _CUES.get(tag, PLAIN))
+        label, cue, hinted = _describe(tag, attributes)
         if tag == "header" and cue == PLAIN and not around.in_content:
             cue = _HEADER
         around.style.append(label)
         is_layout = tag in _CONTAINERS or (tag in _GRIDS and not around.in_content)
         if is_layout or label != tag or cue != PLAIN:
             place = self._add_element(place, label, cue)
+            self.elements[place].hinted = hinted
         if tag == "h1":
             self.elements[place].headline = True
         return place
@@ -261,19 +273,41 @@ def _attribute_values(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's label and cue."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
+    """An element's label and cue, and whether its name only hints at that cue."""
+    if not attributes:
+        return tag, _CUES.get(tag, PLAIN), False
     values = _attribute_values(attributes)
-    names = _DESCRIPTION.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    classes, ids = (_DESCRIPTION.sub("", values.get(name, "")) for name in ("class", "id"))
+    label = ".".join([tag, *_DIGITS.sub("", f"{classes} {ids}").split()])
     cue = _CUES.get(values.get("role", "").lower()) or _CUES.get(tag, PLAIN)
-    words = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    if cue in (PLAIN, ARTICLE) and words:
-        cue = _HEADER if words == {"header"} else _SUSPECT
-    return ".".join([tag, *_DIGITS.sub("", names).split()]), cue
+    words = _FURNITURE_WORDS & _words_in(f"{classes} {ids}")
+    if cue not in (PLAIN, ARTICLE) or not words:
+        return label, cue, False
+    # An id is often made from a heading's text, so there even a word of the trade may be a topic.
+    is_plain_to_see = _TRADE_WORDS & _words_in(classes) or any(
+        map(_names_furniture, f"{classes} {ids}".split())
+    )
+    cue = _HEADER if words == {"header"} else _SUSPECT
+    return label, cue, tag in _HEADINGS or not is_plain_to_see
+
+
+def _words_in(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _names_furniture(name: str) -> bool:
+    """Whether a name can mean nothing else, like "comments" or "share-buttons" but not "share"."""
+    words = _words_in(name)
+    topic = words - _COMPONENT_WORDS
+    return bool(topic) and topic <= (_FURNITURE_WORDS if len(words) > 1 else _TRADE_WORDS)
 
 
 def _settled_cues(elements: list[Element], parents: list[int]) -> list[str]:
-    """Clear the suspects that wrap or head the content, and extend furniture to all it holds."""
+    """Clear the suspects that wrap or head the content, and extend furniture to all it holds.
+
+    Among an article's paragraphs, a mere hint raises a doubt and no more.
+    """
     chars = branch_totals(parents, (sum(map(len, element.texts)) for element in elements))
     headlines = branch_totals(parents, (element.headline for element in elements))
     anchors = branch_totals(
@@ -290,7 +324,10 @@ def _settled_cues(elements: list[Element], parents: list[int]) -> list[str]:
             wraps_content = anchors[place] or (headlines[place] and 2 * chars[place] > chars[0])
             is_inner_header = element.cue == _HEADER and element.parent and not menus[place]
             heads_content = is_inner_header and titles[place]
-            cues.append(PLAIN if wraps_content or heads_content else FURNITURE)
+            around = elements[element.parent]
+            in_article = around.in_content or around.headline or (element.parent and around.texts)
+            otherwise = DOUBTED if element.hinted and in_article else FURNITURE
+            cues.append(PLAIN if wraps_content or heads_content else otherwise)
         else:
             cues.append(element.cue)
     return cues

@@ -7,9 +7,11 @@ once per layout, which is the part of the tree that a page uses, and the verdict
 pages. Only hashes and counts are shuffled while the tree is built.
 
 Entropy cannot tell an article from a rotating advert or from reader comments, and knows nothing
-about a host with one page. What the markup declares (``nav``, ``class="ad"``, ``article``) and the
-share of link text therefore weigh on a node's importance as well. Comments and teasers that declare
-nothing show in the merged tree as a style that repeats among siblings: a byline or link, then text.
+about a host with one page. What the markup declares (``nav``, ``class="ad"``, ``article``) is
+therefore a prior that is added to a node's importance, and link text counts for less. The tree can
+overrule a prior: an ``article`` that is the same on all pages goes, and a section with a suspicious
+name stays if its text varies. Comments and teasers that declare nothing show in the merged tree as
+a style that repeats among siblings: a byline or link, then text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from xxhash import xxh3_64_intdigest
 from dialwright.llm.batches import map_slabs, objects, whole_text
 from dialwright.llm.page_outline import (
     ARTICLE,
+    DOUBTED,
     FURNITURE,
     MAIN,
     Element,
@@ -38,6 +41,9 @@ from dialwright.sources.workspace import materialize
 
 # How slowly a node's own presentation gains weight against its content as its styles multiply.
 _ATTENUATION = 0.9
+# What the markup adds to a node's importance. Adverts and comments vary as much as any article, so
+# outright furniture must fall below the default threshold even at the highest entropy.
+_PRIORS = {ARTICLE: 0.25, DOUBTED: -0.3, FURNITURE: -0.7}
 # Smaller sites count as this large, so that two pages alone never prove a template.
 _LEAST_SITE_PAGES = 4
 # Shares of a page's informative text: declared content is believed from the first, a branch is
@@ -248,10 +254,9 @@ def _informative_chars(
     """Each node's own text weighed by its importance; 0 for noise and outside declared content."""
 
     def weigh(node: SimpleNamespace) -> float:
-        if node.cue == ARTICLE:
-            return node.chars
-        weighed = (node.chars - node.link_chars) * _composite(node, node.content)
-        return weighed if node.cue != FURNITURE and weighed >= threshold * node.chars else 0.0
+        read = node.chars if node.cue == ARTICLE else node.chars - node.link_chars
+        weighed = read * _composite(node, node.content) + node.chars * _PRIORS.get(node.cue, 0)
+        return min(weighed, node.chars) if weighed >= threshold * node.chars else 0.0
 
     chars = [weigh(node) for node in nodes]
     for cue in (MAIN, ARTICLE):

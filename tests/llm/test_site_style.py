@@ -4,7 +4,7 @@ import html
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +94,63 @@ def test_unnamed_comments_and_teasers_go_and_headlines_stay(spark, size):
     assert extract(spark, rows) == texts
 
 
+SUSPICIOUS_PARTS = [
+    '<section id="side-effects"><h2>NAME</h2><p>VARIED</p></section>',
+    '<h2 id="related-work">NAME</h2>',
+    '<h2 class="section-header">NAME</h2>',
+    '<h2 id="comments">NAME</h2>',
+    '<section id="ad-hoc-networks"><p>VARIED</p></section>',
+    '<div class="notice">VARIED</div>',
+]
+
+
+def test_a_word_in_a_name_removes_only_what_the_tree_finds_repeated(spark):
+    def layouts(fill):
+        return {
+            f"{tag}{at}": f"<nav>Home</nav><{tag}>ARTICLE{fill(part)}<p>VARIED</p></{tag}>"
+            for tag in ("article", "div")
+            for at, part in enumerate(SUSPICIOUS_PARTS)
+        }
+
+    for fill in (str, lambda part: re.sub("NAME|VARIED", "Home", part)):
+        rows, _ = sites(layouts(fill), 12)
+        blocks = {at: filter(None, re.split("<[^>]*>|Home", page)) for at, _, page in rows}
+        assert extract(spark, rows) == {at: "\n".join(texts) for at, texts in blocks.items()}
+
+
+def test_in_the_query_the_tree_decides_where_markup_is_silent_or_wrong(spark, tmp_path):
+    misleading = {"about": f"<article><p>{BLURB}</article><div class=c>ARTICLE</div>"}
+    rows, texts = sites(BARE_LAYOUTS | misleading, 12)
+    cluttered(spark, PAGES, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.page_texts(spark, str(tmp_path)).collect()
+    assert {row.page_id: row.text for row in found} == texts
+
+
+def test_the_tree_matches_a_plain_merge_of_random_pages(spark):
+    draw, rows, seen = random.Random(3), [], defaultdict(list)
+
+    def box(host, label, depth):
+        texts = [draw.choice(["a", "bb", "a long one"]) for _ in range(draw.randint(0, 2))]
+        children = [label + letter for letter in "xy" if depth and draw.random() < 0.7]
+        seen[host, f"div.{label}"].append(((len(texts), *children), set(texts)))
+        inner = "".join(box(host, child, depth - 1) for child in children)
+        return f"<div class={label}>{''.join(f'<p>{text}</p>' for text in texts)}{inner}</div>"
+
+    for at in range(60):
+        rows.append((at, f"//h{at % 2}", f"page {at}{box(f'h{at % 2}', 'r', 2)}"))
+    tree = site_style_tree(cluttered(spark, PAGES, rows)).where("label != 'body'").collect()
+    assert len(tree) == len(seen)
+    for node in tree:
+        uses = seen[node.host, node.label]
+        shares = [count / len(uses) for count in Counter(style for style, _ in uses).values()]
+        texts = Counter(text for _, own in uses for text in own)
+        spread = sum(len(text) * count * math.log(count, 30) for text, count in texts.items())
+        content = 1 - spread / sum(len(text) * count for text, count in texts.items())
+        presentation = -sum(share * math.log(share, len(uses)) for share in shares)
+        expected = pytest.approx((len(uses), presentation, content), abs=1e-6)
+        assert (node.pages, node.presentation, node.content) == expected
+
+
 def test_lists_that_are_the_article_stay(spark):
     layouts = {
         "forum": "<h1>NAME</h1><div>" + "<div class=k><b>NAME</b><p>VARIED VARIED</div>" * 5,
