@@ -39,7 +39,7 @@ from dialwright.llm.token_groups import (
 )
 from dialwright.operators.graph import connected_components
 from dialwright.operators.ranking import keep_first
-from dialwright.operators.skew import attach
+from dialwright.operators.skew import HotKeys, attach, join_salted
 from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 _LINKS = "node bigint, neighbour bigint, n_links bigint"
@@ -144,7 +144,8 @@ def _hub_meetings(postings: DataFrame) -> DataFrame:
     hub = F.max_by("group", F.struct("members", "group")).alias("hub")
     crowds = postings.groupBy("token").agg(F.sum("members").alias("crowd"), hub)
     return (
-        postings.join(crowds.where(F.col("crowd") > _CROWD_SETS), "token")
+        attach(postings, crowds.where(F.col("crowd") > _CROWD_SETS), ["token"])
+        .where(F.isnotnull("crowd"))
         .groupBy(F.col("group").alias("first"))
         .agg(F.max_by("hub", F.struct("crowd", "hub")).alias("hub"))
         .select("first", F.explode(F.array_distinct(F.array("first", "hub"))).alias("second"))
@@ -183,20 +184,22 @@ def _meetings(groups: DataFrame, postings: DataFrame, threshold: Fraction) -> Da
     """``(first, second)``: once each, the pairs of groups that can hold a link.
 
     Groups of one family are never paired: a posting looks up only the other families of its token.
+    The pairs of a token that many groups have are made by many tasks.
     """
     is_single = F.col("family") == NO_FAMILY
-    indexed = postings.where("indexed").withColumnRenamed("family", "sought")
-    seeking = postings.join(indexed.select("token", "sought").distinct(), "token").where(
+    hot = HotKeys.of(postings, ["token"], paired=True)
+    indexed = postings.where("indexed").selectExpr(
+        "token", "family AS sought", "`group` AS smaller", "least AS shortest", "most AS longest"
+    )
+    seeking = join_salted(postings, indexed.select("token", "sought").distinct(), hot).where(
         is_single | (F.col("family") != F.col("sought"))
     )
-    larger, smaller = F.col("larger.group"), F.col("smaller.group")
-    sizes_fit = (F.col("smaller.least") <= F.col("larger.most")) & (
-        F.col("smaller.most") * threshold.denominator >= F.col("larger.least") * threshold.numerator
+    larger, smaller = F.col("group"), F.col("smaller")
+    sizes_fit = (F.col("shortest") <= F.col("most")) & (
+        F.col("longest") * threshold.denominator >= F.col("least") * threshold.numerator
     )
     across = (
-        seeking.alias("larger")
-        .hint("merge")
-        .join(indexed.alias("smaller"), ["token", "sought"])
+        join_salted(seeking, indexed, hot, also_on=["sought"])
         .where((larger != smaller) & sizes_fit)
         .select(F.least(larger, smaller), F.greatest(larger, smaller))
         .toDF("first", "second")
@@ -239,8 +242,13 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> Da
         for some in batched(found, _GROUPS_AT_ONCE):
             yield pa.record_batch(list(np.concatenate(some).T), schema=schema)
 
+    # A hub is in a pair with every group of its family.
+    listed, (n_pairs,) = materialize_and_measure(pairs, "pairs", F.count("*"))
+    pairs = listed
     for side in ("first", "second"):
-        pairs = pairs.join(groups.select("group", "content").toDF(side, f"{side}_group"), side)
+        contents = groups.select("group", "content").toDF(side, f"{side}_group")
+        hubs = HotKeys.of(listed, [side], at_most=n_pairs, paired=True)
+        pairs = join_salted(pairs, contents, hubs) if hubs else pairs.join(contents, side)
     return pairs.select("first_group", "second_group").mapInArrow(compare, _LINKS)
 
 

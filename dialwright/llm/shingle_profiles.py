@@ -1,9 +1,8 @@
 """Each document's shingles that other documents have too, from rarest to commonest.
 
 Shingles far outnumber documents, and most occur once. They are therefore counted in packed arrays
-and never become rows. Documents are dealt into blocks of a few megabytes. Each block sends its own
-counts to buckets of the hash space, and gets the corpus-wide counts back. A shingle that a third of
-all documents share thus reaches its bucket once per block, not once per document.
+and never become rows: documents are dealt into blocks of a few megabytes, and ``packed_counts``
+gives each block the corpus-wide counts of its shingles.
 
 Counters are addressed by bucket and 32 more bits. Where two shingles share a counter, both seem
 commoner than they are, which can cost a comparison but never a link.
@@ -20,23 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from dialwright.llm.batches import (
-    arrow_schema,
-    byte_strings,
-    byte_view,
-    id_and_text,
-    offsets_of,
-    slabs,
-)
+from dialwright.llm.batches import arrow_schema, id_and_text, slabs
+from dialwright.llm.packed_counts import MOST_COUNTED, TALLIES, CountingNetwork, totals_in
 from dialwright.llm.words import SCRAMBLER, shingle_sets
 
 _BLOCK_BYTES = 4 << 20
-_BLOCKS_PER_BUCKET = 2
-# A counter that is full means "at least so many".
-_MOST_COUNTED = 2**32 - 1
 
-_TALLIES = "bucket bigint, block bigint, counters binary, counts binary"
-_TOTALS = "block bigint, bucket bigint, totals binary"
 _PROFILES = """doc_id bigint, n_shingles bigint, digest binary, shared binary,
     twins_link boolean, reach bigint, first_key bigint, second_key bigint"""
 
@@ -58,32 +46,21 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
     spark = documents.sparkSession
     (size,) = documents.agg(F.sum(F.octet_length("text"))).first()
     n_blocks = max(math.ceil((size or 0) / _BLOCK_BYTES), 2 * spark.sparkContext.defaultParallelism)
-    n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
-    tallies, totals, profiles = map(arrow_schema, (_TALLIES, _TOTALS, _PROFILES))
+    network, profiles = CountingNetwork.between(n_blocks), arrow_schema(_PROFILES)
 
     def sets_and_counters(block: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
         parts = slabs(block.to_batches(), "text")
         sets = [shingles for part in parts for shingles in shingle_sets(part["text"], width)]
-        return sets, (np.concatenate(sets) >> 1) % np.uint64(n_buckets << 32)
+        return sets, (np.concatenate(sets) >> 1) % np.uint64(network.n_counters)
 
     def tally(block: pa.Table) -> pa.Table:
         counters, counts = np.unique(sets_and_counters(block)[1], return_counts=True)
-        buckets, sizes = np.unique(counters >> 32, return_counts=True)
-        sender = np.full(len(buckets), block["block"][0].as_py())
-        packed = [_packed(values, offsets_of(sizes)) for values in (counters, counts)]
-        return pa.table([buckets, sender, *packed], schema=tallies)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        counters, offsets = _unpacked(bucket["counters"])
-        _, which = np.unique(counters, return_inverse=True)
-        sums = np.minimum(np.bincount(which, _unpacked(bucket["counts"])[0]), _MOST_COUNTED)
-        replies = _packed(sums[which], offsets)
-        return pa.table([bucket["block"], bucket["bucket"], replies], schema=totals)
+        return network.tallies(block["block"][0].as_py(), counters, counts)
 
     def describe(block: pa.Table, replies: pa.Table) -> pa.Table:
         sets, counters = sets_and_counters(block)
         _, which = np.unique(counters, return_inverse=True)
-        counts = _unpacked(replies.sort_by("bucket")["totals"])[0][which]
+        counts = totals_in(replies)[which]
         per_set = np.split(counts, np.cumsum([len(shingles) for shingles in sets])[:-1])
         rows = zip(block["doc_id"].to_pylist(), sets, per_set, strict=True)
         return pa.Table.from_pylist([_profile(*row, threshold) for row in rows], profiles)
@@ -91,8 +68,8 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
     # Both uses of the blocks read one shuffle of the texts.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     blocks = id_and_text(documents).withColumn("block", block).groupBy("block")
-    replies = blocks.applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(add_up, _TOTALS)
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(describe, _PROFILES)
+    replies = network.replies(blocks.applyInArrow(tally, TALLIES))
+    return blocks.cogroup(replies.groupBy("sender")).applyInArrow(describe, _PROFILES)
 
 
 def _profile(doc_id: int | None, shingles: np.ndarray, counts: np.ndarray, share: Fraction) -> dict:
@@ -107,17 +84,7 @@ def _profile(doc_id: int | None, shingles: np.ndarray, counts: np.ndarray, share
         "digest": xxh3_128_digest(shared + len(shingles).to_bytes(8)),
         "shared": shared,
         "twins_link": n_shared >= share * (2 * len(shingles) - n_shared),
-        "reach": reach if reach < _MOST_COUNTED else np.iinfo(np.int64).max,
+        "reach": reach if reach < MOST_COUNTED else np.iinfo(np.int64).max,
         "first_key": commoner.view(np.int64).min(),
         "second_key": (commoner * SCRAMBLER).view(np.int64).min(),
     }
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Runs of numbers as binary values, with the lowest 32 bits of each number."""
-    return byte_strings(values.astype(np.uint32), 4 * offsets)
-
-
-def _unpacked(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = byte_view(packed.combine_chunks())
-    return data.view(np.uint32), offsets // 4

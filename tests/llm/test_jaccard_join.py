@@ -8,8 +8,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from dialwright.llm import jaccard_join, queries, queries_sql, token_groups
+from dialwright.llm import jaccard_join, packed_counts, queries, queries_sql, token_groups
 from dialwright.llm.batches import arrow_schema
 from dialwright.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from dialwright.llm.shingle_profiles import shingle_profiles
@@ -74,10 +75,22 @@ def test_components_and_link_counts_are_exact(spark):
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_families_that_fill_many_groups_lose_no_link(spark, monkeypatch):
+def test_large_families_are_paired_by_several_tasks_and_lose_no_link(spark, monkeypatch):
+    joins, join_salted = [], jaccard_join.join_salted
+
+    def noting(*arguments, **options):
+        joins.append(join_salted(*arguments, **options))
+        if options:
+            tasks = joins[-1].select("token", F.spark_partition_id()).distinct()
+            assert tasks.groupBy("token").count().where("count > 1").count()
+        return joins[-1]
+
+    monkeypatch.setattr(jaccard_join, "join_salted", noting)
     monkeypatch.setattr(token_groups, "_MOST_MEMBERS", 4)
+    monkeypatch.setattr(packed_counts, "MAX_FAN_OUT", 2)
     rows = tangled_rows()
     assert components(documents(spark, rows), 3, 0.8) == all_pairs(rows, 3, Fraction(4, 5))
+    assert len(joins) == 4
 
 
 @pytest.fixture
