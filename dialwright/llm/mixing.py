@@ -54,9 +54,10 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     The columns are ``doc_id``, ``source``, ``size`` (in words between ASCII white space),
     ``source_size``, the source's ``target`` and ``copies``. A null or empty text has size 0, and a
-    source without words gives nothing. Null is a source and an id like any other. Rows that agree
-    in all three columns are one document. Equal sizes are ordered by a seeded hash, so reruns
-    agree. No documents give no rows.
+    source without words gives nothing. A text is taken whole or not at all, so a very long one can
+    move its source off the target by its own size. Null is a source and an id like any other. Rows
+    that agree in all three columns are one document. Equal sizes are ordered by a seeded hash, so
+    reruns agree. No documents give no rows.
     """
     return _plan(documents, recipe).drop("content")
 

@@ -21,11 +21,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import arrow_schema, map_slabs
+from dialwright.llm.batches import MAX_WIDTH, arrow_schema, map_slabs, padded_matrix
 from dialwright.llm.binary_codes import CODE_BITS, Coder, MultiIndex, fit_coder
 from dialwright.llm.sampling import bounded_sample
 from dialwright.sources.sinks import write_table
@@ -60,18 +59,25 @@ def build_index(vectors: DataFrame, *, sample_rows: int = 10_000, seed: int = 0)
         vectors: The rows to index.
         sample_rows: The rotation is learned from at most so many of them.
         seed: Chooses the rotation that learning starts from.
+
+    Raises:
+        ValueError: A vector has more than ``MAX_WIDTH`` components; its id is named.
     """
     spark = vectors.sparkSession
     folder = new_folder(spark, "index")
     with short_lived_folders(spark):
-        usable, (size, width) = materialize_and_measure(
-            _usable(vectors), "vectors", F.count("*"), F.max(F.size("embedding"))
+        length = F.size("embedding")
+        usable, (size, width, longest) = materialize_and_measure(
+            _usable(vectors), "vectors", F.count("*"), F.max(length), F.max_by("vec_id", length)
         )
+        if size and width > MAX_WIDTH:
+            raise ValueError(f"vector {longest} has {width} components; the most is {MAX_WIDTH}")
         drawn = bounded_sample(usable, "vec_id", sample_rows).toArrow()["embedding"]
-        coder = fit_coder(_matrix(drawn, width) if len(drawn) else np.zeros((1, width or 1)), seed)
+        sample = padded_matrix(drawn, width) if len(drawn) else np.zeros((1, width or 1))
+        coder = fit_coder(sample, seed)
 
         def encode(slab: pa.RecordBatch) -> list:
-            codes = coder.codes(_matrix(slab["embedding"], width) - coder.centre)
+            codes = coder.codes(padded_matrix(slab["embedding"], width) - coder.centre)
             return [*slab.columns, codes.view(np.int64)]
 
         coded = map_slabs(usable, "embedding", encode, f"{usable.schema.toDDL()}, code bigint")
@@ -148,7 +154,8 @@ def _search_cells(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return schema.empty_table()
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], len(coder.centre))
+        ids = block["vec_id"].to_numpy()
+        vectors = padded_matrix(block["embedding"], len(coder.centre))
         # Centring the rows shifts all of a query's products alike, so queries are not centred.
         queries = zip(ids, vectors, coder.codes(vectors), block["rival"].to_pylist(), strict=True)
         # A shard without any spread gives no finite bounds, and is then searched whole.
@@ -185,15 +192,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of doubles. Components beyond the width would only ever meet zeros."""
-    lengths = np.asarray(pc.list_value_length(vectors))
-    present = np.arange(max(width, lengths.max())) < lengths[:, None]
-    matrix = np.zeros(present.shape)
-    matrix[present] = np.asarray(pc.list_flatten(vectors))
-    return matrix[:, :width]
-
-
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The highest scores in order, ties to the smaller id."""
     if len(ids) > k:
@@ -217,7 +215,7 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, coder: Coder) -> None:
         self._ids = rows["vec_id"].to_numpy()
-        self._vectors = _matrix(rows["embedding"], len(coder.centre))
+        self._vectors = padded_matrix(rows["embedding"], len(coder.centre))
         self._tables = MultiIndex(rows["code"].to_numpy().view(np.uint64))
         self._centre = coder.centre
         centred = self._vectors - coder.centre

@@ -1,6 +1,7 @@
 """The filtered containment join against a comparison of every block with every template."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import pairwise
 
@@ -68,6 +69,29 @@ def test_names_in_odd_documents(spark, tmp_path):
     assert_names_match_sql(spark, str(tmp_path))
 
 
+def test_names_are_where_a_walk_over_the_words_finds_them(spark, tmp_path):
+    draw = random.Random(3)
+    pieces = [*"MIT apache General public License license é".split(), *"   .\n_"]
+    texts = ["".join(f"{piece} " for piece in draw.choices(pieces, k=40)) for _ in range(200)]
+    texts += [*MENTIONS, *ODD_TEXTS]
+    names = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
+
+    def walk(text):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+        found = {
+            at: label
+            for at in range(len(words))
+            for label, name in names.items()
+            if words[at : at + name.count(" ") + 1] == name.encode().split()
+        }
+        ends = min(found, default=None), max(found, default=None)
+        return len(words), len(found), *ends, ",".join(sorted(set(found.values())))
+
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.license_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:6] for row in rows] == list(map(walk, texts))
+
+
 def test_a_reworded_and_wrapped_notice_is_found_in_every_row(spark):
     notice = (
         "Some code.\n\n# Redistribution and use in source and binary forms, with or\n"

@@ -1,14 +1,17 @@
 """Source targets against repeated resharing, and how closely sampling meets them."""
 
+import json
 import math
 import random
 from collections import Counter
 from fractions import Fraction
+from hashlib import md5
 from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from dialwright.llm import queries, queries_sql
+from dialwright.llm import mixing, queries, queries_sql
 from dialwright.llm.mixing import Recipe, mix_sources, plan_mix
 from tests.compare import assert_matches_sql, connect
 from tests.llm.corpus import ODD_TEXTS, cluttered, prose
@@ -91,3 +94,25 @@ def test_no_documents_give_no_rows(spark):
 def test_impossible_recipes_are_refused(arguments):
     with pytest.raises(ValueError):
         Recipe(*arguments)
+
+
+def test_copies_are_the_boundaries_that_a_sequential_prefix_sum_crosses(plan):
+    texts = {doc_id: text for doc_id, _, text in uneven_rows()}
+    seed, copy = queries.MIX.seed, mixing._PARTS_PER_COPY
+
+    def turn(row):
+        text = texts[row.doc_id]
+        fields = {"seed": seed, "doc_id": row.doc_id, "source": row.source}
+        fields["text"] = None if text is None else md5(text.encode()).hexdigest()
+        present = {name: value for name, value in fields.items() if value is not None}
+        written = json.dumps(present, ensure_ascii=False, separators=",:")
+        return row.size, md5(written.encode()).digest()
+
+    for source in {row.source for row in plan}:
+        drawn = xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+        drawn = drawn if source is None else xxh64_intdigest(source.encode(), drawn)
+        reached = int.from_bytes(drawn.to_bytes(8), signed=True) % copy
+        for row in sorted((row for row in plan if row.source == source), key=turn):
+            before = reached
+            reached += round(row.target / (row.source_size or 1) * copy)
+            assert row.copies == reached // copy - before // copy

@@ -121,3 +121,12 @@ def test_an_empty_index_finds_nothing(spark):
     index = build_index(cluttered(spark, VECTORS, []))
     for asked in ([], [(1, [1.0, 2.0])]):
         assert nearest_neighbours(index, cluttered(spark, VECTORS, asked)).collect() == []
+
+
+def test_one_huge_vector_is_refused_by_id_in_the_index_and_harmless_as_a_query(spark):
+    rows, huge = [(1, [1.0, 0.0]), (2, [0.0, 1.0])], (9, [0.0, *[1.0] * 100_000])
+    with pytest.raises(ValueError, match="vector 9 has 100001 components"):
+        build_index(cluttered(spark, VECTORS, [*rows, huge]))
+    index = build_index(cluttered(spark, VECTORS, rows))
+    found = nearest_neighbours(index, cluttered(spark, VECTORS, [huge]), 1)
+    assert found.collect() == [(9, 1, 2, 1.0)]
