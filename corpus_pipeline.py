@@ -23,6 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the classifier rejects; it learns from the folder's labels.
 
     Each row is judged by its whole text alone, null as the empty text, so repeats fare alike.
+    Texts of any length are learned from and judged.
     """
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
@@ -30,7 +31,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies.
 
-    A repeated row stays once. Texts without words and rows without an id all stay.
+    A repeated row stays once. Texts without words and rows without an id all stay. Texts of any
+    length are compared whole.
     """
     return drop_near_duplicates(docs)
 
@@ -38,13 +40,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, to bring sources to their weights.
 
-    Null is a source of its own, a null text has no words, and a repeated row counts once.
+    Null is a source of its own, a null text has no words, and a repeated row counts once. A very
+    long text is never cut: it is taken whole or not at all.
     """
     return mix_sources(docs, MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for every row, repeats included; a null text has no tokens."""
+    """``(doc_id, n_tokens, ids)`` for every row, repeats included; a null text has no tokens.
+
+    A text of any length gives one row with all its tokens.
+    """
     return encode_documents(docs, Vocabulary.from_ranks(), offsets=False)
 
 
