@@ -5,6 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialwright.llm.batches import bit_for
+
+# The size of the filter on labelled ids, in 64-bit words. It stays sharp up to millions of labels.
+_FILTER_WORDS = 1 << 18
+
+
+def labelled_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a label, with it; ``labels`` has one row per ``doc_id``.
+
+    Most documents have none. A bitmap of hashed ids, which has a fixed size and so can be broadcast
+    however many labels there are, drops nearly all of those before the join shuffles any text.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bitmap = labels.groupBy(word.alias("word")).agg(F.bit_or(bit_for(hashed)).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit_for(hashed)) != 0)
+    return documents.join(F.broadcast(bitmap), is_marked, "semi").join(labels, "doc_id")
+
 
 def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
     """``doc_id`` and a label, once per id that has only 0 or only 1; other values are ignored."""

@@ -32,7 +32,7 @@ from dialwright.llm.compression_windows import (
     plain_words,
     resemble,
 )
-from dialwright.llm.sampling import agreed_labels
+from dialwright.llm.sampling import agreed_labels, labelled_rows
 from dialwright.llm.words import shingle_sets
 from dialwright.operators.ranking import keep_first
 from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
@@ -147,7 +147,7 @@ def _distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
         families = np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.uint64)
         return [slab["toxic"], families.view(np.int64), plains]
 
-    labelled = id_and_text(documents).join(agreed_labels(labels, "toxic"), "doc_id")
+    labelled = labelled_rows(id_and_text(documents), agreed_labels(labels, "toxic"))
     described = map_slabs(labelled, "text", describe, "toxic int, family bigint, plain binary")
     fold = F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold")
     distinct = keep_first(described, ["toxic", "family"], [F.xxhash64("plain")])
