@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dialwright.functions.date_formats import parse_declared_format
 from dialwright.functions.numbers import MONEY
+from dialwright.jobs.log_layout import write_by_day
 from dialwright.operators.cleaning import vote_on_formats, with_optional_columns
 from dialwright.sources import files
 from dialwright.sources.exports import (
@@ -129,14 +130,10 @@ def import_office_logs(
     with short_lived_folders(spark), staged(spark, output_folder, contents) as staging:
         read = partial(_read_office, spark, exports_folder, candidates, csv)
         delivered = [[read(export, office) for office in offices] for export in _LOGS]
-        for export, parts in zip(_LOGS, delivered, strict=True):
-            rows = _combined([rows for rows, _ in parts], RECORD_IDS)
-            is_empty = not any(report.records for _, report in parts)
-            # A table without any partition would have no file to hold its schema.
-            layout = [CALL_DAY] if export is SALES_LOG and not is_empty else []
-            balanced = rows.hint("rebalance", *layout) if layout else rows
-            balanced.write.partitionBy(layout).parquet(table_path(staging, export))
-        reports = [report._asdict() for parts in delivered for _, report in parts]
+        calls, activities = (_combined([rows for rows, _ in own], RECORD_IDS) for own in delivered)
+        write_by_day(calls, table_path(staging, SALES_LOG))
+        activities.write.parquet(table_path(staging, ACTIVITIES))
+        reports = [report._asdict() for own in delivered for _, report in own]
         spark.createDataFrame(pa.Table.from_pylist(reports)).write.parquet(f"{staging}/{_REPORT}")
     return ImportedLogs.stored_in(spark, output_folder)
 
@@ -159,9 +156,7 @@ def _read_office(
     text = F.col(export.dated_by).cast("string")
     time = parse_declared_format(text, vote.winner).cast("timestamp_ntz")
     added = {"office": F.lit(office), "date_format": F.lit(vote.winner), "date_text": text}
-    if export is SALES_LOG:
-        added[CALL_DAY] = time.cast("date")
-    own = rows.withColumnsRenamed({name: f"export_{name}" for name in added})
+    own = rows.withColumnsRenamed({name: f"export_{name}" for name in (*added, CALL_DAY)})
     return own.withColumns({export.dated_by: time, **added}), report
 
 

@@ -5,17 +5,23 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import is_converted
-from dialwright.functions.date_formats import DECLARED_FORMATS, parse_declared_format
+from dialwright.functions.date_formats import (
+    COMMON_FORMATS,
+    DECLARED_FORMATS,
+    parse_declared_format,
+)
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import column
 from dialwright.operators.cleaning import having, is_invalid_date, timestamp_in
 from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.plans.master import ACCOUNT_DATES
+from dialwright.sources.schemas import DATE_TEXTS
 
 DUPLICATE = "duplicate"
 INVALID_DATE = "invalid_date"
@@ -96,6 +102,45 @@ def recovered_dates(sales_log: DataFrame) -> DataFrame:
     )
 
 
+def formats_to_declare(
+    exports: Mapping[str, DataFrame], candidates: Sequence[str] = COMMON_FORMATS
+) -> DataFrame:
+    """For each date column of some named exports, the formats that would recover invalid dates.
+
+    A row has the column's ``invalid_dates``, how many of them are ``recoverable`` in its
+    ``date_format``, and how many of those are ``unambiguous``, as no other candidate fits them. Of
+    a month-first and a day-first format, only the one in use has unambiguous dates.
+    """
+
+    def invalid_dates(dataset: str, rows: DataFrame) -> DataFrame:
+        names = [name for name in DATE_TEXTS if name in rows.columns]
+        texts = {name: F.when(is_invalid_date(rows, name), F.col(name)) for name in names}
+        cells = one_row_per(
+            {"dataset": dataset, "column_name": name, "text": text.cast("string")}
+            for name, text in texts.items()
+        )
+        return having(rows.select(cells), "text")
+
+    invalid = reduce(DataFrame.union, starmap(invalid_dates, exports.items()))
+    fits = F.array(*(parse_declared_format(F.col("text"), name).isNotNull() for name in candidates))
+    is_alone = F.size(F.array_remove("fits", False)) == 1
+    tallies = (
+        F.struct(
+            F.lit(name).alias("date_format"),
+            F.count_if(F.col("fits")[at]).alias("recoverable"),
+            F.count_if(F.col("fits")[at] & is_alone).alias("unambiguous"),
+        )
+        for at, name in enumerate(candidates)
+    )
+    return (
+        invalid.withColumn("fits", fits)
+        .groupBy("dataset", "column_name")
+        .agg(F.count("*").alias("invalid_dates"), F.array(*tallies).alias("tallies"))
+        .select("dataset", "column_name", "invalid_dates", F.inline("tallies"))
+        .where(F.col("recoverable") > 0)
+    )
+
+
 def suspicious_values(
     accounts: DataFrame, sales_log: DataFrame, opportunities: DataFrame
 ) -> DataFrame:

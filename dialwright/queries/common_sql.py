@@ -16,6 +16,12 @@ def as_date_text(text: str) -> str:
     return rf"regexp_replace({slashed}, '^(\d\d)\.(\d\d)\.(\d{{4}})$', '\3-\2-\1')"
 
 
+def under_declared_formats(query: str) -> str:
+    """A query on the sales log, with its dates in the two declared formats rewritten first."""
+    log = f"SELECT * REPLACE ({as_date_text('call_date')} AS call_date) FROM main.sales_log"
+    return f"WITH sales_log AS ({log}) SELECT * FROM ({query})"
+
+
 def finite(value: str) -> str:
     """A double, or null for NaN and infinity."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"

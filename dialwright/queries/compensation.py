@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.functions.commission import RULE_FIELDS
+from dialwright.functions.date_formats import DECLARED_FORMATS
 from dialwright.jobs.compensation import reconcile_payroll, state_commissions
 from dialwright.plans import compensation
 from dialwright.plans.compensation import STATEMENT_KEY
 from dialwright.queries.parameters import PAY_PERIOD, PAYDAY, TODAY
 from dialwright.sources.commission_plans import CURRENT_PLAN, plan_rules, read_plan
-from dialwright.sources.exports import read_table, table_path
+from dialwright.sources.exports import CsvOptions, read_table, table_path
 from dialwright.sources.schemas import COMP_PLANS, SALES_LOG
 from dialwright.sources.workspace import new_folder
 
@@ -21,6 +22,12 @@ def compensation_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_commissions(spark, *_inputs(data_dir), PAY_PERIOD, output).statements
 
 
+def statement_with_declared_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's statement when sales dated in the two declared formats are paid as well."""
+    output, csv = new_folder(spark, "statements"), CsvOptions(date_formats=DECLARED_FORMATS)
+    return state_commissions(spark, *_inputs(data_dir), PAY_PERIOD, output, csv=csv).statements
+
+
 def stored_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements of every month, each stored under its own period."""
     output = new_folder(spark, "statements")

@@ -1,6 +1,13 @@
 """The results of ``queries.compensation`` in DuckDB SQL."""
 
-from dialwright.queries.common_sql import DATED_CALLS, as_date_text, money, round_scaled, timestamp
+from dialwright.queries.common_sql import (
+    DATED_CALLS,
+    as_date_text,
+    money,
+    round_scaled,
+    timestamp,
+    under_declared_formats,
+)
 
 # The rule for territories that a plan does not list.
 _FALLBACK = {
@@ -82,6 +89,7 @@ REVENUE_BY_TYPE = _revenue()
 RULES_APPLIED = f"SELECT {_KEY}, {', '.join(_FALLBACK)} FROM ({with_rule(REVENUE_BY_TYPE)})"
 ALL_STATEMENTS = _statements()
 MONTH_STATEMENT = _statements("period = '2026-02'")
+STATEMENT_WITH_DECLARED_DATES = under_declared_formats(MONTH_STATEMENT)
 RESTATED_STATEMENTS = _statements("period = '2026-02' OR loaded_at < '2026-03-01'")
 
 COMMISSIONS = f"""

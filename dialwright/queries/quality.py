@@ -77,6 +77,13 @@ def date_format_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recovered_dates(read_table(spark, data_dir, SALES_LOG))
 
 
+def date_formats_to_declare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every date column, how many of its invalid dates each common format would recover."""
+    exports = ACCOUNTS, ACTIVITIES, PROSPECTS, SALES_LOG
+    tables = {export.name: read_table(spark, data_dir, export) for export in exports}
+    return quality.formats_to_declare(tables)
+
+
 def suspicious_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that can be read but cannot be right."""
     tables = read_tables(spark, data_dir, ACCOUNTS, SALES_LOG, OPPORTUNITIES)

@@ -127,3 +127,40 @@ ORPHAN_RECORDS = " UNION ALL ".join(
     """
     for table in ["contacts", "activities", "sales_log", "opportunities"]
 )
+
+FORMATS_TO_DECLARE = rf"""
+WITH texts(dataset, column_name, text) AS (
+    SELECT 'accounts', 'created_date', created_date FROM accounts
+    UNION ALL SELECT 'accounts', 'last_activity_date', last_activity_date FROM accounts
+    UNION ALL SELECT 'activities', 'activity_date', activity_date FROM activities
+    UNION ALL SELECT 'prospects', 'last_contact', last_contact FROM prospects
+    UNION ALL SELECT 'sales_log', 'call_date', call_date FROM sales_log
+),
+invalid AS (
+    SELECT *, row_number() OVER () AS cell,
+        count(*) OVER (PARTITION BY dataset, column_name) AS invalid_dates
+    FROM texts WHERE text IS NOT NULL AND {timestamp("text")} IS NULL
+),
+days(name, shape, reordered) AS (
+    VALUES ('YYYY-MM-DD', '(\d{{4}})-(\d\d)-(\d\d)', '\1-\2-\3'),
+        ('M/D/YYYY', '(\d\d?)/(\d\d?)/(\d{{4}})', '\3-\1-\2'),
+        ('D/M/YYYY', '(\d\d?)/(\d\d?)/(\d{{4}})', '\3-\2-\1'),
+        ('D.M.YYYY', '(\d\d?)\.(\d\d?)\.(\d{{4}})', '\3-\2-\1')
+),
+times(name, shape) AS (
+    VALUES ('', ''), (' H:mm', ' ([01]?\d|2[0-3]):[0-5]\d'),
+        (' H:mm:ss', ' ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d'),
+        (' h:mm A', ' (0?[1-9]|1[0-2]):[0-5]\d [AP]M')
+),
+readings AS (
+    SELECT invalid.*, days.name || times.name AS date_format,
+        regexp_replace(text, '^' || days.shape || '.*', reordered) AS meant
+    FROM invalid, days, times WHERE regexp_full_match(text, days.shape || times.shape)
+)
+SELECT dataset, column_name, invalid_dates, date_format, count(*) AS recoverable,
+    count(*) FILTER (formats = 1) AS unambiguous
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY cell) AS formats
+    FROM readings WHERE TRY_CAST(meant AS DATE) IS NOT NULL AND NOT starts_with(meant, '0000'))
+GROUP BY ALL
+"""

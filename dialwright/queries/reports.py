@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions.calls import reported_rate
+from dialwright.functions.date_formats import DECLARED_FORMATS
 from dialwright.jobs import reports as jobs
+from dialwright.jobs.log_layout import store_log_by_day
 from dialwright.periods import period_days
 from dialwright.plans import effectiveness, estimates, trends
 from dialwright.plans.daily_report import day_figures
 from dialwright.plans.logs import dated_calls
 from dialwright.queries.parameters import FIRST_LOG_DAY, PAY_PERIOD, TODAY
-from dialwright.sources.exports import read_table, read_tables, table_path
+from dialwright.sources.exports import CsvOptions, read_table, read_tables, table_path
 from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, SALES_LOG
 from dialwright.sources.workspace import new_folder
 
@@ -24,6 +26,16 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_day(spark, table_path(data_dir, SALES_LOG), TODAY)
 
 
+def report_from_stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's report from just its own partition, once the log has been stored by day.
+
+    Calls dated in the two declared formats count too.
+    """
+    by_day, csv = f"{new_folder(spark, 'log')}/by_day", CsvOptions(date_formats=DECLARED_FORMATS)
+    store_log_by_day(spark, table_path(data_dir, SALES_LOG), by_day, csv)
+    return jobs.report_day(spark, by_day, TODAY)
+
+
 def daily_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-text report of every day of the log, each stored under its date."""
     log_path = table_path(data_dir, SALES_LOG)

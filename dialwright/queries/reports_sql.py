@@ -9,6 +9,7 @@ from dialwright.queries.common_sql import (
     count_if,
     round_exact,
     round_scaled,
+    under_declared_formats,
 )
 
 
@@ -261,3 +262,5 @@ ACTIVITIES_PER_ACCOUNT = """
 SELECT account_id, count(*) AS activities FROM activities
 WHERE account_id IS NOT NULL GROUP BY account_id
 """
+
+REPORT_FROM_STORED_LOG = under_declared_formats(DAILY_REPORT)

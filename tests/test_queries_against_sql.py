@@ -49,6 +49,7 @@ SQL = {
     quality.invalid_date_audit: quality_sql.INVALID_DATE_COUNTS,
     quality.removed_duplicates: quality_sql.REMOVED_DUPLICATES,
     quality.date_format_recovery: quality_sql.RECOVERED_DATES,
+    quality.date_formats_to_declare: quality_sql.FORMATS_TO_DECLARE,
     quality.suspicious_values: quality_sql.SUSPICIOUS_VALUES,
     quality.orphan_records: quality_sql.ORPHAN_RECORDS,
     call_sheets.call_sheet: call_sheets_sql.CALL_SHEET,
@@ -80,6 +81,7 @@ SQL = {
     accounts.accounts_as_csv: common_sql.ACCOUNT_ROWS,
     compensation.stored_statements: compensation_sql.ALL_STATEMENTS,
     compensation.compensation_statement: compensation_sql.MONTH_STATEMENT,
+    compensation.statement_with_declared_dates: compensation_sql.STATEMENT_WITH_DECLARED_DATES,
     compensation.compensation_rerun: compensation_sql.RESTATED_STATEMENTS,
     compensation.compensation_plan_rules: compensation_sql.PLAN_RULES,
     compensation.commission_totals: compensation_sql.COMMISSION_TOTALS,
@@ -97,6 +99,7 @@ SQL = {
     reports.daily_report_text: reports_sql.REPORT_TEXTS,
     reports.daily_report_backfill: reports_sql.BACKFILLED_DAYS,
     reports.weekly_trend: reports_sql.WEEKLY_TREND,
+    reports.report_from_stored_log: reports_sql.REPORT_FROM_STORED_LOG,
     reports.calls_today: reports_sql.CALLS_TODAY,
     reports.calls_this_week: reports_sql.CALLS_THIS_WEEK,
     reports.calls_in_pay_period: reports_sql.CALLS_IN_PAY_PERIOD,
