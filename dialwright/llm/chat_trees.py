@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import lists, objects, offsets_of, slabs, whole_text
+from dialwright.llm.batches import arrow_schema, lists, objects, offsets_of, slabs, whole_text
 from dialwright.llm.byte_bpe import Encoder, Vocabulary
 from dialwright.llm.chat_template import (
     ASSISTANT,
@@ -65,7 +65,8 @@ def build_prefix_trees(turns: DataFrame, vocabulary: Vocabulary) -> PrefixTrees:
     an id are one conversation. No rows give no trees.
     """
     spark = turns.sparkSession
-    steps = materialize_result(spark, partial(_steps, turns, vocabulary), "steps")
+    encoded = materialize_result(spark, partial(_encoded, turns, vocabulary), "steps")
+    steps = _with_true_positions(encoded)
     layout = materialize_result(spark, partial(_layout, steps), "layout")
     # Only the turns of conversations that open like another have a layout; the rest stay straight.
     placed = attach(steps, layout, ["key", "position"], entries=F.size("runs")).withColumns(
@@ -120,8 +121,8 @@ def pack_trees(trees: PrefixTrees, row_tokens: int = 8192) -> DataFrame:
     )
 
 
-def _steps(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each turn of each conversation ``key``: its tokens, their ``position``, and its node."""
+def _named_turns(turns: DataFrame) -> DataFrame:
+    """Each turn of each conversation ``key``, with its ``depth``, node and escaped words."""
     key = F.coalesce(F.col("conv_id").cast("bigint"), F.lit(_NO_ID)).alias("key")
     rows = turns.select(key, F.isnull("turn").alias("late"), "turn", *map(whole_text, _SAID))
     hot = HotKeys.of(rows, ["key"])
@@ -131,19 +132,11 @@ def _steps(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     # A path's hash is two sums over its turns, which unlike a chain of hashes can be scanned.
     terms = {name: F.xxhash64(F.lit(name), "depth", *_SAID).cast("decimal(20,0)") for name in "ab"}
-    encoded = scan_groups(rows, hot, rows.columns[1:], depth=position()).select(
-        "key",
-        "depth",
-        _framed(vocabulary).alias("token_ids"),
-        (F.col("role") == ASSISTANT).alias("learned"),
-        *(term.alias(name) for name, term in terms.items()),
-    )
-    a, b, size, is_root = F.col("a"), F.col("b"), F.size("token_ids"), F.col("depth") == 1
+    a, b, is_root = F.col("a"), F.col("b"), F.col("depth") == 1
     summed = scan_groups(
-        materialize(encoded, "turns") if hot else encoded,
+        scan_groups(rows, hot, rows.columns[1:], depth=position()).withColumns(terms),
         hot,
         ["depth"],
-        end=running_total(size),
         sum_a=running_total(a),
         sum_b=running_total(b),
         root=previous(F.when(is_root, _path_name(a, b))),
@@ -152,14 +145,13 @@ def _steps(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     node = _path_name(F.col("sum_a"), F.col("sum_b"))
     return summed.select(
         "key",
+        "depth",
         F.coalesce("root", node).alias("tree"),
         node.alias("node"),
         F.when(~is_root, _path_name(F.col("sum_a") - a, F.col("sum_b") - b)).alias("parent"),
-        (F.col("end") - size).alias("position"),
-        size.alias("size"),
         F.isnull("next_depth").alias("is_last"),
-        "learned",
-        "token_ids",
+        (F.col("role") == ASSISTANT).alias("learned"),
+        *(escape(F.col(name)).alias(name) for name in _SAID),
     )
 
 
@@ -167,8 +159,17 @@ def _path_name(*sums: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(",", *sums)))
 
 
-def _framed(vocabulary: Vocabulary) -> Column:
-    """The token ids of a turn's escaped text, between the markers of its role."""
+def _encoded(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``_named_turns`` with their ``token_ids`` and ``size``, between their roles' markers.
+
+    Most conversations pass through one task in order, so their positions are counted right there
+    instead of in a second shuffle. ``position`` counts from the start of such a ``stretch`` of
+    consecutive turns, which is named by its first depth.
+    """
+    named = _named_turns(turns)
+    kept = named.drop(*_SAID).schema
+    columns = f"{kept.toDDL()}, token_ids array<int>, size int, stretch bigint, position bigint"
+    schema = arrow_schema(columns)
     marker_ids = {marker: [at] for at, marker in enumerate(MARKERS, len(vocabulary.tokens))}
 
     def frame(role: str, role_ids: np.ndarray, text_ids: np.ndarray) -> np.ndarray:
@@ -176,15 +177,34 @@ def _framed(vocabulary: Vocabulary) -> Column:
         heading = [opening, role_ids, *says] if says else [opening]
         return np.concatenate([*heading, text_ids, closing], dtype=np.int32)
 
-    @F.arrow_udf("array<int>")
-    def framed_turns(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for slab in slabs((pa.record_batch(list(said), _SAID) for said in batches), "text"):
-            ids = map(encoder.encode, slab.columns)
-            framed = list(map(frame, *map(objects, (slab["role"], *ids))))
-            yield lists(np.concatenate(framed), offsets_of(list(map(len, framed))))
-
-    return framed_turns(*(escape(F.col(name)) for name in _SAID))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, awaited, stretch, reached = Encoder(vocabulary), None, 0, 0
+        for slab in slabs(batches, "text"):
+            ids = (encoder.encode(slab[name]) for name in _SAID)
+            framed, places = list(map(frame, *map(objects, (slab["role"], *ids)))), []
+            for key, depth, tokens in zip(*map(objects, slab.columns[:2]), framed, strict=True):
+                if (key, depth) != awaited:
+                    stretch, reached = depth, 0
+                places.append((len(tokens), stretch, reached))
+                awaited, reached = (key, depth + 1), reached + len(tokens)
+            sizes, *placement = zip(*places, strict=True)
+            added = lists(np.concatenate(framed), offsets_of(sizes)), sizes, *placement
+            yield pa.record_batch([*slab.select(kept.names).columns, *added], schema=schema)
+
+    return named.mapInArrow(encode, columns)
+
+
+def _with_true_positions(steps: DataFrame) -> DataFrame:
+    """Add to each position the tokens of its conversation's earlier stretches."""
+    is_later = F.col("stretch") > 1
+    if steps.where(is_later).isEmpty():
+        return steps
+    tokens = F.col("tokens")
+    sizes = steps.groupBy("key", "stretch").agg(F.sum("size").alias("tokens"))
+    summed = scan_groups(sizes, HotKeys.of(sizes, ["key"]), ["stretch"], end=running_total(tokens))
+    offsets = summed.where(is_later).select("key", "stretch", (F.col("end") - tokens).alias("skip"))
+    shifted = F.col("position") + F.coalesce("skip", F.lit(0))
+    return attach(steps, offsets, ["key", "stretch"]).withColumn("position", shifted)
 
 
 def _layout(steps: DataFrame) -> DataFrame:
