@@ -24,14 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import arrow_schema, map_slabs, padded_matrix
+from dialwright.llm.batches import MAX_WIDTH, arrow_schema, map_slabs, padded_matrix
 from dialwright.llm.cell_index import CellIndex, build_cell_index
 from dialwright.llm.leaders import NO_SCORE, Leaders, merge_leaders
 from dialwright.operators.skew import attach
 from dialwright.sources.sinks import empty_table
 from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
-MAX_WIDTH = 16_384
 _WAVE_GROWTH = 32
 _EXACT_BELOW = 2**53
 _TILE_SCORES = 1 << 19
@@ -73,7 +72,7 @@ class SearchSizes:
 
     Attributes:
         cell_rows: The mean size of a cell to aim for.
-        shard_rows: About how many indexed rows a task holds at once.
+        shard_rows: About how many indexed rows a task holds at once, at most.
         block_rows: About how many anchors a task holds at once, at most.
         first_wave_rows: How many rows an anchor looks at before its floors are first raised.
         sample_components: The codebooks are learned from rows with so many components in all.
@@ -175,12 +174,13 @@ def _index(embeddings: DataFrame, scale: int, sizes: SearchSizes) -> CellIndex |
         raise ValueError(f"vectors have {width} components; at most {MAX_WIDTH} can be indexed")
     if largest_square >= 2**62:
         raise ValueError(f"at a scale of {scale}, the scores may not fit 64 bits")
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
     return build_cell_index(
         rows.withColumn("vector", F.slice("vector", 1, width)),
         size,
         width,
         cell_rows=sizes.cell_rows,
-        shard_rows=sizes.shard_rows,
+        shard_rows=min(sizes.shard_rows, math.ceil(size / (2 * cores))),
         sample_rows=math.ceil(sizes.sample_components / max(width, 1)),
     )
 
