@@ -17,6 +17,7 @@ from dialwright.jobs.call_sheets import make_call_sheet
 from dialwright.jobs.compensation import ReconciliationError, reconcile_payroll, state_commissions
 from dialwright.jobs.daily_run import DailyOptions, run_daily_operations
 from dialwright.jobs.leads import rank_leads
+from dialwright.jobs.log_layout import store_log_by_day
 from dialwright.jobs.office_logs import OFFICE_FORMATS, import_office_logs
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
 from dialwright.periods import period_days
@@ -113,6 +114,11 @@ def _import_offices(spark: SparkSession, options: Namespace) -> None:
     logs.report.orderBy("dataset", "office").show(logs.report.count(), truncate=False)
 
 
+def _store_log(spark: SparkSession, options: Namespace) -> None:
+    """Store a sales log by day, so that later jobs open only the days that they need."""
+    store_log_by_day(spark, options.log, options.output, _csv(options))
+
+
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Bring back what an output was before it was last replaced."""
     restore_previous(spark, options.output)
@@ -185,6 +191,7 @@ def _parser() -> ArgumentParser:
 
     add("merge-accounts", _merge_accounts, "exports", csv=False)
     add("import-offices", _import_offices, "exports")
+    add("store-log", _store_log, "log")
     add("restore", _restore, csv=False)
 
     sheet = add("call-sheet", _call_sheet, "prospects")

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dialwright.cli import main
 from dialwright.functions.date_formats import COMMON_FORMATS, DateFormat, may_be_dated
 from dialwright.jobs.compensation import state_commissions
 from dialwright.jobs.reports import report_day
@@ -137,3 +138,17 @@ def test_a_log_stored_by_day_has_only_its_days_opened(spark, tmp_path, plans_run
     csv = CsvOptions(date_formats=formats)
     assert report_day(spark, f"{tmp_path}/stored/calls", date(2026, 3, 4), csv).first()[1] == 2
     assert "call_day" in scan_details(plans_run(), "PartitionFilters")
+
+
+def test_a_log_is_stored_by_the_days_of_its_guessed_format(spark, tmp_path):
+    dates = ["31.3.2026 9:05", "4.3.2026 14:30", "2026-03-04", "TBD"]
+    records = "".join(f"{text},Zoë\n" for text in dates)
+    (tmp_path / "log.csv").write_text(f"Date,Rep_Name\n{records}", encoding="cp1252")
+    paths = ["--log", f"{tmp_path}/log.csv", "--output", f"{tmp_path}/days"]
+    main(["store-log", *paths, "--guess-dates", "--encoding", "cp1252"])
+    assert values(spark.read.parquet(f"{tmp_path}/days"), "call_day", "call_date", "rep_name") == [
+        (None, "TBD", "Zoë"),
+        (date(2026, 3, 4), "2026-03-04", "Zoë"),
+        (date(2026, 3, 4), "2026-03-04 14:30:00", "Zoë"),
+        (date(2026, 3, 31), "2026-03-31 09:05:00", "Zoë"),
+    ]
