@@ -86,7 +86,7 @@ def test_odd_rows(spark):
         (38, [0.7], 3),
         *[(39, [0.5, 0.5, 0.5], 1)] * 2,
         (39, [0.1, 0.2, 0.3], 2),
-        (40, [0.9] * (MAX_WIDTH * 4), 0),
+        (40, [0.1, -0.2, 0.3] * MAX_WIDTH, 2),
         (41, [1.0, 0.0, 0.0], 99),
     ]
     found = check(spark, rows, [*range(45), 1, None], sizes=SearchSizes())
