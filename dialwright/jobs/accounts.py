@@ -27,7 +27,7 @@ from dialwright.sources.exports import (
 from dialwright.sources.incremental import KeyedTable, stored_schema
 from dialwright.sources.schemas import ACCOUNT_UPDATES, ACCOUNTS, ACTIVITIES, CONTACTS, LEADS
 from dialwright.sources.sinks import write_csv, write_table
-from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
+from dialwright.sources.workspace import materialize_and_measure, short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -181,7 +181,7 @@ def merge_activity_loads(spark: SparkSession, activities_path: str, output_path:
     """
     with short_lived_folders(spark):
         delivery = Delivery.find(spark, activities_path, output_path)
-        activities = read_export_files(spark, delivery.paths, ACTIVITIES)
+        activities = read_export_files(spark, activities_path, ACTIVITIES, delivery.paths)
         require_columns(activities, ["loaded_at"], ACTIVITIES.name)
         schema = stored_schema(spark, output_path) or master.activity_summary(activities).schema
         table = KeyedTable(spark, output_path, schema, ["account_id"])

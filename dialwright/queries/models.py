@@ -14,7 +14,7 @@ from dialwright.models.score_weights import fitted_weights
 from dialwright.models.segments import segments
 from dialwright.plans.account_history import scores_on, with_month_results
 from dialwright.plans.scores import COMPONENTS
-from dialwright.queries.parameters import DEAL_CUT_OFF, LAST_MONTH, SCORE_DATES, TODAY
+from dialwright.queries.parameters import DEAL_CUT_OFF, LAST_MONTH, SCORE_DATES
 from dialwright.sources import files
 from dialwright.sources.exports import read_table, read_tables, table_path
 from dialwright.sources.schemas import (

@@ -23,7 +23,6 @@ from dialwright.functions import csv_text
 from dialwright.functions.character_sets import CharacterSet
 from dialwright.operators.sequences import (
     following,
-    position,
     previous,
     running_total,
     scan_groups,

@@ -70,7 +70,8 @@ class Delivery:
 
         The same row must always belong to the same part. ``committed`` are the table's labels.
         """
-        marked = rows.withColumn("fingerprint", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+        texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
+        marked = rows.withColumn("fingerprint", F.xxhash64(F.to_json(texts)))
         entries = marked.select("fingerprint", F.lit(1).cast("bigint"), F.lit(self.name))
         earlier = [label for label in committed if label.startswith(f"{part}_")]
         if any(label.removeprefix(f"{part}_") not in self.intact for label in earlier):

@@ -128,14 +128,17 @@ def read_export(
     return _with_declared_dates(without_non_finite(rows), formats)
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str], export: Export) -> DataFrame:
-    """Some of an export's Parquet or CSV files, checked as by ``read_export`` but unnumbered."""
+def read_export_files(
+    spark: SparkSession, path: str, export: Export, paths: Sequence[str]
+) -> DataFrame:
+    """Some files of the export at ``path``, checked as by ``read_export`` but unnumbered."""
     if not paths:
         return empty_table(spark, export.schema)
-    if _is_csv(spark, paths[0]):
+    if _is_csv(spark, path):
         source = csv_files.CsvFiles.at(spark, list(paths), CharacterSet(UTF_8))
         return _read_csv(source, export, DEFAULT_CSV, False, DATE_TEXTS)
-    rows = with_known_names(spark.read.parquet(*paths), export)
+    partitioning = {} if files.is_file(spark, path) else {"basePath": path}
+    rows = with_known_names(spark.read.options(**partitioning).parquet(*paths), export)
     require_columns(rows, export.required, export.name)
     return without_non_finite(rows)
 

@@ -7,7 +7,7 @@ import pytest
 
 from dialwright.jobs import accounts
 from dialwright.sources.schemas import ACTIVITIES
-from tests.tables import export_table, values
+from tests.tables import export_frame, export_table, values
 
 
 def activity(number, day, month=3):
@@ -31,9 +31,9 @@ def merge(spark, tmp_path):
 def test_a_later_file_counts_whatever_its_arrival_times_and_is_read_once(merge, monkeypatch):
     opened, read = [], accounts.read_export_files
 
-    def noting_files(spark, paths, export):
+    def noting_files(spark, folder, export, paths):
         opened.extend(path.rpartition("/")[2] for path in paths)
-        return read(spark, paths, export)
+        return read(spark, folder, export, paths)
 
     monkeypatch.setattr(accounts, "read_export_files", noting_files)
     assert merge("the feed", a=[activity(1, 2), activity(2, 5), activity(3, 5)]) == 3
@@ -54,6 +54,12 @@ def test_a_folder_without_files_has_an_empty_summary(merge):
     assert merge("feed") == 0
 
 
+def test_a_partitioned_feed_keeps_its_partition_column(spark, tmp_path, merge):
+    calls = export_frame(spark, ACTIVITIES, [{**activity(1, 5), "activity_type": "Call"}])
+    calls.write.partitionBy("activity_type").parquet(f"{tmp_path}/feed")
+    assert merge("feed") == 1
+
+
 def test_csv_loads_are_merged_too(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     header = "Activity_ID,Account_ID,Activity_Type,Activity_Date,Loaded_At\n"
