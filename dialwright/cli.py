@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import desc
 
-from dialwright.functions.character_sets import UTF_8, CharacterSet
+from dialwright.functions.character_sets import CharacterSet
 from dialwright.functions.date_formats import COMMON_FORMATS, DateFormat
 from dialwright.jobs.account_merge import merge_duplicate_accounts
 from dialwright.jobs.accounts import AccountExports, build_master
@@ -20,11 +21,13 @@ from dialwright.jobs.leads import rank_leads
 from dialwright.jobs.log_layout import store_log_by_day
 from dialwright.jobs.office_logs import OFFICE_FORMATS, import_office_logs
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
+from dialwright.jobs.screening import MAX_REJECTED_SHARE, screen_export
 from dialwright.periods import period_days
 from dialwright.session import build_session
 from dialwright.sources.commission_plans import PlanError
 from dialwright.sources.csv_files import BrokenExportError
 from dialwright.sources.exports import CsvOptions, MissingColumnsError
+from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, CONTACTS, PROSPECTS, SALES_LOG
 from dialwright.sources.settings import SettingsError, read_settings_file
 from dialwright.sources.staging import restore_previous
 
@@ -37,6 +40,7 @@ _INPUT_ERRORS = (
     ReconciliationError,
     SettingsError,
 )
+_EXPORTS = {each.name: each for each in (ACCOUNTS, ACTIVITIES, CONTACTS, PROSPECTS, SALES_LOG)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -119,6 +123,13 @@ def _store_log(spark: SparkSession, options: Namespace) -> None:
     store_log_by_day(spark, options.log, options.output, _csv(options))
 
 
+def _screen(spark: SparkSession, options: Namespace) -> None:
+    """Store the sound records of a CSV export, and set the broken ones aside by file and line."""
+    export, limit = _EXPORTS[options.kind], options.max_rejected
+    screened = screen_export(spark, options.export, export, options.output, _csv(options), limit)
+    screened.summary().orderBy(desc("records"), "file", "reason").show(truncate=False)
+
+
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Bring back what an output was before it was last replaced."""
     restore_previous(spark, options.output)
@@ -131,6 +142,7 @@ def _csv(options: Namespace) -> CsvOptions:
         date_formats=options.date_format,
         guess_dates_from=COMMON_FORMATS if options.guess_dates else (),
         encoding=options.encoding,
+        decimal_comma=options.decimal_comma,
     )
 
 
@@ -178,9 +190,11 @@ def _parser() -> ArgumentParser:
             )
             command.add_argument(
                 "--encoding",
-                default=UTF_8,
                 type=_accepted_by(CharacterSet.named),
-                help="of CSV files, such as cp1252; default: %(default)s",
+                help="of CSV files, such as cp1252; default: UTF-8, or UTF-16 by its mark",
+            )
+            command.add_argument(
+                "--decimal-comma", action="store_true", help="CSV numbers look like 1.234,50"
             )
         return command
 
@@ -194,6 +208,10 @@ def _parser() -> ArgumentParser:
     add("store-log", _store_log, "log")
     add("restore", _restore, csv=False)
 
+    screen = add("screen", _screen, "export")
+    screen.add_argument("--kind", choices=_EXPORTS, required=True)
+    screen.add_argument("--max-rejected", type=float, default=MAX_REJECTED_SHARE, metavar="SHARE")
+
     sheet = add("call-sheet", _call_sheet, "prospects")
     sheet.add_argument("--settings", **settings)
     sheet.add_argument("--as-of", **now)

@@ -16,11 +16,21 @@ UTF_8 = "utf-8"
 _ASCII, _UPPER_HALF = bytes(range(128)), bytes(range(128, 256))
 # No single-byte set has this character, so it can mark the bytes that such a set leaves undefined.
 _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
+_NOT_UTF_8 = b"\xff"
+
+# The two byte orders of UTF-16: Spark's name, and the bytes of a character or a surrogate pair.
+_UTF_16 = {
+    "utf-16-le": ("UTF-16LE", r".[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF]"),
+    "utf-16-be": ("UTF-16BE", r"[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF]."),
+}
 
 
 @dataclass(frozen=True)
 class CharacterSet:
-    """UTF-8, or a single-byte set that extends ASCII; in these a line can be found from anywhere.
+    """UTF-8, UTF-16, or a single-byte set that extends ASCII: lines can be found from anywhere.
+
+    In UTF-16 the halves of two characters can look like a line end, as where a Gujarati letter
+    meets U+4E00. That leaves a line with an odd number of bytes, which counts as garbled.
 
     Attributes:
         name: The set's name in Python.
@@ -35,7 +45,7 @@ class CharacterSet:
         """Look up a set such as ``latin-1``, ``windows-1252`` or ``koi8-r``.
 
         Raises:
-            ValueError: It is unknown, or like UTF-16 has several bytes per character.
+            ValueError: It is unknown, another multi-byte set, or UTF-16 without its byte order.
         """
         try:
             codec = codecs.lookup(name)
@@ -43,16 +53,37 @@ class CharacterSet:
             raise ValueError(error) from None
         if codec.name in (UTF_8, "utf-8-sig"):
             return cls(UTF_8)
+        if codec.name in _UTF_16:
+            return cls(codec.name)
+        if codec.name == "utf-16":
+            raise ValueError("name utf-16-le or utf-16-be, or leave it to the byte order mark")
         decoded = [codec.incrementaldecoder("replace").decode(bytes([at])) for at in range(256)]
         if decoded[:128] != list(_ASCII.decode()) or not all(decoded):
             raise ValueError(f"{name} is neither UTF-8 nor a single-byte set that extends ASCII")
         return cls(codec.name, "".join(decoded[128:]))
 
+    @classmethod
+    def marked(cls, head: bytes) -> CharacterSet:
+        """The set that the byte order mark at the start of a file names; UTF-8 without one."""
+        marked = (name for name in _UTF_16 if head.startswith("\ufeff".encode(name)))
+        return cls(next(marked, UTF_8))
+
+    @property
+    def line_end_encoding(self) -> str:
+        """Spark's name for a set that writes line ends as this one does."""
+        return _UTF_16[self.name][0] if self.name in _UTF_16 else "UTF-8"
+
     def decode(self, stored: Column) -> Column:
-        """The text of a string column that holds a file's bytes as they are."""
-        if self.upper_half is None:
+        """The text of a string column that holds the bytes of a line as they are."""
+        if self.name == UTF_8:
             return stored
         as_latin = F.decode(stored.cast("binary"), "ISO-8859-1")
+        if self.name in _UTF_16:
+            spark_name, character = _UTF_16[self.name]
+            text = F.ltrim(F.decode(stored.cast("binary"), spark_name), F.lit("\ufeff"))
+            # Spark would raise on other bytes, without saying in which file they are.
+            is_valid = as_latin.rlike(rf"(?s)\A(?:{character})*+\z")
+            return F.when(is_valid, text).otherwise(F.lit(_NOT_UTF_8).cast("string"))
         translated = F.translate(as_latin, _UPPER_HALF.decode("latin-1"), self.upper_half)
         is_ascii = F.octet_length(as_latin) == F.octet_length(stored)
         return F.when(is_ascii, stored).otherwise(translated)

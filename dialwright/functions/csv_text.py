@@ -7,6 +7,8 @@ repetitions are possessive, which keeps matching linear and its stack flat on lo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,13 +37,16 @@ NULL_WORDS = (
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_IN_QUOTES}"'
-_PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-# A field that ends outside quotes, even if text follows its closing quote.
-_ENDED_FIELD = f'(?:{_QUOTED}|(?!"))[^,]*+'
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
 
 
+def _field(delimiter: str) -> str:
+    return rf'(?:{_QUOTED}|(?!")(?:[^{delimiter}\r\n]++|\r(?!\n))*+)'
+
+
+_FIELD = _field(",")
+
+
 def without_preamble(text: Column) -> Column:
     """The text from its header on, without a byte order mark or leading empty lines."""
     preamble = F.regexp_extract(text, r"\A\uFEFF?(?:\r?\n)*+", 0)
@@ -67,28 +72,32 @@ def records(text: Column, width: Column) -> Column:
     return F.regexp_extract_all(text, pattern, 1)
 
 
-def is_record(text: Column, width: int) -> Column:
-    """Whether text is one well-formed record of at most ``width`` fields."""
-    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
+def is_record(text: Column, width: int | None, delimiter: str = ",") -> Column:
+    """Whether text is one well-formed record, of at most ``width`` fields if that is given."""
+    field, further = _field(delimiter), "" if width is None else width - 1
+    return text.rlike(rf"\A{field}(?:[{delimiter}]{field}){{0,{further}}}+\z")
 
 
-def opens_quote(line: Column) -> Column:
+def opens_quote(line: Column, delimiter: str = ",") -> Column:
     """Whether a line ends inside a quoted field, if it starts a record.
 
     A quote opens a field only as its first character; anywhere else, as in ``5" pipe``, it is text.
     """
-    return line.contains('"') & line.rlike(rf'\A(?:{_ENDED_FIELD},)*+"{_IN_QUOTES}\z')
+    # A field that ends outside quotes, even if text follows its closing quote.
+    ended = f'(?:{_QUOTED}|(?!"))[^{delimiter}]*+[{delimiter}]'
+    return line.contains('"') & line.rlike(rf'\A(?:{ended})*+"{_IN_QUOTES}\z')
 
 
-def closes_quote(line: Column) -> Column:
+def closes_quote(line: Column, delimiter: str = ",") -> Column:
     """Whether a line ends its record, if it starts inside a quoted field."""
-    return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line))
+    return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line), delimiter)
 
 
-def fields(record: Column) -> Column:
+def fields(record: Column, delimiter: str = ",") -> Column:
     """The fields of one record without their CSV quoting; nothing else about them changes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    plain = F.split(record, ",")
+    pattern = F.lit(rf"\G({_field(delimiter)})[{delimiter}]")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), pattern, 1)
+    plain = F.split(record, re.escape(delimiter))
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
@@ -100,3 +109,9 @@ def _unquote(field: Column) -> Column:
 def null_if_null_word(value: Column) -> Column:
     """The value, or null if it is one of the ``NULL_WORDS``."""
     return F.when(~value.isin(*NULL_WORDS), value)
+
+
+def with_decimal_point(value: Column) -> Column:
+    """A number such as ``-1.234,50`` as ``-1234.50``; other text as it is."""
+    shape = r"\A *[+-]?(?:[1-9]\d{0,2}(?:\.\d{3})++|\d*+)(?:,\d*+)?(?:[eE][+-]?\d++)? *\z"
+    return F.when(value.rlike(shape), F.translate(value, ",.", ".")).otherwise(value)

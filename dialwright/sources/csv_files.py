@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.functions import csv_text
-from dialwright.functions.character_sets import CharacterSet
 from dialwright.operators.sequences import (
     following,
     previous,
@@ -29,8 +28,9 @@ from dialwright.operators.sequences import (
     scan_in_slices,
 )
 from dialwright.operators.skew import HotKeys, attach
-from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
-from dialwright.sources.workspace import materialize_and_measure, materialize_result
+from dialwright.sources.csv_dialects import Dialect
+from dialwright.sources.file_order import PLACE, number_in_file_order
+from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 # A quote that is not closed within so many lines is reported as left open.
 MAX_RECORD_LINES, MAX_HEADER_LINES = 100_000, 1_000
@@ -47,38 +47,36 @@ class CsvFiles:
     Attributes:
         lines: The ``_text`` of each line, with its ``_file`` and the ``_split`` that it starts in.
         header: The column names as they are written.
-        character_set: What the lines were decoded from.
+        dialect: How the files are written.
     """
 
     lines: DataFrame
     header: list[str]
-    character_set: CharacterSet
+    dialect: Dialect
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, path: str | list[str], character_set: CharacterSet
-    ) -> CsvFiles:
+    def at(cls, spark: SparkSession, path: str | list[str], dialect: Dialect) -> CsvFiles:
         """Find the files and read the header of one of them."""
-        text = character_set.decode(F.col("value")).alias("_text")
-        lines = with_splits(spark.read.text(path, lineSep="\n")).select(text, "_file", "_split")
+        lines, character_set = dialect.read_lines(spark, path), dialect.character_set
         starts = lines.where(F.col("_split") == 0).withColumns(
             {
                 "garbled": character_set.is_garbled(F.col("_text")),
-                "goes_on": csv_text.opens_quote(F.col("_text")),
+                "goes_on": csv_text.opens_quote(F.col("_text"), dialect.delimiter),
             }
         )
-        first = starts.where(~_is_blank()).first()
+        first = starts.where(~_is_blank(dialect)).first()
         if first is None:
-            return cls(lines, [], character_set)
+            return cls(lines, [], dialect)
         if first.garbled:
             raise BrokenExportError(f"{first['_file']}: its header is not {character_set.name}")
         own = starts.where(F.col("_file") == first["_file"])
         head = own.take(MAX_HEADER_LINES) if first.goes_on else [first]
         try:
-            texts = (f"{line['_text']}\n" for line in head[head.index(first) :])
-            return cls(lines, next(csv.reader(texts, strict=True)), character_set)
+            texts = (line["_text"] + dialect.line_end for line in head[head.index(first) :])
+            header = next(csv.reader(texts, delimiter=dialect.delimiter, strict=True))
         except csv.Error as error:
             raise BrokenExportError(f"{first['_file']} has a broken header: {error}") from error
+        return cls(lines, header, dialect)
 
     def records(self, names: Sequence[str], *, multi_line: bool, numbered: bool) -> DataFrame:
         """All records, as text under the given names and with null words as null, for ``check``.
@@ -87,31 +85,74 @@ class CsvFiles:
         """
 
         def whole_records() -> DataFrame:
-            records = self._parsed(_rejoined(number_in_file_order(self.lines)), names)
+            records = self._parsed(_rejoined(number_in_file_order(self.lines), self.dialect), names)
             return _without_gaps(records) if numbered else records
 
-        if multi_line and not self.lines.where(csv_text.opens_quote(F.col("_text"))).isEmpty():
+        goes_on = csv_text.opens_quote(F.col("_text"), self.dialect.delimiter)
+        if multi_line and not self.lines.where(goes_on).isEmpty():
             return materialize_result(self.lines.sparkSession, whole_records, "export")
         records = self._parsed(self.lines, names)
         return number_in_file_order(records, header_rows=1) if numbered else records
 
-    def _parsed(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    def screened(self, names: Sequence[str], *, numbered: bool) -> tuple[DataFrame, DataFrame]:
+        """The sound ``records``, and the others as ``(file, line, lines, reason, record)``.
+
+        The reason is the first that applies:
+
+        - ``other_header``: the file lacks the header, so its columns are unknown.
+        - ``open_quote``: a quote on this or an earlier line is never closed, so the line may be the
+          rest of a torn note.
+        - ``undecodable``: it has bytes that the character set does not.
+        - ``broken_quote``: text follows a closing quote.
+        - ``surplus_fields``: it has more fields than the header.
+        """
+        place, delimiter = F.col(PLACE), self.dialect.delimiter
+        whole = materialize(_rejoined(number_in_file_order(self.lines), self.dialect), "export")
+        per_file = whole.groupBy("_file").agg(
+            F.min(place).alias("_start"),
+            F.bool_or(self._is_header()).alias("_has_header"),
+            F.min(F.when(csv_text.opens_quote(_record(), delimiter), place)).alias("_torn_at"),
+        )
+        reason = (
+            F.when(~F.col("_has_header"), "other_header")
+            .when(place >= F.col("_torn_at"), "open_quote")
+            .when(self.dialect.character_set.is_garbled(_record()), "undecodable")
+            .when(csv_text.is_record(_record(), len(names), delimiter), None)
+            .when(csv_text.is_record(_record(), None, delimiter), "surplus_fields")
+            .otherwise("broken_quote")
+        )
+        judged = attach(whole.where(~_is_blank(self.dialect)), per_file, ["_file"])
+        record = F.make_valid_utf8(_record())
+        rejects = judged.where(reason.isNotNull()).select(
+            F.col("_file").alias("file"),
+            (place - F.col("_start") + 1).alias("line"),
+            (F.regexp_count(record, F.lit(self.dialect.line_end)) + 1).alias("lines"),
+            reason.alias("reason"),
+            record.alias("record"),
+        )
+        sound = self._parsed(judged.where(reason.isNull()).select(*whole.columns), names)
+        return materialize(_without_gaps(sound) if numbered else sound, "export"), rejects
+
+    def _is_header(self) -> Column:
         spellings = (re.escape(name).replace('"', '""?') for name in self.header)
-        header = ",".join(f'"?{spelling}"?' for spelling in spellings)
+        header = f"[{self.dialect.delimiter}]".join(f'"?{spelling}"?' for spelling in spellings)
+        return _record().rlike(rf"(?iu)\A{header}\z")
 
+    def _parsed(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
         def by_name(values: Column) -> Column:
             return F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(names)))
 
-        text = F.rtrim("_text", F.lit("\r"))
-        values = F.transform(csv_text.fields(text), csv_text.null_if_null_word)
+        text, delimiter, characters = _record(), self.dialect.delimiter, self.dialect.character_set
+        values = F.transform(csv_text.fields(text, delimiter), csv_text.null_if_null_word)
+        is_broken = ~csv_text.is_record(text, len(names), delimiter)
         complaint = F.when(
-            self.character_set.is_garbled(text), f"has bytes that are not {self.character_set.name}"
-        ).when(~csv_text.is_record(text, len(names)), "has a broken quote or surplus fields")
+            characters.is_garbled(text), f"has bytes that are not {characters.name}"
+        ).when(is_broken, "has a broken quote or surplus fields")
         sample = F.make_valid_utf8(text).substr(1, 80)
         fault = F.concat(F.lit("a record "), complaint, F.lit(": "), sample)
-        return lines.where(~_is_blank()).select(
+        return lines.where(~_is_blank(self.dialect)).select(
             *lines.drop("_text").columns,
-            text.rlike(rf"(?iu)\A{header}\z").alias("_is_header"),
+            self._is_header().alias("_is_header"),
             F.when(complaint.isNotNull(), fault).alias("_fault"),
             F.inline(F.transform(F.array(values), by_name)),
         )
@@ -139,11 +180,16 @@ def check(records: DataFrame, conditions: Sequence[Column]) -> tuple[DataFrame,
     return records.where(is_data), [total or 0 for total in totals]
 
 
-def _is_blank() -> Column:
-    return F.col("_text").rlike(r"\A[ \t\r]*+\z")
+def _record() -> Column:
+    return F.rtrim("_text", F.lit("\r"))
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
+def _is_blank(dialect: Dialect) -> Column:
+    spaces = " \t\r".replace(dialect.delimiter, "")
+    return F.col("_text").rlike(rf"\A[{spaces}]*+\z")
+
+
+def _quoted_spans(lines: DataFrame, delimiter: str) -> DataFrame:
     """The ``first`` and ``last`` line of each record that has several; null if it never ends.
 
     A line that opens a quote but closes none leaves the state inside, whatever it was, and one that
@@ -151,7 +197,10 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     line is that which was last set, swapped as often as has happened since.
     """
     text, line = F.col("_text"), F.col(PLACE)
-    effects = csv_text.opens_quote(text).alias("opens"), csv_text.closes_quote(text).alias("closes")
+    effects = (
+        csv_text.opens_quote(text, delimiter).alias("opens"),
+        csv_text.closes_quote(text, delimiter).alias("closes"),
+    )
     opens, closes = F.col("opens"), F.col("closes")
     edges, (n_edges,) = materialize_and_measure(
         lines.select("_file", line, *effects).where(opens | closes), "quotes", F.count("*")
@@ -168,11 +217,11 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     return paired.where(~was_inside).select("_file", line.alias("first"), "last")
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
+def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Join the lines of each record. A line whose quote is never closed stays alone, and broken."""
     key, text, line = ["_file", PLACE], F.col("_text"), F.col(PLACE)
     spans = (
-        _quoted_spans(lines)
+        _quoted_spans(lines, dialect.delimiter)
         .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
         .select("_file", "first", F.explode(F.sequence("first", "last")).alias(PLACE))
     )
@@ -180,7 +229,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct(line, text)))["_text"]
     spanning = marked.where(F.col("first").isNotNull()).groupBy("_file", "first")
     whole = marked.where(F.col("first").isNull()).drop("first")
-    return whole.union(spanning.agg(F.array_join(parts, "\n")))
+    return whole.union(spanning.agg(F.array_join(parts, dialect.line_end)))
 
 
 def _without_gaps(records: DataFrame) -> DataFrame:

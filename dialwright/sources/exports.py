@@ -10,15 +10,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.functions.character_sets import UTF_8, CharacterSet
+from dialwright.functions.csv_text import with_decimal_point
 from dialwright.functions.date_formats import as_date_text, may_be_dated
 from dialwright.functions.dates import is_date_text
 from dialwright.functions.lookups import column
 from dialwright.functions.numbers import MONEY, finite, parse_number_text
 from dialwright.operators.cleaning import formats_by_column
 from dialwright.sources import csv_files, files
+from dialwright.sources.csv_dialects import Dialect
 from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
-from dialwright.sources.schemas import DATE_TEXTS, RECORD_IDS, Export
+from dialwright.sources.schemas import DATE_TEXTS, NUMBER_TEXTS, RECORD_IDS, Export
 from dialwright.sources.sinks import empty_table, is_stored_csv, read_stored_csv
 
 log = logging.getLogger(__name__)
@@ -42,14 +43,17 @@ class CsvOptions:
             for date text in Parquet too.
         guess_dates_from: Formats of which one more is valid in each date column: that which fits
             most of its values. Finding it costs a pass over the export.
-        encoding: The character set of CSV files: UTF-8, or a single-byte one such as ``cp1252``.
+        encoding: The character set of CSV files, such as ``cp1252``. Without one it is UTF-8, or
+            UTF-16 if a byte order mark says so.
+        decimal_comma: Numbers in CSV files are written as in ``1.234,50``.
     """
 
     text_ids: bool = False
     multi_line: bool = True
     date_formats: Sequence[str] = ()
     guess_dates_from: Sequence[str] = ()
-    encoding: str = UTF_8
+    encoding: str | None = None
+    decimal_comma: bool = False
 
 
 DEFAULT_CSV = CsvOptions()
@@ -89,9 +93,9 @@ def read_export(
     """Read an export from a file or a folder of files, and check its columns.
 
     Known columns are matched whatever their case, so ``Account_ID`` is ``account_id``. NaN and
-    infinity become null. In CSV, an id column is text unless all its values are whole numbers, and
-    unreadable dates and amounts of money are counted in a warning. An export without ``src_order``
-    is numbered in file order.
+    infinity become null. In CSV, the header shows the delimiter and the line end, an id column is
+    text unless all its values are whole numbers, and unreadable dates, money and other typed
+    numbers are counted in a warning. An export without ``src_order`` is numbered in file order.
 
     Args:
         spark: The session.
@@ -108,14 +112,12 @@ def read_export(
         MissingColumnsError: Required columns are absent; all of them are named.
         BrokenExportError: A CSV file cannot be read whole; the file is named.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"the {export.name} export is missing: {path}")
+    path = _located(spark, path, export)
     ordered = order_matters and "src_order" in export.columns
     dates = () if raw_dates else DATE_TEXTS
     stored = is_stored_csv(spark, path)
     if _is_csv(spark, path) and not stored:
-        source = csv_files.CsvFiles.at(spark, path, CharacterSet.named(csv.encoding))
-        return _read_csv(source, export, csv, ordered, dates)
+        return _read_csv(spark, path, export, csv, ordered, dates)
 
     scan = read_stored_csv(spark, path) if stored else spark.read.parquet(path)
     rows = with_known_names(scan, export)
@@ -135,14 +137,23 @@ def read_export_files(
     if not paths:
         return empty_table(spark, export.schema)
     if _is_csv(spark, path):
-        source = csv_files.CsvFiles.at(spark, list(paths), CharacterSet(UTF_8))
-        return _read_csv(source, export, DEFAULT_CSV, False, DATE_TEXTS)
+        return _read_csv(spark, list(paths), export, DEFAULT_CSV, False, DATE_TEXTS)
     partitioning = {} if files.is_file(spark, path) else {"basePath": path}
     rows = with_known_names(spark.read.options(**partitioning).parquet(*paths), export)
     require_columns(rows, export.required, export.name)
     return without_non_finite(rows)
 
 
+def read_sound_records(
+    spark: SparkSession, path: str, export: Export, csv: CsvOptions = DEFAULT_CSV
+) -> tuple[DataFrame, DataFrame]:
+    """What ``read_export`` makes of a CSV export without its broken records, and those records."""
+    source, names = _open_csv(spark, _located(spark, path, export), export, csv)
+    numbered = "src_order" in export.columns and "src_order" not in names
+    records, rejects = source.screened(names, numbered=numbered)
+    return _typed(records, names, export, csv, numbered, DATE_TEXTS), rejects
+
+
 def require_columns(rows: DataFrame, names: Sequence[str], label: str) -> None:
     """Fail, naming every one of the columns that the rows lack."""
     _require(rows.columns, names, label)
@@ -166,6 +177,12 @@ def _require(present: Sequence[str], names: Sequence[str], label: str) -> None:
         raise MissingColumnsError(f"{label} lacks required columns: {', '.join(missing)}")
 
 
+def _located(spark: SparkSession, path: str, export: Export) -> str:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"the {export.name} export is missing: {path}")
+    return path
+
+
 def _is_csv(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/").rpartition("/")[2]
     return ".csv" in name.lower() or files.any_match(spark, f"{path}/*.csv*")
@@ -198,21 +215,52 @@ def _with_declared_dates(rows: DataFrame, formats: Mapping[str, Sequence[str]])
     return rows.withColumns(dates) if dates else rows
 
 
-def _read_csv(
-    source: csv_files.CsvFiles, export: Export, csv: CsvOptions, ordered: bool, dates: Sequence[str]
-) -> DataFrame:
+def _open_csv(
+    spark: SparkSession, path: str | list[str], export: Export, csv: CsvOptions
+) -> tuple[csv_files.CsvFiles, list[str]]:
+    dialect = Dialect.of_files(spark, path, {*export.columns, *export.aliases}, csv.encoding)
+    source = csv_files.CsvFiles.at(spark, path, dialect)
     names = _known_names(source.header, export)
     _require(names, export.required, export.name)
+    return source, names
+
+
+def _read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    export: Export,
+    csv: CsvOptions,
+    ordered: bool,
+    dates: Sequence[str],
+) -> DataFrame:
+    source, names = _open_csv(spark, path, export, csv)
     numbered = ordered and "src_order" not in names
     records = source.records(names, multi_line=csv.multi_line, numbered=numbered)
-    formats = _date_formats(records, dates, csv)
+    return _typed(records, names, export, csv, numbered, dates)
 
+
+def _typed(
+    records: DataFrame,
+    names: Sequence[str],
+    export: Export,
+    csv: CsvOptions,
+    numbered: bool,
+    dates: Sequence[str],
+) -> DataFrame:
     types = {name: export.columns.get(name, "string") for name in names}
+    doubles = [name for name in names if types[name] == "double"]
+    money = [name for name in names if types[name] == MONEY]
+    if csv.decimal_comma:
+        numbers = {*doubles, *money, *(name for name in names if name.lower() in NUMBER_TEXTS)}
+        records = records.withColumns({name: with_decimal_point(F.col(name)) for name in numbers})
+    formats = _date_formats(records, dates, csv)
+
     ids = [name for name in names if name in RECORD_IDS and name in export.columns]
     readable = {
         **{name: F.col(name).rlike(_NUMERIC_ID) for name in ids},
         **{name: is_date_text(F.col(name)) for name in formats},
-        **{name: F.col(name).try_cast(MONEY).isNotNull() for name in names if types[name] == MONEY},
+        **{name: F.col(name).try_cast(MONEY).isNotNull() for name in money},
+        **{name: parse_number_text(F.col(name)).isNotNull() for name in doubles},
     }
     rows, counts = csv_files.check(
         _with_declared_dates(records, formats),

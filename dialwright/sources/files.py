@@ -70,3 +70,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
         stream.close()
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, unpacked if its name ends as a compressed file's does."""
+    file_system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()

@@ -14,6 +14,15 @@ from dialwright.functions.numbers import MONEY
 EXPORT_ORDER = ("src_order",)
 RECORD_IDS = ("account_id", "parent_account_id", "contact_id", "activity_id", "opportunity_id")
 DATE_TEXTS = ("created_date", "last_activity_date", "activity_date", "last_contact", "call_date")
+NUMBER_TEXTS = (
+    "total_interactions",
+    "company_size",
+    "revenue_potential",
+    "historical_conversion_rate",
+    "calls",
+    "emails",
+    "meetings",
+)
 # The date column that a stored sales log may be partitioned by: the day of each row's call_date.
 CALL_DAY = "call_day"
 

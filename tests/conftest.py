@@ -70,6 +70,13 @@ def everything_is_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def split_bytes(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """A function that sets how many bytes of a file a task reads."""
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def plans_run(spark: SparkSession) -> Callable[[], list[str]]:
     """A function that gives the formatted plans of all that the test has executed so far."""

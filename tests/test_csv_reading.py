@@ -18,12 +18,6 @@ from tests.tables import frame, values
 HEADER = "Account_ID,Account_Name,Territory,Notes\n"
 
 
-@pytest.fixture
-def split_bytes(spark):
-    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def read(spark, path, **options):
     rows = read_export(spark, str(path), ACCOUNTS, CsvOptions(**options))
     return sorted(map(tuple, rows.collect()))
