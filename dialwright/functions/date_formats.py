@@ -13,6 +13,7 @@ from datetime import date
 from functools import reduce
 from itertools import groupby, product
 from operator import or_
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ COMMON_FORMATS = tuple(
     for time in ("", " H:mm", " H:mm:ss", " h:mm A")
 )
 
-_MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_FULL_MONTH_NAMES = """January February March April May June July August September October November
+    December""".split()
+_MONTH_NAMES = [name[:3] for name in _FULL_MONTH_NAMES]
 _CENTURY = "20"
 
 # What the letters of a format stand for, and what they match. One letter may leave out a zero.
 _DAY_FIELDS = {
     "YYYY": ("year", r"(?!0000)\d{4}"),
     "YY": ("year", r"\d\d"),
+    "MMMM": ("month", "|".join(_FULL_MONTH_NAMES)),
     "MMM": ("month", "|".join(_MONTH_NAMES)),
     "MM": ("month", r"\d\d"),
     "M": ("month", r"\d\d?"),
@@ -49,10 +53,14 @@ _TIME_FIELDS = {
     "h": ("hour", r"0?[1-9]|1[0-2]"),
     "mm": ("minute", r"[0-5]\d"),
     "ss": ("second", r"[0-5]\d"),
+    "S": ("fraction", r"\d{1,9}"),
     "A": ("half", r"[AP]M"),
+    "X": ("offset", r"Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"),
 }
 _FIELDS = _DAY_FIELDS | _TIME_FIELDS
-_TIME_MARK = "T"
+_TIME_MARK, _ZONE_MARK = "T", " in "
+# How far the day that a time with an offset names can be from its day in another zone.
+_ZONE_REACH = 2 * ONE_DAY
 
 # A filter on the stored text lists at most so many spellings; beyond that it tests less of each.
 _MOST_SPELLINGS = 128
@@ -60,22 +68,29 @@ _MOST_SPELLINGS = 128
 
 @dataclass(frozen=True)
 class DateFormat:
-    """A checked format, as its fields and the literal text between them."""
+    """A checked format, as its fields, the literal text between them, and any zone to convert to."""
 
     pieces: tuple[str, ...]
+    zone: str | None = None
 
     @classmethod
     def named(cls, name: str) -> DateFormat:
         """Compile a format.
 
-        It needs a year (``YYYY``, or ``YY`` from 2000), a month (``MM``, ``M``, or ``MMM`` for
-        ``Jan``) and a day (``DD``, ``D``). A time of day has an hour (``HH``, ``H``, or ``hh``,
-        ``h`` with ``A`` for AM and PM) and ``mm``, and may have ``ss``. ``T`` stands for itself.
+        It needs a year (``YYYY``, or ``YY`` from 2000), a month (``MM``, ``M``, ``MMM`` for ``Jan``
+        or ``MMMM`` for ``January``) and a day (``DD``, ``D``). A time of day has an hour (``HH``,
+        ``H``, or ``hh``, ``h`` with ``A`` for AM and PM) and ``mm``. It may have ``ss``, and ``S``
+        for the digits of a fraction, which is cut off. ``T`` stands for itself.
+
+        ``X`` is an offset such as ``Z``, ``+0100`` or ``-05:00``. The day and month that such a
+        time belongs to depend on where the team works, so the format must end with that zone, as in
+        ``YYYY-MM-DDTHH:mm:ss.SX in America/Chicago``. It then gives the time on that zone's clocks.
 
         Raises:
-            ValueError: The format has other letters, or lacks or repeats a field.
+            ValueError: The format has other letters, lacks or repeats a field, or its zone is amiss.
         """
-        pieces = tuple(run[0] for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", name))
+        layout, _, zone = name.partition(_ZONE_MARK)
+        pieces = tuple(run[0] for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout))
         letters = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
         if unknown := [piece for piece in letters if piece not in (*_FIELDS, _TIME_MARK)]:
             raise ValueError(f"the date format {name!r} has unknown letters: {', '.join(unknown)}")
@@ -84,10 +99,16 @@ class DateFormat:
         needed = ["year", "month", "day"]
         if any(piece in _TIME_FIELDS for piece in pieces):
             needed += ["hour", "minute"]
-        needed += ["second"] * ("ss" in pieces) + ["half"] * ("h" in pieces or "hh" in pieces)
+        needed += ["second"] * ("ss" in pieces or "S" in pieces) + ["fraction"] * ("S" in pieces)
+        needed += ["half"] * ("h" in pieces or "hh" in pieces) + ["offset"] * ("X" in pieces)
         if sorted(fields) != sorted(needed):
             raise ValueError(f"the date format {name!r} needs exactly: {', '.join(needed)}")
-        return cls(pieces)
+        if ("X" in pieces) != bool(zone):
+            raise ValueError(f"the date format {name!r} needs both X and 'in ZONE', or neither")
+        try:
+            return cls(pieces, ZoneInfo(zone).key if zone else None)
+        except (ZoneInfoNotFoundError, OSError) as error:
+            raise ValueError(f"the date format {name!r} has an unknown zone") from error
 
     def parse(self, text: Column) -> Column:
         """The day or zone-less time that the whole text names, or null."""
@@ -96,20 +117,24 @@ class DateFormat:
         second = "${second}" if "ss" in self.pieces else "00"
         time = " ${hour}:${minute}:" + second if "mm" in self.pieces else ""
         ordered = F.regexp_replace(text, pattern, century + "${year}-${month}-${day}" + time)
-        if "MMM" in self.pieces:
-            place = len("YYYY-") + 1
-            month = F.array_position(F.lit(_MONTH_NAMES), F.substring(ordered, place, len("MMM")))
-            ordered = F.overlay(ordered, month.cast("string"), place, len("MMM"))
+        if "MMM" in self.pieces or "MMMM" in self.pieces:
+            month = self._field(text, "month")
+            number = F.array_position(F.lit(_MONTH_NAMES), F.substring(month, 1, len("MMM")))
+            ordered = F.replace(ordered, month, number.cast("string"))
 
         value = ordered.try_cast("timestamp_ntz" if time else "date")
         if "A" in self.pieces:
-            group = [piece for piece in self.pieces if piece in _FIELDS].index("A") + 1
-            is_late, is_twelve = F.regexp_extract(text, pattern, group) == "PM", F.hour(value) == 12
+            is_late, is_twelve = self._field(text, "half") == "PM", F.hour(value) == 12
             value += F.make_dt_interval(hours=12 * (is_late.cast("int") - is_twelve.cast("int")))
+        if self.zone:
+            offset = F.nullif(self._field(text, "offset"), F.lit(""))
+            value = F.convert_timezone(offset, F.lit(self.zone), value)
         return F.when(text.rlike(pattern), value)
 
     def may_name(self, text: Column, first_day: date, last_day: date) -> Column:
         """A test that Parquet can apply, and that every text naming one of some days passes."""
+        if self.zone:
+            first_day, last_day = first_day - _ZONE_REACH, last_day + _ZONE_REACH
         runs = (list(run) for _, run in groupby(self.pieces, _TIME_FIELDS.__contains__))
         place, pieces = next(each for each in enumerate(runs) if _DAY_FIELDS.keys() & each[1])
         while len(spellings := _spellings(pieces, first_day, last_day)) > _MOST_SPELLINGS:
@@ -117,6 +142,10 @@ class DateFormat:
         has = text.contains if place else text.startswith
         return reduce(or_, map(has, sorted(spellings)), F.lit(False))
 
+    def _field(self, text: Column, name: str) -> Column:
+        fields = [_FIELDS[piece][0] for piece in self.pieces if piece in _FIELDS]
+        return F.regexp_extract(text, self._pattern(), fields.index(name) + 1)
+
     def _pattern(self) -> str:
         parts = (
             "(?<{}>{})".format(*_FIELDS[piece]) if piece in _FIELDS else re.escape(piece)
@@ -132,6 +161,7 @@ def _spellings(pieces: Sequence[str], first_day: date, last_day: date) -> set[st
         ways = {
             "YYYY": [year],
             "YY": [year[len(_CENTURY) :]],
+            "MMMM": [_FULL_MONTH_NAMES[day.month - 1]],
             "MMM": [_MONTH_NAMES[day.month - 1]],
             "MM": [month],
             "M": [month, str(day.month)],

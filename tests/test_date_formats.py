@@ -4,6 +4,7 @@ import random
 import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ FORMATS = {
     "DD.MM.YYYY HH:mm:ss": "%d.%m.%Y %H:%M:%S",
     "M/D/YY h:mm A": "%-m/%-d/%y %-I:%M %p",
     "hh:mm:ss A, D-MMM-YYYY": "%I:%M:%S %p, %-d-%b-%Y",
+    "MMMM D, YYYY H:mm:ss.S": "%B %-d, %Y %-H:%M:%S.%f",
     "YYYYMMDDTHHmm": "%Y%m%dT%H%M",
     "YYYY年M月D日 H:mm": "%Y年%-m月%-d日 %-H:%M",
 }
@@ -45,6 +47,23 @@ def test_times_are_read_as_python_reads_them(spark, name, letters):
     ]
 
 
+@pytest.mark.parametrize("zone", ["America/Chicago", "Pacific/Kiritimati", "Etc/GMT+12"])
+def test_times_with_offsets_become_the_time_of_the_named_zone(spark, zone):
+    name, offsets = f"YYYY-MM-DDTHH:mm:ss.SX in {zone}", ["Z", "+0000", "+05:30", "-12", "+14:00"]
+    texts = [f"{at.isoformat()}.999{offset}" for at in moments() for offset in offsets]
+    local = (datetime.fromisoformat(text).astimezone(ZoneInfo(zone)) for text in texts)
+    expected = [at.replace(tzinfo=None, microsecond=0) for at in local]
+    unfit = ["2026-02-30T10:00:00.0Z", "2026-02-03T10:00:00.0+25:00", "2026-02-03T10:00:00.0", None]
+
+    rows = frame(spark, "at string", zip(texts + unfit))
+    first, last = date(2026, 3, 9), date(2026, 3, 31)
+    rows = rows.withColumn("passes", may_be_dated(F.col("at"), [name], first, last))
+    found = coerce_dates(rows, ["at"], [name]).collect()
+    assert [row.at for row in found] == expected + [None] * len(unfit)
+    assert all(passes for at, passes in found if at and first <= at.date() <= last)
+    assert sum(bool(row.passes) for row in found) < len(found) / 4
+
+
 def test_only_whole_texts_with_real_times_fit(spark):
     times = ["24:00", "14:60", "4:30", "14:30:00", "14:30 ", "14:30\n", "１４:30", ""]
     texts = [*(f"03/04/2026 {time}" for time in times), "02/29/2026 10:00", "03/04/2026", None]
@@ -61,6 +80,10 @@ def test_only_whole_texts_with_real_times_fit(spark):
         "MM/DD/YYYY hh:mm",
         "MM/DD/YYYY HH:mm A",
         "MM/DD/YYYY HH:mm Z",
+        "MM/DD/YYYY HH:mm.S",
+        "MM/DD/YYYY HH:mmX",
+        "MM/DD/YYYY HH:mm in UTC",
+        "MM/DD/YYYY HH:mmX in Nowhere",
         "MM/DD/YYY",
         "MM/YYYY",
     ],
@@ -129,6 +152,14 @@ def test_jobs_push_their_days_down_under_another_format(spark, tmp_path, plans_r
     assert "StringStartsWith(call_date,03/31/2026 )" in scan_details(plans_run(), "PushedFilters")
 
 
+def test_a_log_in_utc_is_reported_by_the_local_day(spark, tmp_path, plans_run):
+    stamps = ["2026-03-04T05:59:59.9Z", "2026-03-04T06:00:00.0Z", "2026-03-05T05:59:59.9Z"]
+    log = write_export(tmp_path, SALES_LOG, map(sale, stamps + stamps[-1:]))
+    csv = CsvOptions(date_formats=["YYYY-MM-DDTHH:mm:ss.SX in America/Chicago"])
+    assert report_day(spark, log, date(2026, 3, 4), csv).first().total_calls == 3
+    assert "StringStartsWith(call_date,2026-03-05T)" in scan_details(plans_run(), "PushedFilters")
+
+
 @pytest.mark.parametrize("formats", [(), ["MM/DD/YYYY"]])
 def test_a_log_stored_by_day_has_only_its_days_opened(spark, tmp_path, plans_run, formats):
     log = write_export(tmp_path, SALES_LOG, [sale(f"2026-03-0{day}") for day in (3, 4, 4, 5)])
