@@ -21,6 +21,7 @@ from dialwright.jobs.leads import rank_leads
 from dialwright.jobs.log_layout import store_log_by_day
 from dialwright.jobs.office_logs import OFFICE_FORMATS, import_office_logs
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
+from dialwright.jobs.reruns import store_rerun_changes
 from dialwright.jobs.screening import MAX_REJECTED_SHARE, screen_export
 from dialwright.periods import period_days
 from dialwright.session import build_session
@@ -130,6 +131,12 @@ def _screen(spark: SparkSession, options: Namespace) -> None:
     screened.summary().orderBy(desc("records"), "file", "reason").show(truncate=False)
 
 
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Store what the last rerun changed in an output, and count the changes by column."""
+    changes = store_rerun_changes(spark, options.of, options.key, options.output, options.table)
+    changes.groupBy("change", "column_name").count().orderBy(desc("count")).show(truncate=False)
+
+
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Bring back what an output was before it was last replaced."""
     restore_previous(spark, options.output)
@@ -208,6 +215,10 @@ def _parser() -> ArgumentParser:
     add("store-log", _store_log, "log")
     add("restore", _restore, csv=False)
 
+    changes = add("changes", _changes, "of", csv=False)
+    changes.add_argument("--key", nargs="+", required=True, metavar="COLUMN")
+    changes.add_argument("--table", help="of an output with several, such as sales_log.parquet")
+
     screen = add("screen", _screen, "export")
     screen.add_argument("--kind", choices=_EXPORTS, required=True)
     screen.add_argument("--max-rejected", type=float, default=MAX_REJECTED_SHARE, metavar="SHARE")

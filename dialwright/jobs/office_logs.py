@@ -31,7 +31,7 @@ from dialwright.sources.exports import (
     table_path,
 )
 from dialwright.sources.schemas import ACTIVITIES, CALL_DAY, RECORD_IDS, SALES_LOG, Export
-from dialwright.sources.staging import staged
+from dialwright.sources.staging import readable_path, staged
 from dialwright.sources.workspace import short_lived_folders
 
 log = logging.getLogger(__name__)
@@ -77,6 +77,7 @@ class ImportedLogs:
     @classmethod
     def stored_in(cls, spark: SparkSession, folder: str) -> ImportedLogs:
         """The result of the last run that succeeded."""
+        folder = readable_path(spark, folder)
         return cls(*read_tables(spark, folder, *_LOGS), spark.read.parquet(f"{folder}/{_REPORT}"))
 
     def events(self) -> DataFrame:

@@ -23,7 +23,7 @@ from dialwright.sources.exports import (
     table_path,
 )
 from dialwright.sources.schemas import Export
-from dialwright.sources.staging import staged
+from dialwright.sources.staging import readable_path, staged
 from dialwright.sources.workspace import short_lived_folders, with_measurements
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,7 @@ class ScreenedExport:
     @classmethod
     def stored_in(cls, spark: SparkSession, folder: str, export: Export) -> ScreenedExport:
         """The result of the last run that succeeded."""
+        folder = readable_path(spark, folder)
         return cls(read_table(spark, folder, export), spark.read.parquet(f"{folder}/{_REJECTS}"))
 
     def summary(self) -> DataFrame:

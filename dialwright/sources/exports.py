@@ -21,6 +21,7 @@ from dialwright.sources.csv_dialects import Dialect
 from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
 from dialwright.sources.schemas import DATE_TEXTS, NUMBER_TEXTS, RECORD_IDS, Export
 from dialwright.sources.sinks import empty_table, is_stored_csv, read_stored_csv
+from dialwright.sources.staging import readable_path
 
 log = logging.getLogger(__name__)
 
@@ -178,6 +179,7 @@ def _require(present: Sequence[str], names: Sequence[str], label: str) -> None:
 
 
 def _located(spark: SparkSession, path: str, export: Export) -> str:
+    path = readable_path(spark, path)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the {export.name} export is missing: {path}")
     return path

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from dialwright.functions.lookups import column
 from dialwright.sources import files
-from dialwright.sources.staging import staged
+from dialwright.sources.staging import finish_interrupted_swap, readable_path, staged
 
 _SCHEMA_FILE = "_schema.json"
 _TASK_BYTES = 128 << 20
@@ -51,6 +51,7 @@ def is_stored_csv(spark: SparkSession, path: str) -> bool:
 
 def read_stored_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder made by ``write_csv``."""
+    path = readable_path(spark, path)
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
     return spark.read.schema(schema).options(**_CSV_READING).csv(path)
 
@@ -74,6 +75,7 @@ def replace_text_partitions(rows: DataFrame, path: str, partition: str, text: st
 
 def read_stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table in its declared column order; one never written has no rows."""
+    path = readable_path(spark, path)
     if not files.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*_struct(schema).names)
@@ -96,6 +98,7 @@ def spread_by(rows: DataFrame, columns: Sequence[str], size_bytes: int) -> DataF
 
 def _replacing(spark: SparkSession, path: str) -> AbstractContextManager[str]:
     """Where to write an output. With nothing there to lose, Spark's own commit is enough."""
+    finish_interrupted_swap(spark, path)
     return staged(spark, path) if files.list_names(spark, path) else nullcontext(path)
 
 

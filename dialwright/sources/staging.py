@@ -6,6 +6,9 @@ cleared by a retention policy. An output has one writer at a time.
 
 On HDFS and local disks each rename is atomic, and the output is absent only between the two. Object
 stores copy on rename, so there the swap takes a while; it still starts only after all work is done.
+
+Before it moves, the old output is marked with the name of its successor. If the process dies
+between the renames, readers therefore find the old output, and the next run completes the swap.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dialwright.sources import files
 # Spark's readers pass over names that start so, and its writers make nothing else but parts.
 _HIDDEN = "._"
 _BOOKKEEPING = ("_", _HIDDEN)
+_SUCCESSOR_FILE = "_SUCCESSOR"
 PART_FILES = ("part-", ".part-")
 
 
@@ -39,6 +43,7 @@ def staged(spark: SparkSession, path: str, contents: tuple[str, ...] = PART_FILE
     Raises:
         FileExistsError: The path holds something other than an earlier output.
     """
+    finish_interrupted_swap(spark, path)
     for name in files.list_names(spark, path):
         if not name.startswith((*contents, *_BOOKKEEPING)):
             raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
@@ -52,6 +57,23 @@ def staged(spark: SparkSession, path: str, contents: tuple[str, ...] = PART_FILE
         file_system.delete(location, True)
 
 
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where to read an output, or a table in one: at ``path``, unless that is in mid-swap."""
+    if files.exists(spark, path):
+        return path
+    if swap := _unfinished_swap(spark, path):
+        return swap[0]
+    parent, name = _parent_and_name(spark, path)
+    swap = _unfinished_swap(spark, f"{parent}/")
+    return f"{swap[0]}/{name}" if swap else path
+
+
+def finish_interrupted_swap(spark: SparkSession, path: str) -> None:
+    """Publish the complete output of a run that died between its two renames, if there is one."""
+    if swap := _unfinished_swap(spark, path):
+        files.rename(spark, swap[1], path)
+
+
 def superseded_outputs(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold what an output was before each rerun, oldest first."""
     shelf = _beside(spark, path, "superseded")
@@ -69,6 +91,17 @@ def restore_previous(spark: SparkSession, path: str) -> None:
     _publish(spark, earlier[-1], path)
 
 
+def _unfinished_swap(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """The output that has left ``path`` and the one that has yet to arrive there, if any."""
+    if files.exists(spark, path) or not (earlier := superseded_outputs(spark, path)):
+        return None
+    marker = f"{earlier[-1]}/{_SUCCESSOR_FILE}"
+    if not files.exists(spark, marker):
+        return None
+    successor = _parent_and_name(spark, path)[0] + files.read_text(spark, marker)
+    return (earlier[-1], successor) if files.exists(spark, successor) else None
+
+
 def _publish(spark: SparkSession, complete: str, path: str) -> None:
     if not files.exists(spark, path):
         files.rename(spark, complete, path)
@@ -78,6 +111,8 @@ def _publish(spark: SparkSession, complete: str, path: str) -> None:
     else:
         numbers = (int(folder.rpartition("/")[2]) for folder in superseded_outputs(spark, path))
         shelved = f"{_beside(spark, path, 'superseded')}/{max(numbers, default=0) + 1:06d}"
+        parent, _ = _parent_and_name(spark, path)
+        files.write_text(spark, f"{path}/{_SUCCESSOR_FILE}", complete.removeprefix(parent))
         files.rename(spark, path, shelved)
         try:
             files.rename(spark, complete, path)
@@ -87,6 +122,11 @@ def _publish(spark: SparkSession, complete: str, path: str) -> None:
 
 
 def _beside(spark: SparkSession, path: str, purpose: str) -> str:
+    parent, name = _parent_and_name(spark, path)
+    return f"{parent}/{_HIDDEN}{name}.{purpose}"
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     file_system, location = files.locate(spark, path)
     parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
-    return f"{parent}/{_HIDDEN}{name}.{purpose}"
+    return parent, name

@@ -1,12 +1,16 @@
 """An output is replaced only by a complete successor."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dialwright.cli import main
 from dialwright.sources import files, sinks
-from dialwright.sources.staging import restore_previous, superseded_outputs
+from dialwright.sources.exports import read_table
+from dialwright.sources.schemas import Export
+from dialwright.sources.staging import restore_previous, staged, superseded_outputs
 from tests.tables import values
 
 SINKS = {
@@ -62,3 +66,43 @@ def test_earlier_outputs_are_kept_out_of_sight_and_can_be_restored(spark, tmp_pa
     main(["restore", "--output", path])
     assert spark.read.parquet(str(tmp_path)).count() == 2
     assert [spark.read.parquet(old).count() for old in superseded_outputs(spark, path)] == [1, 3]
+
+
+@pytest.fixture
+def crashed(tmp_path, monkeypatch):
+    """Will hold ``tmp_path/live`` as a process leaves it that dies between the two renames."""
+    rename, copy = files.rename, tmp_path / "crashed"
+
+    def copy_after_shelving(session, source, target):
+        rename(session, source, target)
+        if "superseded" in target and not copy.exists():
+            shutil.copytree(tmp_path / "live", copy)
+
+    monkeypatch.setattr(files, "rename", copy_after_shelving)
+    return copy
+
+
+def test_after_a_crash_the_old_output_is_read_and_the_next_run_swaps(spark, tmp_path, crashed):
+    for size in (1, 2):
+        sinks.write_table(spark.range(size), f"{tmp_path}/live/out")
+    path = f"{crashed}/out"
+    assert not files.exists(spark, path)
+    assert sinks.read_stored_table(spark, path, "id bigint").count() == 1
+
+    assert sinks.write_table(spark.range(3), path).count() == 3
+    assert [spark.read.parquet(old).count() for old in superseded_outputs(spark, path)] == [1, 2]
+    assert not list(crashed.glob("*staging*"))
+
+
+def test_after_a_crash_each_table_of_an_output_is_still_read(spark, tmp_path, crashed):
+    for size in (1, 2):
+        with staged(spark, f"{tmp_path}/live/out", ("ids",)) as folder:
+            spark.range(size).write.parquet(f"{folder}/ids.parquet")
+    assert read_table(spark, f"{crashed}/out", Export("ids", {"id": "bigint"})).count() == 1
+
+
+def test_an_output_that_was_removed_on_purpose_stays_away(spark, tmp_path):
+    for size in (1, 2):
+        sinks.write_table(spark.range(size), f"{tmp_path}/out")
+    shutil.rmtree(tmp_path / "out")
+    assert sinks.read_stored_table(spark, f"{tmp_path}/out", "id bigint").isEmpty()
