@@ -8,6 +8,10 @@ out; until then each wave covers many times the rows of the one before.
 
 The bounds only save work and never lose a row. How much they save depends on the vectors: little
 if these fill their space evenly, nearly everything if they form clusters.
+
+Copies of a vector tie for every anchor, so no bound can part them. But ties go to the smaller id,
+so only the first few copies under each label can ever be returned. These stand for the others in
+the index, and an anchor meets a few rows of such a group however large it is.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from dialwright.llm.batches import MAX_WIDTH, arrow_schema, map_slabs, padded_matrix
 from dialwright.llm.cell_index import CellIndex, build_cell_index
 from dialwright.llm.leaders import NO_SCORE, Leaders, merge_leaders
+from dialwright.operators.ranking import number_rows
 from dialwright.operators.skew import attach
 from dialwright.sources.sinks import empty_table
 from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
@@ -120,20 +125,26 @@ def mine_hard_negatives(
 def _mine(
     embeddings: DataFrame, anchor_ids: DataFrame, rule: MiningRule, sizes: SearchSizes
 ) -> DataFrame:
-    index = _index(embeddings, rule.scale, sizes)
-    if index is None:
+    rows, width = _whole_vectors(embeddings, rule.scale)
+    if width is None:
         return empty_table(embeddings.sparkSession, _TRIPLES)
-    chosen = index.rows.join(anchor_ids.select("vec_id").distinct(), "vec_id", "semi")
+    # One more than the positives, since an anchor may be among the first copies itself.
+    index = _index(rows, width, max(rule.positives + 1, rule.negatives), sizes)
+    chosen = rows.join(anchor_ids.select("vec_id").distinct(), "vec_id", "semi")
     anchors = materialize(chosen.selectExpr("vec_id AS anchor_id", "label", "vector"), "anchors")
 
-    any_score = anchors.select("anchor_id", *_window(F.lit(0), F.lit(NO_SCORE), F.lit(-NO_SCORE)))
+    peers = rows.groupBy("label").agg((F.count("*") - 1).alias("at_most"))
+    any_score = attach(anchors.drop("vector"), peers, ["label"]).select(
+        "anchor_id", *_window(F.lit(0), F.lit(NO_SCORE), F.lit(-NO_SCORE)), "at_most"
+    )
     positives = _search(index, anchors, any_score, rule.positives, sizes, same_label=True)
 
     def share(percent: int) -> Column:
         return F.col("score").cast("decimal(20,0)") * percent / 100
 
     low, high = F.ceil(share(rule.least_percent)), F.floor(share(rule.most_percent))
-    windows = positives.select("anchor_id", *_window(F.col("vec_id"), low, high))
+    unknown = F.lit(None).cast("bigint").alias("at_most")
+    windows = positives.select("anchor_id", *_window(F.col("vec_id"), low, high), unknown)
     negatives = _search(index, anchors, windows, rule.negatives, sizes, same_label=False)
     pairs = positives.selectExpr("anchor_id", "vec_id AS window", "score AS positive_score")
     return negatives.join(pairs, ["anchor_id", "window"]).select(
@@ -151,8 +162,8 @@ def _window(name: Column, low: Column, high: Column) -> list[Column]:
     return [value.cast("bigint").alias(field) for field, value in fields.items()]
 
 
-def _index(embeddings: DataFrame, scale: int, sizes: SearchSizes) -> CellIndex | None:
-    """The index of all rows that take part, or None if they are too few for a pair."""
+def _whole_vectors(embeddings: DataFrame, scale: int) -> tuple[DataFrame, int | None]:
+    """All rows that take part, and their width; that is None if they are too few for a pair."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
@@ -166,7 +177,7 @@ def _index(embeddings: DataFrame, scale: int, sizes: SearchSizes) -> CellIndex |
         F.max(square),
     )
     if size < 2:
-        return None
+        return rows, None
     # What only the longest vector has beyond the second longest never meets anything but zeros.
     lengths = rows.select(F.size("vector").alias("length")).orderBy(F.desc("length"))
     (width,) = lengths.take(2)[1]
@@ -174,9 +185,19 @@ def _index(embeddings: DataFrame, scale: int, sizes: SearchSizes) -> CellIndex |
         raise ValueError(f"vectors have {width} components; at most {MAX_WIDTH} can be indexed")
     if largest_square >= 2**62:
         raise ValueError(f"at a scale of {scale}, the scores may not fit 64 bits")
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    return rows.withColumn("vector", F.slice("vector", 1, width)), width
+
+
+def _index(rows: DataFrame, width: int, copies: int, sizes: SearchSizes) -> CellIndex:
+    """The index of every label and vector, under the smallest ids of its ``copies``."""
+    contenders, (size,) = materialize_and_measure(
+        number_rows(rows, ["label", "vector"], ["vec_id"], "copy", copies).drop("copy"),
+        "vectors",
+        F.count("*"),
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return build_cell_index(
-        rows.withColumn("vector", F.slice("vector", 1, width)),
+        contenders,
         size,
         width,
         cell_rows=sizes.cell_rows,
@@ -194,16 +215,22 @@ def _search(
     *,
     same_label: bool,
 ) -> DataFrame:
-    """The ``k`` best other rows, ranked, in each window of ``(anchor_id, window, low, high)``."""
+    """The ``k`` best other rows, ranked, in each window of ``(anchor_id, window, low, high)``.
+
+    A window that is known to hold ``at_most`` so many rows is certified once it has them. Without
+    that, an anchor whose label has fewer than ``k`` other rows would search the whole index.
+    """
     spark, ranking = anchors.sparkSession, ["anchor_id", "window"]
     cells = spark.sparkContext.broadcast(index.cells)
     found = empty_table(spark, f"{_HITS}, rank int")
     searching = anchors.withColumn("visited", F.lit(0))
     for wave in count():
         # A row that only ties with the last one can still win by its id.
-        lasts = found.where(F.col("rank") == k).select(*ranking, "score")
+        last = F.max(F.when(F.col("rank") == k, F.col("score"))).alias("score")
+        progress = found.groupBy(ranking).agg(last, F.count("*").alias("n_found"))
         narrowed = (
-            windows.join(lasts, ranking, "left")
+            windows.join(progress, ranking, "left")
+            .where(~F.coalesce("n_found", F.lit(0)).eqNullSafe(F.col("at_most")))
             .withColumn("low", F.greatest("low", "score"))
             .where(F.col("low") <= F.col("high"))
             .groupBy("anchor_id")

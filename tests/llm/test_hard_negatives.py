@@ -7,7 +7,7 @@ from operator import mul
 import numpy as np
 import pytest
 
-from dialwright.llm import leaders, queries, queries_sql
+from dialwright.llm import hard_negatives, leaders, queries, queries_sql
 from dialwright.llm.cell_index import build_cell_index, multi_sequence
 from dialwright.llm.hard_negatives import MAX_WIDTH, MiningRule, SearchSizes, mine_hard_negatives
 from tests.compare import assert_matches_sql, connect
@@ -72,6 +72,35 @@ def test_copies_of_one_vector_tie_by_id_across_shards(spark, monkeypatch):
     assert check(spark, rows, range(0, 240, 7), MiningRule(2, 4, 0, 100))
 
 
+@pytest.fixture
+def rows_met(monkeypatch):
+    """For the positives (True) and negatives (False): the indexed rows that all anchors probe."""
+    met, scan = {True: 0, False: 0}, hard_negatives._scan_shards
+
+    def counting(index, routed, k, block_rows, same_label):
+        for (probes,) in routed.select("probes").collect():
+            cells = {cell for probe in probes for cell in probe.cells}
+            met[same_label] += index.cells.sizes[list(cells)].sum()
+        return scan(index, routed, k, block_rows, same_label)
+
+    monkeypatch.setattr(hard_negatives, "_scan_shards", counting)
+    return met
+
+
+def test_anchors_meet_only_a_few_of_a_huge_group_of_copies(spark, rows_met):
+    vectors = [1.0, 1.0], [1.0, 0.5], [0.5, 0.75]
+    rows, anchors = [(at, vectors[at % 3], at % 2) for at in range(3000)], range(0, 3000, 50)
+    assert check(spark, rows, anchors, sizes=SearchSizes())
+    assert max(rows_met.values()) <= 36 * len(anchors)
+
+
+def test_a_small_label_is_searched_only_until_all_its_rows_are_found(spark, rows_met):
+    units = [(np.array(v) / np.linalg.norm(v)).tolist() for _, v, _ in clusters(500, 0.05)]
+    rows, anchors = [(at, units[at // 2], at // 2) for at in range(1, 1000)], range(0, 1000, 50)
+    assert check(spark, rows, anchors, sizes=SearchSizes(cell_rows=2, first_wave_rows=300))
+    assert rows_met[True] < len(rows) * len(anchors) / 2
+
+
 def test_odd_rows(spark):
     rows = [
         *clusters(30, 1, width=3),
