@@ -77,9 +77,27 @@ def resemble(words: pa.Array, toxic_words: Sequence[str]) -> np.ndarray:
 
 def plain_words(texts: pa.Array) -> list[bytes]:
     """Each non-null text as its words in lower case, with one space between and around them."""
+    return [b" ".join([b"", *spaced.split(), b""]) for spaced in spaced_words(texts)]
+
+
+def spaced_words(texts: pa.Array) -> Iterator[bytes]:
+    """Each non-null text in lower case, with a space for every code point outside its words."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "))
-    split = (text.translate(_SPACED).split() for text in objects(lowered.cast(pa.large_binary())))
-    return [b" ".join([b"", *words, b""]) for words in split]
+    return (text.translate(_SPACED) for text in objects(lowered.cast(pa.large_binary())))
+
+
+def window_spans(spaced: bytes, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For runs of windows, the code points at which the words that they touch start and end."""
+    data = np.frombuffer(spaced, np.uint8)
+    words = np.flatnonzero(np.diff(data != ord(" "), prepend=False, append=False)).reshape(-1, 2)
+    if not len(words):
+        return np.zeros((len(firsts), 2), np.int64)
+    sizes = words[:, 1] - words[:, 0]
+    plain_ends = np.cumsum(sizes + 1)
+    first_words = np.searchsorted(plain_ends, firsts * WINDOW_STRIDE, "right")
+    last_words = np.searchsorted(plain_ends - sizes, lasts * WINDOW_STRIDE + WINDOW_BYTES) - 1
+    spans = np.column_stack([words[first_words, 0], words[last_words, 1]])
+    return spans - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), spans)
 
 
 class WindowMeter:

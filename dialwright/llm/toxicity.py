@@ -31,6 +31,8 @@ from dialwright.llm.compression_windows import (
     WindowMeter,
     plain_words,
     resemble,
+    spaced_words,
+    window_spans,
 )
 from dialwright.llm.sampling import agreed_labels, labelled_rows
 from dialwright.llm.words import shingle_sets
@@ -52,6 +54,8 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _WORD_LIFT, _STEM_LIFT = 8, 4
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 
+_PASSAGES = "doc_id bigint, start bigint, end bigint, score double, passage string"
+
 
 class ToxicityModel(NamedTuple):
     """The dictionaries, the bytes that a window may save by chance, and the logistic weights."""
@@ -125,6 +129,50 @@ def drop_toxic_documents(
     return documents.where(_score(model) < toxic_from)
 
 
+def toxic_passages(
+    documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM
+) -> DataFrame:
+    """``(doc_id, start, end, score, passage)``: where in each text its toxicity lies, for review.
+
+    A passage is the whole words from the first to the last window with evidence, in runs of windows
+    that score ``toxic_from`` or more. Evidence a whole run apart starts a new passage. ``start`` and
+    ``end`` count code points from 0, as a Python slice does.
+
+    The documents with passages are those that ``drop_toxic_documents`` drops, and the best score
+    among a document's passages is its own. Texts of any length are searched whole, and null as the
+    empty text. Rows with a null or repeated id are treated like others; no rows give none.
+    """
+
+    def locate(slab: pa.RecordBatch) -> list:
+        meter, texts, found = WindowMeter(model.dictionaries), slab["text"], []
+        for row, plain in enumerate(plain_words(texts)):
+            firsts, lasts, scores = _toxic_stretches(meter.savings(plain), model, toxic_from)
+            if len(scores):
+                doc_id, text = slab["doc_id"][row].as_py(), texts[row].as_py()
+                spans = window_spans(next(spaced_words(texts.slice(row, 1))), firsts, lasts)
+                for (start, end), score in zip(spans.tolist(), scores.tolist(), strict=True):
+                    found.append((doc_id, start, end, score, text[start:end]))
+        return [[passage[at] for passage in found] for at in range(_PASSAGES.count(",") + 1)]
+
+    return map_slabs(id_and_text(documents), "text", locate, _PASSAGES)
+
+
+def _toxic_stretches(
+    savings: np.ndarray, model: ToxicityModel, toxic_from: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first window, last window and score of each passage of a text."""
+    saved, length = _run_savings(savings, model.threshold)
+    run_scores = np.pad(_logistic(_features(saved, length) @ model.weights), length - 1)
+    scores = np.lib.stride_tricks.sliding_window_view(run_scores, length).max(axis=1)
+    is_toxic = scores >= toxic_from
+    has_evidence = is_toxic & (savings > model.threshold)
+    # A limit that is met without any evidence is met by the whole text.
+    marked = np.flatnonzero(has_evidence if has_evidence.any() else is_toxic)
+    starts = np.flatnonzero(np.diff(marked, prepend=-math.inf) >= PASSAGE_WINDOWS)
+    ends = np.flatnonzero(np.diff(marked, append=math.inf) >= PASSAGE_WINDOWS)
+    return marked[starts], marked[ends], np.maximum.reduceat(scores[marked], starts)
+
+
 def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -235,9 +283,14 @@ def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> tuple[int, n
 
 def _worst_passage(savings: np.ndarray, threshold: int) -> tuple[int, int]:
     """The most that a run of windows saves beyond the threshold, and the length of such a run."""
+    saved, length = _run_savings(savings, threshold)
+    return int(saved.max()), length
+
+
+def _run_savings(savings: np.ndarray, threshold: int) -> tuple[np.ndarray, int]:
     length = min(len(savings), PASSAGE_WINDOWS)
     running = np.concatenate([[0], np.maximum(savings - threshold, 0).cumsum()])
-    return int((running[length:] - running[:-length]).max()), length
+    return running[length:] - running[:-length], length
 
 
 def _features(saved: np.ndarray, n_windows: np.ndarray) -> np.ndarray:

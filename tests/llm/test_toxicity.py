@@ -15,6 +15,7 @@ from dialwright.llm.toxicity import (
     drop_toxic_documents,
     fit_toxicity_model,
     score_toxicity,
+    toxic_passages,
 )
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, words
 
@@ -85,6 +86,37 @@ def test_a_passage_is_found_anywhere_in_a_long_text(spark, model):
     assert clean < 0.1 and min(tainted) > 0.9
 
 
+def test_passages_are_located_in_the_text_as_it_was_written(spark, model):
+    draw = random.Random(7)
+    # Letters whose lower case has more or fewer bytes, and signs that belong to no word.
+    calm = [f"İȺẞ 😀 — {prose(draw, 600)}".replace(" ", " … ", 200) for _ in range(2)]
+    outbursts = ["CLODWICK», wartwhistle", "Wartwhistle!\n\nClodwick", "clodwick-wartwhistle"]
+    text = "«" + " ".join([outbursts[0], calm[0], outbursts[1], calm[1], outbursts[2]])
+    found = toxic_passages(documents(spark, [(1, text), (2, calm[0])]), model).collect()
+    assert (found[0].start, found[-1].end) == (1, len(text))
+    for row, outburst in zip(found, outbursts, strict=True):
+        assert row.doc_id == 1 and row.passage == text[row.start : row.end]
+        assert outburst in row.passage and len(row.passage) < 300
+        assert not f" {text}"[row.start].isalnum() and not f"{text} "[row.end].isalnum()
+
+
+@pytest.mark.parametrize("toxic_from", [0, 0.7])
+def test_the_best_passage_has_the_score_of_its_document(spark, model, toxic_from):
+    draw = random.Random(8)
+    texts = [*ODD_TEXTS, *(kind(draw, count) for kind in (rude, polite) for count in (0, 40, 4000))]
+    best = {}
+    for row in toxic_passages(documents(spark, enumerate(texts)), model, toxic_from).collect():
+        best[row.doc_id] = max(row.score, best.get(row.doc_id, 0))
+    scored = enumerate(scores(spark, model, texts))
+    assert best and best == pytest.approx({at: own for at, own in scored if own >= toxic_from})
+
+
+def test_passages_of_repeated_rows_null_ids_and_no_rows(spark, model):
+    rows = documents(spark, [(None, " ".join(INSULTS))] * 2)
+    assert [row.doc_id for row in toxic_passages(rows, model).collect()] == [None, None]
+    assert toxic_passages(rows.limit(0), model).isEmpty()
+
+
 def test_scores_follow_from_the_worst_run_of_windows(spark, model):
     draw, meter = random.Random(3), WindowMeter(model.dictionaries)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(rude(draw, count) for count in (0, 30, 300, 3000))]
