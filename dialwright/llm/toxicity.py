@@ -135,8 +135,8 @@ def toxic_passages(
     """``(doc_id, start, end, score, passage)``: where in each text its toxicity lies, for review.
 
     A passage is the whole words from the first to the last window with evidence, in runs of windows
-    that score ``toxic_from`` or more. Evidence a whole run apart starts a new passage. ``start`` and
-    ``end`` count code points from 0, as a Python slice does.
+    that score ``toxic_from`` or more. Evidence a whole run apart starts a new passage. ``start``
+    and ``end`` count code points from 0, as a Python slice does.
 
     The documents with passages are those that ``drop_toxic_documents`` drops, and the best score
     among a document's passages is its own. Texts of any length are searched whole, and null as the
