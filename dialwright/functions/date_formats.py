@@ -68,7 +68,7 @@ _MOST_SPELLINGS = 128
 
 @dataclass(frozen=True)
 class DateFormat:
-    """A checked format, as its fields, the literal text between them, and any zone to convert to."""
+    """A checked format: its fields, the literal text between them, and any zone to convert to."""
 
     pieces: tuple[str, ...]
     zone: str | None = None
@@ -87,7 +87,7 @@ class DateFormat:
         ``YYYY-MM-DDTHH:mm:ss.SX in America/Chicago``. It then gives the time on that zone's clocks.
 
         Raises:
-            ValueError: The format has other letters, lacks or repeats a field, or its zone is amiss.
+            ValueError: The format has other letters, lacks or repeats a field, or has a bad zone.
         """
         layout, _, zone = name.partition(_ZONE_MARK)
         pieces = tuple(run[0] for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout))

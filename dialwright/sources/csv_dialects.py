@@ -75,7 +75,7 @@ class Dialect:
         return cls(character_set, delimiter, "\r" if ends_in_return else "\n")
 
     def read_lines(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
-        """The decoded ``_text`` of each line, with its ``_file`` and the ``_split`` it starts in."""
+        """The decoded ``_text`` of each line, with the ``_file`` and ``_split`` it starts in."""
         reader = spark.read.option("encoding", self.character_set.line_end_encoding)
         lines = with_splits(reader.text(path, lineSep=self.line_end))
         text = self.character_set.decode(F.col("value"))
