@@ -150,6 +150,7 @@ def _csv(options: Namespace) -> CsvOptions:
         guess_dates_from=COMMON_FORMATS if options.guess_dates else (),
         encoding=options.encoding,
         decimal_comma=options.decimal_comma,
+        mixed_layouts=options.mixed_layouts,
     )
 
 
@@ -203,6 +204,9 @@ def _parser() -> ArgumentParser:
             command.add_argument(
                 "--decimal-comma", action="store_true", help="CSV numbers look like 1.234,50"
             )
+            command.add_argument(
+                "--mixed-layouts", action="store_true", help="align differing CSV files by name"
+            )
         return command
 
     master = add("master", _master, "accounts")

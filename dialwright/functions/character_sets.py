@@ -8,6 +8,7 @@ from __future__ import annotations
 import codecs
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +25,13 @@ _UTF_16 = {
     "utf-16-be": ("UTF-16BE", r"[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF]."),
 }
 
+# The Japanese, Chinese and Korean sets in which no byte of a longer character is CR or LF.
+_MULTI_BYTE = "shift_jis cp932 euc_jp gb2312 gbk gb18030 big5 cp950 euc_kr cp949".split()
+
 
 @dataclass(frozen=True)
 class CharacterSet:
-    """UTF-8, UTF-16, or a single-byte set that extends ASCII: lines can be found from anywhere.
+    """UTF-8, UTF-16, or a stateless set that extends ASCII: lines can be found from anywhere.
 
     In UTF-16 the halves of two characters can look like a line end, as where a Gujarati letter
     meets U+4E00. That leaves a line with an odd number of bytes, which counts as garbled.
@@ -42,10 +46,10 @@ class CharacterSet:
 
     @classmethod
     def named(cls, name: str) -> CharacterSet:
-        """Look up a set such as ``latin-1``, ``windows-1252`` or ``koi8-r``.
+        """Look up a set such as ``latin-1``, ``windows-1252``, ``koi8-r`` or ``shift_jis``.
 
         Raises:
-            ValueError: It is unknown, another multi-byte set, or UTF-16 without its byte order.
+            ValueError: It is unknown, not such a set, or UTF-16 without its byte order.
         """
         try:
             codec = codecs.lookup(name)
@@ -53,20 +57,20 @@ class CharacterSet:
             raise ValueError(error) from None
         if codec.name in (UTF_8, "utf-8-sig"):
             return cls(UTF_8)
-        if codec.name in _UTF_16:
+        if codec.name in _UTF_16 or codec.name in _MULTI_BYTE:
             return cls(codec.name)
         if codec.name == "utf-16":
             raise ValueError("name utf-16-le or utf-16-be, or leave it to the byte order mark")
         decoded = [codec.incrementaldecoder("replace").decode(bytes([at])) for at in range(256)]
         if decoded[:128] != list(_ASCII.decode()) or not all(decoded):
-            raise ValueError(f"{name} is neither UTF-8 nor a single-byte set that extends ASCII")
+            raise ValueError(f"{name} is not a set in which lines can be found from anywhere")
         return cls(codec.name, "".join(decoded[128:]))
 
     @classmethod
-    def marked(cls, head: bytes) -> CharacterSet:
-        """The set that the byte order mark at the start of a file names; UTF-8 without one."""
-        marked = (name for name in _UTF_16 if head.startswith("\ufeff".encode(name)))
-        return cls(next(marked, UTF_8))
+    def marked(cls, head: bytes) -> CharacterSet | None:
+        """The set that the byte order mark of UTF-16 names, if a file starts with one."""
+        marked = (cls(name) for name in _UTF_16 if head.startswith("\ufeff".encode(name)))
+        return next(marked, None)
 
     @property
     def line_end_encoding(self) -> str:
@@ -84,8 +88,10 @@ class CharacterSet:
             # Spark would raise on other bytes, without saying in which file they are.
             is_valid = as_latin.rlike(rf"(?s)\A(?:{character})*+\z")
             return F.when(is_valid, text).otherwise(F.lit(_NOT_UTF_8).cast("string"))
-        translated = F.translate(as_latin, _UPPER_HALF.decode("latin-1"), self.upper_half)
         is_ascii = F.octet_length(as_latin) == F.octet_length(stored)
+        if self.name in _MULTI_BYTE:
+            return F.coalesce(_recoded(F.when(~is_ascii, stored.cast("binary")), self.name), stored)
+        translated = F.translate(as_latin, _UPPER_HALF.decode("latin-1"), self.upper_half)
         return F.when(is_ascii, stored).otherwise(translated)
 
     def is_garbled(self, decoded: Column) -> Column:
@@ -93,3 +99,19 @@ class CharacterSet:
         if self.upper_half is None:
             return ~F.is_valid_utf8(decoded)
         return decoded.contains(_UNDEFINED)
+
+
+def _recoded(stored: Column, name: str) -> Column:
+    """Bytes of a multi-byte set as text. Spark's own ``decode`` knows none of these sets."""
+
+    def as_utf_8(line: bytes) -> bytes:
+        try:
+            return line.decode(name).encode()
+        except UnicodeDecodeError:
+            return _NOT_UTF_8
+
+    @F.arrow_udf("binary")
+    def recode(lines: pa.Array) -> pa.Array:
+        return pa.array([line and as_utf_8(line) for line in lines.to_pylist()], lines.type)
+
+    return recode(stored).cast("string")

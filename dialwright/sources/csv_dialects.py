@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwright.functions.character_sets import CharacterSet
+from dialwright.functions.character_sets import UTF_8, CharacterSet
 from dialwright.sources import files
 from dialwright.sources.file_order import with_splits
 
@@ -61,9 +61,9 @@ class Dialect:
         Args:
             head: The file's first bytes, cut anywhere.
             known_names: Column names in lower case. The delimiter is that which finds most of them.
-            encoding: The character set. Without one a byte order mark decides, or else it is UTF-8.
+            encoding: The character set of a file without a byte order mark; by default UTF-8.
         """
-        character_set = CharacterSet.named(encoding) if encoding else CharacterSet.marked(head)
+        character_set = CharacterSet.marked(head) or CharacterSet.named(encoding or UTF_8)
         text = head.decode(character_set.name, "replace").lstrip("\ufeff \t\r\n")
 
         def names_found(delimiter: str) -> int:

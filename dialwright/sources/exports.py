@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from dialwright.functions.dates import is_date_text
 from dialwright.functions.lookups import column
 from dialwright.functions.numbers import MONEY, finite, parse_number_text
 from dialwright.operators.cleaning import formats_by_column
-from dialwright.sources import csv_files, files
+from dialwright.sources import csv_files, csv_layouts, files
 from dialwright.sources.csv_dialects import Dialect
 from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
 from dialwright.sources.schemas import DATE_TEXTS, NUMBER_TEXTS, RECORD_IDS, Export
@@ -44,9 +45,12 @@ class CsvOptions:
             for date text in Parquet too.
         guess_dates_from: Formats of which one more is valid in each date column: that which fits
             most of its values. Finding it costs a pass over the export.
-        encoding: The character set of CSV files, such as ``cp1252``. Without one it is UTF-8, or
-            UTF-16 if a byte order mark says so.
+        encoding: The character set of CSV files, such as ``cp1252`` or ``shift_jis``; by default
+            UTF-8. The byte order mark of UTF-16 overrules it.
         decimal_comma: Numbers in CSV files are written as in ``1.234,50``.
+        mixed_layouts: The CSV files of a folder may differ in their columns, the order of these,
+            their delimiter and their byte order mark. Each needs the required columns; any other
+            that it lacks is null in its rows. Finding the layouts costs a pass over the export.
     """
 
     text_ids: bool = False
@@ -55,6 +59,7 @@ class CsvOptions:
     guess_dates_from: Sequence[str] = ()
     encoding: str | None = None
     decimal_comma: bool = False
+    mixed_layouts: bool = False
 
 
 DEFAULT_CSV = CsvOptions()
@@ -149,9 +154,11 @@ def read_sound_records(
     spark: SparkSession, path: str, export: Export, csv: CsvOptions = DEFAULT_CSV
 ) -> tuple[DataFrame, DataFrame]:
     """What ``read_export`` makes of a CSV export without its broken records, and those records."""
-    source, names = _open_csv(spark, _located(spark, path, export), export, csv)
+    layouts, names = _open_csv(spark, _located(spark, path, export), export, csv)
     numbered = "src_order" in export.columns and "src_order" not in names
-    records, rejects = source.screened(names, numbered=numbered)
+    screened = [source.screened(own, numbered=numbered) for source, own in layouts]
+    records = csv_layouts.aligned([sound for sound, _ in screened], numbered=numbered)
+    rejects = reduce(DataFrame.union, (broken for _, broken in screened))
     return _typed(records, names, export, csv, numbered, DATE_TEXTS), rejects
 
 
@@ -219,12 +226,23 @@ def _with_declared_dates(rows: DataFrame, formats: Mapping[str, Sequence[str]])
 
 def _open_csv(
     spark: SparkSession, path: str | list[str], export: Export, csv: CsvOptions
-) -> tuple[csv_files.CsvFiles, list[str]]:
-    dialect = Dialect.of_files(spark, path, {*export.columns, *export.aliases}, csv.encoding)
-    source = csv_files.CsvFiles.at(spark, path, dialect)
-    names = _known_names(source.header, export)
-    _require(names, export.required, export.name)
-    return source, names
+) -> tuple[list[tuple[csv_files.CsvFiles, list[str]]], list[str]]:
+    """The files of each layout with the names of their columns, and all those names together."""
+    groups = csv_layouts.files_by_layout(spark, path) if csv.mixed_layouts else []
+    layouts, spellings = [], {}
+    for group in groups or [path]:
+        dialect = Dialect.of_files(spark, group, {*export.columns, *export.aliases}, csv.encoding)
+        source = csv_files.CsvFiles.at(spark, group, dialect)
+        names = _known_names(source.header, export)
+        layouts.append((source, [spellings.setdefault(name.lower(), name) for name in names]))
+
+    # Places that some files state cannot be merged with places counted in the others.
+    is_placed = "src_order" in export.columns and "src_order" in spellings
+    required = [*export.required, *["src_order"] * is_placed]
+    labels = [group[0] for group in groups] or [export.name]
+    for (_, names), label in zip(layouts, labels, strict=True):
+        _require(names, required, label)
+    return layouts, list(spellings.values())
 
 
 def _read_csv(
@@ -235,9 +253,12 @@ def _read_csv(
     ordered: bool,
     dates: Sequence[str],
 ) -> DataFrame:
-    source, names = _open_csv(spark, path, export, csv)
+    layouts, names = _open_csv(spark, path, export, csv)
     numbered = ordered and "src_order" not in names
-    records = source.records(names, multi_line=csv.multi_line, numbered=numbered)
+    parts = [
+        source.records(own, multi_line=csv.multi_line, numbered=numbered) for source, own in layouts
+    ]
+    records = csv_layouts.aligned(parts, numbered=numbered)
     return _typed(records, names, export, csv, numbered, dates)
 
 

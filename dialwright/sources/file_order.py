@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwright.operators.sequences import running_total, scan_groups
@@ -29,11 +29,22 @@ def number_in_file_order(rows: DataFrame, header_rows: int = 0) -> DataFrame:
     ``header_rows`` of a file take no numbers of their own.
     """
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "export")
-    split = ["_file", "_split"]
     size = F.count("*") - F.when(F.col("_split") == 0, header_rows).otherwise(0)
-    sizes = stored.groupBy(split).agg(F.max("_row").alias("last"), size.alias("size"))
-    sizes, (n_splits,) = materialize_and_measure(sizes, "splits", F.count("*"))
-    together = HotKeys.of(sizes, [], at_most=n_splits)
-    placed = scan_groups(sizes, together, split, through=running_total(F.col("size")))
-    shifts = placed.select(*split, (F.col("through") - F.col("last")).alias("_shift"))
-    return stored.join(shifts, split).withColumn(PLACE, F.col("_row") + F.col("_shift"))
+    return shift_into_place(stored, ["_file", "_split"], F.col("_row"), size)
+
+
+def shift_into_place(rows: DataFrame, run: list[str], number: Column, size: Column) -> DataFrame:
+    """Set ``PLACE``, from 1, for rows that have consecutive numbers within each of several runs.
+
+    Args:
+        rows: Stored rows, or others whose numbers are the same in every scan.
+        run: The columns that tell the runs apart, and put them in order.
+        number: A row's number in its run, which may start anywhere.
+        size: An aggregate: how many of a run's last numbers take a place.
+    """
+    sizes = rows.groupBy(*run).agg(F.max(number).alias("last"), size.alias("size"))
+    sizes, (n_runs,) = materialize_and_measure(sizes, "splits", F.count("*"))
+    together = HotKeys.of(sizes, [], at_most=n_runs)
+    placed = scan_groups(sizes, together, run, through=running_total(F.col("size")))
+    shifts = placed.select(*run, (F.col("through") - F.col("last")).alias("_shift"))
+    return rows.join(shifts, run).withColumn(PLACE, number + F.col("_shift")).drop("_shift")

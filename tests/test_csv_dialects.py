@@ -92,6 +92,28 @@ def test_utf_16_is_read_exactly_or_refused_by_name(spark, tmp_path, ending):
         read(spark, tmp_path, encoding="utf-16-le")
 
 
+# The second byte of the first letter of the first three sets is that of the delimiter.
+@pytest.mark.parametrize(
+    ("encoding", "letters"),
+    [("shift_jis", "ポソｱ"), ("big5", "四功"), ("gb18030", "億é😀"), ("euc-kr", "한글")],
+)
+def test_multi_byte_sets_are_read_exactly_or_refused_by_name(
+    spark, tmp_path, split_bytes, encoding, letters
+):
+    split_bytes(301)
+    draw, text = random.Random(encoding), io.StringIO()
+    rows = [
+        (at, *("".join(draw.choices(f'{letters}x"\n|', k=4)) for _ in range(3))) for at in range(99)
+    ]
+    csv.writer(text, delimiter="|").writerows([[*NAMES[:3], letters], *rows])
+    (tmp_path / "sound.csv").write_bytes(text.getvalue().encode(encoding))
+    assert read(spark, tmp_path, encoding=encoding) == rows
+
+    (tmp_path / "torn.csv").write_bytes((text.getvalue() + letters[0]).encode(encoding)[:-1])
+    with pytest.raises(BrokenExportError, match="torn.csv: .* has bytes that are not"):
+        read(spark, tmp_path, encoding=encoding)
+
+
 @pytest.mark.parametrize(("delimiter", "line_end"), [(";", "\n"), (",", "\r")])
 def test_a_file_in_another_dialect_than_the_rest_is_refused(spark, tmp_path, delimiter, line_end):
     (tmp_path / "usual.csv").write_text(",".join(NAMES) + "\n1,a,b,c" * 9)

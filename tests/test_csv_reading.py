@@ -135,7 +135,7 @@ def test_a_replacement_character_in_the_file_is_text(spark, tmp_path):
     assert read(spark, tmp_path) == [(1, 1, "�", "b", "c")]
 
 
-@pytest.mark.parametrize("name", ["utf-16", "shift_jis", "cp037", "no such set"])
+@pytest.mark.parametrize("name", ["utf-16", "iso2022_jp", "utf-7", "cp037", "no such set"])
 def test_character_sets_that_cannot_be_split_into_lines_are_refused(name):
     with pytest.raises(ValueError):
         CharacterSet.named(name)
