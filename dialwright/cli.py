@@ -151,6 +151,7 @@ def _csv(options: Namespace) -> CsvOptions:
         encoding=options.encoding,
         decimal_comma=options.decimal_comma,
         mixed_layouts=options.mixed_layouts,
+        discover_dates=options.discover_dates,
     )
 
 
@@ -196,6 +197,9 @@ def _parser() -> ArgumentParser:
             command.add_argument(
                 "--guess-dates", action="store_true", help="find each date column's format"
             )
+            command.add_argument(
+                "--discover-dates", action="store_true", help="find all formats in each date column"
+            )
             command.add_argument(
                 "--encoding",
                 type=_accepted_by(CharacterSet.named),

@@ -90,7 +90,7 @@ class DateFormat:
             ValueError: The format has other letters, lacks or repeats a field, or has a bad zone.
         """
         layout, _, zone = name.partition(_ZONE_MARK)
-        pieces = tuple(run[0] for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout))
+        pieces = _pieces(layout)
         letters = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
         if unknown := [piece for piece in letters if piece not in (*_FIELDS, _TIME_MARK)]:
             raise ValueError(f"the date format {name!r} has unknown letters: {', '.join(unknown)}")
@@ -154,6 +154,16 @@ class DateFormat:
         return rf"\A{''.join(parts)}\z"
 
 
+def layout_pattern(layout: str) -> str:
+    """A pattern for the text of a format or of part of one, to be combined with others."""
+    pieces = _pieces(layout)
+    return "".join(f"(?:{_FIELDS[p][1]})" if p in _FIELDS else re.escape(p) for p in pieces)
+
+
+def _pieces(layout: str) -> tuple[str, ...]:
+    return tuple(run[0] for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout))
+
+
 def _spellings(pieces: Sequence[str], first_day: date, last_day: date) -> set[str]:
     spellings = set()
     for day in days_from(first_day, last_day):

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from dialwright.functions.date_formats import as_date_text, parse_declared_format
 from dialwright.functions.dates import is_date_text, parse_date_text
 from dialwright.functions.numbers import finite, parse_number_text, whole_number
+from dialwright.operators.date_discovery import discover_formats
 from dialwright.periods import ONE_DAY
 
 log = logging.getLogger(__name__)
@@ -89,14 +90,23 @@ def vote_on_formats(
 
 
 def formats_by_column(
-    rows: DataFrame, names: Sequence[str], declared: Sequence[str], candidates: Sequence[str]
+    rows: DataFrame,
+    names: Sequence[str],
+    declared: Sequence[str],
+    candidates: Sequence[str],
+    *,
+    discover: bool = False,
 ) -> dict[str, Sequence[str]]:
-    """For those of the columns that hold text: the declared formats, then any that wins a vote."""
+    """For each text column: the declared formats, any that wins a vote, and those discovered."""
     texts = [name for name in names if name in rows.columns and _is_text(rows, name)]
-    if not texts or not candidates:
-        return dict.fromkeys(texts, declared)
-    votes = vote_on_formats(rows, texts, candidates)
-    return {name: (*declared, vote.winner) for name, vote in zip(texts, votes, strict=True)}
+    formats = {name: list(declared) for name in texts}
+    if texts and candidates:
+        for name, vote in zip(texts, vote_on_formats(rows, texts, candidates), strict=True):
+            formats[name].append(vote.winner)
+    if discover:
+        for name, found in discover_formats(rows, texts).items():
+            formats[name] += found
+    return formats
 
 
 def coerce_dates(
@@ -104,13 +114,16 @@ def coerce_dates(
     names: Sequence[str],
     formats: Sequence[str] = (),
     guess_from: Sequence[str] = (),
+    *,
+    discover: bool = False,
 ) -> DataFrame:
     """Parse those of the columns that exist. A row with an invalid date stays, with null.
 
     Values in the declared ``formats``, such as ``MM/DD/YYYY HH:mm``, are valid too. So are those in
     whichever format of ``guess_from`` fits most of their column, which costs a pass over the rows.
+    With ``discover``, one more pass finds all the formats that are in use.
     """
-    valid = formats_by_column(rows, names, formats, guess_from)
+    valid = formats_by_column(rows, names, formats, guess_from, discover=discover)
     present = (name for name in names if name in rows.columns)
     parsed = {name: timestamp_in(rows, name, valid.get(name, ())) for name in present}
     return rows.withColumns(parsed)

@@ -19,6 +19,7 @@ from dialwright.functions.date_formats import (
 from dialwright.functions.generators import one_row_per
 from dialwright.functions.lookups import column
 from dialwright.operators.cleaning import having, is_invalid_date, timestamp_in
+from dialwright.operators.date_discovery import profile_date_formats
 from dialwright.operators.skew import HotKeys, join_lookup
 from dialwright.plans.master import ACCOUNT_DATES
 from dialwright.sources.schemas import DATE_TEXTS
@@ -141,6 +142,16 @@ def formats_to_declare(
     )
 
 
+def formats_in_use(exports: Mapping[str, DataFrame]) -> DataFrame:
+    """``profile_date_formats`` for the date columns of some named exports, by ``dataset``."""
+
+    def profile(dataset: str, rows: DataFrame) -> DataFrame:
+        names = [name for name in DATE_TEXTS if name in rows.columns]
+        return profile_date_formats(rows, names).select(F.lit(dataset).alias("dataset"), "*")
+
+    return reduce(DataFrame.union, starmap(profile, exports.items()))
+
+
 def suspicious_values(
     accounts: DataFrame, sales_log: DataFrame, opportunities: DataFrame
 ) -> DataFrame:

@@ -84,6 +84,13 @@ def date_formats_to_declare(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.formats_to_declare(tables)
 
 
+def date_formats_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every other way in which dates are typed, with the evidence on the order of day and month."""
+    exports = ACCOUNTS, ACTIVITIES, PROSPECTS, SALES_LOG
+    tables = {export.name: read_table(spark, data_dir, export) for export in exports}
+    return quality.formats_in_use(tables)
+
+
 def suspicious_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that can be read but cannot be right."""
     tables = read_tables(spark, data_dir, ACCOUNTS, SALES_LOG, OPPORTUNITIES)

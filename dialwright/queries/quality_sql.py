@@ -164,3 +164,56 @@ FROM (
     FROM readings WHERE TRY_CAST(meant AS DATE) IS NOT NULL AND NOT starts_with(meant, '0000'))
 GROUP BY ALL
 """
+
+FORMATS_IN_USE = r"""
+WITH texts(dataset, column_name, text) AS (
+    SELECT 'accounts', 'created_date', created_date FROM accounts
+    UNION ALL SELECT 'accounts', 'last_activity_date', last_activity_date FROM accounts
+    UNION ALL SELECT 'activities', 'activity_date', activity_date FROM activities
+    UNION ALL SELECT 'prospects', 'last_contact', last_contact FROM prospects
+    UNION ALL SELECT 'sales_log', 'call_date', call_date FROM sales_log
+),
+unusual AS (
+    SELECT dataset, column_name,
+        regexp_replace(regexp_replace(text,
+            '\b(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\b', 'Jan'),
+            'February|March|April|June|July|August|September|October|November|December', 'January'
+        ) AS text,
+        try_cast(regexp_extract(text, '^(\d\d?)[-/.](\d\d?)[-/.]', 1) AS INT) AS a,
+        try_cast(regexp_extract(text, '^(\d\d?)[-/.](\d\d?)[-/.]', 2) AS INT) AS b
+    FROM texts WHERE NOT regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?')
+),
+days(usual, other, shape) AS (
+    VALUES ('M/D/YYYY', 'D/M/YYYY', '\d\d?/\d\d?/\d{4}'), ('M/D/YY', 'D/M/YY', '\d\d?/\d\d?/\d\d'),
+        ('M-D-YYYY', 'D-M-YYYY', '\d\d?-\d\d?-\d{4}'),
+        ('D.M.YYYY', 'M.D.YYYY', '\d\d?\.\d\d?\.\d{4}'), ('D.M.YY', 'M.D.YY', '\d\d?\.\d\d?\.\d\d'),
+        ('YYYY-M-D', NULL, '\d{4}-\d\d?-\d\d?'), ('YYYY/M/D', NULL, '\d{4}/\d\d?/\d\d?'),
+        ('YYYY.M.D', NULL, '\d{4}\.\d\d?\.\d\d?'), ('YYYYMMDD', NULL, '\d{8}'),
+        ('D-MMM-YYYY', NULL, '\d\d?-Jan-\d{4}'), ('D-MMM-YY', NULL, '\d\d?-Jan-\d\d'),
+        ('D MMM YYYY', NULL, '\d\d? Jan \d{4}'), ('D MMMM YYYY', NULL, '\d\d? January \d{4}'),
+        ('MMM D, YYYY', NULL, 'Jan \d\d?, \d{4}'), ('MMMM D, YYYY', NULL, 'January \d\d?, \d{4}')
+),
+times(clock, shape) AS (
+    VALUES ('', ''), (' H:mm', ' \d\d?:\d\d'), (' H:mm:ss', ' \d\d?:\d\d:\d\d'),
+        (' H:mm:ss.S', ' \d\d?:\d\d:\d\d\.\d{1,9}'), (' h:mm A', ' \d\d?:\d\d [AP]M'),
+        (' h:mm:ss A', ' \d\d?:\d\d:\d\d [AP]M'), (', h:mm A', ', \d\d?:\d\d [AP]M'),
+        ('THH:mm', 'T\d\d:\d\d'), ('THH:mm:ss', 'T\d\d:\d\d:\d\d'),
+        ('THH:mm:ss.S', 'T\d\d:\d\d:\d\d\.\d{1,9}')
+),
+tallies AS (
+    SELECT dataset, column_name, usual, other, clock, count(*) AS dates,
+        sum(count(*) FILTER (a BETWEEN 13 AND 31 AND b BETWEEN 1 AND 12)) OVER alike AS day_first,
+        sum(count(*) FILTER (b BETWEEN 13 AND 31 AND a BETWEEN 1 AND 12)) OVER alike AS month_first
+    FROM unusual
+    JOIN days ON regexp_matches(text, '^' || days.shape || '([ ,T]|$)')
+    JOIN times ON regexp_full_match(text, days.shape || times.shape)
+    GROUP BY dataset, column_name, usual, other, clock
+    WINDOW alike AS (PARTITION BY dataset, column_name, usual)
+)
+SELECT dataset, column_name,
+    if(if(usual ^@ 'D', month_first > day_first, day_first > month_first), other, usual) || clock
+        AS date_format,
+    dates, day_first::BIGINT AS day_first, month_first::BIGINT AS month_first,
+    other IS NOT NULL AND day_first = month_first AS is_guess
+FROM tallies
+"""

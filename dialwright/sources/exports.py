@@ -51,6 +51,8 @@ class CsvOptions:
         mixed_layouts: The CSV files of a folder may differ in their columns, the order of these,
             their delimiter and their byte order mark. Each needs the required columns; any other
             that it lacks is null in its rows. Finding the layouts costs a pass over the export.
+        discover_dates: Every format that ``operators.date_discovery`` finds in a date column is
+            valid there, after the declared ones. This too costs a pass.
     """
 
     text_ids: bool = False
@@ -60,6 +62,7 @@ class CsvOptions:
     encoding: str | None = None
     decimal_comma: bool = False
     mixed_layouts: bool = False
+    discover_dates: bool = False
 
 
 DEFAULT_CSV = CsvOptions()
@@ -216,7 +219,8 @@ def _date_formats(
     rows: DataFrame, dates: Sequence[str], csv: CsvOptions
 ) -> dict[str, Sequence[str]]:
     names = [name for name in rows.columns if name.lower() in dates]
-    return formats_by_column(rows, names, csv.date_formats, csv.guess_dates_from)
+    stated = csv.date_formats, csv.guess_dates_from
+    return formats_by_column(rows, names, *stated, discover=csv.discover_dates)
 
 
 def _with_declared_dates(rows: DataFrame, formats: Mapping[str, Sequence[str]]) -> DataFrame:
