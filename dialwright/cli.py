@@ -21,7 +21,7 @@ from dialwright.jobs.leads import rank_leads
 from dialwright.jobs.log_layout import store_log_by_day
 from dialwright.jobs.office_logs import OFFICE_FORMATS, import_office_logs
 from dialwright.jobs.reports import backfill_daily_reports, store_report_texts
-from dialwright.jobs.reruns import store_rerun_changes
+from dialwright.jobs.reruns import store_commission_adjustments, store_rerun_changes
 from dialwright.jobs.screening import MAX_REJECTED_SHARE, screen_export
 from dialwright.periods import period_days
 from dialwright.session import build_session
@@ -137,6 +137,11 @@ def _changes(spark: SparkSession, options: Namespace) -> None:
     changes.groupBy("change", "column_name").count().orderBy(desc("count")).show(truncate=False)
 
 
+def _adjustments(spark: SparkSession, options: Namespace) -> None:
+    """Store what payroll has to book for each time that a month's commissions were stated."""
+    store_commission_adjustments(spark, options.statements, options.period, options.output)
+
+
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Bring back what an output was before it was last replaced."""
     restore_previous(spark, options.output)
@@ -242,6 +247,8 @@ def _parser() -> ArgumentParser:
 
     add("commissions", _commissions, "log", "plan").add_argument("--period", **month, required=True)
 
+    add("adjustments", _adjustments, "statements").add_argument("--period", **month, required=True)
+
     reconcile = add("reconcile", _reconcile, "log", "plan")
     reconcile.add_argument("--statements", metavar="PATH", help="default: worked out from the log")
 

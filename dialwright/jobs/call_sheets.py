@@ -123,7 +123,7 @@ def archive_call_sheets(
     counted, written = with_measurements(sheets, F.count("*"))
     sinks.replace_partitions(counted, archive_path, "run_date")
     if written() == [0]:
-        # Spark replaces only the partitions that it has rows for.
+        # Only partitions with rows have been replaced.
         empty_sheet = sheets.drop("run_date").limit(0)
         for run_date in run_dates:
             sinks.write_table(empty_sheet, f"{archive_path}/run_date={run_date}")

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialwright.operators.changes import changed_values
+from dialwright.plans.compensation import adjustments
 from dialwright.sources.exports import require_columns
-from dialwright.sources.sinks import is_stored_csv, read_stored_csv, write_table
-from dialwright.sources.staging import superseded_outputs
+from dialwright.sources.sinks import is_stored_csv, read_stored_csv, read_stored_table, write_table
+from dialwright.sources.staging import (
+    finish_interrupted_swap,
+    publish_partitions,
+    superseded_outputs,
+)
+
+_STATED = "rep_name string, territory string, total_commission double"
 
 
 def store_rerun_changes(
@@ -23,7 +32,7 @@ def store_rerun_changes(
 
     Args:
         spark: The session.
-        path: A CSV or Parquet output that a job has replaced at least once.
+        path: A CSV or Parquet output, or a partition of one, that has been replaced at least once.
         key: The columns that identify a row.
         output_path: Where the changes are stored as Parquet.
         table: Which table to compare, if the output is a folder of several.
@@ -44,3 +53,25 @@ def store_rerun_changes(
     if not earlier:
         raise FileNotFoundError(f"{path} has no earlier output to compare with")
     return write_table(changed_values(read(earlier[-1]), read(path), key), output_path)
+
+
+def store_commission_adjustments(
+    spark: SparkSession, statements_path: str, period: str, output_path: str
+) -> DataFrame:
+    """Store and return what payroll has to book for each time that a month was stated.
+
+    The ``adjustments`` come from the stored statements themselves, so they show what was really
+    paid, whether late sales, a corrected log or another plan changed it. A run that died in
+    mid-swap is completed first. Restoring a statement moves it to the end of the versions. A month
+    that has never been stated has no adjustments.
+    """
+    month = f"{statements_path}/period={period}"
+    publish_partitions(spark, statements_path)
+    finish_interrupted_swap(spark, month)
+    folders = [*superseded_outputs(spark, month), month]
+    versions = (
+        read_stored_table(spark, folder, _STATED).withColumn("version", F.lit(version))
+        for version, folder in enumerate(folders, 1)
+    )
+    stated = reduce(DataFrame.union, versions).withColumn("period", F.lit(period))
+    return write_table(adjustments(stated, len(folders)), output_path)

@@ -167,3 +167,31 @@ def true_ups(sales_log: DataFrame, rules: DataFrame) -> DataFrame:
             "late_rows",
         )
     )
+
+
+def adjustments(versions: DataFrame, last_version: int) -> DataFrame:
+    """Each change to a rep's commission over statements that are numbered by ``version`` from 1.
+
+    A row has the ``previous_commission``, the ``commission`` and their difference, the
+    ``adjustment``. A rep whom a version lacks earns 0 in it, so the adjustments always add up to
+    the last version. Each statement is counted in its own version and the next, without a join.
+    """
+    amount, version = F.col("total_commission").cast(MONEY), F.col("version")
+    entries = versions.select(
+        "rep_name",
+        "territory",
+        "period",
+        amount.alias("amount"),
+        F.posexplode(F.array(version, version + 1)).alias("age", "version"),
+    )
+    now, before = (sum_money(F.when(F.col("age") == age, F.col("amount"))) for age in (0, 1))
+    return (
+        entries.where(version <= last_version)
+        .groupBy("rep_name", "territory", "period", version)
+        .agg(
+            before.alias("previous_commission"),
+            now.alias("commission"),
+            (now - before).cast(MONEY).alias("adjustment"),
+        )
+        .where(F.col("adjustment") != 0)
+    )

@@ -89,6 +89,8 @@ REVENUE_BY_TYPE = _revenue()
 RULES_APPLIED = f"SELECT {_KEY}, {', '.join(_FALLBACK)} FROM ({with_rule(REVENUE_BY_TYPE)})"
 ALL_STATEMENTS = _statements()
 MONTH_STATEMENT = _statements("period = '2026-02'")
+MONTH_ON_PAYDAY = _statements("period = '2026-02' AND loaded_at < '2026-03-01'")
+MONTH_A_WEEK_LATER = _statements("period = '2026-02' AND loaded_at < '2026-03-08'")
 STATEMENT_WITH_DECLARED_DATES = under_declared_formats(MONTH_STATEMENT)
 RESTATED_STATEMENTS = _statements("period = '2026-02' OR loaded_at < '2026-03-01'")
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialwright.functions.date_formats import DECLARED_FORMATS
 from dialwright.jobs.accounts import AccountExports, build_master
-from dialwright.jobs.reruns import store_rerun_changes
+from dialwright.jobs.compensation import state_commissions
+from dialwright.jobs.reruns import store_commission_adjustments, store_rerun_changes
+from dialwright.queries.parameters import PAY_PERIOD, PAYDAY
 from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, table_path
-from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, CONTACTS
+from dialwright.sources.schemas import ACCOUNTS, ACTIVITIES, COMP_PLANS, CONTACTS, SALES_LOG
 from dialwright.sources.workspace import new_folder
 
 
@@ -19,3 +23,12 @@ def master_rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for csv in (DEFAULT_CSV, CsvOptions(date_formats=DECLARED_FORMATS)):
         build_master(spark, AccountExports(*paths, csv), f"{folder}/master")
     return store_rerun_changes(spark, f"{folder}/master", ["account_id"], f"{folder}/changes")
+
+
+def commission_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What payroll books for last month when it is stated on payday, a week later, and today."""
+    inputs = [table_path(data_dir, export) for export in (SALES_LOG, COMP_PLANS)]
+    folder = new_folder(spark, "reruns")
+    for cut_off in (PAYDAY, PAYDAY + timedelta(weeks=1), None):
+        state_commissions(spark, *inputs, PAY_PERIOD, f"{folder}/pay", loaded_before=cut_off)
+    return store_commission_adjustments(spark, f"{folder}/pay", PAY_PERIOD, f"{folder}/adjustments")

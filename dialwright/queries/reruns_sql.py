@@ -2,6 +2,7 @@
 
 from dialwright.queries.accounts_sql import ACCOUNT_MASTER
 from dialwright.queries.common_sql import as_date_text
+from dialwright.queries.compensation_sql import MONTH_A_WEEK_LATER, MONTH_ON_PAYDAY, MONTH_STATEMENT
 
 
 def _rewritten(table: str, *dates: str) -> str:
@@ -28,3 +29,18 @@ FROM ({_cells(ACCOUNT_MASTER)}) a FULL JOIN ({_cells(_MASTER_WITH_DECLARED_DATES
     ON a.account_id IS NOT DISTINCT FROM b.account_id AND a.column_name = b.column_name
 WHERE a.cell IS DISTINCT FROM b.cell
 """
+
+COMMISSION_ADJUSTMENTS = f"""
+WITH runs AS (
+    SELECT 1 AS run, * FROM ({MONTH_ON_PAYDAY})
+    UNION ALL SELECT 2, * FROM ({MONTH_A_WEEK_LATER})
+    UNION ALL SELECT 3, * FROM ({MONTH_STATEMENT})
+), versions AS (
+    SELECT rep_name, territory, period, (dense_rank() OVER (ORDER BY run))::INT AS version,
+        (lag(total_commission, 1, 0) OVER own)::DECIMAL(18, 2) AS previous_commission,
+        total_commission::DECIMAL(18, 2) AS commission
+    FROM runs WINDOW own AS (PARTITION BY rep_name, territory ORDER BY run)
+)
+SELECT *, (commission - previous_commission)::DECIMAL(18, 2) AS adjustment
+FROM versions WHERE commission <> previous_commission
+"""

@@ -1,7 +1,7 @@
 """Storing results as CSV, Parquet or text, whole or one partition at a time.
 
-Either way, a write that fails leaves what was stored before: a whole output is staged beside the
-old one, and Spark replaces partitions only when its job commits.
+Either way, a write that fails leaves what was stored before: the new output is staged beside the
+old one, which is kept when the two are swapped.
 """
 
 from __future__ import annotations
@@ -10,13 +10,19 @@ import json
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialwright.functions.lookups import column
 from dialwright.sources import files
-from dialwright.sources.staging import finish_interrupted_swap, readable_path, staged
+from dialwright.sources.staging import (
+    finish_interrupted_swap,
+    incoming_partitions,
+    readable_path,
+    staged,
+    staged_partitions,
+)
 
 _SCHEMA_FILE = "_schema.json"
 _TASK_BYTES = 128 << 20
@@ -65,20 +71,35 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions of a Parquet table that the rows belong to, and no others."""
-    _partition_writer(rows, partition).parquet(path)
+    with _replacing_partitions(rows.sparkSession, path) as folder:
+        rows.write.mode("append").partitionBy(partition).parquet(folder)
 
 
 def replace_text_partitions(rows: DataFrame, path: str, partition: str, text: str) -> None:
     """Store one UTF-8 document per partition, replacing only the partitions given."""
-    _partition_writer(rows.select(partition, text), partition).text(path)
+    with _replacing_partitions(rows.sparkSession, path) as folder:
+        rows.select(partition, text).write.mode("append").partitionBy(partition).text(folder)
 
 
 def read_stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet table in its declared column order; one never written has no rows."""
+    """Read a Parquet table in its declared column order; one never written has no rows.
+
+    If a run died while it swapped partitions in, the table is read as that run would have left it.
+    """
+
+    def read(table: str, *partitions: str) -> DataFrame:
+        reader = spark.read.schema(schema).options(**{"basePath": table} if partitions else {})
+        paths = [f"{table}/{name}" for name in partitions] or [table]
+        return reader.parquet(*paths).select(*_struct(schema).names)
+
     path = readable_path(spark, path)
     if not files.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*_struct(schema).names)
+    if not (incoming := incoming_partitions(spark, path)):
+        return read(path)
+    staging, new = incoming
+    kept = set(files.list_folders(spark, path)).difference(new)
+    return read(staging, *new).union(read(path, *kept) if kept else empty_table(spark, schema))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -102,9 +123,8 @@ def _replacing(spark: SparkSession, path: str) -> AbstractContextManager[str]:
     return staged(spark, path) if files.list_names(spark, path) else nullcontext(path)
 
 
-def _partition_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(partition)
+def _replacing_partitions(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    return staged_partitions(spark, path) if files.list_names(spark, path) else nullcontext(path)
 
 
 def _struct(schema: StructType | str) -> StructType:

@@ -9,6 +9,9 @@ stores copy on rename, so there the swap takes a while; it still starts only aft
 
 Before it moves, the old output is marked with the name of its successor. If the process dies
 between the renames, readers therefore find the old output, and the next run completes the swap.
+
+The partitions of a table are replaced in the same way, one after the other. All are written first
+and marked as complete together, so that a run which dies among the swaps still takes effect whole.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from dialwright.sources import files
 # Spark's readers pass over names that start so, and its writers make nothing else but parts.
 _HIDDEN = "._"
 _BOOKKEEPING = ("_", _HIDDEN)
-_SUCCESSOR_FILE = "_SUCCESSOR"
+_SUCCESSOR_FILE, _COMPLETE_FILE = "_SUCCESSOR", "_COMPLETE"
+_INCOMING = f"{_HIDDEN}incoming"
 PART_FILES = ("part-", ".part-")
 
 
@@ -44,9 +48,7 @@ def staged(spark: SparkSession, path: str, contents: tuple[str, ...] = PART_FILE
         FileExistsError: The path holds something other than an earlier output.
     """
     finish_interrupted_swap(spark, path)
-    for name in files.list_names(spark, path):
-        if not name.startswith((*contents, *_BOOKKEEPING)):
-            raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
+    _require_output(spark, path, contents)
     staging = _beside(spark, path, f"staging-{uuid.uuid4().hex}")
     file_system, location = files.locate(spark, staging)
     file_system.mkdirs(location)
@@ -57,6 +59,42 @@ def staged(spark: SparkSession, path: str, contents: tuple[str, ...] = PART_FILE
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged_partitions(spark: SparkSession, table: str) -> Iterator[str]:
+    """Give a new folder to write partitions to, which replace the table's if the block succeeds.
+
+    Each replaced partition is kept among the ``superseded_outputs`` of its own path.
+
+    Raises:
+        FileExistsError: One of them holds something other than an earlier output. None is replaced.
+    """
+    publish_partitions(spark, table)
+    staging = f"{table}/{_INCOMING}/{uuid.uuid4().hex}"
+    file_system, location = files.locate(spark, staging)
+    file_system.mkdirs(location)
+    try:
+        yield staging
+        for name in files.list_folders(spark, staging):
+            finish_interrupted_swap(spark, f"{table}/{name}")
+            _require_output(spark, f"{table}/{name}", PART_FILES)
+    except BaseException:
+        file_system.delete(location, True)
+        raise
+    files.write_text(spark, f"{staging}/{_COMPLETE_FILE}")
+    publish_partitions(spark, table)
+    file_system.delete(location, True)
+
+
+def incoming_partitions(spark: SparkSession, table: str) -> tuple[str, list[str]] | None:
+    """The folder and the names of complete partitions that a run has yet to swap in, if any."""
+    for run in files.list_names(spark, f"{table}/{_INCOMING}"):
+        staging = "/".join([*_parent_and_name(spark, table), _INCOMING, run])
+        names = files.list_folders(spark, staging)
+        if names and files.exists(spark, f"{staging}/{_COMPLETE_FILE}"):
+            return staging, names
+    return None
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read an output, or a table in one: at ``path``, unless that is in mid-swap."""
     if files.exists(spark, path):
@@ -74,6 +112,14 @@ def finish_interrupted_swap(spark: SparkSession, path: str) -> None:
         files.rename(spark, swap[1], path)
 
 
+def publish_partitions(spark: SparkSession, table: str) -> None:
+    """Swap in the ``incoming_partitions`` of a table, if there are any."""
+    if incoming := incoming_partitions(spark, table):
+        staging, names = incoming
+        for name in names:
+            _publish(spark, f"{staging}/{name}", f"{table}/{name}")
+
+
 def superseded_outputs(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold what an output was before each rerun, oldest first."""
     shelf = _beside(spark, path, "superseded")
@@ -83,14 +129,22 @@ def superseded_outputs(spark: SparkSession, path: str) -> list[str]:
 def restore_previous(spark: SparkSession, path: str) -> None:
     """Bring back the latest of the ``superseded_outputs``; what it replaces joins them.
 
-    This undoes a run that succeeded on bad input, or one whose process died during the swap.
+    This undoes a run that succeeded on bad input, or one whose process died during the swap. The
+    path may also be that of one partition of a table.
     """
+    publish_partitions(spark, _parent_and_name(spark, path)[0] + "/")
     earlier = superseded_outputs(spark, path)
     if not earlier:
         raise FileNotFoundError(f"{path} has no earlier output to restore")
     _publish(spark, earlier[-1], path)
 
 
+def _require_output(spark: SparkSession, path: str, contents: tuple[str, ...]) -> None:
+    for name in files.list_names(spark, path):
+        if not name.startswith((*contents, *_BOOKKEEPING)):
+            raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
+
+
 def _unfinished_swap(spark: SparkSession, path: str) -> tuple[str, str] | None:
     """The output that has left ``path`` and the one that has yet to arrive there, if any."""
     if files.exists(spark, path) or not (earlier := superseded_outputs(spark, path)):
