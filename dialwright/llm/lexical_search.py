@@ -7,7 +7,9 @@ in the document. Items are taken in blocks of bounded size, and for each block:
 2. The corpus statistics are summed from those counts; only one row per term and task is shuffled.
 3. The items are cut into tiles, each over the few terms that its own items use. Every task
    multiplies these with tiles of its documents' impacts, and keeps each item's best documents.
-4. The tasks' lists are merged as a tree.
+4. The tasks' lists are merged as a tree. The counts are searched in growing waves of files, and a
+   task reports only documents that beat an item's last one so far. The rows to merge thus grow
+   with the logarithm of the corpus, not with its number of tasks.
 
 Neither texts nor postings are shuffled, so a term that every document holds costs no more than a
 rare one. BLAS works in doubles, which are exact below 2**53; a tile's terms are taken in runs whose
@@ -34,7 +36,7 @@ from dialwright.llm.words import split_words
 from dialwright.operators.sequences import running_total, scan_groups
 from dialwright.operators.skew import HotKeys
 from dialwright.sources.sinks import empty_table
-from dialwright.sources.workspace import materialize_and_measure, materialize_result
+from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 _SEPARATORS = bytes(byte for byte in range(128) if not bytes([byte]).isalnum())
 _WEIGHT_SCALE, _IMPACT_SCALE = 1000, 1_000_000
@@ -42,6 +44,7 @@ _EXACT_BELOW = 2**53
 _TILE_ITEMS, _TILE_TERMS, _TILE_DOCUMENTS = 64, 4096, 256
 # What a term of an item takes in memory besides its letters, and an item besides its terms.
 _TERM_BYTES, _LEADER_BYTES = 16, 16
+_FIRST_WAVE_FILES_PER_CORE, _WAVE_GROWTH = 4, 32
 
 _COUNTS = "doc_id bigint, n_terms bigint, terms array<int>, counts array<int>"
 _FOUND = "item_id bigint, doc_id bigint, score bigint"
@@ -149,15 +152,54 @@ def _search_block(documents: DataFrame, block: DataFrame, k: int, bm25: Bm25) ->
     # In a large corpus this product outgrows 64 bits, though the quotient does not.
     scaled_length = F.col("n_terms").cast("decimal(18,0)") * (bm25.b_percent * n_documents)
     factor = 100 - bm25.b_percent + F.call_function("div", scaled_length, F.lit(n_terms or 1))
-    candidates = counts.where(F.isnotnull("doc_id") & (F.size("terms") > 0)).select(
-        "doc_id", (bm25.k1_tenths * factor).alias("damping"), "terms", "counts"
-    )
-    found, (last_task,) = materialize_and_measure(
-        _task_leaders(candidates, item_ids, tiles, k).withColumn("sender", F.spark_partition_id()),
-        "found",
-        F.max("sender"),
-    )
-    return merge_leaders(found, ["item_id"], "doc_id", k, (last_task or 0) + 1)
+    best, bars = None, _Bars.lowest(len(item_ids))
+    for wave in _waves(counts):
+        if best is not None:
+            best = materialize(best, "found")
+            bars = _Bars.set_by(best.where(F.col("rank") == k).toArrow(), item_ids)
+        candidates = wave.where(F.isnotnull("doc_id") & (F.size("terms") > 0)).select(
+            "doc_id", (bm25.k1_tenths * factor).alias("damping"), "terms", "counts"
+        )
+        reported = _task_leaders(candidates, item_ids, tiles, bars, k)
+        found, (last_task,) = materialize_and_measure(
+            reported.withColumn("sender", F.spark_partition_id() + 1), "found", F.max("sender")
+        )
+        if best is not None:
+            found = found.unionByName(best.drop("rank").withColumn("sender", F.lit(0)))
+        best = merge_leaders(found, ["item_id"], "doc_id", k, (last_task or 0) + 1)
+    return best
+
+
+def _waves(stored: DataFrame) -> Iterator[DataFrame]:
+    """A stored table in one or more parts, each many times all before it and of its own files."""
+    n_files = max(len(stored.inputFiles()), 1)
+    lot = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(n_files))
+    first, end = 0, _FIRST_WAVE_FILES_PER_CORE * stored.sparkSession.sparkContext.defaultParallelism
+    while first < n_files:
+        yield stored.where((lot >= first) & (lot < end))
+        first, end = end, end * _WAVE_GROWTH
+
+
+class _Bars(NamedTuple):
+    """For each item, the score and the id of the document that a further one has to beat."""
+
+    scores: np.ndarray
+    doc_ids: np.ndarray
+
+    @classmethod
+    def lowest(cls, n_items: int) -> _Bars:
+        return cls(np.zeros(n_items, np.int64), np.zeros(n_items, np.int64))
+
+    @classmethod
+    def set_by(cls, last_ranks: pa.Table, item_ids: pa.Array) -> _Bars:
+        bars = cls.lowest(len(item_ids))
+        items = pc.index_in(last_ranks["item_id"], item_ids).to_numpy()
+        bars.scores[items] = last_ranks["score"].to_numpy()
+        bars.doc_ids[items] = last_ranks["doc_id"].to_numpy()
+        return bars
+
+    def beaten_by(self, items: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return scores + (doc_ids < self.doc_ids[items]) > self.scores[items]
 
 
 def _term_counts(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -222,21 +264,22 @@ def _item_tiles(item_terms: pa.ListArray, weights: np.ndarray) -> list[_ItemTile
 
 
 def _task_leaders(
-    candidates: DataFrame, item_ids: pa.Array, tiles: list[_ItemTile], k: int
+    candidates: DataFrame, item_ids: pa.Array, tiles: list[_ItemTile], bars: _Bars, k: int
 ) -> DataFrame:
-    """Each item's best documents in each task."""
-    shared = candidates.sparkSession.sparkContext.broadcast((item_ids, tiles))
+    """Each item's best documents in each task, as far as they beat its bar."""
+    shared = candidates.sparkSession.sparkContext.broadcast((item_ids, tiles, bars))
     schema = arrow_schema(_FOUND)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, item_tiles = shared.value
-        leaders = Leaders(np.ones(len(ids), np.int64), k)
+        ids, item_tiles, item_bars = shared.value
+        leaders = Leaders(np.maximum(item_bars.scores, 1), k)
         for batch in batches:
             for first in range(0, len(batch), _TILE_DOCUMENTS):
                 impacts = _ImpactTile(batch.slice(first, _TILE_DOCUMENTS))
                 for tile in item_tiles:
                     leaders.offer(tile.items, impacts.scores(tile), impacts.doc_ids)
-        items, doc_ids, scores = leaders.rows()
+        found = np.stack(leaders.rows())
+        items, doc_ids, scores = found.compress(item_bars.beaten_by(*found), axis=1)
         yield pa.record_batch([ids.take(items), doc_ids, scores], schema=schema)
 
     return candidates.mapInArrow(rank, _FOUND)

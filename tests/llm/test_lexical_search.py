@@ -90,6 +90,46 @@ def test_among_thousands_of_copies_the_smallest_ids_win(spark):
     assert [doc_id for _, _, doc_id, _ in sorted(found)] == sorted(ids)[:50]
 
 
+@pytest.fixture
+def reported(monkeypatch):
+    """Make the waves small, and list how many rows the tasks of each report."""
+    monkeypatch.setattr(lexical_search, "_FIRST_WAVE_FILES_PER_CORE", 1)
+    monkeypatch.setattr(lexical_search, "_WAVE_GROWTH", 2)
+    counts, rank = [], lexical_search._task_leaders
+
+    def counting(*arguments):
+        counts.append(rank(*arguments).count())
+        return rank(*arguments)
+
+    monkeypatch.setattr(lexical_search, "_task_leaders", counting)
+    return counts
+
+
+def test_several_waves_lose_no_tie_or_repeated_row(spark, reported):
+    texts, items = small_world(300, 12)
+    assert check(spark, texts + texts[:100], [*items, (None, items[0][1])], tasks=12)
+    assert len(reported) == 3
+
+
+def test_a_later_wave_reports_only_what_enters_the_ranking(spark, reported, monkeypatch):
+    parts = "doc_id BETWEEN 2 AND 99", "doc_id >= 100", "doc_id < 2"
+    monkeypatch.setattr(lexical_search, "_waves", lambda counts: map(counts.where, parts))
+    texts = [(at, "same old text") for at in range(600)] + [(-1, "other")] * 600
+    assert check(spark, texts, [(1, "old")], tasks=1)
+    assert reported == [5, 0, 2]
+
+
+@pytest.mark.usefixtures("reported")
+def test_a_wave_opens_only_its_own_files(spark, tmp_path):
+    spark.range(16, numPartitions=16).write.mode("append").parquet(str(tmp_path))
+    waves = list(lexical_search._waves(spark.read.parquet(str(tmp_path))))
+    found = [[row.id for row in wave.collect()] for wave in waves]
+    assert sorted(sum(found, [])) == list(range(16))
+    for wave, ids in zip(waves, found, strict=True):
+        scan = wave._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == len(ids)
+
+
 def test_a_term_of_every_document_has_no_weight(spark):
     assert not check(spark, [(at, "everywhere") for at in range(600)], [(1, "everywhere")])
 
