@@ -4,16 +4,20 @@ Each half of a vector is assigned to the nearest codeword of that half's codeboo
 codewords is its cell. No half lies further from its codeword than the codeword's radius, so for a
 query q every product in a cell is within ``|q1| r1 + |q2| r2`` of ``q1 c1 + q2 c2``.
 
+Those bounds order the cells and end a search. But one stray row widens its codewords' radii for
+hundreds of cells, so a cell that comes up is opened only if its own, smaller radii reach the window
+too, and if it can hold a label that is looked for.
+
 Cells are laid end to end and cut into shards of equal size. A crowded cell, such as that of a
 vector with a million copies, thus spreads over many shards. The driver holds only the codebooks
-and one count per cell, both of which are bounded.
+and a few numbers per cell, both of which are bounded.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialwright.llm.batches import map_slabs, padded_matrix
+from dialwright.llm.batches import bit_for, map_slabs, padded_matrix
 from dialwright.llm.sampling import bounded_sample
 from dialwright.sources.workspace import materialize
 
@@ -32,6 +36,24 @@ _LLOYD_STEPS = 10
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
+class CellLabels:
+    """For each cell: its least and greatest label, and a bit for each of its labels modulo 64."""
+
+    least: np.ndarray
+    greatest: np.ndarray
+    bits: np.ndarray
+
+    def may_have(self, label: int, cell: int) -> bool:
+        """False only if the cell has no row of this label."""
+        is_marked = (self.bits[cell] >> (label % 64)) % 2 == 1
+        return is_marked and self.least[cell] <= label <= self.greatest[cell]
+
+    def has_other(self, label: int, cell: int) -> bool:
+        """Whether a cell with rows has one of another label."""
+        return not self.least[cell] == label == self.greatest[cell]
+
+
 @dataclass(frozen=True)
 class Cells:
     """All that a query needs to choose cells.
@@ -42,6 +64,8 @@ class Cells:
         sizes: The rows in each cell. Cell ``i * K + j`` has codewords i and j, of K per half.
         starts: The rows in all earlier cells.
         shard_rows: The rows per shard.
+        own_radii: For each cell, how far its own rows' two halves lie from their codewords.
+        labels: What labels each cell has.
     """
 
     codewords: np.ndarray
@@ -49,6 +73,8 @@ class Cells:
     sizes: np.ndarray
     starts: np.ndarray
     shard_rows: int
+    own_radii: np.ndarray
+    labels: CellLabels
 
     @property
     def width(self) -> int:
@@ -56,29 +82,42 @@ class Cells:
         return 2 * self.codewords.shape[2]
 
     def visit(
-        self, query: np.ndarray, low: int, high: int, visited: int, rows: int
+        self,
+        query: np.ndarray,
+        low: int,
+        high: int,
+        visited: int,
+        rows: int,
+        is_wanted: Callable[[int], bool] = lambda cell: True,
     ) -> tuple[list[int], int | None]:
         """The next cells that can hold a score from ``low`` to ``high``, until they have ``rows``.
 
-        The first ``visited`` cells in the query's order are passed over. Also returns where to go
-        on from, or None if no later cell can reach ``low``, which certifies the window.
+        The first ``visited`` cells in the query's order are passed over, as is any that is not
+        wanted. Also returns where to go on from, or None if no later cell can reach ``low``, which
+        certifies the window.
         """
         halves = query.reshape(2, -1)
         lengths = np.linalg.norm(halves, axis=1, keepdims=True)
         centres = np.einsum("hkc,hc->hk", self.codewords, halves)
         extent = np.linalg.norm(self.codewords, axis=2) + self.radii
-        spreads = lengths * (self.radii + _SLACK * extent)
-        first_least, second_least = (centres - spreads).tolist()
+        slacks = lengths * _SLACK * extent
+        first_least, second_least = (centres - slacks).tolist()
+        first_most, second_most = (centres + slacks).tolist()
+        half_lengths = lengths.ravel().tolist()
 
         chosen = []
-        ordered = enumerate(multi_sequence(*(centres + spreads)))
+        ordered = enumerate(multi_sequence(*(centres + slacks + lengths * self.radii)))
         for place, (most, first, second) in islice(ordered, visited, None):
             if most < low:
                 break
             if rows <= 0:
                 return chosen, place
             cell = first * len(second_least) + second
-            if self.sizes[cell] and first_least[first] + second_least[second] <= high:
+            if not self.sizes[cell] or not is_wanted(cell):
+                continue
+            spread = math.sumprod(half_lengths, self.own_radii[cell].tolist())
+            own_least = first_least[first] + second_least[second] - spread
+            if own_least <= high and first_most[first] + second_most[second] + spread >= low:
                 chosen.append(cell)
                 rows -= self.sizes[cell]
         return chosen, None
@@ -124,7 +163,7 @@ def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[floa
 def build_cell_index(
     rows: DataFrame, size: int, width: int, *, cell_rows: int, shard_rows: int, sample_rows: int
 ) -> CellIndex:
-    """Index all of some stored rows with a unique ``vec_id`` and a ``vector``.
+    """Index all of some stored rows with a unique ``vec_id``, a ``vector`` and a ``label``.
 
     Args:
         rows: One or more rows. Their other columns are kept.
@@ -147,22 +186,40 @@ def build_cell_index(
 
     columns = f"{rows.schema.toDDL()}, cell int, first double, second double"
     coded = materialize(map_slabs(rows, "vector", assign, columns), "cells")
-    # At most the square of MAX_CODEWORDS rows.
-    filled = coded.groupBy("cell").agg(F.count("*"), F.max("first"), F.max("second")).toArrow()
-    numbers, counts, *distances = (column.to_numpy() for column in filled)
-    sizes, radii = np.zeros(count**2, np.int64), np.zeros((2, count))
-    sizes[numbers] = counts
-    for half, codes in enumerate(np.divmod(numbers, count)):
-        np.maximum.at(radii[half], codes, distances[half])
-    cells = Cells(codewords, radii, sizes, np.cumsum(sizes) - sizes, shard_rows)
-
-    spans = pa.table({"cell": numbers, "start": cells.starts[numbers], "size": counts})
+    cells = _describe_cells(coded, codewords, shard_rows)
+
+    filled = np.flatnonzero(cells.sizes).astype(np.int32)
+    spans = pa.table({"cell": filled, "start": cells.starts[filled], "size": cells.sizes[filled]})
     place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
     shard = F.call_function("div", place, F.lit(shard_rows)).alias("shard")
     placed = coded.join(F.broadcast(rows.sparkSession.createDataFrame(spans)), "cell")
     return CellIndex(placed.select(*rows.columns, "cell", shard), cells)
 
 
+def _describe_cells(coded: DataFrame, codewords: np.ndarray, shard_rows: int) -> Cells:
+    count, label = codewords.shape[1], F.col("label")
+    labels = F.min(label), F.max(label), F.bit_or(bit_for(label))
+    # At most the square of MAX_CODEWORDS rows.
+    filled = coded.groupBy("cell").agg(F.count("*"), F.max("first"), F.max("second"), *labels)
+    numbers, *figures = (column.to_numpy() for column in filled.toArrow())
+
+    def by_cell(values: np.ndarray) -> np.ndarray:
+        everywhere = np.zeros(count**2, values.dtype)
+        everywhere[numbers] = values
+        return everywhere
+
+    sizes, first, second, *held = map(by_cell, figures)
+    return Cells(
+        codewords,
+        np.stack([first.reshape(count, -1).max(axis=1), second.reshape(count, -1).max(axis=0)]),
+        sizes,
+        np.cumsum(sizes) - sizes,
+        shard_rows,
+        np.column_stack([first, second]),
+        CellLabels(*held),
+    )
+
+
 def _halves(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.stack(np.hsplit(padded_matrix(vectors, width), 2))
 

@@ -238,7 +238,7 @@ def _search(
         )
         wave_rows = sizes.first_wave_rows * _WAVE_GROWTH**wave
         routed, (n_uncertified,) = materialize_and_measure(
-            _route(searching.join(narrowed, "anchor_id"), cells, wave_rows),
+            _route(searching.join(narrowed, "anchor_id"), cells, wave_rows, same_label),
             "routes",
             F.count("visited"),
         )
@@ -252,16 +252,17 @@ def _search(
     return found
 
 
-def _route(anchors: DataFrame, cells: Broadcast, wave_rows: int) -> DataFrame:
+def _route(anchors: DataFrame, cells: Broadcast, wave_rows: int, same_label: bool) -> DataFrame:
     """Add each anchor's next ``probes``, and move ``visited`` on; it is null once certified."""
     kept = anchors.drop("visited").schema
 
     def route(slab: pa.RecordBatch) -> list:
         grid, resumes, probes = cells.value, [], []
         vectors = padded_matrix(slab["vector"], grid.width)
-        states = zip(*(slab[name].to_pylist() for name in ("low", "high", "visited")), strict=True)
-        for vector, state in zip(vectors, states, strict=True):
-            chosen, resume = grid.visit(vector, *state, wave_rows)
+        is_wanted = grid.labels.may_have if same_label else grid.labels.has_other
+        states = (slab[name].to_pylist() for name in ("label", "low", "high", "visited"))
+        for vector, label, *state in zip(vectors, *states, strict=True):
+            chosen, resume = grid.visit(vector, *state, wave_rows, partial(is_wanted, label))
             resumes.append(resume)
             probes.append(list(grid.shards_of(chosen).items()))
         return [*(slab[name] for name in kept.names), resumes, probes]

@@ -101,6 +101,29 @@ def test_a_small_label_is_searched_only_until_all_its_rows_are_found(spark, rows
     assert rows_met[True] < len(rows) * len(anchors) / 2
 
 
+def test_cells_without_a_wanted_label_are_not_opened(spark, rows_met):
+    jitter = np.random.default_rng(1).normal(size=(1000, 4))
+    # The label of nine rows in ten fills its anchors' windows, and outscores the rare one's own.
+    rows = [(at, (1 + 0.05 * jitter[at]).tolist(), -1) for at in range(900)]
+    rows += [(at, (0.7 + 0.01 * jitter[at]).tolist(), 63) for at in range(900, 1000)]
+    sizes = SearchSizes(cell_rows=4)
+    assert check(spark, rows, range(0, 900, 90), sizes=sizes)
+    assert rows_met[False] <= 10 * 100
+    rows_met[True] = 0
+    check(spark, rows, range(900, 1000, 10), sizes=sizes)
+    assert 0 < rows_met[True] <= 10 * 100
+
+
+def test_a_stray_row_keeps_only_its_own_cell_open(spark):
+    points = np.random.default_rng(1).integers(-100, 100, size=(2000, 4)).tolist()
+    rows = [(at, vector, 0) for at, vector in enumerate([*points, [10**6] * 4])]
+    stored = frame(spark, "vec_id bigint, vector array<bigint>, label bigint", rows)
+    index = build_cell_index(stored, len(rows), 4, cell_rows=20, shard_rows=99, sample_rows=50)
+    stray = index.rows.where("vec_id = 2000").first().cell
+    assert index.cells.radii.max(axis=1).min() > 10**6
+    assert index.cells.visit(np.ones(4), 1000, 10**7, 0, len(rows)) == ([stray], None)
+
+
 def test_odd_rows(spark):
     rows = [
         *clusters(30, 1, width=3),
@@ -149,6 +172,7 @@ def test_the_heap_lists_all_sums_in_order():
 def test_a_window_is_certified_after_few_cells_that_hold_all_its_rows(spark):
     vectors = np.floor(256 * np.array([vector for _, vector, _ in clusters(3000, 0.05)]))
     rows = frame(spark, "vec_id bigint, vector array<bigint>", enumerate(vectors.astype(int)))
+    rows = rows.selectExpr("*", "0L AS label")
     index = build_cell_index(rows, 3000, 8, cell_rows=2, shard_rows=100, sample_rows=1000)
     placed = index.rows.orderBy("vec_id").toPandas()
     assert placed.shard.value_counts().max() < 150
