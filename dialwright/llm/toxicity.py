@@ -21,12 +21,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwright.llm.batches import id_and_text, map_slabs, objects, slabs, whole_text
 from dialwright.llm.compression_windows import (
+    MATCH_BYTES,
     WINDOW_BYTES,
+    WINDOW_STRIDE,
     Dictionaries,
     WindowMeter,
     plain_words,
@@ -37,6 +39,7 @@ from dialwright.llm.compression_windows import (
 from dialwright.llm.sampling import agreed_labels, labelled_rows
 from dialwright.llm.words import shingle_sets
 from dialwright.operators.ranking import keep_first
+from dialwright.sources.sinks import read_stored_table, write_table
 from dialwright.sources.workspace import materialize, materialize_and_measure, short_lived_folders
 
 log = logging.getLogger(__name__)
@@ -55,6 +58,9 @@ _WORD_LIFT, _STEM_LIFT = 8, 4
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 
 _PASSAGES = "doc_id bigint, start bigint, end bigint, score double, passage string"
+_STORED = "toxic binary, ordinary binary, threshold int, weights array<double>, geometry array<int>"
+# A calibration holds only for windows and passages that are cut as they were when it was made.
+_GEOMETRY = [WINDOW_BYTES, WINDOW_STRIDE, MATCH_BYTES, PASSAGE_WINDOWS]
 
 
 class ToxicityModel(NamedTuple):
@@ -113,6 +119,28 @@ def fit_toxicity_model(
         return ToxicityModel(trained_without(None), *calibration)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Store a model for later jobs and streams. One that it replaces can be restored."""
+    row = (*model.dictionaries, model.threshold, model.weights.tolist(), _GEOMETRY)
+    write_table(spark.createDataFrame([row], _STORED).repartition(1), path)
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_toxicity_model`` stored.
+
+    Raises:
+        FileNotFoundError: No model is at the path.
+        ValueError: It was calibrated for other windows or passages.
+    """
+    stored = read_stored_table(spark, path, _STORED).first()
+    if stored is None or stored.geometry is None:
+        raise FileNotFoundError(f"{path} holds no toxicity model")
+    if stored.geometry != _GEOMETRY:
+        raise ValueError(f"the model in {path} was calibrated for other windows; fit it again")
+    dictionaries = Dictionaries(bytes(stored.toxic), bytes(stored.ordinary))
+    return ToxicityModel(dictionaries, stored.threshold, np.array(stored.weights))
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for each row of ``(doc_id, text)``: the chance that it is toxic.
 

@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dialwright.llm import queries
+from dialwright.llm import queries, toxicity
 from dialwright.llm.compression_windows import Dictionaries, WindowMeter, plain_words, resemble
 from dialwright.llm.toxicity import (
     PASSAGE_WINDOWS,
     drop_toxic_documents,
     fit_toxicity_model,
+    load_toxicity_model,
+    save_toxicity_model,
     score_toxicity,
     toxic_passages,
 )
@@ -64,6 +66,28 @@ def test_held_out_sample_documents_are_told_apart(spark, data_root):
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
 
 
+def test_a_stored_model_scores_alike_and_filters_a_stream(spark, model, tmp_path):
+    save_toxicity_model(spark, model, f"{tmp_path}/model")
+    loaded, draw = load_toxicity_model(spark, f"{tmp_path}/model"), random.Random(5)
+    texts = [rude(draw, 30), polite(draw, 30), *ODD_TEXTS]
+    assert scores(spark, loaded, texts) == scores(spark, model, texts)
+
+    documents(spark, enumerate(texts[:2])).write.parquet(f"{tmp_path}/landing")
+    arriving = spark.readStream.schema("doc_id bigint, text string").parquet(f"{tmp_path}/landing")
+    writer = drop_toxic_documents(arriving, loaded).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/kept", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert [row.doc_id for row in spark.read.parquet(f"{tmp_path}/kept").collect()] == [1]
+
+
+def test_a_missing_or_outdated_model_is_refused(spark, model, tmp_path, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        load_toxicity_model(spark, f"{tmp_path}/model")
+    save_toxicity_model(spark, model, f"{tmp_path}/model")
+    monkeypatch.setattr(toxicity, "_GEOMETRY", [1, 1, 1, 1])
+    with pytest.raises(ValueError, match="other windows"):
+        load_toxicity_model(spark, f"{tmp_path}/model")
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "fit_toxicity_model", lambda _, labels: labels.collect())
     ids = range(60)
