@@ -66,8 +66,8 @@ def test_the_order_is_decided_per_column_and_separator(spark, caplog):
 
 
 def test_formats_are_tried_on_shapes_and_not_on_rows(spark):
-    profile = profile_date_formats(spark.range(9), ["id"])
-    above, _, below = profile._jdf.queryExecution().optimizedPlan().toString().rpartition("Aggregate")
+    plan = profile_date_formats(spark.range(9), ["id"])._jdf.queryExecution().optimizedPlan()
+    above, _, below = plan.toString().rpartition("Aggregate")
     assert "January" in above and "January" not in below
 
 
