@@ -43,13 +43,19 @@ class Dialect:
         path: str | list[str],
         known_names: Collection[str],
         encoding: str | None = None,
+        *,
+        mark_decides: bool = False,
     ) -> Dialect:
-        """The dialect of the first of some files that has a header; see ``of_head``."""
+        """The dialect of the first of some files that has a header; see ``of_head``.
+
+        If the ``mark_decides``, a byte order mark overrules the ``encoding``.
+        """
         listed = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
         for (file,) in listed.select("path").take(_FILES_TRIED):
             head = files.read_head(spark, file, _HEAD_BYTES)
             if re.search(rb"\w", head):
-                return cls.of_head(head, known_names, encoding)
+                is_overruled = mark_decides and CharacterSet.marked(head)
+                return cls.of_head(head, known_names, None if is_overruled else encoding)
         return cls.of_head(b"", known_names, encoding)
 
     @classmethod
@@ -61,9 +67,10 @@ class Dialect:
         Args:
             head: The file's first bytes, cut anywhere.
             known_names: Column names in lower case. The delimiter is that which finds most of them.
-            encoding: The character set of a file without a byte order mark; by default UTF-8.
+            encoding: The character set. Without one a byte order mark decides, or else it is UTF-8.
         """
-        character_set = CharacterSet.marked(head) or CharacterSet.named(encoding or UTF_8)
+        marked = None if encoding else CharacterSet.marked(head)
+        character_set = marked or CharacterSet.named(encoding or UTF_8)
         text = head.decode(character_set.name, "replace").lstrip("\ufeff \t\r\n")
 
         def names_found(delimiter: str) -> int:

@@ -45,8 +45,8 @@ class CsvOptions:
             for date text in Parquet too.
         guess_dates_from: Formats of which one more is valid in each date column: that which fits
             most of its values. Finding it costs a pass over the export.
-        encoding: The character set of CSV files, such as ``cp1252`` or ``shift_jis``; by default
-            UTF-8. The byte order mark of UTF-16 overrules it.
+        encoding: The character set of CSV files, such as ``cp1252`` or ``shift_jis``. Without one
+            it is UTF-8, or UTF-16 if a byte order mark says so. Among mixed layouts the mark wins.
         decimal_comma: Numbers in CSV files are written as in ``1.234,50``.
         mixed_layouts: The CSV files of a folder may differ in their columns, the order of these,
             their delimiter and their byte order mark. Each needs the required columns; any other
@@ -233,9 +233,9 @@ def _open_csv(
 ) -> tuple[list[tuple[csv_files.CsvFiles, list[str]]], list[str]]:
     """The files of each layout with the names of their columns, and all those names together."""
     groups = csv_layouts.files_by_layout(spark, path) if csv.mixed_layouts else []
-    layouts, spellings = [], {}
+    layouts, spellings, known = [], {}, {*export.columns, *export.aliases}
     for group in groups or [path]:
-        dialect = Dialect.of_files(spark, group, {*export.columns, *export.aliases}, csv.encoding)
+        dialect = Dialect.of_files(spark, group, known, csv.encoding, mark_decides=bool(groups))
         source = csv_files.CsvFiles.at(spark, group, dialect)
         names = _known_names(source.header, export)
         layouts.append((source, [spellings.setdefault(name.lower(), name) for name in names]))
