@@ -93,12 +93,16 @@ def closes_quote(line: Column, delimiter: str = ",") -> Column:
     return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line), delimiter)
 
 
-def fields(record: Column, delimiter: str = ",") -> Column:
-    """The fields of one record without their CSV quoting; nothing else about them changes."""
+def fields(record: Column, delimiter: str = ",", has_quote: Column | None = None) -> Column:
+    """The fields of one record without their CSV quoting; nothing else about them changes.
+
+    A caller that knows whether the record ``has_quote`` saves the search for one.
+    """
+    has_quote = record.contains('"') if has_quote is None else has_quote
     pattern = F.lit(rf"\G({_field(delimiter)})[{delimiter}]")
     quoted = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), pattern, 1)
     plain = F.split(record, re.escape(delimiter))
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+    return F.when(has_quote, F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def _unquote(field: Column) -> Column:

@@ -17,7 +17,13 @@ from dialwright.periods import period_days
 from dialwright.plans import compensation, reconciliation
 from dialwright.sources import files
 from dialwright.sources.commission_plans import CURRENT_PLAN, PlanError, read_plan
-from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
+from dialwright.sources.exports import (
+    DEFAULT_CSV,
+    CsvOptions,
+    read_export,
+    read_sales_log,
+    require_columns,
+)
 from dialwright.sources.schemas import SALES_LOG
 from dialwright.sources.sinks import read_stored_table, replace_partitions, write_table
 from dialwright.sources.workspace import (
@@ -46,7 +52,7 @@ class StatementRun:
 
 def state_commissions(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | DataFrame,
     plan_path: str,
     period: str | None,
     output_folder: str,
@@ -62,7 +68,7 @@ def state_commissions(
 
     Args:
         spark: The session.
-        log_path: The sales log.
+        log_path: The sales log, or what ``read_sales_log`` has made of it.
         plan_path: A JSON plan, or a table of plans.
         period: The month to state as ``YYYY-MM``, or None for every month of the log.
         output_folder: The Parquet table of statements.
@@ -75,7 +81,7 @@ def state_commissions(
     """
     rules = read_plan(spark, plan_path, plan_name)
     days = period_days(period) if period else ()
-    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False, days=days)
+    sales_log = read_sales_log(spark, log_path, csv, days)
     require_columns(sales_log, _PAY_COLUMNS, SALES_LOG.name)
     if loaded_before is not None:
         sales_log = sales_log.where(F.col("loaded_at") < moment(loaded_before))

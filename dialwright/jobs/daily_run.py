@@ -21,7 +21,15 @@ from dialwright.plans.leads import ranked_leads
 from dialwright.plans.master import account_master
 from dialwright.plans.quality import quality_findings
 from dialwright.sources import files, schemas
-from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, find_export, read_export, table_path
+from dialwright.sources.exports import (
+    DEFAULT_CSV,
+    CsvOptions,
+    find_export,
+    is_csv,
+    read_export,
+    read_sales_log,
+    table_path,
+)
 from dialwright.sources.settings import read_settings_file
 from dialwright.sources.sinks import read_stored_table, write_csv, write_table
 from dialwright.sources.workspace import short_lived_folders
@@ -120,6 +128,11 @@ def _jobs(
     def account_exports() -> list[DataFrame | None]:
         return AccountExports(*account_paths, csv).read(spark)
 
+    @cache
+    def calls() -> str | DataFrame:
+        # CSV is checked whole, so once for both jobs. Of Parquet each scans only its own days.
+        return read_sales_log(spark, sales_log, csv) if is_csv(spark, sales_log) else sales_log
+
     def master() -> DataFrame:
         rows = account_master(*account_exports(), fill_counts=options.fill_counts)
         return write_csv(rows, dated("account_master"))
@@ -138,11 +151,11 @@ def _jobs(
 
     def statement() -> DataFrame:
         folder = f"{output_folder}/compensation_statement"
-        run = state_commissions(spark, sales_log, plan, period, folder, csv=csv)
+        run = state_commissions(spark, calls(), plan, period, folder, csv=csv)
         return run.statements.where(F.col("period") == period)
 
     def report() -> DataFrame:
-        return write_table(report_day(spark, sales_log, run_date, csv), dated("daily_report"))
+        return write_table(report_day(spark, calls(), run_date, csv), dated("daily_report"))
 
     return [
         _Job("account_master", "total_interactions", master),

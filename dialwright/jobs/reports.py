@@ -14,7 +14,7 @@ from dialwright.periods import ONE_DAY, days_from
 from dialwright.plans import daily_report, estimates, trends
 from dialwright.plans.logs import dated_calls
 from dialwright.sources import files, sinks
-from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_export, require_columns
+from dialwright.sources.exports import DEFAULT_CSV, CsvOptions, read_sales_log, require_columns
 from dialwright.sources.schemas import SALES_LOG
 from dialwright.sources.workspace import materialize_and_measure, short_lived_folders
 
@@ -25,9 +25,9 @@ _LINE_BYTES = 128
 
 
 def report_day(
-    spark: SparkSession, log_path: str, report_date: date, csv: CsvOptions = DEFAULT_CSV
+    spark: SparkSession, log_path: str | DataFrame, report_date: date, csv: CsvOptions = DEFAULT_CSV
 ) -> DataFrame:
-    """One day's figures and breakdowns, as one row."""
+    """One day's figures and breakdowns, as one row. The log may come from ``read_sales_log``."""
     sales_log = _read_log(spark, log_path, csv, (report_date, report_date))
     return daily_report.daily_report(sales_log, report_date)
 
@@ -110,9 +110,12 @@ def store_daily_reach(spark: SparkSession, log_path: str, output_path: str) -> D
 
 
 def _read_log(
-    spark: SparkSession, log_path: str, csv: CsvOptions = DEFAULT_CSV, days: Sequence[date] = ()
+    spark: SparkSession,
+    log_path: str | DataFrame,
+    csv: CsvOptions = DEFAULT_CSV,
+    days: Sequence[date] = (),
 ) -> DataFrame:
     """The sales log, checked for what reports need. Revenue and campaigns are optional."""
-    sales_log = read_export(spark, log_path, SALES_LOG, csv, order_matters=False, days=days)
+    sales_log = read_sales_log(spark, log_path, csv, days)
     require_columns(sales_log, ["outcome"], SALES_LOG.name)
     return sales_log

@@ -16,25 +16,23 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialwright.functions import csv_text
-from dialwright.operators.sequences import (
-    following,
-    previous,
-    running_total,
-    scan_groups,
-    scan_in_slices,
-)
+from dialwright.functions.generators import one_row_per
+from dialwright.operators.sequences import following, previous, running_total, scan_groups
 from dialwright.operators.skew import HotKeys, attach
 from dialwright.sources.csv_dialects import Dialect
-from dialwright.sources.file_order import PLACE, number_in_file_order
+from dialwright.sources.file_order import PLACE, number_in_file_order, shift_into_place
 from dialwright.sources.workspace import materialize, materialize_and_measure, materialize_result
 
 # A quote that is not closed within so many lines is reported as left open.
 MAX_RECORD_LINES, MAX_HEADER_LINES = 100_000, 1_000
 
+# Lines are marked and counted in blocks of 64 words of 64 bits, one bit a line.
+_WORD_SHIFT, _BLOCK_SHIFT, _LAST_BIT = 6, 12, 63
+
 
 class BrokenExportError(ValueError):
     """A CSV file that cannot be read without losing rows or values."""
@@ -81,18 +79,22 @@ class CsvFiles:
     def records(self, names: Sequence[str], *, multi_line: bool, numbered: bool) -> DataFrame:
         """All records, as text under the given names and with null words as null, for ``check``.
 
-        If ``numbered``, each has its ``PLACE`` in the files, from 1.
+        If ``numbered``, each has its ``PLACE`` in the files, from 1. Splitting them into fields is
+        the costly step, so they are stored, and later passes read only the columns that they need.
         """
 
         def whole_records() -> DataFrame:
             records = self._parsed(_rejoined(number_in_file_order(self.lines), self.dialect), names)
-            return _without_gaps(records) if numbered else records
+            return _counted_in_blocks(records) if numbered else records
 
         goes_on = csv_text.opens_quote(F.col("_text"), self.dialect.delimiter)
         if multi_line and not self.lines.where(goes_on).isEmpty():
-            return materialize_result(self.lines.sparkSession, whole_records, "export")
+            stored = materialize_result(self.lines.sparkSession, whole_records, "export")
+            return _without_gaps(stored) if numbered else stored
         records = self._parsed(self.lines, names)
-        return number_in_file_order(records, header_rows=1) if numbered else records
+        if numbered:
+            return number_in_file_order(records, header_rows=1)
+        return materialize(records, "export")
 
     def screened(self, names: Sequence[str], *, numbered: bool) -> tuple[DataFrame, DataFrame]:
         """The sound ``records``, and the others as ``(file, line, lines, reason, record)``.
@@ -131,7 +133,8 @@ class CsvFiles:
             record.alias("record"),
         )
         sound = self._parsed(judged.where(reason.isNull()).select(*whole.columns), names)
-        return materialize(_without_gaps(sound) if numbered else sound, "export"), rejects
+        stored = materialize(_counted_in_blocks(sound) if numbered else sound, "export")
+        return _without_gaps(stored) if numbered else stored, rejects
 
     def _is_header(self) -> Column:
         spellings = (re.escape(name).replace('"', '""?') for name in self.header)
@@ -139,22 +142,31 @@ class CsvFiles:
         return _record().rlike(rf"(?iu)\A{header}\z")
 
     def _parsed(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        def by_name(values: Column) -> Column:
-            return F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(names)))
-
         text, delimiter, characters = _record(), self.dialect.delimiter, self.dialect.character_set
-        values = F.transform(csv_text.fields(text, delimiter), csv_text.null_if_null_word)
-        is_broken = ~csv_text.is_record(text, len(names), delimiter)
+        fields, has_quote = F.col("_fields"), F.col("_has_quote")
+        split = (
+            lines.where(~_is_blank(self.dialect))
+            .withColumn("_has_quote", F.col("_text").contains('"'))
+            .withColumn("_fields", csv_text.fields(text, delimiter, has_quote))
+        )
+        values = {
+            name: csv_text.null_if_null_word(F.get(fields, at)) for at, name in enumerate(names)
+        }
+        # All that can be wrong with a record without quotes or line feeds is its length.
+        is_intricate = has_quote | (self.dialect.line_end != "\n" and text.contains("\n"))
+        fits = csv_text.is_record(text, len(names), delimiter)
+        is_broken = F.when(is_intricate, ~fits).otherwise(F.size(fields) > len(names))
         complaint = F.when(
             characters.is_garbled(text), f"has bytes that are not {characters.name}"
         ).when(is_broken, "has a broken quote or surplus fields")
         sample = F.make_valid_utf8(text).substr(1, 80)
         fault = F.concat(F.lit("a record "), complaint, F.lit(": "), sample)
-        return lines.where(~_is_blank(self.dialect)).select(
+        # No later filter passes a generator, so none splits the record again.
+        return split.select(
             *lines.drop("_text").columns,
             self._is_header().alias("_is_header"),
             F.when(complaint.isNotNull(), fault).alias("_fault"),
-            F.inline(F.transform(F.array(values), by_name)),
+            one_row_per([values]),
         )
 
 
@@ -167,11 +179,14 @@ def check(records: DataFrame, conditions: Sequence[Column]) -> tuple[DataFrame,
     """
     is_data = ~F.col("_is_header")
     counts = {f"_{at}": F.count_if(is_data & each) for at, each in enumerate(conditions)}
-    headless = F.when(F.bool_and(is_data), "its CSV header does not conform to the others")
+    headless = F.when(F.bool_and("_is_data"), "its CSV header does not conform to the others")
     fault = F.coalesce(headless, F.min("_fault"))
+    # Spark sorts its input to find the least text, so the records are counted up before that.
     complaint, *totals = (
-        records.groupBy("_file")
-        .agg(fault.alias("_fault"), *(count.alias(name) for name, count in counts.items()))
+        records.groupBy("_file", "_fault")
+        .agg(F.bool_and(is_data).alias("_is_data"), *(n.alias(name) for name, n in counts.items()))
+        .groupBy("_file")
+        .agg(fault.alias("_fault"), *(F.sum(name).alias(name) for name in counts))
         .agg(F.min(F.concat("_file", F.lit(": "), "_fault")), *map(F.sum, counts))
         .first()
     )
@@ -181,12 +196,15 @@ def check(records: DataFrame, conditions: Sequence[Column]) -> tuple[DataFrame,
 
 
 def _record() -> Column:
-    return F.rtrim("_text", F.lit("\r"))
+    text = F.col("_text")
+    # Trimming walks the whole text, even if there is nothing to trim.
+    return F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
 
 
 def _is_blank(dialect: Dialect) -> Column:
     spaces = " \t\r".replace(dialect.delimiter, "")
-    return F.col("_text").rlike(rf"\A[{spaces}]*+\z")
+    # The comparison rules out most lines by their first byte.
+    return (F.col("_text") < "!") & F.col("_text").rlike(rf"\A[{spaces}]*+\z")
 
 
 def _quoted_spans(lines: DataFrame, delimiter: str) -> DataFrame:
@@ -202,8 +220,9 @@ def _quoted_spans(lines: DataFrame, delimiter: str) -> DataFrame:
         csv_text.closes_quote(text, delimiter).alias("closes"),
     )
     opens, closes = F.col("opens"), F.col("closes")
+    quoted = lines.where(text.contains('"')).select("_file", line, *effects)
     edges, (n_edges,) = materialize_and_measure(
-        lines.select("_file", line, *effects).where(opens | closes), "quotes", F.count("*")
+        quoted.where(opens | closes), "quotes", F.count("*")
     )
     by_file = HotKeys.of(edges, ["_file"], at_most=n_edges)
 
@@ -219,21 +238,52 @@ def _quoted_spans(lines: DataFrame, delimiter: str) -> DataFrame:
 
 def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Join the lines of each record. A line whose quote is never closed stays alone, and broken."""
-    key, text, line = ["_file", PLACE], F.col("_text"), F.col(PLACE)
-    spans = (
+    text, line = F.col("_text"), F.col(PLACE)
+    spans = materialize(
         _quoted_spans(lines, dialect.delimiter)
         .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
-        .select("_file", "first", F.explode(F.sequence("first", "last")).alias(PLACE))
+        .select("first", F.explode(F.sequence("first", "last")).alias(PLACE)),
+        "spans",
     )
-    marked = attach(lines.select(*key, text), spans, key)
+    in_spans, whole = _split_by_place(lines.select("_file", line, text), spans)
     parts = F.sort_array(F.collect_list(F.struct(line, text)))["_text"]
-    spanning = marked.where(F.col("first").isNotNull()).groupBy("_file", "first")
-    whole = marked.where(F.col("first").isNull()).drop("first")
+    spanning = in_spans.join(spans.hint("merge"), PLACE).groupBy("_file", "first")
     return whole.union(spanning.agg(F.array_join(parts, dialect.line_end)))
 
 
-def _without_gaps(records: DataFrame) -> DataFrame:
-    """Turn the numbers of the records' first lines into their own. Headers take none."""
+def _split_by_place(lines: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines whose ``PLACE`` is among the chosen, and the others.
+
+    As a bitmap the choice can be broadcast for hundreds of millions of lines, however many of them
+    are chosen, so the lines are not shuffled.
+    """
+    word = F.shiftright(PLACE, _WORD_SHIFT).bitwiseAND(_LAST_BIT).cast("int")
+    bit = F.col(PLACE).bitwiseAND(_LAST_BIT).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    every_word = F.sequence(F.lit(0), F.lit(_LAST_BIT))
+    bitmap = (
+        chosen.groupBy(_block(), word.alias("word"))
+        .agg(bits.alias("bits"))
+        .groupBy("_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
+        .withColumn("_words", F.transform(every_word, lambda at: F.try_element_at("_words", at)))
+    )
+    marked = attach(lines.select("*", _block()), bitmap, ["_block"])
+    is_chosen = F.getbit(F.coalesce(F.get("_words", word), F.lit(0)), bit) == 1
+    return tuple(marked.where(side).select(*lines.columns) for side in (is_chosen, ~is_chosen))
+
+
+def _block() -> Column:
+    return F.shiftright(PLACE, _BLOCK_SHIFT).alias("_block")
+
+
+def _counted_in_blocks(records: DataFrame) -> DataFrame:
+    """Turn the numbers of the records' first lines into counts by ``_block``. Headers take none."""
     counted = running_total((~F.col("_is_header")).cast("int"))
-    lines = records.withColumnRenamed(PLACE, "_line")
-    return scan_in_slices(lines, [], ["_line"], **{PLACE: counted})
+    in_block = counted.within(Window.partitionBy("_block").orderBy(PLACE))
+    return records.select("*", _block()).withColumn(PLACE, in_block)
+
+
+def _without_gaps(stored: DataFrame) -> DataFrame:
+    """Number records through all blocks, once they are ``_counted_in_blocks`` and stored."""
+    return shift_into_place(stored, ["_block"], F.col(PLACE), F.max(PLACE)).drop("_block")

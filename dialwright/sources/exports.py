@@ -20,7 +20,7 @@ from dialwright.operators.cleaning import formats_by_column
 from dialwright.sources import csv_files, csv_layouts, files
 from dialwright.sources.csv_dialects import Dialect
 from dialwright.sources.file_order import PLACE, number_in_file_order, with_splits
-from dialwright.sources.schemas import DATE_TEXTS, NUMBER_TEXTS, RECORD_IDS, Export
+from dialwright.sources.schemas import DATE_TEXTS, NUMBER_TEXTS, RECORD_IDS, SALES_LOG, Export
 from dialwright.sources.sinks import empty_table, is_stored_csv, read_stored_csv
 from dialwright.sources.staging import readable_path
 
@@ -79,6 +79,12 @@ def find_export(spark: SparkSession, folder: str, export: Export) -> str:
     return next((path for path in paths if files.exists(spark, path)), paths[0])
 
 
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether an export is a CSV file, or a folder of such files."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return ".csv" in name.lower() or files.any_match(spark, f"{path}/*.csv*")
+
+
 def read_table(spark: SparkSession, folder: str, export: Export) -> DataFrame:
     """Read one export from a folder of Parquet exports."""
     return read_export(spark, table_path(folder, export), export)
@@ -125,7 +131,7 @@ def read_export(
     ordered = order_matters and "src_order" in export.columns
     dates = () if raw_dates else DATE_TEXTS
     stored = is_stored_csv(spark, path)
-    if _is_csv(spark, path) and not stored:
+    if is_csv(spark, path) and not stored:
         return _read_csv(spark, path, export, csv, ordered, dates)
 
     scan = read_stored_csv(spark, path) if stored else spark.read.parquet(path)
@@ -139,13 +145,22 @@ def read_export(
     return _with_declared_dates(without_non_finite(rows), formats)
 
 
+def read_sales_log(
+    spark: SparkSession, source: str | DataFrame, csv: CsvOptions, days: Sequence[date] = ()
+) -> DataFrame:
+    """The unnumbered sales log at a path. One that was read before is taken as it is."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_export(spark, source, SALES_LOG, csv, order_matters=False, days=days)
+
+
 def read_export_files(
     spark: SparkSession, path: str, export: Export, paths: Sequence[str]
 ) -> DataFrame:
     """Some files of the export at ``path``, checked as by ``read_export`` but unnumbered."""
     if not paths:
         return empty_table(spark, export.schema)
-    if _is_csv(spark, path):
+    if is_csv(spark, path):
         return _read_csv(spark, list(paths), export, DEFAULT_CSV, False, DATE_TEXTS)
     partitioning = {} if files.is_file(spark, path) else {"basePath": path}
     rows = with_known_names(spark.read.options(**partitioning).parquet(*paths), export)
@@ -195,11 +210,6 @@ def _located(spark: SparkSession, path: str, export: Export) -> str:
     return path
 
 
-def _is_csv(spark: SparkSession, path: str) -> bool:
-    name = path.rstrip("/").rpartition("/")[2]
-    return ".csv" in name.lower() or files.any_match(spark, f"{path}/*.csv*")
-
-
 def _known_names(header: Sequence[str], export: Export) -> list[str]:
     """Of a repeated name the first counts; later ones, and blank ones, get their place added."""
     lower = [name.lower() for name in header]
