@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 from operator import or_
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -58,6 +58,8 @@ _TIME_FIELDS = {
     "X": ("offset", r"Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"),
 }
 _FIELDS = _DAY_FIELDS | _TIME_FIELDS
+# The fields that always have as many characters as letters.
+_PADDED = ("YYYY", "YY", "MM", "DD", "HH", "mm", "ss")
 _TIME_MARK, _ZONE_MARK = "T", " in "
 # How far the day that a time with an offset names can be from its day in another zone.
 _ZONE_REACH = 2 * ONE_DAY
@@ -112,6 +114,8 @@ class DateFormat:
 
     def parse(self, text: Column) -> Column:
         """The day or zone-less time that the whole text names, or null."""
+        if all(piece in _PADDED for piece in self.pieces if piece in _FIELDS):
+            return self._parse_by_position(text)
         pattern = self._pattern()
         century = _CENTURY if "YY" in self.pieces else ""
         second = "${second}" if "ss" in self.pieces else "00"
@@ -142,6 +146,19 @@ class DateFormat:
         has = text.contains if place else text.startswith
         return reduce(or_, map(has, sorted(spellings)), F.lit(False))
 
+    def _parse_by_position(self, text: Column) -> Column:
+        """Cutting padded fields out is much faster than replacing by a pattern."""
+        starts = accumulate(map(len, self.pieces), initial=1)
+        cut = {p: F.substring(text, at, len(p)) for p, at in zip(self.pieces, starts, strict=False)}
+        year = [F.lit(_CENTURY), cut["YY"]] if "YY" in cut else [cut["YYYY"]]
+        parts = [*year, F.lit("-"), cut["MM"], F.lit("-"), cut["DD"]]
+        if "mm" in cut:
+            parts += [F.lit(" "), cut["HH"], F.lit(":"), cut["mm"]]
+            parts += [F.lit(":"), cut["ss"]] if "ss" in cut else [F.lit(":00")]
+        value = F.concat(*parts).try_cast("timestamp_ntz" if "mm" in cut else "date")
+        has_size = F.octet_length(text) == len("".join(self.pieces).encode())
+        return F.when(has_size & text.rlike(self._pattern()), value)
+
     def _field(self, text: Column, name: str) -> Column:
         fields = [_FIELDS[piece][0] for piece in self.pieces if piece in _FIELDS]
         return F.regexp_extract(text, self._pattern(), fields.index(name) + 1)

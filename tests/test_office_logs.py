@@ -102,3 +102,12 @@ def test_a_whole_delivery_replaces_both_logs_even_with_nothing(spark, imported,
     (tmp_path / "in/york/activities.csv").write_text(ACTIVITIES)
     main(["import-offices", "--exports", f"{tmp_path}/in", "--output", str(output)])
     assert ImportedLogs.stored_in(spark, str(output)).events().count() == 0
+
+
+def test_a_log_is_split_once_and_its_dates_are_cut_out(spark, imported, tmp_path, plans_run):
+    shutil.copytree(imported / "in/boston", tmp_path / "in/boston")
+    logs = import_office_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert values(logs.sales_log, "call_date") == [None, datetime(2026, 3, 4, 14, 30)]
+    plans = plans_run()
+    assert sum("split(" in plan and "sales_log.csv" in plan for plan in plans) == 1
+    assert not any("regexp_replace" in plan for plan in plans)
