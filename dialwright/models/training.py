@@ -6,6 +6,7 @@ examples, each of which sends only a small matrix per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 # Each label gets two, so that labels which share one can still be told apart.
 _TRAIT_BUCKETS, _BUCKETS_PER_TRAIT = 256, 2
 _RIDGE = 20.0
+# Examples are many times larger as vectors than as stored, so a scan's tasks would hold too many.
+EXAMPLES_PER_TASK = 250_000
 
 
 def traits(*categories: str | tuple[str, ...]) -> Column:
@@ -58,14 +61,24 @@ def fit_model(
     )
     labelled = examples.select(*numbers, "traits", label.cast("double").alias("label"))
     rows = labelled.unionByName(prior)
+    n_rows = rows.count()
     encoders = [
         CountVectorizerModel.from_vocabulary(buckets, "traits", "trait_flags"),
         VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
     ]
-    vectors = PipelineModel(encoders).transform(rows).select("features", "label").persist()
+    encoded = PipelineModel(encoders).transform(_dealt_out(rows, n_rows))
+    vectors = encoded.select("features", "label").persist()
     try:
-        penalty = _RIDGE / vectors.count()
+        penalty = _RIDGE / n_rows
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(vectors)
     finally:
         vectors.unpersist()
     return PipelineModel([*encoders, fitted])
+
+
+def _dealt_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Even shares within ``EXAMPLES_PER_TASK``, as many for every core. Equal rows are parted."""
+    if n_rows <= EXAMPLES_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(n_rows / (cores * EXAMPLES_PER_TASK)))
