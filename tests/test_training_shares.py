@@ -33,3 +33,7 @@ def check_shares(spark, awkward_dir, monkeypatch):
 
 def test_the_value_forecast_is_trained_in_bounded_shares(check_shares):
     check_shares(models.account_value_forecast, "predicted_revenue")
+
+
+def test_the_conversion_model_is_trained_in_bounded_shares(check_shares):
+    check_shares(models.conversion_likelihood, "likelihood")
